@@ -1,0 +1,29 @@
+"""The models that the table ``model_params`` holds, by their agreed names."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from filmroom.conditions import Target
+from filmroom.models.backbones import GridProjection
+from filmroom.models.base import ImageNetwork, Model
+from filmroom.models.heads import Linear
+from filmroom.sources.stores import load_models
+
+
+def image_models(params: DataFrame, targets: Sequence[Target] = ()) -> tuple[ImageNetwork, dict[str, Model]]:
+    """The ``backbone``, and the head ``image_<target>`` of each target under the target's name."""
+    heads = {f"image_{target.name}": Linear(len(target.conditions)) for target in targets}
+    models = load_models(params, {"backbone": GridProjection(), **heads})
+    return ImageNetwork.of(models["backbone"]), {target.name: models[f"image_{target.name}"] for target in targets}
+
+
+def backbone(params: DataFrame) -> ImageNetwork:
+    """The frozen network that gives an image's features."""
+    return image_models(params)[0]
+
+
+def image_scorer(params: DataFrame, target: Target) -> ImageNetwork:
+    """The backbone followed by the target's head."""
+    network, heads = image_models(params, [target])
+    return network.then(heads[target.name])
