@@ -345,9 +345,9 @@ def _measure(
     totals = sum_arrays(grouped, terms, 2 * len(targets) * (2 * epochs + 1))
 
     def phase(key: int) -> Phase:
-        if key not in totals:
+        count = int(totals[key][0]) if key in totals else 0
+        if count == 0:
             return Phase(0, [None] * epochs, [None] * epochs)
-        count = int(totals[key][0])
         return Phase(count, *(totals[key][1:] / (count * len(positions[key // 2]))).reshape(2, epochs).tolist())
 
     return [(phase(2 * index), phase(2 * index + 1)) for index in range(len(targets))]

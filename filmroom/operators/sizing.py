@@ -7,7 +7,7 @@ SMALL_INPUT_BYTES = 8 * MEGABYTE
 BROADCAST_BYTES = 64 * MEGABYTE
 
 # Spark cuts no file split smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
+SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -33,6 +33,6 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs are left exactly as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or planned_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or planned_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores)

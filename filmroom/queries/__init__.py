@@ -11,7 +11,7 @@ from importlib.resources import files
 def expected_sql(name: str) -> str:
     """DuckDB SQL that states a query's result independently, over views named after the tables.
 
-    A ``{fragment}`` in a file stands for the common table expressions in ``sql/shared/fragment.sql``.
+    A ``{fragment}`` in a file stands for the text of ``sql/shared/fragment.sql``.
     """
     text = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda match: expected_sql(f"shared/{match[1]}"), text).strip()
