@@ -18,7 +18,7 @@ INPUT_SIDE = 256
 # Thousandths of red, green and blue in a grey value (ITU-R BT.601).
 _LUMA = (299, 587, 114)
 
-_INPUTS_PER_BAND = 128
+_BAND = 8
 _CACHED_AXES = 1024
 
 
@@ -44,7 +44,7 @@ def moments(planes: np.ndarray) -> np.ndarray:
 
     def of_plane(plane: np.ndarray) -> np.ndarray:
         plane = np.ascontiguousarray(plane, np.float64)
-        rows, columns = (np.arange(1.0, length + 1) for length in plane.shape)
+        rows, columns = np.arange(1.0, len(plane) + 1), np.arange(1.0, plane.shape[1] + 1)
         row_sums = plane @ np.ones(len(columns))
         return np.array([row_sums.sum(), np.vdot(plane, plane), row_sums @ rows, (plane @ columns).sum()])
 
@@ -86,8 +86,8 @@ class Grayscale:
 class _SeparableFilter:
     """Resample the width, then the height; each output is a weighted mean of nearby inputs.
 
-    An axis is a product with a banded matrix. It is cut into bands that only touch the inputs they
-    need, so the work grows with the image's pixels and not with pixels times outputs.
+    An axis is a product with a banded matrix. Every few outputs form a band that reads only the
+    inputs near it, so the work grows with the image's pixels and not with pixels times outputs.
     """
 
     height: int = INPUT_SIDE
@@ -109,17 +109,18 @@ class _SeparableFilter:
             if len(self._axes) >= _CACHED_AXES:
                 self._axes.clear()
             self._axes[axis] = self._bands(*axis, dtype)
-        parts = [weights @ values[span].astype(dtype, copy=False) for span, weights in self._axes[axis]]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
-
-    def _bands(self, length: int, size: int, dtype: type) -> list[tuple[slice, np.ndarray]]:
-        bands = []
-        for outputs in np.array_split(np.arange(size), min(size, 1 + length // _INPUTS_PER_BAND)):
-            first = max(0, (outputs[0] - 1) * length // size - 1)
-            stop = min(length, (outputs[-1] + 2) * length // size + 2)
-            weights = self._weights(outputs[:, None], np.arange(first, stop), length, size)
-            bands.append((slice(first, stop), (weights / weights.sum(axis=1, keepdims=True)).astype(dtype)))
-        return bands
+        inputs, weights = self._axes[axis]
+        nearby = values.take(inputs, axis=0).astype(dtype, copy=False)
+        return (weights @ nearby).reshape(-1, values.shape[1])[:size]
+
+    def _bands(self, length: int, size: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """Per band, the inputs that it reads and their (output, input) weights. The last band is padded."""
+        outputs = np.minimum(np.arange(0, size, _BAND)[:, None] + np.arange(_BAND), size - 1)
+        reach = min(length, math.ceil(((_BAND - 1) * length + 2 * max(length, size)) / size))
+        first = ((2 * outputs[:, :1] + 1) * length - 2 * max(length, size) + size) // (2 * size)
+        inputs = np.clip(first, 0, length - reach) + np.arange(reach)
+        weights = self._weights(outputs[:, :, None], inputs[:, None, :], length, size)
+        return inputs, (weights / weights.sum(axis=2, keepdims=True)).astype(dtype)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Frozen networks that turn an image into a feature vector."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 from pyspark import Broadcast
@@ -26,6 +27,7 @@ class GridProjection:
     grid: int = 8
 
     steps = (Grayscale(1), Resize())
+    rows_at_once = 1
 
     def shapes(self) -> Shapes:
         return {"proj.weight": (self.outputs, 3, self.grid, self.grid), "proj.bias": (self.outputs,)}
@@ -52,7 +54,7 @@ def onnx_backbone(spark: SparkSession, path: str, outputs: int = 512, batch_size
     width = _OnnxSession(graph)(np.zeros((1, 3, INPUT_SIDE, INPUT_SIDE))).size
     if width != outputs:
         raise ModelError(f"{path} gives {width} values per image, not {outputs}")
-    return ImageNetwork(NETWORK_INPUT, _OnnxSession(graph), outputs, batch_size)
+    return ImageNetwork(NETWORK_INPUT, _OnnxSession(graph), outputs, batch_size, sha256(graph.value).hexdigest())
 
 
 class _OnnxSession:
@@ -68,7 +70,8 @@ class _OnnxSession:
         entry = self._session.get_inputs()[0]
         stack = np.ascontiguousarray(stack, np.float32)
         parts = np.split(stack, len(stack)) if entry.shape[0] == 1 else [stack]
-        return np.concatenate([self._session.run(None, {entry.name: part})[0] for part in parts])
+        outputs = np.concatenate([self._session.run(None, {entry.name: part})[0] for part in parts])
+        return outputs.reshape(len(stack), -1)
 
     def _open(self):
         try:

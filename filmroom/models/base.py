@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from itertools import batched
 from typing import Protocol
 
@@ -60,29 +61,41 @@ class Model:
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         return self.architecture.predict(self.tensors, inputs)
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of the tensors, by which a job can tell that stored results came from another model."""
+        return sha256(b"".join(self.tensors[name].tobytes() for name in sorted(self.tensors))).hexdigest()
+
 
 @dataclass(frozen=True)
 class ImageNetwork:
     """A frozen function from an image to ``outputs`` numbers.
 
     ``predict`` is any picklable callable from an (image, channel, row, column) stack of at most
-    ``batch_size`` images, prepared by ``steps``, to one row per image.
+    ``batch_size`` images, prepared by ``steps``, to one row per image. ``fingerprint`` identifies it.
     """
 
     steps: Sequence[Step]
     predict: Callable[[np.ndarray], np.ndarray]
     outputs: int
     batch_size: int = 1
+    fingerprint: str = ""
 
     @classmethod
     def of(cls, model: Model) -> "ImageNetwork":
         """The network of a model whose architecture takes images."""
-        return cls(model.architecture.steps, model, model.architecture.outputs)
+        architecture = model.architecture
+        return cls(architecture.steps, model, architecture.outputs, architecture.rows_at_once, model.fingerprint)
 
     def then(self, head: Model) -> "ImageNetwork":
         """This network followed by a head, so that scoring is a single pass."""
         body = self.predict
-        return replace(self, predict=lambda stack: head(body(stack)), outputs=head.architecture.outputs)
+        return replace(
+            self,
+            predict=lambda stack: head(body(stack)),
+            outputs=head.architecture.outputs,
+            fingerprint=f"{self.fingerprint}+{head.fingerprint}",
+        )
 
     def run(self, images: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """One vector of doubles per image, in order."""

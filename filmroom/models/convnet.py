@@ -6,7 +6,8 @@ are then one contiguous matrix, so a convolution is a matrix product that copies
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from filmroom.models.heads import DenseTanh, uniform_start
 
 _BLOCKS = (1, 2, 3, 4)
 _STAGES = (1, 2, 3)
+_FIRST_WEIGHT, _FIRST_BIAS = "block1.conv1.weight", "block1.conv1.bias"
 _NORM_EPSILON = 1e-5
 _NORM_START = {"weight": 1.0, "bias": 0.0, "running_mean": 0.0, "running_var": 1.0}
 
-# Takes the slope at a layer's output, records the layer's gradient and returns the slope at its input.
-Backward = Callable[[np.ndarray, Tensors], np.ndarray]
+# From the slope at a layer's output to the slope at its input and the gradient of its own tensors.
+Backward = Callable[[np.ndarray], tuple[np.ndarray, Tensors]]
 
 
 @dataclass(frozen=True)
@@ -76,17 +78,38 @@ class ConvNet:
         return np.stack([apply_steps(planes, self.steps) for planes in to_planes(rows)], dtype=np.float32)
 
     def predict(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
-        maps = [self._feature_maps(tensors, image[None], training=False)[0] for image in inputs]
-        return self._head.predict(tensors, np.concatenate(maps).reshape(len(inputs), -1))
+        """With fixed statistics a block is linear up to its ReLU, so it runs as one 7x7 convolution."""
+        folded = tensors | _fold_input_layer(tensors)
+        blocks, scores = [_fold_block(folded, block) for block in _BLOCKS], []
+        for image in inputs:
+            values = image[None].swapaxes(1, 2)
+            for block, (kernel, bias) in zip(_BLOCKS, blocks):
+                values, _ = _convolve(values, kernel, bias)
+                for layer in _after_block(block):
+                    values, _ = layer(values)
+            scores.append(self._head.predict(tensors, values.swapaxes(1, 2).reshape(1, -1)))
+        return np.concatenate(scores)
 
     def gradient(self, tensors: Tensors, inputs: np.ndarray, y: np.ndarray) -> tuple[Tensors, None]:
         """Normalisation uses the statistics of ``inputs`` alone, so tasks need not talk to each other."""
-        maps, way_back = self._feature_maps(tensors, inputs, training=True)
+        layers, folded = [], tensors | _fold_input_layer(tensors)
+        for block in _BLOCKS:
+            for stage in _STAGES:
+                layers += [(f"block{block}.conv{stage}", _convolve), (f"block{block}.norm{stage}", _normalise)]
+            layers += [(None, layer) for layer in _after_block(block)]
+
+        values, way_back = inputs.swapaxes(1, 2), []
+        for name, layer in layers:
+            values, backward = layer(values, *(folded[f"{name}.{part}"] for part in ("weight", "bias") if name))
+            way_back.append((name, backward))
+        maps = values.swapaxes(1, 2)
         gradient, _, slope = self._head.backpropagate(tensors, maps.reshape(len(inputs), -1), y)
         slope = (slope @ tensors["mlp.0.weight"]).reshape(maps.shape).swapaxes(1, 2).astype(inputs.dtype)
         while way_back:
-            slope = way_back.pop()(slope, gradient)
-        return gradient, None
+            name, backward = way_back.pop()
+            slope, own = backward(slope)
+            gradient |= {f"{name}.{part}": sums for part, sums in own.items()}
+        return gradient | _unfold_input_layer(tensors, gradient), None
 
     @property
     def _last_side(self) -> int:
@@ -99,84 +122,101 @@ class ConvNet:
     def _head(self) -> DenseTanh:
         return DenseTanh(self.channels * self._last_side**2, self.hidden)
 
-    def _feature_maps(self, tensors: Tensors, inputs: np.ndarray, training: bool) -> tuple[np.ndarray, list[Backward]]:
-        values, way_back = inputs.swapaxes(1, 2), []
-
-        def apply(layer: Callable, *arguments) -> None:
-            nonlocal values
-            values, backward = layer(values, *arguments)
-            if training:
-                way_back.append(backward)
 
-        apply(_convolve, tensors, "input")
-        for block in _BLOCKS:
-            for stage in _STAGES:
-                apply(_convolve, tensors, f"block{block}.conv{stage}")
-                apply(_normalise, tensors, f"block{block}.norm{stage}", training)
-            # Maxima and ReLU commute, and taking the maxima first leaves a quarter of the values.
-            if block != _BLOCKS[-1]:
-                apply(_pair_maxima, 1)
-                apply(_pair_maxima, 3)
-            apply(_rectify)
-        return values.swapaxes(1, 2), way_back
-
-
-def _convolve(values: np.ndarray, tensors: Tensors, layer: str) -> tuple[np.ndarray, Backward]:
-    outputs, channels, size, _ = tensors[f"{layer}.weight"].shape
+def _after_block(block: int) -> list[Callable]:
+    """Maxima and ReLU commute, and taking the maxima first leaves a quarter of the values."""
+    maxima = [] if block == _BLOCKS[-1] else [partial(_pair_maxima, axis=1), partial(_pair_maxima, axis=3)]
+    return [*maxima, _rectify]
+
+
+def _fold_input_layer(tensors: Tensors) -> Tensors:
+    """The first 3x3 convolution with the 1x1 input layer folded in, so that it reads the one grey channel."""
+    kernel = tensors[_FIRST_WEIGHT]
+    return {
+        _FIRST_WEIGHT: (kernel * tensors["input.weight"][:, 0]).sum(axis=1, keepdims=True),
+        _FIRST_BIAS: kernel.sum(axis=(2, 3)) @ tensors["input.bias"] + tensors[_FIRST_BIAS],
+    }
+
+
+def _unfold_input_layer(tensors: Tensors, gradient: Tensors) -> Tensors:
+    """The gradients of both layers, from that of the folded one."""
+    kernel, kernel_slope, bias_slope = tensors[_FIRST_WEIGHT], gradient[_FIRST_WEIGHT], gradient[_FIRST_BIAS]
+    through_bias = np.outer(bias_slope, tensors["input.bias"])[:, :, None, None]
+    return {
+        "input.weight": (kernel * kernel_slope).sum(axis=(0, 2, 3)).reshape(-1, 1, 1, 1),
+        "input.bias": bias_slope @ kernel.sum(axis=(2, 3)),
+        _FIRST_WEIGHT: kernel_slope * tensors["input.weight"][:, 0] + through_bias,
+    }
+
+
+def _fold_block(tensors: Tensors, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kernel and bias that equal the block's convolutions and normalisations."""
+    channels = tensors[f"block{block}.conv1.weight"].shape[1]
+    kernel, bias = np.eye(channels)[:, :, None, None], np.zeros(channels)
+    for stage in _STAGES:
+        conv, norm = f"block{block}.conv{stage}", f"block{block}.norm{stage}"
+        gain = tensors[f"{norm}.weight"] / np.sqrt(tensors[f"{norm}.running_var"] + _NORM_EPSILON)
+        weight = tensors[f"{conv}.weight"] * gain[:, None, None, None]
+        shift = (tensors[f"{conv}.bias"] - tensors[f"{norm}.running_mean"]) * gain + tensors[f"{norm}.bias"]
+        side = kernel.shape[-1]
+        widened = np.zeros((len(weight), kernel.shape[1], side + 2, side + 2))
+        for (row, column), part in zip(np.ndindex(3, 3), chain(*np.einsum("ocrx,cihw->rxoihw", weight, kernel))):
+            widened[:, :, row : row + side, column : column + side] += part
+        kernel, bias = widened, weight.sum(axis=(2, 3)) @ bias + shift
+    return kernel, bias
+
+
+def _convolve(values: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """One product per row gives the result for each column of taps; those are shifted and added."""
+    outputs, channels, size, _ = kernel.shape
     images, height, _, width = values.shape
     rows, columns = height - size + 1, width - size + 1
-    taps = tensors[f"{layer}.weight"].transpose(3, 0, 2, 1).reshape(size * outputs, -1).astype(values.dtype)
-    bias = tensors[f"{layer}.bias"].astype(values.dtype)[:, None]
+    taps = kernel.transpose(3, 0, 2, 1).reshape(size * outputs, -1).astype(values.dtype)
     lines = values.reshape(images, height * channels, width)
     windows = sliding_window_view(lines, size * channels, axis=1)[:, ::channels]
-    product = np.multiply if size == channels == 1 else np.matmul
 
     result = np.empty((images, rows, outputs, columns), values.dtype)
+    products = np.empty((size * outputs, rows, width), values.dtype)
+    total, *shifted = products.reshape(size, -1)
     for window, target in zip(windows, result):
-        by_shift = product(taps, window.swapaxes(1, 2)).reshape(rows, size, outputs, width)
-        np.add(by_shift[:, 0, :, :columns], bias, out=target)
-        for shift in range(1, size):
-            target += by_shift[:, shift, :, shift : shift + columns]
-
-    def backward(slope: np.ndarray, gradient: Tensors) -> np.ndarray:
-        tap_slope, input_slope = np.zeros(taps.shape), np.zeros(values.shape, values.dtype)
-        by_shift = np.zeros((rows, size, outputs, width), values.dtype)
-        stacked = by_shift.reshape(rows, -1, width)
+        np.matmul(taps, window.swapaxes(1, 2), out=products.swapaxes(0, 1))
+        for shift, part in enumerate(shifted, 1):
+            total[:-shift] += part[shift:]
+        np.add(products[:outputs, :, :columns].swapaxes(0, 1), _by_channel(bias, result), out=target)
+
+    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
+        tap_slope, input_slope = np.zeros(taps.shape), np.empty(values.shape, values.dtype)
+        padded = np.zeros((height + size - 1, size, outputs, width), values.dtype)
+        by_shift = padded[size - 1 : height]
+        mirrored = kernel[:, :, ::-1].transpose(1, 2, 3, 0).reshape(channels, -1).astype(values.dtype)
+        reaching = sliding_window_view(padded.reshape(-1, width), mirrored.shape[1], axis=0)[:: size * outputs]
         for window, image_slope, target in zip(windows, slope, input_slope):
             for shift in range(size):
                 by_shift[:, shift, :, shift : shift + columns] = image_slope
-            tap_slope += (stacked @ window).sum(axis=0)
-            by_row = (taps.T @ stacked).reshape(rows, size, channels, width)
-            for shift in range(size):
-                target[shift : shift + rows] += by_row[:, shift]
-        gradient[f"{layer}.weight"] = tap_slope.reshape(size, outputs, size, channels).transpose(1, 3, 2, 0)
-        gradient[f"{layer}.bias"] = _channel_sums(slope)
-        return input_slope
+            tap_slope += (by_shift.reshape(rows, -1, width) @ window).sum(axis=0)
+            np.matmul(mirrored, reaching.swapaxes(1, 2), out=target)
+        kernel_slope = tap_slope.reshape(size, outputs, size, channels).transpose(1, 3, 2, 0)
+        return input_slope, {"weight": kernel_slope, "bias": _channel_sums(slope)}
 
     return result, backward
 
 
-def _normalise(values: np.ndarray, tensors: Tensors, layer: str, training: bool) -> tuple[np.ndarray, Backward]:
-    def by_channel(numbers: np.ndarray) -> np.ndarray:
-        return np.repeat(numbers.astype(values.dtype)[:, None], values.shape[3], axis=1)
-
+def _normalise(values: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, Backward]:
     count = values.size // values.shape[2]
-    mean = _channel_sums(values) / count if training else tensors[f"{layer}.running_mean"]
-    centred = np.subtract(values, by_channel(mean), out=values)
-    variance = _channel_sums(centred, centred) / count if training else tensors[f"{layer}.running_var"]
+    mean = _channel_sums(values) / count
+    centred = np.subtract(values, _by_channel(mean, values), out=values)
+    variance = _channel_sums(centred, centred) / count
     deviation = np.sqrt(variance + _NORM_EPSILON)
-    gain = by_channel(tensors[f"{layer}.weight"] / deviation)
+    gain = _by_channel(weight / deviation, values)
     result = centred * gain
-    result += by_channel(tensors[f"{layer}.bias"])
+    result += _by_channel(bias, values)
+    statistics = {"running_mean": len(values) * mean, "running_var": len(values) * variance * count / max(count - 1, 1)}
 
-    def backward(slope: np.ndarray, gradient: Tensors) -> np.ndarray:
+    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
         shift, stretch = _channel_sums(slope), _channel_sums(slope, centred) / deviation
-        gradient[f"{layer}.bias"], gradient[f"{layer}.weight"] = shift, stretch
-        gradient[f"{layer}.running_mean"] = len(values) * mean
-        gradient[f"{layer}.running_var"] = len(values) * variance * count / max(count - 1, 1)
-        slope -= np.multiply(centred, by_channel(stretch / (count * deviation)), out=centred)
-        slope -= by_channel(shift / count)
-        return np.multiply(slope, gain, out=slope)
+        slope -= np.multiply(centred, _by_channel(stretch / (count * deviation), values), out=centred)
+        slope -= _by_channel(shift / count, values)
+        return np.multiply(slope, gain, out=slope), {"weight": stretch, "bias": shift, **statistics}
 
     return result, backward
 
@@ -185,17 +225,21 @@ def _pair_maxima(values: np.ndarray, axis: int) -> tuple[np.ndarray, Backward]:
     paired = values.shape[axis] // 2 * 2
     first, second = ((slice(None),) * axis + (slice(start, paired, 2),) for start in (0, 1))
 
-    def backward(slope: np.ndarray, _: Tensors) -> np.ndarray:
+    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
         input_slope = np.zeros(values.shape, values.dtype)
         np.multiply(slope, values[first] >= values[second], out=input_slope[first])
         np.subtract(slope, input_slope[first], out=input_slope[second])
-        return input_slope
+        return input_slope, {}
 
     return np.maximum(values[first], values[second]), backward
 
 
 def _rectify(values: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return np.maximum(values, 0), lambda slope, _: slope * (values > 0)
+    return np.maximum(values, 0), lambda slope: (slope * (values > 0), {})
+
+
+def _by_channel(numbers: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return np.repeat(numbers.astype(like.dtype)[:, None], like.shape[3], axis=1)
 
 
 def _channel_sums(values: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:

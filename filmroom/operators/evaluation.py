@@ -1,6 +1,6 @@
 """Measure stored models against labels."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ def evaluate_snapshots(sound: DataFrame, samples: DataFrame, width: int = FEATUR
     No snapshot ever meets a sample. One pass reduces the samples to ten moment matrices, whose size
     depends on ``width`` alone, and a head's loss is a quadratic form in those.
     """
-    by_condition = dict(zip([*range(len(CONDITIONS)), None], sample_moments(samples, [*EACH_CONDITION, Target(ALL)], width)))
+    *single, shared = sample_moments(samples, [*EACH_CONDITION, Target(ALL)], width)
+    by_condition = {**dict(enumerate(single)), None: shared}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,31 +71,28 @@ def compare_predictors(samples: DataFrame, predictors: Mapping[str, str]) -> Dat
     cells = labels_long(samples.selectExpr(*CONDITIONS, *(f"{sql} AS `_{name}`" for name, sql in predictors.items())))
     errors = ", ".join(f"'{name}', `_{name}`[k] - y" for name in predictors)
     measured = cells.where("y IS NOT NULL").selectExpr("k", f"stack({len(predictors)}, {errors}) AS (model, error)")
-    return _for_every_condition(measured, list(predictors)).agg(
-        F.expr("count(error) AS n"), F.expr("avg(error * error) AS mse"), F.expr(f"count_if({is_hit('error')}) AS hits")
-    )
+    return _error_totals(measured, list(predictors))
 
 
-def draw_per_condition(samples: DataFrame, size: int, seed: int = 42) -> tuple[DataFrame, list[int]]:
-    """A uniform draw of ``size`` labelled rows for each condition ``k``, and how many there were to draw from.
+def draw_per_condition(samples: DataFrame, size: int, population: int, seed: int = 42) -> DataFrame:
+    """A uniform draw of ``size`` labelled rows for each condition ``k``, out of at most ``population``.
 
     All conditions rank the rows alike, so their draws overlap and fewer images have to be scored.
     """
-    counts = [row.n for row in sorted(per_condition(samples, {"n": "count({y})"}).collect())]
     cells = labels_long(samples).where("y IS NOT NULL").drop("condition_name")
-    return head_rows(cells, size, Order.at_random(seed, ["row_no"], max(counts)), ["k"]).drop("row_idx"), counts
+    return head_rows(cells, size, Order.at_random(seed, ["row_no"], population), ["k"]).drop("row_idx")
 
 
 def mse_per_condition(cells: DataFrame) -> DataFrame:
-    """``n`` and ``mse`` for each of the nine ``k``, from rows with a condition ``k``, a label ``y`` and nine ``scores``."""
-    measured = cells.selectExpr("k", "'' AS model", "scores[k] - y AS error")
-    totals = _for_every_condition(measured, [""]).agg(F.expr("count(error) AS n"), F.expr("avg(error * error) AS mse"))
-    return totals.drop("model")
+    """``n`` and ``mse`` for each of the nine ``k``, from rows with a ``k``, a label ``y`` and nine ``scores``."""
+    errors = cells.selectExpr("k", f"'{ALL}' AS model", "scores[k] - y AS error")
+    return _error_totals(errors, [ALL]).select("k", "n", "mse")
 
 
-def _for_every_condition(errors: DataFrame, models: Sequence[str]):
-    """Group by condition and model. A null error is added to each group, so that an empty one still has a row."""
+def _error_totals(errors: DataFrame, models: list[str]) -> DataFrame:
+    """Totals by condition and model. A null error is added to each group, so that an empty one still has a row."""
     placeholders = errors.sparkSession.range(0, len(CONDITIONS), 1, 1).select(
-        F.expr("int(id) AS k"), F.explode(F.lit(list(models))).alias("model"), F.expr("double(NULL) AS error")
+        F.expr("int(id) AS k"), F.explode(F.lit(models)).alias("model"), F.expr("double(NULL) AS error")
     )
-    return errors.unionByName(placeholders).groupBy("k", "model")
+    totals = ("count(error) AS n", "avg(error * error) AS mse", f"count_if({is_hit('error')}) AS hits")
+    return errors.unionByName(placeholders).groupBy("k", "model").agg(*map(F.expr, totals))

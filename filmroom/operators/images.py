@@ -47,10 +47,11 @@ _FLOATS, _DOUBLES = pa.list_(pa.float32()), pa.list_(pa.float64())
 _SLICE_VALUES = 1 << 22
 
 Size = tuple[int, int]
+Outputs = list[tuple[str, pa.DataType]]
 
 
 def map_images(
-    images: DataFrame, compute: Callable[[Iterator[np.ndarray]], Iterator[tuple]], outputs: list[tuple[str, pa.DataType]]
+    images: DataFrame, compute: Callable[[Iterator[np.ndarray]], Iterator[tuple]], outputs: Outputs
 ) -> DataFrame:
     """Replace the image columns by ``usable`` and the ``outputs``, which are null for an unusable image.
 
@@ -189,14 +190,14 @@ def _map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.Da
 
 def _stack_views(views: DataFrame, name: str) -> DataFrame:
     pairs = ", ".join(f"'{variant}', {variant}" for variant in VARIANTS)
-    return views.selectExpr(f"* EXCEPT ({', '.join(VARIANTS)})", f"stack({len(VARIANTS)}, {pairs}) AS (variant, {name})")
+    return views.selectExpr("*", f"stack({len(VARIANTS)}, {pairs}) AS (variant, {name})").drop(*VARIANTS)
 
 
 def _name_moments(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (sums)", *(f"sums[{index}] AS {name}" for index, name in enumerate(MOMENTS)))
 
 
-def _map_usable(images: DataFrame, steps: Sequence[Step], encode: Callable, outputs: list) -> DataFrame:
+def _map_usable(images: DataFrame, steps: Sequence[Step], encode: Callable, outputs: Outputs) -> DataFrame:
     def compute(stream: Iterator[np.ndarray]) -> Iterator[tuple]:
         return (encode(apply_steps(planes, steps)) for planes in stream)
 
@@ -204,7 +205,7 @@ def _map_usable(images: DataFrame, steps: Sequence[Step], encode: Callable, outp
 
 
 def _replace_columns(
-    rows: DataFrame, inputs: Sequence[str], results: Callable[[pa.RecordBatch], Iterator[tuple]], outputs: list
+    rows: DataFrame, inputs: Sequence[str], results: Callable[[pa.RecordBatch], Iterator[tuple]], outputs: Outputs
 ) -> DataFrame:
     """Swap the ``inputs`` columns for ``outputs``; ``results`` gives one tuple of those per row of a batch."""
     kept = [field for field in rows.schema if field.name not in inputs]

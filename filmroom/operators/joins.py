@@ -1,5 +1,7 @@
 """Joins that stay balanced under hot keys and leave bulky rows where they are."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,8 +9,10 @@ from pyspark.sql import functions as F
 
 from filmroom.operators.sizing import is_small
 
-HOT_KEY_ROWS = 100_000
-_MAX_HOT_KEYS = 256
+HOT_KEY_ROWS = 25_000
+_MAX_HOT_KEYS = 1000
+_TRACKED_KEYS = 10_000
+_PIECES_PER_PARTITION = 16
 
 _FILTER_WORD_BITS = 21
 # With this many keys, the filter still turns away nine in ten of the others.
@@ -21,13 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     A fixed-size sketch finds the hot keys. Their rows are salted by ``spread_by``, a column that varies
     within a key, and only their few table rows are repeated. Broadcasting is left to Spark's threshold.
     """
-    hot = [] if is_small(rows) else _hot_hashes(rows, key)
-    if not hot:
+    shares = {} if is_small(rows) else _hot_shares(rows, key)
+    if not shares:
         return rows.join(table, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = f"if(xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)}), {salts}L, 1L)"
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shares}) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS _salt")
+    cases = (f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {salts}L" for salts, hashes in shares.items())
+    salts = f"CASE {' '.join(cases)} ELSE 1L END"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
@@ -60,6 +64,13 @@ class KeyFilter:
         return f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})", bits
 
 
-def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    frequent = rows.selectExpr(f"approx_top_k(xxhash64({key}), {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})").first()[0]
-    return [entry["item"] for entry in frequent if entry["count"] >= HOT_KEY_ROWS]
+def _hot_shares(rows: DataFrame, key: str) -> dict[int, list[str]]:
+    """The hashes of the hot keys, by how many salts keep each piece well below a shuffle partition."""
+    sketch = f"approx_top_k(xxhash64({key}), {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"
+    total, frequent = rows.selectExpr("count(*)", sketch).first()
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = defaultdict(list)
+    for hashed, count in frequent:
+        if count >= HOT_KEY_ROWS and count * pieces > total:
+            shares[4 ** math.ceil(math.log(count * pieces / total, 4))].append(f"{hashed}L")
+    return shares

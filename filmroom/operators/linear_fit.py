@@ -200,10 +200,11 @@ def fit_heads(
     width: int = FEATURE_WIDTH,
 ) -> list[Fit]:
     """Fit an independent head for each target on all its samples."""
-    return [
-        Fit(target, Moments.total(batches, target, width), list(descend(batches, Epoch.initial(target, width), descent)))
-        for target, batches in zip(targets, batch_moments(samples, targets, descent, seed, width))
-    ]
+    fits = []
+    for target, batches in zip(targets, batch_moments(samples, targets, descent, seed, width)):
+        epochs = list(descend(batches, Epoch.initial(target, width), descent))
+        fits.append(Fit(target, Moments.total(batches, target, width), epochs))
+    return fits
 
 
 def fit_with_validation(
@@ -250,12 +251,11 @@ def validated_rows(spark: SparkSession, fits: Sequence[ValidatedFit], metric: Me
     def rows() -> Iterator[tuple]:
         for fit in fits:
             selected, improving = fit.selected(metric), fit.improving
-            for number, epoch in enumerate(fit.epochs):
-                yield (
-                    *(fit.target.name, number, fit.train.samples, fit.val.samples, epoch.rate),
-                    *(fit.train.loss[number], fit.train.acc[number], fit.val.loss[number], fit.val.acc[number]),
-                    *(epoch is selected, number in improving, epoch.parameters[:, :-1].ravel(), epoch.parameters[:, -1]),
-                )
+            sizes = fit.train.samples, fit.val.samples
+            for epoch, *measures in zip(fit.epochs, fit.train.loss, fit.train.acc, fit.val.loss, fit.val.acc):
+                marks = epoch is selected, epoch.number in improving
+                weights, bias = epoch.parameters[:, :-1].ravel(), epoch.parameters[:, -1]
+                yield fit.target.name, epoch.number, *sizes, epoch.rate, *measures, *marks, weights, bias
 
     schema = """target string, epoch int, n_train bigint, n_val bigint, rate double,
                 train_loss double, train_acc double, val_loss double, val_acc double,

@@ -107,7 +107,8 @@ def attach_images(listings: DataFrame, images: DataFrame, on_missing: OnMissing
 
     def usable_columns(listed: DataFrame) -> DataFrame:
         kept = (f"if({USABLE_IMAGE}, {column}, NULL) AS {column}" for column in IMAGE_COLUMNS)
-        return listed.selectExpr("path", f"{USABLE_IMAGE} AS usable", *kept)
+        # File sizes say little about decoded pixels, so Spark is kept from broadcasting them.
+        return listed.selectExpr("path", f"{USABLE_IMAGE} AS usable", *kept).hint("merge")
 
     return link_images(listings, images, usable_columns, on_missing)
 
@@ -119,8 +120,8 @@ def broken_links(labels: DataFrame, ids: DataFrame, images: DataFrame) -> DataFr
     )
     failing = link_results(listings, usability(images)).where(f"NOT {LINKED}")
     unlisted = images.select("path").join(listings.selectExpr("archive_path AS path").distinct(), "path", "left_anti")
-    return failing.selectExpr("origin", "row_no", "archive_path", "status AS problem").unionByName(
-        unlisted.selectExpr("'images' AS origin", "bigint(NULL) AS row_no", "path AS archive_path", "'unlisted' AS problem")
+    return failing.selectExpr("origin", "row_no", "archive_path", "status AS problem").union(
+        unlisted.selectExpr("'images'", "bigint(NULL)", "path", "'unlisted'")
     )
 
 

@@ -30,7 +30,7 @@ def is_hit(error: str, tolerance: float = TOLERANCE) -> str:
 
 def cell_errors(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFrame:
     """The ``error`` at each ``output_idx`` of every distinct usable row."""
-    rows = scores.where(_USABLE).selectExpr(*by, "sample_no", f"{_by_width(array_of, _ERRORS)} AS errors")
+    rows = scores.where(_USABLE).selectExpr(*_key(by, "sample_no"), f"{_by_width(array_of, _ERRORS)} AS errors")
     return rows.distinct().selectExpr(*by, "posexplode(errors) AS (output_idx, error)")
 
 
@@ -44,13 +44,12 @@ def sample_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance:
     return (
         scores.selectExpr("*", f"{_USABLE} AS usable")
         .selectExpr(
-            *by,
-            "sample_no",
+            *_key(by, "sample_no"),
             "if(usable, array_size(preds), NULL) AS cells",
             f"{total(lambda error: f'pow({error}, 2)', '0D')} AS squared_error",
             f"{total(lambda error: f'int({is_hit(error, tolerance)})', '0')} AS hits",
         )
-        .dropDuplicates([*by, "sample_no"])
+        .dropDuplicates(_key(by, "sample_no"))
     )
 
 
@@ -72,7 +71,7 @@ def batch_mean_mse(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFr
 
     A short last batch counts in full, so this moves with the shuffle; select models on :func:`epoch_metrics`.
     """
-    batch = [*by, "batch_no"]
+    batch = _key(by, "batch_no")
     samples = sample_losses(scores, batch).where("cells IS NOT NULL")
     batches = _aggregate(samples, batch, "count(*) AS n", "sum(squared_error) / sum(cells) AS loss")
     return _aggregate(batches, by, "count(*) AS batches", "sum(n) AS n", "avg(loss) AS loss")
@@ -114,6 +113,11 @@ def error_quantiles(
     )
 
 
+def _key(by: Sequence[str], number: str) -> list[str]:
+    """Samples and batches are numbered within a run, epoch and phase, however the result is grouped."""
+    return list(dict.fromkeys([*by, *EPOCH_PHASE, number]))
+
+
 def _by_width(combine: Callable[[list[str]], str], general: str) -> str:
     """Spell out the widths that models have, since Spark interprets lambdas but compiles plain arithmetic."""
     cases = (

@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmroom.operators.sizing import fits_broadcast, is_small
-from filmroom.session import materialise
+from filmroom.operators.sizing import broadcast_if_fits, is_small
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,10 @@ class Order:
         draw = f"xxhash64({seed:d}, {', '.join(key)})"
         return cls((draw, *key), ((f"shiftright({draw}, {64 - max(3, (rows >> 16).bit_length())})",),))
 
+    def within(self, column: str) -> "Order":
+        """By ``column``, which has few values, and then in this order."""
+        return Order((column, *self.keys), tuple((column, *level) for level in self.ranges))
+
 
 FILE_ORDER = Order.by_number("row_no")
 
@@ -65,9 +68,9 @@ def head_rows(rows: DataFrame, count: int, order: Order = FILE_ORDER, by: Sequen
     ranged, levels = _with_ranges(rows, "1L", order)
     keys = [*by, *(column for level in levels for column in level)]
     reached = _carries(ranged, levels, "sum", by).where(f"coalesce(_value, 0) < {count:d}")
-    reached = materialise(reached.selectExpr(*(f"{key} AS _reached_{key}" for key in keys)))
+    reached = broadcast_if_fits(reached.selectExpr(*(f"{key} AS _reached_{key}" for key in keys)))
     same_range = F.expr(" AND ".join(f"{key} <=> _reached_{key}" for key in keys))
-    early = ranged.join(F.broadcast(reached) if fits_broadcast(reached) else reached, same_range, "left_semi")
+    early = ranged.join(reached, same_range, "left_semi")
     numbered = early.selectExpr("*", f"row_number() OVER ({_window(by, order.keys)}) - 1L AS row_idx")
     return numbered.where(f"row_idx < {count:d}").drop(*_scaffolding(ranged, rows))
 

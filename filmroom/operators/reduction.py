@@ -1,52 +1,61 @@
 """Add up model-sized arrays over a table: the only way that fits learn anything about their samples."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.taskcontext import TaskContext
 
 COLLECT_BYTES = 128 << 20
+SLICE_VALUES = 1 << 19
 _FAN_IN = 32
 _TASKS_PER_CORE = 4
 _FEWEST_TASKS = 64
 
-_PARTIALS = StructType(
-    [StructField("key", IntegerType()), StructField("task", IntegerType()), StructField("total", BinaryType())]
-)
+_PARTIALS = pa.schema({"key": pa.int32(), "start": pa.int64(), "task": pa.int32(), "total": pa.binary()})
 
 Terms = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
 def sum_arrays(rows: DataFrame, terms: Terms, result_values: int) -> dict[int, np.ndarray]:
-    """Sum, per key, the arrays that ``terms`` gives for each Arrow batch of ``rows``.
+    """Sum, per key, the flat arrays that ``terms`` gives for each Arrow batch of ``rows``.
 
-    Each task keeps one running total per key. The totals are merged on the executors, in a tree,
-    until what is left fits ``COLLECT_BYTES``; ``result_values`` bounds the numbers in the result.
-    Additions follow task order, so the same partitions give the same bits.
+    Each task keeps one running total per key. The totals are merged on the executors, in a tree, until
+    what is left fits ``COLLECT_BYTES``; ``result_values`` bounds the numbers in the result. Long arrays are
+    merged in slices, so no group outgrows a task. Additions follow task order, so the same partitions
+    give the same bits.
     """
     tasks = max(_FEWEST_TASKS, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add(term for batch in batches for term in terms(batch))
-        yield from _encode(totals, TaskContext.get().partitionId()).to_batches()
+        task = TaskContext.get().partitionId()
+        for key, total in _add(term for batch in batches for term in terms(batch)).items():
+            for start in range(0, len(total), SLICE_VALUES):
+                yield _encode(key, start, task, total[start : start + SLICE_VALUES])
 
     def merge(partials: pa.Table) -> pa.Table:
-        return _encode(_add(_decode(partials)), partials["task"][0].as_py() // _FAN_IN)
+        (((key, start), total),) = _add(_decode(partials)).items()
+        return pa.Table.from_batches([_encode(key, start, partials["branch"][0].as_py(), total)])
 
-    partials = rows.coalesce(tasks).mapInArrow(total_task, _PARTIALS)
+    schema = from_arrow_schema(_PARTIALS)
+    partials = rows.coalesce(tasks).mapInArrow(total_task, schema)
     while tasks > 1 and tasks * result_values * 8 > COLLECT_BYTES:
         branches = partials.withColumn("branch", F.expr(f"task div {_FAN_IN}"))
-        partials = branches.groupBy("key", "branch").applyInArrow(merge, _PARTIALS)
+        partials = branches.groupBy("key", "start", "branch").applyInArrow(merge, schema)
         tasks = math.ceil(tasks / _FAN_IN)
-    return _add(_decode(partials.toArrow()))
 
+    slices = defaultdict(list)
+    for (key, _), total in sorted(_add(_decode(partials.toArrow())).items()):
+        slices[key].append(total)
+    return {key: np.concatenate(parts) for key, parts in slices.items()}
 
-def _add(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+
+def _add(terms: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
     totals = {}
     for key, values in terms:
         if key in totals:
@@ -56,17 +65,12 @@ def _add(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     return totals
 
 
-def _encode(totals: dict[int, np.ndarray], task: int) -> pa.Table:
-    return pa.table(
-        {
-            "key": pa.array(list(totals), pa.int32()),
-            "task": pa.array([task] * len(totals), pa.int32()),
-            "total": pa.array([total.tobytes() for total in totals.values()], pa.binary()),
-        }
-    )
+def _encode(key: int, start: int, task: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[key], [start], [task], [total.tobytes()]], schema=_PARTIALS)
 
 
-def _decode(partials: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    keys, totals = partials["key"].to_pylist(), partials["total"]
+def _decode(partials: pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    places = list(zip(partials["key"].to_pylist(), partials["start"].to_pylist()))
+    totals = partials["total"]
     for row in np.argsort(partials["task"].to_numpy(), kind="stable").tolist():
-        yield keys[row], np.frombuffer(totals[row].as_buffer(), np.float64)
+        yield places[row], np.frombuffer(totals[row].as_buffer(), np.float64)

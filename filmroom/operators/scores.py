@@ -5,6 +5,7 @@ belongs to the list's i-th id. A set is named after a condition (one score a row
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,12 @@ _POSITION = ["id_list", "row_idx"]
 _BATCH_ORDER = Order.by_numbers("batch_no", "slot")
 
 
-def concat_predictions(scores: DataFrame) -> DataFrame:
-    """Append the batches of each set in order: add each row's position ``row_idx`` in its set."""
-    return dense_index(scores, _BATCH_ORDER, SCORE_SET)
+def concat_predictions(*parts: DataFrame) -> DataFrame:
+    """Append the batches of each set in order, part after part, and add each row's position ``row_idx``."""
+    if len(parts) == 1:
+        return dense_index(parts[0], _BATCH_ORDER, SCORE_SET)
+    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    return dense_index(reduce(DataFrame.unionByName, numbered), _BATCH_ORDER.within("_part"), SCORE_SET).drop("_part")
 
 
 def pair_by_position(ids: DataFrame, scores: DataFrame, how: str) -> DataFrame:

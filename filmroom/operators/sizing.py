@@ -1,9 +1,12 @@
 """Size checks that choose between a cheap plan and one that holds at any size."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filmroom.session import materialise
 
 MEGABYTE = 1 << 20
-SMALL_INPUT_BYTES = 8 * MEGABYTE
+SMALL_INPUT_BYTES = 2 * MEGABYTE
 BROADCAST_BYTES = 64 * MEGABYTE
 
 # Spark cuts no file split smaller than this.
@@ -27,6 +30,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) < BROADCAST_BYTES
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """Compute a derived table once, and mark it for broadcast if its measured size allows that.
+
+    Spark overestimates aggregates, and would shuffle the large side of a join before finding out.
+    """
+    if is_small(rows):
+        return rows
+    stored = materialise(rows)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to give every core a split, ahead of costly work per row.
 

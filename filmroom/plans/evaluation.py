@@ -13,7 +13,6 @@ from filmroom.operators.inference import score_images
 from filmroom.operators.labels import per_condition
 from filmroom.operators.links import link_images, locate, usability
 from filmroom.plans.samples import Archive, labelled_for, store_samples
-from filmroom.session import materialise
 from filmroom.sources.run_folder import RunFolder
 
 
@@ -21,8 +20,8 @@ def compare_models(
     manifest: DataFrame, archive: Archive, backbone: ImageNetwork, heads: Mapping[str, Model], output: str
 ) -> DataFrame:
     """Measure named nine-output heads, and the model ``mean`` that predicts the mean label, on the same samples."""
-    run = RunFolder(manifest.sparkSession, output).claim(heads=list(heads), layout=archive.layout)
     network = backbone.then(stack_heads(list(heads.values())))
+    run = RunFolder(manifest.sparkSession, output).claim(network=network.fingerprint, layout=archive.layout)
     samples = store_samples(
         run,
         lambda: link_images(_listings(manifest, archive), archive.images, lambda listed: score_images(listed, network)),
@@ -31,16 +30,22 @@ def compare_models(
     width = len(CONDITIONS)
     predictors = {name: f"slice(scores, {1 + index * width}, {width})" for index, name in enumerate(heads)}
     means = sorted(per_condition(samples, {"mean": "coalesce(avg({y}), 0)"}).collect())
-    return evaluation.compare_predictors(samples, predictors | {"mean": array_of(f"double('{row.mean}')" for row in means)})
+    predictors["mean"] = array_of(f"double('{row.mean}')" for row in means)
+    return evaluation.compare_predictors(samples, predictors)
 
 
 def approx_model_error(
-    manifest: DataFrame, archive: Archive, network: ImageNetwork, size: int = 2000, seed: int = 42
+    manifest: DataFrame, archive: Archive, network: ImageNetwork, output: str, size: int = 2000, seed: int = 42
 ) -> DataFrame:
-    """Estimate a nine-output network's error from ``size`` drawn samples per condition; only those are scored."""
-    samples = materialise(link_images(_listings(manifest, archive), archive.images, usability, "drop"))
-    drawn, counts = evaluation.draw_per_condition(samples, size, seed)
-    scored = link_images(materialise(drawn), archive.images, lambda listed: score_images(listed, network), "drop")
+    """Estimate a nine-output network's error from ``size`` samples per condition.
+
+    Only those are scored, and they are recorded in ``drawn``.
+    """
+    run = RunFolder(manifest.sparkSession, output).claim(layout=archive.layout, size=size, seed=seed)
+    samples = run.table("samples", lambda: link_images(_listings(manifest, archive), archive.images, usability, "drop"))
+    counts = [row.n for row in sorted(per_condition(samples, {"n": "count({y})"}).collect())]
+    drawn = run.table("drawn", lambda: evaluation.draw_per_condition(samples, size, max(counts), seed))
+    scored = link_images(drawn, archive.images, lambda listed: score_images(listed, network), "drop")
     return evaluation.mse_per_condition(scored).selectExpr(
         "k", f"{array_of(f'{count}L' for count in counts)}[k] AS n", "n AS n_scored", "mse AS mse_estimate"
     )

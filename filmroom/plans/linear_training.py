@@ -56,7 +56,9 @@ def train_heads(
     ``output`` gets ``samples``, ``rejected``, and what :func:`fit_and_record` writes.
     """
     started = time.monotonic()
-    run = RunFolder(manifest.sparkSession, output).claim(targets=targets, layout=archive.layout, training=training)
+    run = RunFolder(manifest.sparkSession, output).claim(
+        targets=targets, layout=archive.layout, backbone=backbone.fingerprint, training=training
+    )
     samples = feature_samples(run, manifest, targets, archive, backbone)
     return fit_and_record(run, samples, targets, training, backbone.outputs, started)
 

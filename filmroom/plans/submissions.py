@@ -19,7 +19,6 @@ from filmroom.operators.labels import label_mean
 from filmroom.operators.links import LINKED, attach_vectors, link_images, locate
 from filmroom.operators.snapshots import best_snapshot_per_condition, sound_snapshots
 from filmroom.plans.samples import Archive, report_unlinked
-from filmroom.session import concurrently
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.submissions import write_submission
@@ -33,14 +32,21 @@ def make_submission(
     """Score the list's images, keep the raw ``scores``, and report rows without a usable image in ``rejected``."""
     if network.outputs != len(target.conditions):
         raise ModelError(f"{target.name} needs {len(target.conditions)} outputs, but the network has {network.outputs}")
-    run = RunFolder(ids.sparkSession, output).claim(target=target, layout=archive.layout, single_file=single_file)
+    run = RunFolder(ids.sparkSession, output).claim(
+        target=target, layout=archive.layout, network=network.fingerprint, single_file=single_file
+    )
     scored = run.table("scores", lambda: _score_ids(ids, archive, network))
     report_unlinked(run, scored, archive.strict)
     return _submit(run, scored.select("row_no", "id", "scores"), target.conditions, single_file)
 
 
 def submit_saved_scores(
-    ids: DataFrame, scores: DataFrame, target: Target, output: str, drop_surplus: bool = False, single_file: bool = False
+    ids: DataFrame,
+    scores: DataFrame,
+    target: Target,
+    output: str,
+    drop_surplus: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Pair one saved score set with its ids by position, and report what is left over in ``unpaired``.
 
@@ -63,12 +69,13 @@ def merge_submissions(ids: DataFrame, scores: DataFrame, table_folder: str, outp
     """Merge score sets into the table in ``table_folder``, keyed by ``row_no``, and submit all it then holds.
 
     A condition's own set beats the nine-output set. Sets may come in any order, at once or over several
-    runs, and a set that comes again changes no row.
+    runs with an ``output`` each, and a set that comes again changes no row.
     """
-    table = KeyedTable(ids.sparkSession, table_folder, ["row_no"])
+    run = RunFolder(ids.sparkSession, output)
+    table = KeyedTable(run.spark, table_folder, ["row_no"])
     gathered = score_ops.gather_sets(scores, ids)
     table.upsert(score_ops.changed_by_merge(gathered, table.read()) if table.exists() else gathered)
-    return _submit(RunFolder(table.spark, output), score_ops.prefer_single(table.read()))
+    return _submit(run, score_ops.prefer_single(table.read()))
 
 
 def resume_scoring(
@@ -85,13 +92,11 @@ def resume_scoring(
         paired = score_ops.pair_by_position(ids, saved, "inner")
         table.upsert(paired.selectExpr("row_no", "id", "'saved' AS origin", "cast(scores AS array<double>)"))
     attempted = run.table("scores", lambda: _score_ids(table.unstored(ids), archive, network))
-    rows = attempted.selectExpr("row_no", "id", f"if({LINKED}, 'scored', 'failed') AS origin", "scores")
-    concurrently(
-        run.spark,
-        lambda: table.upsert(table.unstored(rows.where("origin = 'scored'"))),
-        lambda: report_unlinked(run, attempted, archive.strict),
-    )
-    return _submit(run, table.read().unionByName(rows.where("origin = 'failed'")))
+    report_unlinked(run, attempted, archive.strict)
+    stored = table.read()
+    new = table.unstored(attempted).selectExpr("row_no", "id", f"if({LINKED}, 'scored', 'failed') AS origin", "scores")
+    added = table.upsert(new.where("origin = 'scored'"))
+    return _submit(run, stored.union(added).union(new.where("origin = 'failed'")))
 
 
 def mean_baseline_submission(ids: DataFrame, manifest: DataFrame, output: str) -> DataFrame:

@@ -23,7 +23,9 @@ def upsert_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after taking in the deliveries, with a digest of every stored image."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "upsert_images")
     merged = archive.upsert_images(tables["xray_images"], tables["image_files"], f"{folder}/images", folder)
-    return merged.selectExpr("path", "outcome", "delivery_id", "height", "width", "channels", "md5(pixel_bytes) AS digest")
+    return merged.selectExpr(
+        "path", "outcome", "delivery_id", "height", "width", "channels", "md5(pixel_bytes) AS digest"
+    )
 
 
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,8 @@ def augment(spark: SparkSession, data_dir: str) -> DataFrame:
 def augment_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three views of every cardiomegaly sample, with its label and split."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "augment_samples")
-    views = samples.augment_samples(tables["label_manifest"], samples.Archive(tables["xray_images"]), "cardiomegaly", output)
+    inputs = tables["label_manifest"], samples.Archive(tables["xray_images"])
+    views = samples.augment_samples(*inputs, "cardiomegaly", output)
     return views.summaries.select("row_no", "variant", "split", "y", "channels", *images.MOMENTS)
 
 
@@ -103,8 +106,8 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the deliveries, computed again only for new and replaced images."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "refresh_features")
-    backbone = stored_models.backbone(tables["model_params"])
-    current = archive.refresh_features(tables["xray_images"], tables["image_files"], backbone, f"{folder}/features", folder)
+    inputs = tables["xray_images"], tables["image_files"], stored_models.backbone(tables["model_params"])
+    current = archive.refresh_features(*inputs, f"{folder}/features", folder)
     return current.selectExpr("path", "delivery_id IS NOT NULL AS refreshed", "features")
 
 

@@ -65,7 +65,8 @@ def score_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dense pneumonia head applied to every feature vector."""
     tables = Tables(spark, data_dir)
     head = load_model(tables["model_params"], "feature_dense", DenseTanh())
-    return scores.name_outputs(inference.score_head(links.distinct_vectors(tables["image_features"]), head), ["pneumonia"])
+    vectors = links.distinct_vectors(tables["image_features"])
+    return scores.name_outputs(inference.score_head(vectors, head), ["pneumonia"])
 
 
 def error_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +89,15 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "compare_models")
     backbone, heads = stored_models.image_models(tables["model_params"], [Target(ALL), *EACH_CONDITION])
     rivals = {"all": heads[ALL], "single": stack_heads([heads[condition] for condition in CONDITIONS])}
-    return evaluation_jobs.compare_models(tables["label_manifest"], Archive(tables["xray_images"]), backbone, rivals, output)
+    archive = Archive(tables["xray_images"])
+    return evaluation_jobs.compare_models(tables["label_manifest"], archive, backbone, rivals, output)
 
 
 def approx_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-output model's error per condition, estimated from a random sample of the images."""
-    tables = Tables(spark, data_dir)
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "approx_model_error")
     network = stored_models.image_scorer(tables["model_params"], Target(ALL))
-    return evaluation_jobs.approx_model_error(tables["label_manifest"], Archive(tables["xray_images"]), network)
+    return evaluation_jobs.approx_model_error(tables["label_manifest"], Archive(tables["xray_images"]), network, output)
 
 
 def make_submission(spark: SparkSession, data_dir: str, target: str = ALL, id_list: str = "solution") -> DataFrame:

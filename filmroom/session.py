@@ -59,10 +59,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of model-sized values. Arrow carries them, so reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
     columns = list(zip(*rows)) or [()] * len(schema)
-    table = pa.table([pa.array(values, field.type) for values, field in zip(columns, arrow_schema)], schema=arrow_schema)
-    return spark.createDataFrame(table, schema).coalesce(1)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -11,8 +11,7 @@ from filmroom.functions.csv_cells import decimal_cell, integer_cell, split_cells
 from filmroom.functions.expressions import array_of
 from filmroom.operators.joins import lookup
 from filmroom.operators.ordering import Order, dense_index
-from filmroom.operators.sizing import fits_broadcast, is_small
-from filmroom.session import materialise
+from filmroom.operators.sizing import broadcast_if_fits
 
 # Taken at the scan, these give a row's place in its file: its split, and its order within the split.
 SCAN_POSITION = ("_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _arrival")
@@ -57,12 +56,7 @@ def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
     """
     stripped = lines.select("file_name", "line_no", strip_line(F.col("line_text")).alias("line_text"))
     filled = stripped.where("line_text != ''")
-    headers = _headers(filled, columns)
-    if not is_small(filled) and fits_broadcast(headers := materialise(headers)):
-        headed = filled.join(F.broadcast(headers), "file_name")
-    else:
-        headed = lookup(filled, headers, "file_name", "line_no", "inner")
-
+    headed = lookup(filled, broadcast_if_fits(_headers(filled, columns)), "file_name", "line_no", "inner")
     reason = """coalesce(file_reason, CASE WHEN cells IS NULL THEN 'bad_quoting'
                                            WHEN array_size(cells) > width THEN 'too_many_cells' END)"""
     # Exploding a one-element array is a barrier: filters on the cells stay above it, so a line is split once.
@@ -82,13 +76,13 @@ def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
 
 def in_folder_order(records: DataFrame) -> DataFrame:
     """Add ``row_no``, which numbers the records of all files in the order of their names."""
-    order = Order(("file_name", "line_no"), (("file_name", "shiftright(line_no, 16)"),))
-    return dense_index(records.drop("row_idx"), order, name="row_no")
+    return dense_index(records.drop("row_idx"), Order.by_number("line_no").within("file_name"), name="row_no")
 
 
 def _headers(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
     """Per file: where its header is, how wide it is, where each column lies, and why it is rejected, if it is."""
     declared = array_of(f"'{column.heading}'" for column in columns)
+    lacking = f"nullif(array_join(array_except({declared}, headings), ', '), '')"
     first = lines.groupBy("file_name").agg(F.expr("min(struct(line_no, line_text)) AS header"))
     return first.withColumn("headings", split_cells(F.col("header.line_text"))).selectExpr(
         "file_name",
@@ -97,6 +91,5 @@ def _headers(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
         f"transform({declared}, heading -> int(array_position(headings, heading)) - 1) AS places",
         f"""map_from_entries(transform(array_except(headings, {declared}),
                 heading -> (heading, int(array_position(headings, heading)) - 1))) AS other_places""",
-        f"""if(headings IS NULL, 'bad_header',
-               'missing_column: ' || nullif(array_join(array_except({declared}, headings), ', '), '')) AS file_reason""",
+        f"if(headings IS NULL, 'bad_header', 'missing_column: ' || {lacking}) AS file_reason",
     )

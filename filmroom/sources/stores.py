@@ -24,7 +24,8 @@ def load_models(params: DataFrame, architectures: Mapping[str, Architecture]) ->
     largest = max(math.prod(shape) for shapes in expected.values() for shape in shapes.values())
     rows = (
         params.where(F.col("model_id").isin(list(expected)))
-        .selectExpr("model_id", "tensor_name", "shape", f"if(array_size(weights) <= {largest}, weights, NULL) AS weights")
+        .withColumn("weights", F.expr(f"if(array_size(weights) <= {largest}, weights, NULL)"))
+        .select("model_id", "tensor_name", "shape", "weights")
         .toArrow()
     )
     tensors, seen, faults = {name: {} for name in expected}, set(), []
@@ -40,7 +41,8 @@ def load_models(params: DataFrame, architectures: Mapping[str, Architecture]) ->
         else:
             tensors[model_id][name] = weights.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(shape)
         seen.add((model_id, name))
-    faults += [f"{model}: missing {name}" for model in expected for name in expected[model] if (model, name) not in seen]
+    for model_id, shapes in expected.items():
+        faults += [f"{model_id}: missing {name}" for name in shapes if (model_id, name) not in seen]
     if faults:
         raise ModelError("; ".join(sorted(faults)))
     return {name: Model(architecture, tensors[name]) for name, architecture in architectures.items()}

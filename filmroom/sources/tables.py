@@ -62,7 +62,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None) -> None:
         self.spark = spark
-        self._locations = {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
+        self._locations = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "label_manifest":

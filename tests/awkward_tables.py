@@ -27,7 +27,8 @@ def write(model_dir: Path, folder: Path, empty: bool = False) -> str:
         schema = pq.read_schema(model_dir / f"{build.__name__}.parquet")
         rows = [] if empty else list(build(np.random.default_rng(7)))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table.take(np.random.default_rng(1).permutation(len(rows))), folder / f"{build.__name__}.parquet")
+        shuffled = table.take(np.random.default_rng(1).permutation(len(rows)))
+        pq.write_table(shuffled, folder / f"{build.__name__}.parquet")
     return str(folder)
 
 

@@ -160,7 +160,8 @@ def network_input(image: np.ndarray) -> np.ndarray:
 
 
 def views(image: np.ndarray, *size: int) -> dict:
-    return {"plain": pool(image, *size), "flipped": pool(image[:, ::-1], *size), "dull": pool(image[:, ::-1], *size) / 2}
+    flipped = pool(image[:, ::-1], *size)
+    return {"plain": pool(image, *size), "flipped": flipped, "dull": flipped / 2}
 
 
 def moments(tensor: np.ndarray) -> tuple:

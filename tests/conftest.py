@@ -21,13 +21,14 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables").split(","), indirect=True, scope="session")
+        names = metafunc.config.getoption("--tables").split(",")
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[4]", conf)
+    session = build_session("local[4,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -32,6 +32,7 @@ PNEUMONIA = Target("pneumonia")
 @pytest.mark.parametrize("collect_bytes", [reduction.COLLECT_BYTES, 0])
 def test_sums_are_the_same_with_and_without_the_merge_tree(spark, monkeypatch, collect_bytes):
     monkeypatch.setattr(reduction, "COLLECT_BYTES", collect_bytes)
+    monkeypatch.setattr(reduction, "SLICE_VALUES", 1)
     totals = reduction.sum_arrays(
         spark.range(0, 1000, 1, 40), lambda batch: ((n % 3, np.array([1, n])) for n in batch["id"].to_pylist()), 6
     )
@@ -50,7 +51,8 @@ def test_two_worked_steps_and_the_rate_schedule(spark):
 
 def test_training_saves_the_head_selected_by_loss_or_else_the_initial_one(spark, awkward, tmp_path):
     inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), stored_models.backbone(awkward["model_params"])
-    epochs = linear_training.train_heads(*inputs, [PNEUMONIA, Target("fracture")], str(tmp_path), Training(metric="loss"))
+    targets = [PNEUMONIA, Target("fracture")]
+    epochs = linear_training.train_heads(*inputs, targets, str(tmp_path), Training(metric="loss"))
     best = min(epochs.where("target = 'pneumonia'").collect(), key=lambda row: (row.val_loss, row.epoch))
     assert epochs.where("selected").collect() == [best]
     store, run = ModelStore(spark, str(tmp_path / "models")), RunFolder(spark, str(tmp_path))
@@ -118,7 +120,7 @@ def test_the_convolutional_network_learns_to_tell_held_out_images_apart(spark, t
     random = np.random.default_rng(0)
     labels = random.choice([-1.0, 1.0], 60).tolist()
     pictures = [random.integers(0, 90, (12, 10)) + 160 * ((np.arange(12) < 6) == (y > 0))[:, None] for y in labels]
-    rows = [(f"/archive/train/{n}", 12, 10, 1, picture.astype(np.uint8).tobytes()) for n, picture in enumerate(pictures)]
+    rows = [(f"/archive/train/{n}", 12, 10, 1, pixels.astype(np.uint8).tobytes()) for n, pixels in enumerate(pictures)]
     images = small_frame(spark, rows, "path string, height int, width int, channels int, pixel_bytes binary")
     manifest = small_frame(spark, [(n, n, str(n), *[y] * 9) for n, y in enumerate(labels)], SCHEMAS["label_manifest"])
     architecture = ConvNet(side=114)

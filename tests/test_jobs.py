@@ -31,7 +31,8 @@ def counted(spark):
 def test_a_submission_has_its_header_its_order_and_a_report(spark, awkward, tmp_path):
     target, ids = Target("pleural_effusion"), awkward.id_list("solution")
     network = stored_models.image_scorer(awkward["model_params"], target)
-    result = sorted(rows_of(submissions.make_submission(ids, Archive(awkward["xray_images"]), network, target, str(tmp_path))))
+    images = Archive(awkward["xray_images"])
+    result = sorted(rows_of(submissions.make_submission(ids, images, network, target, str(tmp_path))))
     run = RunFolder(spark, str(tmp_path))
     ((header, *lines),) = csv_files(run.location("submission"))
     assert header == "Id,Pleural Effusion"
@@ -97,12 +98,12 @@ def test_a_refresh_runs_the_network_only_on_changed_images(awkward, awkward_dir,
     assert seen.value == len(brute.images) + len(brute.accepted_deliveries)
 
 
-def test_an_estimate_scores_only_drawn_images_and_is_repeatable(awkward, counted):
+def test_an_estimate_scores_only_drawn_images_and_is_repeatable(awkward, counted, tmp_path):
     network, seen = counted
     inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), network
-    first = rows_of(evaluation.approx_model_error(*inputs, size=1))
+    first = rows_of(evaluation.approx_model_error(*inputs, str(tmp_path / "1"), size=1))
     assert 1 <= seen.value <= 8 and [row[2] for row in first] == [min(row[1], 1) for row in first]
-    assert_same_rows(evaluation.approx_model_error(*inputs, size=1), first)
+    assert_same_rows(evaluation.approx_model_error(*inputs, str(tmp_path / "2"), size=1), first)
 
 
 def test_run_models_refuse_overwriting_and_load_strictly(awkward, tmp_path):
@@ -127,15 +128,16 @@ def test_the_snapshot_report_names_what_the_audit_counts(spark, awkward, tmp_pat
 
 
 def test_writing_checkpoints_again_adds_no_rows(spark, awkward, tmp_path):
+    inputs = awkward["epoch_params"], awkward["training_runs"], awkward["run_history"]
     for _ in range(2):
-        epochs = runs.write_checkpoints(awkward["epoch_params"], awkward["training_runs"], awkward["run_history"], str(tmp_path))
+        epochs = runs.write_checkpoints(*inputs, str(tmp_path))
     expected = rows_of(epochs.where("stored").drop("stored")) * 2
     stored = KeyedTable(spark, str(tmp_path), ["run_id", "epoch"]).read()
     assert_same_rows(stored.select("run_id", "epoch", "run_stamp", "label"), expected)
     assert spark.read.parquet(f"{tmp_path}/*/*").count() == len(expected) > 0
 
 
-def test_train_and_submit_continues_after_a_stop_and_then_changes_nothing(spark, awkward, counted, tmp_path, monkeypatch):
+def test_train_and_submit_keeps_its_finished_stages(spark, awkward, counted, tmp_path, monkeypatch):
     backbone, seen = counted
     inputs = awkward["label_manifest"], awkward["id_manifest"], Archive(awkward["xray_images"]), backbone, str(tmp_path)
 

@@ -50,17 +50,18 @@ def test_head_rows_stops_inside_a_range_and_keeps_short_groups(spark):
 
 @pytest.mark.parametrize(
     ("rows", "ratio", "training"),
-    [(0, 0.9, 0), (1, 0.9, 0), (11, 0.9, 9), (100, 0.29, 29), (300_000, 0.9, 270_000), (300_000, 1, 300_000), (7, 0, 0)],
+    [(0, 0.9, 0), (1, 0.9, 0), (11, 0.9, 9), (100, 0.29, 29), (7, 0, 0), (300000, 0.9, 270000), (300000, 1, 300000)],
 )
 def test_exact_split_takes_the_first_rows_in_digest_order(spark, rows, ratio, training):
     split = sampling.exact_split(spark.range(rows).toDF("row_no"), SplitRule(ratio))
     assert "Exchange" not in plan_of(split)
-    assert {row_no for row_no, side in rows_of(split) if side == "train"} == set(sorted(range(rows), key=digest)[:training])
+    expected = set(sorted(range(rows), key=digest)[:training])
+    assert {row_no for row_no, side in rows_of(split) if side == "train"} == expected
 
 
 def test_cuts_fall_at_exact_ranks_inside_shared_prefixes(spark):
-    ranks = range(0, 100_000, 4999)
-    found = sampling.find_cuts(spark.range(200_000), ["true", "id % 2 = 0"], SplitRule(key="id").digest, lambda _: ranks)
+    ranks, rule = range(0, 100_000, 4999), SplitRule(key="id")
+    found = sampling.find_cuts(spark.range(200_000), ["true", "id % 2 = 0"], rule.digest, lambda _: ranks)
     for cuts, step in zip(found, (1, 2)):
         assert cuts.rows == 200_000 // step
         assert np.searchsorted(sorted(map(digest, range(0, 200_000, step))), cuts.digests).tolist() == list(ranks)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from filmroom.operators import inference, links
+from filmroom.operators import links
+from filmroom.operators.inference import extract_features
 from filmroom.operators.links import ArchiveLayout
 from filmroom.queries import images, manifests, runs, scoring, stored_models
 from tests.helpers import plan_of
@@ -42,13 +43,14 @@ def test_image_jobs_are_one_python_pass_without_a_shuffle(spark, awkward_dir, as
 def test_linking_features_shuffles_no_pixels(awkward, as_if_large):
     backbone = stored_models.backbone(awkward["model_params"])
     listings = links.locate(awkward["label_manifest"], ArchiveLayout().labels)
-    linked = links.link_images(listings, awkward["xray_images"], lambda rows: inference.extract_features(rows, backbone))
+    linked = links.link_images(listings, awkward["xray_images"], lambda rows: extract_features(rows, backbone))
     moved = shuffles(plan_of(linked))
     assert moved and not any("pixel_bytes" in shuffle for shuffle in moved)
 
 
 def test_metrics_shuffle_no_arrays(spark, awkward_dir):
-    assert not any(re.search("preds|targets", shuffle) for shuffle in shuffles(plan_of(runs.epoch_metrics(spark, awkward_dir))))
+    moved = shuffles(plan_of(runs.epoch_metrics(spark, awkward_dir)))
+    assert moved and not any(re.search("preds|targets", shuffle) for shuffle in moved)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):

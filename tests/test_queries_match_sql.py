@@ -9,7 +9,7 @@ from filmroom.queries import expected_sql, images, manifests, runs, scoring, str
 from filmroom.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
-STATED = sorted(file.name.removesuffix(".sql") for file in (files("filmroom.queries") / "sql").iterdir() if file.is_file())
+STATED = sorted(file.stem for file in files("filmroom.queries").glob("sql/*.sql"))
 
 
 def find_query(name: str):

@@ -1,6 +1,4 @@
-"""Keyed tables, run folders, and manifests and submissions as files."""
-
-from pathlib import Path
+"""Keyed tables, run folders, and manifests and submissions as files. All file contents are made up."""
 
 import pytest
 
@@ -33,7 +31,8 @@ def test_later_writes_replace_all_rows_of_their_keys(spark, tmp_path, request, m
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert(pairs(spark, ("a", 5), ("c", 6), (None, 7)))
     table.upsert(pairs(spark, ("c", 8), ("c", 9)).select("value", "name"))
-    assert_same_rows(KeyedTable(spark, str(tmp_path), ["name"]).read(), [("a", 5), ("b", 3), ("c", 8), ("c", 9), (None, 7)])
+    reopened = KeyedTable(spark, str(tmp_path), ["name"])
+    assert_same_rows(reopened.read(), [("a", 5), ("b", 3), ("c", 8), ("c", 9), (None, 7)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -84,7 +83,8 @@ def test_score_sets_load_by_name_and_are_replaced_only_on_request(spark, awkward
     with pytest.raises(StoreError, match="'test', 'all'"):
         store.save(shorter)
     store.save(shorter, overwrite=True)
-    assert [store.load(*names).count() for names in (("test", "all"), ("solution", "all"), ("", "a/b=007"))] == [2, 25, 3]
+    sizes = {("test", "all"): 2, ("solution", "all"): 25, ("", "a/b=007"): 3}
+    assert {names: store.load(*names).count() for names in sizes} == sizes
 
 
 def test_a_folder_of_label_files_keeps_its_order_across_splits(spark, tmp_path, settings):
@@ -98,7 +98,8 @@ def test_a_folder_of_label_files_keeps_its_order_across_splits(spark, tmp_path,
 
 def test_id_files_name_their_lists(spark, tmp_path):
     (tmp_path / "test_ids.csv").write_text("Id,Path\n30,a\n10,b\n")
-    assert_same_rows(read_id_manifest(spark, str(tmp_path / "test_ids.csv")), [(0, "test", 30, "a"), (1, "test", 10, "b")])
+    ids = read_id_manifest(spark, str(tmp_path / "test_ids.csv"))
+    assert_same_rows(ids, [(0, "test", 30, "a"), (1, "test", 10, "b")])
 
 
 def test_a_manifest_without_one_of_its_columns_is_refused(spark, awkward, tmp_path):
@@ -128,7 +129,7 @@ def test_invalid_manifest_rows_are_written_with_a_reason(spark, awkward, tmp_pat
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_submission_files_follow_each_other_in_order(spark, tmp_path: Path, settings, single_file):
+def test_submission_files_follow_each_other_in_order(spark, tmp_path, settings, single_file):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(500).selectExpr("-id AS row_no", "nullif(id, 7) AS id", "nullif(id, 7) / 4 AS pleural_other")
     folder = str(tmp_path / "submission")

@@ -121,7 +121,9 @@ def test_train_and_submit(spark, data_dir, brute):
     epoch = earliest_best([measure(val, *head)[1] for head in heads])
     weights, bias = heads[epoch] if epoch >= 0 else (np.zeros((9, 32)), np.zeros(9))
     scores = {path: weights @ features + bias for path, features in brute.features.items()}
-    expected = [(row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()]
+    expected = [
+        (row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()
+    ]
     assert_same_rows(training.train_and_submit(spark, data_dir), expected)
 
 
