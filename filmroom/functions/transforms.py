@@ -20,6 +20,8 @@ _LUMA = (299, 587, 114)
 
 _BAND = 8
 _CACHED_AXES = 1024
+# A large image is widened to doubles a strip at a time, which keeps it in the processor's cache.
+_STRIP_PIXELS = 1 << 17
 
 
 def apply_steps(planes: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
@@ -95,7 +97,12 @@ class _SeparableFilter:
     _axes: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __call__(self, planes: np.ndarray) -> np.ndarray:
-        return per_channel(planes, lambda plane: self._resample(self._resample(plane.T, self.width).T, self.height))
+        return per_channel(planes, self._both_axes)
+
+    def _both_axes(self, plane: np.ndarray) -> np.ndarray:
+        rows = max(1, _STRIP_PIXELS // plane.shape[1])
+        strips = [self._resample(plane[top : top + rows].T, self.width).T for top in range(0, len(plane), rows)]
+        return self._resample(np.concatenate(strips), self.height)
 
     def _resample(self, values: np.ndarray, size: int) -> np.ndarray:
         raise NotImplementedError

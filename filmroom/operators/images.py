@@ -60,8 +60,9 @@ def map_images(
     flagged = images.withColumn("usable", F.expr(USABLE_IMAGE))
 
     def results(batch: pa.RecordBatch) -> Iterator[tuple]:
-        computed = compute(to_planes(batch.select(IMAGE_COLUMNS).filter(batch["usable"])))
-        for usable in batch["usable"].to_numpy(zero_copy_only=False):
+        flags = batch["usable"].to_numpy(zero_copy_only=False)
+        computed = compute(to_planes(batch if flags.all() else batch.filter(flags)))
+        for usable in flags:
             yield next(computed) if usable else (None,) * len(outputs)
 
     return _replace_columns(flagged, IMAGE_COLUMNS, results, outputs)
