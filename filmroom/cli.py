@@ -22,9 +22,10 @@ from filmroom.plans import archive, end_to_end, linear_training, manifests, netw
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
-from filmroom.queries import stored_models
 from filmroom.session import build_session
-from filmroom.sources.image_files import read_image_files
+from filmroom.sources import stored_models
+from filmroom.sources.folders import absolute_path
+from filmroom.sources.image_files import read_decoded_images, read_image_files
 from filmroom.sources.manifests import ID_COLUMNS, LABEL_COLUMNS, read_lines
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import ModelStore, load_model
@@ -36,7 +37,8 @@ Job = Callable[[Tables, Namespace], DataFrame]
 _OPTIONS = {
     "output": {"required": True, "help": "folder for this run's results; give it again to continue after a stop"},
     "strict": {"action": "store_true", "help": "fail on rows that would otherwise only be reported"},
-    "archive-root": {"default": ArchiveLayout().root, "help": "where the archive's paths start"},
+    "archive-root": {"help": f"where the archive's paths start; defaults to --images, or else {ArchiveLayout().root}"},
+    "images": {"help": "a folder tree of JPEG or PNG files to use as the archive instead of the table xray_images"},
     "csv": {"required": True, "help": "a CSV file, or a folder of them"},
     "kind": {"choices": ["labels", "ids"], "default": "labels"},
     "files": {"help": "a folder tree of PNG files to use instead of the table image_files"},
@@ -56,10 +58,10 @@ _OPTIONS = {
     "single-file": {"action": "store_true", "help": "write one CSV file instead of one per task"},
     "interval": {"help": "such as '1 minute'; without it, the stream stops once it has caught up"},
 }
-_LINKS = ("output", "strict", "archive-root")
+_LINKS = ("output", "strict", "images", "archive-root")
 _DESCENT = ("onnx", "epochs", "rate", "seed", "select-by")
 _ADAM = ("condition", "epochs", "rate", "seed", "batch-size", "time-limit")
-_INPUTS = ("job", "data", "table", "csv", "files", "onnx", "trained", "id_list")
+_INPUTS = ("job", "data", "table", "csv", "files", "images", "onnx", "trained", "id_list")
 
 _JOBS: dict[str, tuple[Job, tuple[str, ...]]] = {}
 
@@ -88,9 +90,9 @@ def _read_csv(tables: Tables, options: Namespace) -> DataFrame:
 @_job("validate", *_LINKS)
 def _validate(tables: Tables, options: Namespace) -> DataFrame:
     """Check the labels, and the links from both manifests to the archive."""
-    manifest, layout = tables["label_manifest"], ArchiveLayout(options.archive_root)
-    listings = locate(manifest, layout.labels), locate(tables["id_manifest"], layout.ids)
-    broken = broken_links(*listings, tables["xray_images"])
+    manifest, source = tables["label_manifest"], _archive(tables, options)
+    listings = locate(manifest, source.layout.labels), locate(tables["id_manifest"], source.layout.ids)
+    broken = broken_links(*listings, source.images)
     RunFolder(tables.spark, options.output).report("broken_links", broken, "links are broken", options.strict)
     return manifests.validate_manifest(manifest, options.output, options.strict)
 
@@ -102,10 +104,10 @@ def _upsert_images(tables: Tables, options: Namespace) -> DataFrame:
     return merged.groupBy("outcome").count()
 
 
-@_job("extract-features", "output", "strict", "onnx")
+@_job("extract-features", "output", "strict", "images", "onnx")
 def _extract_features(tables: Tables, options: Namespace) -> DataFrame:
     """Store a frozen network's features of every image."""
-    return archive.store_features(tables["xray_images"], _backbone(tables, options), options.output, options.strict)
+    return archive.store_features(_images(tables, options), _backbone(tables, options), options.output, options.strict)
 
 
 @_job("refresh-features", "output", "into", "files", "onnx")
@@ -216,8 +218,13 @@ def _location(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _images(tables: Tables, options: Namespace) -> DataFrame:
+    return read_decoded_images(tables.spark, options.images) if options.images else tables["xray_images"]
+
+
 def _archive(tables: Tables, options: Namespace) -> Archive:
-    return Archive(tables["xray_images"], ArchiveLayout(options.archive_root), options.strict)
+    usual_root = absolute_path(tables.spark, options.images) if options.images else ArchiveLayout().root
+    return Archive(_images(tables, options), ArchiveLayout(options.archive_root or usual_root), options.strict)
 
 
 def _deliveries(tables: Tables, options: Namespace) -> DataFrame:

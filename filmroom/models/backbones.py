@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from hashlib import sha256
+from typing import Any
 
 import numpy as np
 from pyspark import Broadcast
@@ -73,7 +74,7 @@ class _OnnxSession:
         outputs = np.concatenate([self._session.run(None, {entry.name: part})[0] for part in parts])
         return outputs.reshape(len(stack), -1)
 
-    def _open(self):
+    def _open(self) -> Any:
         try:
             import onnxruntime
         except ImportError as error:

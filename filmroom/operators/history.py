@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmroom.functions.expressions import checkpoint_label, duration, finite, finite_or_null, run_stamp
 from filmroom.operators.metrics import epoch_metrics
-from filmroom.operators.ordering import Order, least_before
+from filmroom.operators.ordering import RANGE_BITS, Order, least_before
 from filmroom.operators.sampling import TRAIN, VAL
 
 # The epoch that stands for a run's initial parameters, and the loss that a first epoch has to beat.
@@ -19,7 +19,7 @@ STARTING_LOSS = 1e9
 IS_VAL = f"phase = '{VAL}'"
 HAS_ACCURACY = f"{IS_VAL} AND acc > 0 AND {finite('acc')}"
 _HAS_LOSS = f"{IS_VAL} AND {finite('loss')}"
-_BY_EPOCH = Order(("epoch",), (("shiftright(epoch, 16)",),))
+_BY_EPOCH = Order(("epoch",), ((f"shiftright(epoch, {RANGE_BITS})",),))
 
 
 def best_epochs(history: DataFrame, loss_digits: int | None = None) -> DataFrame:

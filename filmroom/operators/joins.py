@@ -36,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
 
 
 class KeyFilter:
-    """A Bloom filter of the rows of ``keys``, which sorts a large table without shuffling it.
+    """A Bloom filter of the rows of ``keys``, which sifts a large table without shuffling it.
 
     It is a table of at most 2^21 words however many keys there are, which bounds its broadcast.
     """

@@ -38,6 +38,8 @@ class Descent:
 
     Without a ``batch_size``, digests deal the rows into ``batches`` batches. With one, rows are cut in
     digest order into batches of exactly that size, enlarged once there would be more than ``batches``.
+    Those batches weigh by their size: the short last one holds the same rows in every epoch, and a full
+    step would pull the fit towards them.
     """
 
     epochs: int = 25
@@ -184,10 +186,12 @@ def sample_moments(samples: DataFrame, targets: Sequence[Target], width: int = F
 def descend(batches: Sequence[Moments], after: Epoch, descent: Descent) -> Iterator[Epoch]:
     """The epochs that follow ``after``, each taking one step per batch."""
     parameters, velocity = after.parameters, after.velocity
+    samples = sum(batch.samples for batch in batches)
+    weights = [batch.samples * len(batches) / samples if descent.batch_size else 1 for batch in batches]
     for number in range(after.number + 1, descent.epochs):
         rate = descent.rate_at(number)
-        for batch in batches:
-            velocity = descent.momentum * velocity + batch.gradient(parameters)
+        for batch, weight in zip(batches, weights):
+            velocity = descent.momentum * velocity + weight * batch.gradient(parameters)
             parameters = parameters - rate * velocity
         yield Epoch(number, rate, parameters, velocity)
 

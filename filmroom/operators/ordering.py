@@ -11,7 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmroom.operators.sizing import broadcast_if_fits, is_small
+from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, planned_bytes
+
+# The narrowest ranges hold 4,096 rows, which is what a window keeps in its in-memory buffer.
+RANGE_BITS = 12
+ONE_LEVEL_BYTES = 32 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -26,19 +30,20 @@ class Order:
 
     @classmethod
     def by_number(cls, column: str) -> "Order":
-        """Ascending distinct 64-bit numbers. Whatever their gaps, no window holds more than 2^24 rows."""
-        return cls((column,), ((f"shiftright({column}, 40)",), (f"shiftright({column}, 16)",)))
+        """Ascending distinct 64-bit numbers. Whatever their gaps, no window holds more than 2^18 rows."""
+        return cls((column,), tuple((f"shiftright({column}, {bits})",) for bits in (48, 30, RANGE_BITS)))
 
     @classmethod
     def by_numbers(cls, major: str, minor: str) -> "Order":
         """Ascending pairs of a 64-bit and a 32-bit number."""
-        return cls((major, minor), (*cls.by_number(major).ranges, (major, f"shiftright({minor}, 16)")))
+        return cls((major, minor), (*cls.by_number(major).ranges, (major, f"shiftright({minor}, {RANGE_BITS})")))
 
     @classmethod
     def at_random(cls, seed: int, key: Sequence[str], rows: int) -> "Order":
         """A repeatable shuffle of distinct keys; ``rows``, the size of the largest group, sizes the ranges."""
         draw = f"xxhash64({seed:d}, {', '.join(key)})"
-        return cls((draw, *key), ((f"shiftright({draw}, {64 - max(3, (rows >> 16).bit_length())})",),))
+        leading = max(4, (rows >> RANGE_BITS).bit_length())
+        return cls((draw, *key), tuple((f"shiftright({draw}, {64 - bits})",) for bits in (leading // 2, leading)))
 
     def within(self, column: str) -> "Order":
         """By ``column``, which has few values, and then in this order."""
@@ -77,7 +82,7 @@ def head_rows(rows: DataFrame, count: int, order: Order = FILE_ORDER, by: Sequen
 
 def _with_ranges(rows: DataFrame, value: str, order: Order) -> tuple[DataFrame, list[list[str]]]:
     """Add ``_value`` and the range columns. A small input has few totals and needs no wider ranges."""
-    ranges = order.ranges[-1:] if len(order.ranges) > 1 and is_small(rows) else order.ranges
+    ranges = order.ranges[-1:] if len(order.ranges) > 1 and planned_bytes(rows) < ONE_LEVEL_BYTES else order.ranges
     levels = [[f"_range_{depth}_{part}" for part in range(len(level))] for depth, level in enumerate(ranges)]
     named = [f"{sql} AS {name}" for level, names in zip(ranges, levels) for sql, name in zip(level, names)]
     return rows.selectExpr("*", f"{value} AS _value", *named), levels

@@ -1,4 +1,4 @@
-"""Judge stored image models on the labelled archive."""
+"""Measure stored image models on the labelled archive."""
 
 from collections.abc import Mapping
 

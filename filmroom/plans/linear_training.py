@@ -93,7 +93,7 @@ def fit_each_condition(
 def fit_converged_heads(manifest: DataFrame, vectors: DataFrame, output: str, width: int = FEATURE_WIDTH) -> DataFrame:
     """Solve each condition's normal equations from one pass, and save the heads in ``models``.
 
-    Their loss is the floor against which a descent on the same features can be judged.
+    Their loss is the floor for any descent on the same features.
     """
     run = RunFolder(manifest.sparkSession, output)
     samples = vector_samples(manifest, vectors, EACH_CONDITION, width)

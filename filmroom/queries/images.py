@@ -8,8 +8,8 @@ from filmroom.functions.transforms import NETWORK_INPUT, AveragePool, Resize
 from filmroom.operators import images, links
 from filmroom.operators.links import ArchiveLayout
 from filmroom.plans import archive, samples
-from filmroom.queries import stored_models
 from filmroom.session import scratch_folder
+from filmroom.sources import stored_models
 from filmroom.sources.tables import Tables
 
 

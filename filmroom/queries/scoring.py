@@ -14,8 +14,8 @@ from filmroom.plans import evaluation as evaluation_jobs
 from filmroom.plans import submissions
 from filmroom.plans.linear_training import vector_samples
 from filmroom.plans.samples import Archive
-from filmroom.queries import stored_models
 from filmroom.session import scratch_folder, small_frame
+from filmroom.sources import stored_models
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import PredictionStore, load_model
 from filmroom.sources.submissions import read_submission

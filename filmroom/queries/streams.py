@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmroom.conditions import ALL, Target
-from filmroom.queries import stored_models
 from filmroom.session import scratch_folder
+from filmroom.sources import stored_models
 from filmroom.sources.tables import Tables
 from filmroom.streaming import monitors, scoring
 

@@ -14,8 +14,8 @@ from filmroom.plans import end_to_end, linear_training, network_training
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
-from filmroom.queries import stored_models
 from filmroom.session import materialise, scratch_folder
+from filmroom.sources import stored_models
 from filmroom.sources.stores import ModelStore, load_model
 from filmroom.sources.tables import Tables
 

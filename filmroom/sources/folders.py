@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _MARKER = "_SUCCESS"
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location's path from the root of its file system, without scheme or host."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().getPath()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,7 +104,7 @@ class KeyedTable:
         keys = self._scan(*self._segments()[0]).selectExpr(*(f"{name} AS _key_{name}" for name in self.key))
         return rows.join(keys.distinct(), self._same_key(), how)
 
-    def _same_key(self):
+    def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in self.key))
 
     def _scan(self, *segments: str) -> DataFrame:

@@ -5,8 +5,7 @@ import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from filmroom.errors import RejectedRowsError, StoreError
 from filmroom.sources import folders
@@ -58,16 +57,15 @@ class RunFolder:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's Parquet table. ``build`` is only called if the stage has not finished."""
-        return self.read(name) if self.location(name) else self._write(name, build())
+        if self.location(name):
+            return self.read(name)
+        rows, location = build(), self._next_attempt(name)
+        folders.marked_writer(rows).parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
 
     def report(self, name: str, rows: DataFrame, what: str, strict: bool = False) -> int:
         """Store rows that need attention and warn of their number; a ``strict`` job fails on any."""
-        if self.location(name):
-            count = self.read(name).count()
-        else:
-            observation = Observation()
-            self._write(name, rows.observe(observation, F.expr("count(*) AS rows")))
-            count = observation.get["rows"]
+        count = self.table(name, lambda: rows).count()
         message = f"{count} {what}; see {self.path}/{name}"
         if count and strict:
             raise RejectedRowsError(message)
@@ -75,10 +73,5 @@ class RunFolder:
             log.warning(message)
         return count
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        location = self._next_attempt(name)
-        folders.marked_writer(rows).parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
-
     def _next_attempt(self, name: str) -> str:
         return folders.numbered(self.spark, f"{self.path}/{name}", "attempt")[1]

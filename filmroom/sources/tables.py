@@ -10,6 +10,7 @@ from filmroom.conditions import CONDITIONS
 from filmroom.errors import SchemaError
 from filmroom.session import scratch_folder
 from filmroom.sources import folders, manifests
+from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 
 _TENSOR = "tensor_name string, shape array<int>, weights array<float>"
@@ -57,6 +58,16 @@ def read_id_manifest(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr("row_no", "regexp_extract(file_name, '([^/]*?)(_ids)?[.]csv$') AS id_list", "id", "path")
 
 
+def read_image_table(spark: SparkSession, path: str) -> DataFrame:
+    """The archive from a plain Parquet table, or from a keyed table that deliveries are upserted into."""
+    if folders.has_match(spark, f"{path}/generation-*"):
+        return KeyedTable(spark, path, ["path"], StructType.fromDDL(SCHEMAS["xray_images"])).read()
+    return spark.read.schema(SCHEMAS["xray_images"]).parquet(path)
+
+
+_READERS = {"label_manifest": read_label_manifest, "id_manifest": read_id_manifest, "xray_images": read_image_table}
+
+
 class Tables:
     """The tables of ``SCHEMAS`` as ``<folder>/<name>.parquet``, or wherever ``locations`` puts them."""
 
@@ -65,10 +76,8 @@ class Tables:
         self._locations = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "label_manifest":
-            return read_label_manifest(self.spark, self._locations[name])
-        if name == "id_manifest":
-            return read_id_manifest(self.spark, self._locations[name])
+        if name in _READERS:
+            return _READERS[name](self.spark, self._locations[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._locations[name])
 
     def id_list(self, name: str) -> DataFrame:

@@ -213,13 +213,14 @@ def matrices(samples: list) -> tuple[np.ndarray, np.ndarray]:
     return np.array([x for _, x, _ in samples]), np.array([y for _, _, y in samples])
 
 
-def descend(batches: list[list], outputs: int, epochs: int) -> list[tuple]:
-    """(rate, weights, bias) after each epoch."""
+def descend(batches: list[list], outputs: int, epochs: int, by_size: bool = False) -> list[tuple]:
+    """(rate, weights, bias) after each epoch. ``by_size`` divides by the mean batch size and not by each one's own."""
     weights, bias, weight_speed, bias_speed, history = np.zeros((outputs, 32)), np.zeros(outputs), 0, 0, []
     for epoch in range(epochs):
         rate = 0.001 * 0.1 ** (epoch // 7)
         for x, y in map(matrices, batches):
-            slope = 2 * (x @ weights.T + bias - y) / y.size
+            rows = sum(map(len, batches)) / len(batches) if by_size else len(y)
+            slope = 2 * (x @ weights.T + bias - y) / (rows * outputs)
             weight_speed, bias_speed = 0.9 * weight_speed + slope.T @ x, 0.9 * bias_speed + slope.sum(axis=0)
             weights, bias = weights - rate * weight_speed, bias - rate * bias_speed
         history.append((rate, weights, bias))

@@ -66,6 +66,7 @@ def as_if_large(monkeypatch, settings):
     """Take the plans meant for large inputs, and let Spark broadcast nothing on its own."""
     monkeypatch.setattr("filmroom.operators.sizing.SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr("filmroom.operators.sizing.SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr("filmroom.operators.ordering.ONE_LEVEL_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

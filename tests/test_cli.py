@@ -1,11 +1,12 @@
-"""The command line, from CSV manifests and image files to a submission."""
+"""The command line, from CSV manifests and image files to a submission. All files are made up."""
 
 import numpy as np
 import pytest
 
 from filmroom.cli import main
 from filmroom.conditions import CONDITIONS, title
-from filmroom.sources.keyed_table import KeyedTable
+from filmroom.sources.tables import read_image_table
+from tests.brute_force import BruteForce
 from tests.helpers import csv_files, encode_png
 
 
@@ -24,10 +25,22 @@ def test_a_head_trained_from_csv_manifests_scores_an_id_list(spark, awkward_dir,
         main(["train", "--data", awkward_dir, "--output", f"{tmp_path}/run"])
 
 
-def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward_dir, tmp_path):
+def test_a_folder_of_files_is_scored_as_it_lies(spark, awkward_dir, tmp_path):
+    picture = np.arange(20, dtype=np.uint8).reshape(4, 5, 1)
+    (tmp_path / "xrays/test").mkdir(parents=True)
+    (tmp_path / "xrays/test/a b.png").write_bytes(encode_png(picture))
+    (tmp_path / "test.csv").write_text("Id,Path\n1,test/a b.png\n")
+    inputs = ["--data", awkward_dir, f"--images={tmp_path}/xrays", f"--table=id_manifest={tmp_path}/test.csv"]
+    main(["submit", *inputs, "--id-list=test", "--strict", f"--output={tmp_path}/out"])
+    ((_, record),), brute = csv_files(tmp_path / "out/submission/attempt-00001"), BruteForce(awkward_dir)
+    expected = [1, *brute.scores("image_all", brute.backbone(picture))]
+    assert [float(cell) for cell in record.split(",")] == pytest.approx(expected)
+
+
+def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/new.png").write_bytes(encode_png(np.ones((2, 3, 1), np.uint8)))
     folders = [f"--{name}={tmp_path}/{name}" for name in ("files", "into", "output")]
     main(["upsert-images", "--data", awkward_dir, *folders])
-    (added,) = KeyedTable(spark, f"{tmp_path}/into", ["path"]).read().where("outcome != 'kept'").collect()
+    (added,) = read_image_table(spark, f"{tmp_path}/into").exceptAll(awkward["xray_images"]).collect()
     assert (added.path, added.pixel_bytes) == (f"{tmp_path}/files/new.png", bytes([1] * 6))

@@ -18,8 +18,8 @@ from filmroom.plans import linear_training, network_training
 from filmroom.plans.journal import Attempt, record_epochs
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
-from filmroom.queries import stored_models
 from filmroom.session import small_frame
+from filmroom.sources import stored_models
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import ModelStore
 from filmroom.sources.tables import SCHEMAS
@@ -49,6 +49,15 @@ def test_two_worked_steps_and_the_rate_schedule(spark):
     assert [Descent().rate_at(epoch) for epoch in (0, 6, 7, 14, 21)] == pytest.approx([1e-3, 1e-3, 1e-4, 1e-5, 1e-6])
 
 
+def test_a_last_batch_of_one_row_does_not_bias_the_fit(spark):
+    outlier = max(range(129), key=brute_force.digest)
+    labels = (f"double(id = {outlier}) AS {condition}" for condition in CONDITIONS)
+    samples = spark.range(129).selectExpr("id AS row_no", "array(0D) AS features", *labels)
+    descent = Descent(epochs=1000, step_size=1000, batch_size=128)
+    (fit,) = linear_fit.fit_heads(samples, [PNEUMONIA], descent, width=1)
+    assert fit.epochs[-1].parameters[0, -1] == pytest.approx(1 / 129, rel=0.01)
+
+
 def test_training_saves_the_head_selected_by_loss_or_else_the_initial_one(spark, awkward, tmp_path):
     inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), stored_models.backbone(awkward["model_params"])
     targets = [PNEUMONIA, Target("fracture")]

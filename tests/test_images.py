@@ -12,7 +12,7 @@ from filmroom.operators import images
 from filmroom.plans.samples import Archive, augment_samples
 from filmroom.sources.image_files import read_decoded_images, read_image_files
 from tests import brute_force
-from tests.helpers import assert_same_rows, encode_png, rows_of
+from tests.helpers import assert_same_rows, encode_png
 
 PROPERTY = hypothesis.settings(deadline=None, database=None, derandomize=True)
 

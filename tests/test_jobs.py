@@ -9,7 +9,7 @@ from filmroom.models.base import ImageNetwork
 from filmroom.operators.scores import attach_ids
 from filmroom.plans import archive, end_to_end, evaluation, runs, submissions
 from filmroom.plans.samples import Archive
-from filmroom.queries import stored_models
+from filmroom.sources import stored_models
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 from tests.brute_force import BruteForce

@@ -7,7 +7,8 @@ import pytest
 from filmroom.operators import links
 from filmroom.operators.inference import extract_features
 from filmroom.operators.links import ArchiveLayout
-from filmroom.queries import images, manifests, runs, scoring, stored_models
+from filmroom.queries import images, manifests, runs, scoring
+from filmroom.sources import stored_models
 from tests.helpers import plan_of
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmroom.conditions import ALL, Target
-from filmroom.queries import stored_models
+from filmroom.sources import stored_models
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.tables import Tables
 from filmroom.streaming import monitors, scoring

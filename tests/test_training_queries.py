@@ -84,7 +84,7 @@ def test_fit_mlp_head(spark, data_dir, brute):
 def trained_epochs(brute, target: str, epochs: int) -> list[tuple]:
     """The rows that training from images must give, after checking that such a descent is good enough."""
     train, val = split(brute.samples(target, brute.features))
-    history = descend(cut_batches(train), 9 if target == "all" else 1, epochs)
+    history = descend(cut_batches(train), 9 if target == "all" else 1, epochs, by_size=True)
     best = earliest_best([measure(val, weights, bias)[1] for _, weights, bias in history])
     rows = [
         (epoch, len(train), len(val), rate, *measure(train, *head), *measure(val, *head), epoch == best)
