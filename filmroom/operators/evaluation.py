@@ -12,8 +12,8 @@ from filmroom.conditions import ALL, CONDITIONS, EACH_CONDITION, Target
 from filmroom.functions.arrays import to_matrix
 from filmroom.models.heads import FEATURE_WIDTH
 from filmroom.operators.labels import label, labels_long
-from filmroom.operators.linear_fit import sample_moments
 from filmroom.operators.metrics import is_hit
+from filmroom.operators.moments import sample_moments
 from filmroom.operators.ordering import Order, head_rows
 
 

@@ -12,25 +12,20 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from filmroom.conditions import CONDITIONS, Target
-from filmroom.functions.arrays import to_matrix
+from filmroom.conditions import Target
 from filmroom.functions.expressions import array_of
 from filmroom.models.base import Model
 from filmroom.models.heads import FEATURE_WIDTH, linear_head
 from filmroom.operators.history import INITIAL_EPOCH, STARTING_LOSS
-from filmroom.operators.labels import filled_labels
 from filmroom.operators.metrics import TOLERANCE
+from filmroom.operators.moments import VALIDATION, Moments, by_target, group_moments, with_groups
 from filmroom.operators.reduction import sum_arrays
-from filmroom.operators.sampling import TRAIN, VAL, SplitRule, find_cuts
-from filmroom.session import small_frame
+from filmroom.operators.sampling import SplitRule, find_cuts
 
 Metric = Literal["acc", "loss"]
 
-# A row's group is its batch number, or one of these.
-_VALIDATION, _NO_SAMPLE = -1, -2
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -54,56 +49,6 @@ class Descent:
         return self.rate * self.gamma ** (epoch // self.step_size)
 
 
-@dataclass(frozen=True, eq=False)
-class Moments:
-    """The sums of all pairwise products of (features, 1, labels) over some samples.
-
-    Parameters are (output, feature) matrices with the bias as their last column.
-    """
-
-    products: np.ndarray
-    width: int
-
-    @classmethod
-    def unpack(cls, triangle: np.ndarray, width: int) -> "Moments":
-        side = math.isqrt(2 * len(triangle))
-        products, upper = np.empty((side, side)), np.triu_indices(side)
-        products[upper] = products.T[upper] = triangle
-        return cls(products, width)
-
-    @classmethod
-    def total(cls, parts: Sequence["Moments"], target: Target, width: int) -> "Moments":
-        side = width + 1 + len(target.conditions)
-        return cls(sum((part.products for part in parts), np.zeros((side, side))), width)
-
-    def pack(self) -> np.ndarray:
-        return self.products[np.triu_indices(len(self.products))]
-
-    @property
-    def samples(self) -> int:
-        return int(self.products[self.width, self.width])
-
-    def gradient(self, parameters: np.ndarray) -> np.ndarray:
-        """The gradient of the squared error, averaged over samples and outputs."""
-        gram, cross, _ = self._blocks()
-        return (parameters @ gram - cross) * (2 / (self.samples * len(cross)))
-
-    def losses(self, parameters: np.ndarray) -> np.ndarray:
-        """The mean squared error of each output, for one parameter matrix or a stack of them."""
-        gram, cross, squares = self._blocks()
-        return np.maximum(((parameters @ gram - 2 * cross) * parameters).sum(axis=-1) + squares, 0) / self.samples
-
-    def solve(self) -> np.ndarray:
-        """Parameters of the least possible loss, also where the samples do not determine them."""
-        gram, cross, _ = self._blocks()
-        scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
-        return (cross / scale) @ np.linalg.pinv(gram / np.outer(scale, scale), 1e-13, hermitian=True) / scale
-
-    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self.width + 1
-        return self.products[:inputs, :inputs], self.products[inputs:, :inputs], self.products.diagonal()[inputs:]
-
-
 @dataclass(frozen=True, eq=False)
 class Epoch:
     """Everything that a descent needs to go on after an epoch."""
@@ -174,13 +119,8 @@ def batch_moments(
     samples: DataFrame, targets: Sequence[Target], descent: Descent, seed: int = 42, width: int = FEATURE_WIDTH
 ) -> list[list[Moments]]:
     """For each target, the moments of its non-empty batches when all its samples train."""
-    return _moments(_assign_groups(samples, targets, descent, SplitRule(1, seed)), targets, descent.batches, width)
-
-
-def sample_moments(samples: DataFrame, targets: Sequence[Target], width: int = FEATURE_WIDTH) -> list[Moments]:
-    """For each target, the moments of all its samples."""
-    parts = _moments(_with_groups(samples, targets, ["0"] * len(targets)), targets, 1, width)
-    return [Moments.total(part, target, width) for part, target in zip(parts, targets)]
+    grouped = _assign_groups(samples, targets, descent, SplitRule(1, seed))
+    return group_moments(grouped, targets, descent.batches, width)
 
 
 def descend(batches: Sequence[Moments], after: Epoch, descent: Descent) -> Iterator[Epoch]:
@@ -224,7 +164,7 @@ def fit_with_validation(
     """
     grouped = _assign_groups(samples, targets, descent, rule)
     starts = [Epoch.initial(target, width) for target in targets]
-    batches = _moments(grouped, targets, descent.batches, width)
+    batches = group_moments(grouped, targets, descent.batches, width)
     descents = [list(descend(own, start, descent)) for own, start in zip(batches, starts)]
     phases = _measure(grouped, targets, descents, width)
     return [
@@ -233,102 +173,26 @@ def fit_with_validation(
     ]
 
 
-def fit_rows(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
-    """One row per epoch and output ``k``, with its closing parameters and their loss over all ``n`` samples."""
-
-    def rows() -> Iterator[tuple]:
-        for fit in fits:
-            n = fit.moments.samples
-            for epoch in fit.epochs:
-                losses = fit.moments.losses(epoch.parameters) if n else [None] * len(epoch.parameters)
-                for k, loss, own, velocity in zip(fit.target.positions, losses, epoch.parameters, epoch.velocity):
-                    yield epoch.number, k, n, epoch.rate, loss, own[:-1], own[-1], velocity
-
-    schema = """epoch int, k int, n bigint, rate double, loss double,
-                weights array<double>, bias double, velocity array<double>"""
-    return small_frame(spark, rows(), schema)
-
-
-def validated_rows(spark: SparkSession, fits: Sequence[ValidatedFit], metric: Metric = "acc") -> DataFrame:
-    """One row per ``target`` and epoch, with its measures on both splits and its closing parameters."""
-
-    def rows() -> Iterator[tuple]:
-        for fit in fits:
-            selected, improving = fit.selected(metric), fit.improving
-            sizes = fit.train.samples, fit.val.samples
-            for epoch, *measures in zip(fit.epochs, fit.train.loss, fit.train.acc, fit.val.loss, fit.val.acc):
-                marks = epoch is selected, epoch.number in improving
-                weights, bias = epoch.parameters[:, :-1].ravel(), epoch.parameters[:, -1]
-                yield fit.target.name, epoch.number, *sizes, epoch.rate, *measures, *marks, weights, bias
-
-    schema = """target string, epoch int, n_train bigint, n_val bigint, rate double,
-                train_loss double, train_acc double, val_loss double, val_acc double,
-                selected boolean, improved boolean, weights array<double>, bias array<double>"""
-    return small_frame(spark, rows(), schema)
-
-
-def phase_rows(validated: DataFrame) -> DataFrame:
-    """The rows of :func:`validated_rows` as a history: one per ``target``, ``epoch`` and ``phase``."""
-    phases = ", ".join(f"'{phase}', n_{phase}, {phase}_loss, {phase}_acc" for phase in (TRAIN, VAL))
-    return validated.selectExpr(
-        "target", "epoch", f"stack(2, {phases}) AS (phase, samples, loss, acc)", "rate", "selected", "improved"
-    )
-
-
 def _assign_groups(samples: DataFrame, targets: Sequence[Target], descent: Descent, rule: SplitRule) -> DataFrame:
     """Tell each sample its group for every target. That only compares digests, so nothing is shuffled."""
     digested = samples.selectExpr("*", f"{rule.digest} AS digest")
     dealt = f"int(bigint(conv(left(digest, 8), 16, 10)) % {descent.batches:d})"
     if descent.batch_size is None and rule.ratio == 1:
-        return _with_groups(digested, targets, [dealt] * len(targets))
+        return with_groups(digested, targets, [dealt] * len(targets))
 
     def ranks(rows: int) -> list[int]:
         training = rule.training_rows(rows)
         if descent.batch_size is None:
             return [training]
-        return [*range(0, training, max(descent.batch_size, math.ceil(training / descent.batches)))[1:], training]
+        size = max(descent.batch_size, math.ceil(training / descent.batches))
+        return [*range(size, training, size), training]
 
     groups = []
     for cuts in find_cuts(samples, [target.is_sample for target in targets], rule.digest, ranks):
         batch_ends = array_of(f"'{digest}'" for digest in cuts.digests)
         batch = f"array_size(filter({batch_ends}, cut -> cut <= digest))" if descent.batch_size else dealt
-        groups.append(f"if(digest < '{cuts.digests[-1]}', {batch}, {_VALIDATION})")
-    return _with_groups(digested, targets, groups)
-
-
-def _with_groups(samples: DataFrame, targets: Sequence[Target], groups: Sequence[str]) -> DataFrame:
-    memberships = (f"if({target.is_sample}, {group}, {_NO_SAMPLE})" for target, group in zip(targets, groups))
-    return samples.selectExpr("features", f"{array_of(filled_labels())} AS y", f"{array_of(memberships)} AS groups")
-
-
-def _by_target(
-    batch: pa.RecordBatch, positions: Sequence[list[int]], width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each target's samples in an Arrow batch: their groups, features with a closing 1, and labels."""
-    inputs = np.hstack([to_matrix(batch["features"], width), np.ones((len(batch), 1))])
-    labels = to_matrix(batch["y"], len(CONDITIONS))
-    for own, groups in zip(positions, to_matrix(batch["groups"], len(positions)).T.astype(np.int64)):
-        chosen = groups != _NO_SAMPLE
-        yield groups[chosen], inputs[chosen], labels[:, own][chosen]
-
-
-def _moments(grouped: DataFrame, targets: Sequence[Target], batches: int, width: int) -> list[list[Moments]]:
-    positions = [target.positions for target in targets]
-
-    def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for index, (row_groups, inputs, labels) in enumerate(_by_target(batch, positions, width)):
-            values = np.hstack([inputs, labels])
-            upper = np.triu_indices(values.shape[1])
-            for number in np.unique(row_groups[row_groups != _VALIDATION]).tolist():
-                members = values[row_groups == number]
-                yield number * len(positions) + index, (members.T @ members)[upper]
-
-    size = batches * sum(math.comb(width + len(own) + 2, 2) for own in positions)
-    totals = sum_arrays(grouped, terms, size)
-    moments = [[] for _ in targets]
-    for key in sorted(totals):
-        moments[key % len(targets)].append(Moments.unpack(totals.pop(key), width))
-    return moments
+        groups.append(f"if(digest < '{cuts.digests[-1]}', {batch}, {VALIDATION})")
+    return with_groups(digested, targets, groups)
 
 
 def _measure(
@@ -340,9 +204,9 @@ def _measure(
     epochs = len(descents[0])
 
     def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for index, (row_groups, inputs, labels) in enumerate(_by_target(batch, positions, width)):
+        for index, (row_groups, inputs, labels) in enumerate(by_target(batch, positions, width)):
             errors = (inputs @ stacked[index].T).reshape(len(inputs), epochs, labels.shape[1]) - labels[:, None]
-            for side, own in enumerate((errors[row_groups != _VALIDATION], errors[row_groups == _VALIDATION])):
+            for side, own in enumerate((errors[row_groups != VALIDATION], errors[row_groups == VALIDATION])):
                 hits = (np.abs(own) < TOLERANCE).sum(axis=(0, 2))
                 yield 2 * index + side, np.concatenate([[len(own)], (own * own).sum(axis=(0, 2)), hits])
 
@@ -352,6 +216,7 @@ def _measure(
         count = int(totals[key][0]) if key in totals else 0
         if count == 0:
             return Phase(0, [None] * epochs, [None] * epochs)
-        return Phase(count, *(totals[key][1:] / (count * len(positions[key // 2]))).reshape(2, epochs).tolist())
+        loss, acc = totals[key][1:].reshape(2, epochs) / (count * len(positions[key // 2]))
+        return Phase(count, loss.tolist(), acc.tolist())
 
     return [(phase(2 * index), phase(2 * index + 1)) for index in range(len(targets))]

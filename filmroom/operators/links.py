@@ -16,10 +16,13 @@ from filmroom.functions.expressions import all_finite
 from filmroom.models.heads import FEATURE_WIDTH
 from filmroom.operators import joins
 from filmroom.operators.images import USABLE_IMAGE
-from filmroom.operators.sizing import is_small
+from filmroom.operators.sizing import MEGABYTE, planned_bytes
 
 LINKED = "status = 'ok'"
 
+# A smaller archive is read faster than a list is profiled.
+PRUNED_ARCHIVE_BYTES = 128 * MEGABYTE
+
 OnMissing = Literal["flag", "drop", "fail"]
 
 
@@ -72,14 +75,20 @@ def locate(manifest: DataFrame, rule: PathRule) -> DataFrame:
 def listed_images(images: DataFrame, listings: DataFrame) -> DataFrame:
     """All the images that ``listings`` names, and as few others as it pays to remove.
 
-    A Bloom filter does this at the scan. A list too long for it gets an exact join, unless it names
-    much of the archive, when working on the rest costs less than shuffling everything.
+    The range of the listed paths is pushed into the scan, so an archive stored by path skips whole
+    files, and a Bloom filter sifts the rest. A list too long for the filter gets an exact join, unless it
+    names most of its range, when working on the others costs less than shuffling them all.
     """
     images = images.select("path", *IMAGE_COLUMNS)
     paths = listings.selectExpr("archive_path AS path")
-    if is_small(paths) or (listed := paths.count()) <= joins.FILTER_CAPACITY:
-        return joins.KeyFilter(paths).maybe_in(images, ["path"])
-    return images if 2 * listed >= images.count() else images.join(paths.distinct(), "path", "left_semi")
+    if planned_bytes(images) >= PRUNED_ARCHIVE_BYTES:
+        bounds = ("try_validate_utf8(min(path))", "try_validate_utf8(max(path))")
+        listed, first, last = paths.selectExpr("approx_count_distinct(path)", *bounds).first()
+        if first is not None and last is not None:
+            images = images.where(F.col("path").between(first, last))
+        if listed > joins.FILTER_CAPACITY:
+            return images if 2 * listed >= images.count() else images.join(paths.distinct(), "path", "left_semi")
+    return joins.KeyFilter(paths).maybe_in(images, ["path"])
 
 
 def link_images(

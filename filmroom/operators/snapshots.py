@@ -93,7 +93,7 @@ def best_snapshots(params: DataFrame, runs: DataFrame, history: DataFrame, width
 
 
 def best_snapshot_per_condition(sound: DataFrame, history: DataFrame) -> DataFrame:
-    """The most accurate sound snapshot of each single condition ``k``, so nine rows at most.
+    """The ``run_id``, ``epoch`` and ``acc`` of each single condition ``k``'s most accurate sound snapshot.
 
     A tie goes to the smallest run, then to the earliest epoch.
     """
@@ -102,7 +102,7 @@ def best_snapshot_per_condition(sound: DataFrame, history: DataFrame) -> DataFra
     return (
         single.join(accuracies, SNAPSHOT)
         .groupBy(F.expr("condition_k AS k"))
-        .agg(F.expr("min_by(struct(run_id, epoch, acc, weights, bias), struct(-acc, run_id, epoch)) AS best"))
+        .agg(F.expr("min_by(struct(run_id, epoch, acc), struct(-acc, run_id, epoch)) AS best"))
         .select("k", "best.*")
     )
 

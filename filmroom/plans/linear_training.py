@@ -13,9 +13,10 @@ from filmroom.conditions import EACH_CONDITION, Target
 from filmroom.functions.expressions import duration
 from filmroom.models.base import ImageNetwork, Model
 from filmroom.models.heads import FEATURE_WIDTH, linear_head
-from filmroom.operators import linear_fit
-from filmroom.operators.linear_fit import Descent, Epoch, Fit, Metric, Moments, ValidatedFit
+from filmroom.operators import fit_tables, linear_fit
+from filmroom.operators.linear_fit import Descent, Epoch, Fit, Metric, ValidatedFit
 from filmroom.operators.links import attach_vectors
+from filmroom.operators.moments import Moments, sample_moments
 from filmroom.operators.sampling import FIT_BATCH_SIZE, SplitRule
 from filmroom.plans.journal import Attempt, record_epochs
 from filmroom.plans.samples import Archive, feature_samples, labelled_for
@@ -68,17 +69,32 @@ def fit_and_record(
 ) -> DataFrame:
     """Fit with validation, and write the ``history``, a ``summary`` and the selected ``models`` under their names."""
     fits = linear_fit.fit_with_validation(samples, targets, training.descent, training.rule, width)
-    epochs = linear_fit.validated_rows(run.spark, fits, training.metric)
+    epochs = fit_tables.validated_rows(run.spark, fits, training.metric)
     heads = {fit.target.name: fit.selected(training.metric).head for fit in fits}
     concurrently(
         run.spark,
         lambda: _save_once(run, heads),
-        lambda: run.table("history", lambda: linear_fit.phase_rows(epochs)),
+        lambda: run.table("history", lambda: fit_tables.phase_rows(epochs)),
         lambda: run.table("summary", lambda: _summary(run, fits, training.metric, time.monotonic() - started)),
     )
     return epochs
 
 
+def fit_validated(
+    manifest: DataFrame,
+    vectors: DataFrame,
+    target: Target,
+    output: str,
+    descent: Descent = Descent(),
+    rule: SplitRule = SplitRule(),
+    width: int = FEATURE_WIDTH,
+) -> ValidatedFit:
+    """Join the target's ``samples`` once, and fit with validation. The result selects a head by either metric."""
+    run = RunFolder(manifest.sparkSession, output).claim(target=target, width=width)
+    samples = run.table("samples", lambda: vector_samples(manifest, vectors, [target], width))
+    return linear_fit.fit_with_validation(samples, [target], descent, rule, width)[0]
+
+
 def fit_each_condition(
     manifest: DataFrame, vectors: DataFrame, output: str, descent: Descent = Descent(), width: int = FEATURE_WIDTH
 ) -> DataFrame:
@@ -87,7 +103,7 @@ def fit_each_condition(
     samples = vector_samples(manifest, vectors, EACH_CONDITION, width)
     fits = linear_fit.fit_heads(samples, EACH_CONDITION, descent, width=width)
     _save_once(run, {fit.target.name: fit.epochs[-1].head for fit in fits})
-    return linear_fit.fit_rows(run.spark, [Fit(fit.target, fit.moments, fit.epochs[-1:]) for fit in fits])
+    return fit_tables.fit_rows(run.spark, [Fit(fit.target, fit.moments, fit.epochs[-1:]) for fit in fits])
 
 
 def fit_converged_heads(manifest: DataFrame, vectors: DataFrame, output: str, width: int = FEATURE_WIDTH) -> DataFrame:
@@ -98,7 +114,7 @@ def fit_converged_heads(manifest: DataFrame, vectors: DataFrame, output: str, wi
     run = RunFolder(manifest.sparkSession, output)
     samples = vector_samples(manifest, vectors, EACH_CONDITION, width)
     heads, rows = {}, []
-    for k, moments in enumerate(linear_fit.sample_moments(samples, EACH_CONDITION, width)):
+    for k, moments in enumerate(sample_moments(samples, EACH_CONDITION, width)):
         if moments.samples:
             best = moments.solve()
             heads[EACH_CONDITION[k].name] = linear_head(best[:, :-1], best[:, -1])
@@ -136,7 +152,7 @@ def fit_resumably(
     last, attempts = _last_epoch(table) if table.exists() else (Epoch.initial(target, width), 0)
 
     def write(epochs: list[Epoch]) -> None:
-        rows = linear_fit.fit_rows(run.spark, [Fit(target, total, epochs)])
+        rows = fit_tables.fit_rows(run.spark, [Fit(target, total, epochs)])
         table.upsert(rows.withColumn("attempt", F.lit(attempts + 1)))
 
     record_epochs(((epoch.number, epoch) for epoch in linear_fit.descend(batches, last, descent)), write, attempt)

@@ -6,13 +6,13 @@ Each takes the rows of one id list and returns ``row_no``, ``id`` and one column
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmroom.conditions import CONDITIONS, Target
 from filmroom.errors import ModelError, SurplusScoresError
-from filmroom.models.base import ImageNetwork
-from filmroom.models.heads import FEATURE_WIDTH, linear_head
+from filmroom.models.base import ImageNetwork, Model
+from filmroom.models.heads import FEATURE_WIDTH, Linear, linear_head, stack_heads
 from filmroom.operators import scores as score_ops
 from filmroom.operators.inference import score_head, score_images
 from filmroom.operators.labels import label_mean
@@ -21,6 +21,7 @@ from filmroom.operators.snapshots import best_snapshot_per_condition, sound_snap
 from filmroom.plans.samples import Archive, report_unlinked
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
+from filmroom.sources.stores import load_models
 from filmroom.sources.submissions import write_submission
 
 SUBMISSION = "submission"
@@ -58,9 +59,9 @@ def submit_saved_scores(
     unpaired = pairs.where("row_no IS NULL OR scores IS NULL").selectExpr(
         "row_idx", "row_no", "id", "if(row_no IS NULL, 'no_id', 'no_score') AS reason"
     )
-    if run.report("unpaired", unpaired, "ids or scores have no partner") and not drop_surplus:
-        if not unpaired.where("row_no IS NULL").isEmpty():
-            raise SurplusScoresError(f"there are more scores than ids; see {run.path}/unpaired")
+    left_over = run.report("unpaired", unpaired, "ids or scores have no partner")
+    if left_over and not drop_surplus and not unpaired.where("row_no IS NULL").isEmpty():
+        raise SurplusScoresError(f"there are more scores than ids; see {run.path}/unpaired")
     paired = pairs.where("row_no IS NOT NULL AND scores IS NOT NULL").select("row_no", "id", "scores")
     return _submit(run, paired, target.conditions, single_file)
 
@@ -120,12 +121,24 @@ def best_models_submission(
     """
     run = RunFolder(ids.sparkSession, output)
     choices = run.table("chosen", lambda: best_snapshot_per_condition(sound_snapshots(params, runs, width), history))
-    weight, bias = np.full((len(CONDITIONS), width), np.nan), np.full(len(CONDITIONS), np.nan)
-    for choice in choices.collect():
-        weight[choice.k], (bias[choice.k],) = choice.weights, choice.bias
-    linked = attach_vectors(ids.select("row_no", "id", "path"), vectors, width)
-    scored = run.table("scores", lambda: score_head(linked, linear_head(weight, bias)))
-    return _submit(run, scored.select("row_no", "id", "scores"))
+
+    def score() -> DataFrame:
+        linked = attach_vectors(ids.select("row_no", "id", "path"), vectors, width)
+        return score_head(linked, _chosen_heads(params, choices.collect(), width))
+
+    return _submit(run, run.table("scores", score).select("row_no", "id", "scores"))
+
+
+def _chosen_heads(params: DataFrame, choices: list[Row], width: int) -> Model:
+    """The at most nine chosen snapshots as one head, which gives NaN for a condition without a choice."""
+    heads = [linear_head(np.full((1, width), np.nan), np.full(1, np.nan))] * len(CONDITIONS)
+    if choices:
+        chosen = params.where(" OR ".join(f"run_id = {row.run_id} AND epoch = {row.epoch}" for row in choices))
+        named = chosen.selectExpr("*", "string(run_id) AS model_id")
+        models = load_models(named, {str(row.run_id): Linear(1, width) for row in choices})
+        for row in choices:
+            heads[row.k] = models[str(row.run_id)]
+    return stack_heads(heads)
 
 
 def _score_ids(ids: DataFrame, archive: Archive, network: ImageNetwork) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from filmroom.conditions import ALL, CONDITIONS, EACH_CONDITION, Target
 from filmroom.functions.expressions import array_of
 from filmroom.models.heads import DenseTanh
-from filmroom.operators import linear_fit
+from filmroom.operators import fit_tables, linear_fit
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.sampling import FIT_BATCH_SIZE
 from filmroom.plans import end_to_end, linear_training, network_training
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
-from filmroom.session import materialise, scratch_folder
+from filmroom.session import scratch_folder
 from filmroom.sources import stored_models
 from filmroom.sources.stores import ModelStore, load_model
 from filmroom.sources.tables import Tables
@@ -26,13 +26,13 @@ _MEASURES = ("epoch", "n_train", "n_val", "rate", "train_loss", "train_acc", "va
 def fit_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every epoch of the pneumonia head's descent on the stored vectors."""
     fits = linear_fit.fit_heads(_vector_samples(spark, data_dir, _PNEUMONIA), [_PNEUMONIA])
-    return linear_fit.fit_rows(spark, fits).select("epoch", "n", "rate", "loss", "weights", "bias")
+    return fit_tables.fit_rows(spark, fits).select("epoch", "n", "rate", "loss", "weights", "bias")
 
 
 def fit_multi_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both epochs of the nine-output head's descent on the stored vectors."""
     fits = linear_fit.fit_heads(_vector_samples(spark, data_dir, Target(ALL)), [Target(ALL)], Descent(epochs=2))
-    return linear_fit.fit_rows(spark, fits).select("epoch", "k", "n", "loss", "weights", "bias")
+    return fit_tables.fit_rows(spark, fits).select("epoch", "k", "n", "loss", "weights", "bias")
 
 
 def fit_per_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def fit_converged_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pneumonia head's history on both splits, with the epochs that each selection rule picks."""
-    samples = materialise(_vector_samples(spark, data_dir, _PNEUMONIA))
-    epochs = linear_fit.validated_rows(spark, linear_fit.fit_with_validation(samples, [_PNEUMONIA]))
-    return linear_fit.phase_rows(epochs).selectExpr(
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "fit_with_validation")
+    fit = linear_training.fit_validated(tables["label_manifest"], tables["image_features"], _PNEUMONIA, output)
+    return fit_tables.phase_rows(fit_tables.validated_rows(spark, [fit])).selectExpr(
         "epoch", "phase", "samples", "loss", "acc", "selected AS best_by_acc", "improved"
     )
 

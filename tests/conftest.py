@@ -67,6 +67,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr("filmroom.operators.sizing.SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr("filmroom.operators.sizing.SMALLEST_SPLIT_BYTES", 0)
     monkeypatch.setattr("filmroom.operators.ordering.ONE_LEVEL_BYTES", 0)
+    monkeypatch.setattr("filmroom.operators.links.PRUNED_ARCHIVE_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from filmroom.errors import ModelError, StoreError
+from filmroom.models.backbones import onnx_backbone
 from filmroom.models.base import is_running_statistic
 from filmroom.models.convnet import ConvNet
 from filmroom.models.heads import DenseTanh, Linear, linear_head
+from filmroom.operators.inference import extract_features
 from filmroom.sources.stores import ModelStore, load_model
 from tests import brute_force
+from tests.helpers import assert_same_rows
 
 
 def assert_matches_finite_differences(architecture, inputs, forward) -> None:
@@ -48,6 +51,34 @@ def test_an_image_too_small_for_four_blocks_is_refused():
         ConvNet(side=97)
 
 
+def channel_mean_network(batch: int | str) -> bytes:
+    """An ONNX file, spelt out as protobuf fields, whose single node averages each channel."""
+
+    def field(number: int, value: int | str | bytes) -> bytes:
+        value = value.encode() if isinstance(value, str) else value
+        return bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+
+    def tensor(name: str, *sides: int | str) -> bytes:
+        shape = b"".join(field(1, field(1 if isinstance(side, int) else 2, side)) for side in sides)
+        return field(1, name) + field(2, field(1, field(1, 1) + field(2, shape)))
+
+    node = field(1, "x") + field(2, "y") + field(4, "GlobalAveragePool")
+    ends = field(11, tensor("x", batch, 3, "h", "w")) + field(12, tensor("y", batch, 3, 1, 1))
+    return field(1, 8) + field(7, field(1, node) + field(2, "g") + ends) + field(8, field(2, 13))
+
+
+@pytest.mark.parametrize("batch", [1, "n"])
+def test_a_network_file_runs_on_prepared_images(spark, awkward, awkward_dir, tmp_path, batch):
+    path = tmp_path / "means.onnx"
+    path.write_bytes(channel_mean_network(batch))
+    with pytest.raises(ModelError, match="3 values per image, not 512"):
+        onnx_backbone(spark, str(path))
+    features = extract_features(awkward["xray_images"], onnx_backbone(spark, str(path), outputs=3)).where("usable")
+    images = brute_force.BruteForce(awkward_dir).images
+    expected = [(name, brute_force.network_input(image).mean(axis=(1, 2))) for name, image in images.items()]
+    assert_same_rows(features.select("path", "features"), expected, 1e-3)
+
+
 def test_loading_names_every_tensor_that_does_not_fit(awkward):
     params = awkward["model_params"]
     with pytest.raises(ModelError, match="missing fc.bias.*missing fc.weight.*unexpected mlp.0.bias"):

@@ -41,12 +41,13 @@ def test_image_jobs_are_one_python_pass_without_a_shuffle(spark, awkward_dir, as
     assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.MULTILINE)) == 1 and not shuffles(plan)
 
 
-def test_linking_features_shuffles_no_pixels(awkward, as_if_large):
+def test_linking_features_prunes_the_archive_and_shuffles_no_pixels(awkward, as_if_large):
     backbone = stored_models.backbone(awkward["model_params"])
     listings = links.locate(awkward["label_manifest"], ArchiveLayout().labels)
     linked = links.link_images(listings, awkward["xray_images"], lambda rows: extract_features(rows, backbone))
-    moved = shuffles(plan_of(linked))
-    assert moved and not any("pixel_bytes" in shuffle for shuffle in moved)
+    plan = plan_of(linked)
+    assert shuffles(plan) and not any("pixel_bytes" in shuffle for shuffle in shuffles(plan))
+    assert "GreaterThanOrEqual(path,/archive/train/)" in plan
 
 
 def test_metrics_shuffle_no_arrays(spark, awkward_dir):
