@@ -182,8 +182,10 @@ def _map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.Da
     pool = AveragePool(*size)
 
     def views(planes: np.ndarray) -> tuple:
-        flipped = apply_steps(planes, [Flip(), pool])
-        return len(planes), encode(pool(planes)), encode(flipped), encode(Scale(0.5)(flipped))
+        # The pooling windows are symmetric, so the mirrored image pools to the mirror of the plain view.
+        plain = pool(planes)
+        flipped = np.ascontiguousarray(Flip()(plain))
+        return len(planes), encode(plain), encode(flipped), encode(Scale(0.5)(flipped))
 
     outputs = [("channels", pa.int32()), *((variant, view_type) for variant in VARIANTS)]
     return map_images(spread(images), lambda stream: map(views, stream), outputs)

@@ -31,7 +31,8 @@ def is_hit(error: str, tolerance: float = TOLERANCE) -> str:
 def cell_errors(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFrame:
     """The ``error`` at each ``output_idx`` of every distinct usable row."""
     rows = scores.where(_USABLE).selectExpr(*_key(by, "sample_no"), f"{_by_width(array_of, _ERRORS)} AS errors")
-    return rows.distinct().selectExpr(*by, "posexplode(errors) AS (output_idx, error)")
+    # The arrays are never empty. A plain explode would have Spark infer filters that compute them twice more.
+    return rows.distinct().selectExpr(*by, "posexplode_outer(errors) AS (output_idx, error)")
 
 
 def sample_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance: float = TOLERANCE) -> DataFrame:
@@ -120,10 +121,8 @@ def _key(by: Sequence[str], number: str) -> list[str]:
 
 def _by_width(combine: Callable[[list[str]], str], general: str) -> str:
     """Spell out the widths that models have, since Spark interprets lambdas but compiles plain arithmetic."""
-    cases = (
-        f"WHEN {width} THEN {combine([f'(double(preds[{k}]) - double(targets[{k}]))' for k in range(width)])}"
-        for width in (1, len(CONDITIONS))
-    )
+    errors = [f"(double(get(preds, {k})) - double(get(targets, {k})))" for k in range(len(CONDITIONS))]
+    cases = (f"WHEN {width} THEN {combine(errors[:width])}" for width in (1, len(CONDITIONS)))
     return f"CASE array_size(preds) {' '.join(cases)} ELSE {general} END"
 
 

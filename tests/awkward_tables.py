@@ -151,11 +151,13 @@ def saved_scores(random):
 
 def epoch_scores(random):
     bad = [(None, [1.0]), ([], []), ([1.0], [1.0, 0.0]), ([None], [1.0]), ([INF], [INF]), ([0.0] * 3, [0.0, NAN, 0.0])]
+    bad += [([1.0], []), ([1.0] * 9, [1.0])]
     for run_id, epoch, phase in product((1, 2**40), range(3), ("train", "val")):
-        for sample_no in range(140 if run_id == 1 else 9):
+        for sample_no in range(140 if run_id == 1 else 11):
             targets = random.choice([-1.0, 0.0, 1.0], [1, 9, 3][sample_no % 3])
             pair = (targets + random.choice([0.0, 0.02, -0.02, 0.5, -1.7], len(targets))).tolist(), targets.tolist()
-            row = run_id, epoch, phase, sample_no // 128, sample_no, START, *(bad[sample_no] if sample_no < 6 else pair)
+            pair = bad[sample_no] if sample_no < len(bad) else pair
+            row = run_id, epoch, phase, sample_no // 128, sample_no, START, *pair
             yield from [row] * (1 + (sample_no % 4 == 0))
     for epoch, sample_no in product((4, 2, 7), range(4)):
         yield 3, epoch, "val", 0, sample_no, START, [0.5 + sample_no], [0.0]
