@@ -22,6 +22,7 @@ from filmroom.plans import archive, end_to_end, linear_training, manifests, netw
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
+from filmroom.queries import catalogue
 from filmroom.session import build_session
 from filmroom.sources import stored_models
 from filmroom.sources.folders import absolute_path
@@ -39,6 +40,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on rows that would otherwise only be reported"},
     "archive-root": {"help": f"where the archive's paths start; defaults to --images, or else {ArchiveLayout().root}"},
     "images": {"help": "a folder tree of JPEG or PNG files to use as the archive instead of the table xray_images"},
+    "name": {"required": True, "choices": sorted(catalogue()), "metavar": "NAME", "help": "one of %(choices)s"},
     "csv": {"required": True, "help": "a CSV file, or a folder of them"},
     "kind": {"choices": ["labels", "ids"], "default": "labels"},
     "files": {"help": "a folder tree of PNG files to use instead of the table image_files"},
@@ -80,6 +82,15 @@ def _label_mean(tables: Tables, _: Namespace) -> DataFrame:
     return label_mean(tables["label_manifest"])
 
 
+@_job("query", "output", "name")
+def _query(tables: Tables, options: Namespace) -> DataFrame:
+    """Store the result of a ready-made query on the tables in --data."""
+    if options.table:
+        raise FilmroomError("a ready-made query reads all its tables from --data")
+    run = RunFolder(tables.spark, options.output)
+    return run.table(options.name, lambda: catalogue()[options.name](tables.spark, options.data))
+
+
 @_job("read-csv", "output", "csv", "kind")
 def _read_csv(tables: Tables, options: Namespace) -> DataFrame:
     """Type CSV manifests, and quarantine what is malformed."""

@@ -29,6 +29,7 @@ class GridProjection:
 
     steps = (Grayscale(1), Resize())
     rows_at_once = 1
+    images_per_task = None
 
     def shapes(self) -> Shapes:
         return {"proj.weight": (self.outputs, 3, self.grid, self.grid), "proj.bias": (self.outputs,)}
@@ -55,7 +56,8 @@ def onnx_backbone(spark: SparkSession, path: str, outputs: int = 512, batch_size
     width = _OnnxSession(graph)(np.zeros((1, 3, INPUT_SIDE, INPUT_SIDE))).size
     if width != outputs:
         raise ModelError(f"{path} gives {width} values per image, not {outputs}")
-    return ImageNetwork(NETWORK_INPUT, _OnnxSession(graph), outputs, batch_size, sha256(graph.value).hexdigest())
+    fingerprint = sha256(graph.value).hexdigest()
+    return ImageNetwork(NETWORK_INPUT, _OnnxSession(graph), outputs, batch_size, fingerprint, images_per_task=2000)
 
 
 class _OnnxSession:

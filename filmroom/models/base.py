@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from hashlib import sha256
 from itertools import batched
-from typing import Protocol
+from typing import Protocol, cast
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,14 @@ class Architecture(Protocol):
         """One row of outputs per input."""
 
 
+class ImageArchitecture(Architecture, Protocol):
+    """An architecture whose inputs are images; :class:`ImageNetwork` explains the attributes."""
+
+    steps: Sequence[Step]
+    rows_at_once: int
+    images_per_task: int | None
+
+
 class Trainable(Architecture, Protocol):
     """A one-output architecture that can be fitted by distributed gradient sums."""
 
@@ -72,7 +80,8 @@ class ImageNetwork:
     """A frozen function from an image to ``outputs`` numbers.
 
     ``predict`` is any picklable callable from an (image, channel, row, column) stack of at most
-    ``batch_size`` images, prepared by ``steps``, to one row per image. ``fingerprint`` identifies it.
+    ``batch_size`` images, prepared by ``steps``, to one row per image. ``fingerprint`` identifies it. A slow
+    network sets ``images_per_task`` to what it gets through in a few minutes.
     """
 
     steps: Sequence[Step]
@@ -80,12 +89,20 @@ class ImageNetwork:
     outputs: int
     batch_size: int = 1
     fingerprint: str = ""
+    images_per_task: int | None = None
 
     @classmethod
     def of(cls, model: Model) -> "ImageNetwork":
         """The network of a model whose architecture takes images."""
-        architecture = model.architecture
-        return cls(architecture.steps, model, architecture.outputs, architecture.rows_at_once, model.fingerprint)
+        architecture = cast(ImageArchitecture, model.architecture)
+        return cls(
+            architecture.steps,
+            model,
+            architecture.outputs,
+            batch_size=architecture.rows_at_once,
+            fingerprint=model.fingerprint,
+            images_per_task=architecture.images_per_task,
+        )
 
     def then(self, head: Model) -> "ImageNetwork":
         """This network followed by a head, so that scoring is a single pass."""

@@ -45,6 +45,7 @@ class ConvNet:
     outputs = 1
     input_columns = IMAGE_COLUMNS
     rows_at_once = 16
+    images_per_task = 20_000
 
     def __post_init__(self) -> None:
         if self._last_side < 1:

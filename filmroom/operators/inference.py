@@ -37,4 +37,5 @@ def score_head(rows: DataFrame, head: Model) -> DataFrame:
 
 
 def _run_network(images: DataFrame, network: ImageNetwork, name: str) -> DataFrame:
-    return map_images(spread(images), lambda stream: zip(network.run(stream)), [(name, pa.list_(pa.float64()))])
+    dealt = spread(images, network.images_per_task)
+    return map_images(dealt, lambda stream: zip(network.run(stream)), [(name, pa.list_(pa.float64()))])

@@ -9,8 +9,10 @@ MEGABYTE = 1 << 20
 SMALL_INPUT_BYTES = 2 * MEGABYTE
 BROADCAST_BYTES = 64 * MEGABYTE
 
-# Spark cuts no file split smaller than this.
+# By default, Spark cuts files into splits between these sizes.
 SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
+_USUAL_SPLIT_BYTES = 128 * MEGABYTE
+
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -41,12 +43,16 @@ def broadcast_if_fits(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to give every core a split, ahead of costly work per row.
+def spread(rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Deal out rows ahead of costly work on each, but only if they are few or light and so cheap to move.
 
-    Larger inputs are left exactly as they are.
+    That is an input too small to give every core a split, or one whose splits would each hold far more
+    than ``rows_per_task`` rows and keep a task busy for hours. Any other is left exactly as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or planned_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
+    if size < cores * SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
+    tasks = rows.count() // rows_per_task if rows_per_task else 0
+    return rows.repartition(tasks) if tasks > 4 * max(cores, size // _USUAL_SPLIT_BYTES) else rows

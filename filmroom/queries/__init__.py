@@ -4,9 +4,26 @@ Whatever a query writes goes to a new folder under ``spark.checkpoint.dir``. To
 settings, call the job in :mod:`filmroom.plans` or use the command line.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def expected_sql(name: str) -> str:
     """DuckDB SQL that states a query's result independently, over views named after the tables.

@@ -9,6 +9,7 @@ from filmroom.operators.images import decode_images
 from filmroom.operators.inference import score_images
 from filmroom.operators.scores import name_outputs
 from filmroom.sources.keyed_table import KeyedTable
+from filmroom.sources.run_folder import RunFolder
 from filmroom.streaming.live_table import LiveTable, start_query
 
 
@@ -18,6 +19,7 @@ def follow_image_scores(files: DataFrame, network: ImageNetwork, folder: str, in
     Files are decoded and scored where they are read, so only scores are shuffled and held as state.
     Each unreadable file is a group of its own, which lets one query feed both tables.
     """
+    RunFolder(files.sparkSession, folder).claim(network=network.fingerprint)
     scored = score_images(decode_images(files.select("delivery_id", "path", "modified_at", "file_bytes")), network)
     updates = (
         scored.groupBy("path", F.expr("if(reason IS NULL, NULL, delivery_id) AS unreadable"))

@@ -44,3 +44,35 @@ def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir
     main(["upsert-images", "--data", awkward_dir, *folders])
     (added,) = read_image_table(spark, f"{tmp_path}/into").exceptAll(awkward["xray_images"]).collect()
     assert (added.path, added.pixel_bytes) == (f"{tmp_path}/files/new.png", bytes([1] * 6))
+
+
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        ("query --name best_epoch", "best_epoch"),
+        ("validate", "broken_links"),
+        ("read-csv --kind ids --csv {folder}/ids.csv", "records"),
+        ("extract-features", "features"),
+        ("refresh-features --into {folder}/out/table", "table"),
+        ("train-dense --epochs 2", "checkpoints"),
+        ("submit-conv --single-file", "submission"),
+        ("rebuild --id-list test --target support_devices", "submission"),
+        ("follow-images", "table"),
+    ],
+)
+def test_each_job_leaves_its_result(spark, awkward_dir, tmp_path, arguments, written):
+    (tmp_path / "ids.csv").write_text("Id,Path\n1,a.png\n")
+    main([*arguments.format(folder=tmp_path).split(), "--data", awkward_dir, f"--output={tmp_path}/out"])
+    assert list((tmp_path / "out" / written).rglob("_SUCCESS"))
+
+
+def test_a_convolutional_checkpoint_scores_an_id_list(spark, awkward_dir, tmp_path):
+    main(["train-conv", "--data", awkward_dir, f"--output={tmp_path}/run", "--time-limit=0"])
+    main(["submit-conv", "--data", awkward_dir, f"--output={tmp_path}/out", f"--trained={tmp_path}/run"])
+    ((header, *records),) = csv_files(tmp_path / "out/submission/attempt-00001")
+    assert header == "Id,Pneumonia" and len(records) == len(BruteForce(awkward_dir).ids("solution"))
+
+
+def test_a_strict_job_ends_with_a_message(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="5 images are unusable"):
+        main(["extract-features", "--strict", "--data", awkward_dir, f"--output={tmp_path}"])

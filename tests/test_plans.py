@@ -7,6 +7,7 @@ import pytest
 from filmroom.operators import links
 from filmroom.operators.inference import extract_features
 from filmroom.operators.links import ArchiveLayout
+from filmroom.operators.sizing import spread
 from filmroom.queries import images, manifests, runs, scoring
 from filmroom.sources import stored_models
 from tests.helpers import plan_of
@@ -50,6 +51,11 @@ def test_linking_features_prunes_the_archive_and_shuffles_no_pixels(awkward, as_
     assert "GreaterThanOrEqual(path,/archive/train/)" in plan
 
 
+def test_light_rows_are_dealt_out_only_for_slow_work(spark, as_if_large):
+    rows = spark.range(0, 1000, 1, 2)
+    assert [spread(rows, most).rdd.getNumPartitions() for most in (None, 500, 10)] == [2, 2, 100]
+
+
 def test_metrics_shuffle_no_arrays(spark, awkward_dir):
     moved = shuffles(plan_of(runs.epoch_metrics(spark, awkward_dir)))
     assert moved and not any(re.search("preds|targets", shuffle) for shuffle in moved)

@@ -5,25 +5,19 @@ from importlib.resources import files
 import duckdb
 import pytest
 
-from filmroom.queries import expected_sql, images, manifests, runs, scoring, streams
+from filmroom.queries import catalogue, expected_sql
 from filmroom.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
 STATED = sorted(file.stem for file in files("filmroom.queries").glob("sql/*.sql"))
 
 
-def find_query(name: str):
-    found = [getattr(module, name, None) for module in (manifests, images, runs, scoring, streams)]
-    (query,) = filter(callable, found)
-    return query
-
-
 def check(spark, folder: str, name: str) -> None:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(expected_sql(name))
-        result = find_query(name)(spark, folder)
+        result = catalogue()[name](spark, folder)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
