@@ -19,10 +19,10 @@ _FILTER_WORD_BITS = 21
 FILTER_CAPACITY = 12 << _FILTER_WORD_BITS
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to the one ``table`` row of their ``key``, whichever keys are hot, null included.
 
-    A fixed-size sketch finds the hot keys. Their rows are salted by ``spread_by``, a column that varies
+    A fixed-size sketch finds the hot keys. Their rows are salted by ``spread_by``, columns that vary
     within a key, and only their few table rows are repeated. Broadcasting is left to Spark's threshold.
     """
     shares = {} if is_small(rows) else _hot_shares(rows, key)
@@ -30,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
         return rows.join(table, key, how)
     cases = (f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {salts}L" for salts, hashes in shares.items())
     salts = f"CASE {' '.join(cases)} ELSE 1L END"
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {salts}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

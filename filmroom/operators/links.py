@@ -154,8 +154,8 @@ def _link(rows: DataFrame, table: DataFrame, key: str, on_missing: OnMissing) ->
     status = f"""CASE WHEN {key} IS NULL THEN 'no_path' WHEN usable IS NULL THEN 'absent'
                       WHEN usable THEN 'ok' ELSE 'unusable' END AS status"""
     if on_missing == "drop":
-        return joins.lookup(rows, table.where("usable"), key, "row_no", "inner").drop("usable")
-    linked = joins.lookup(rows, table, key, "row_no").selectExpr("* EXCEPT (usable)", status)
+        return joins.lookup(rows, table.where("usable"), key, ["row_no"], "inner").drop("usable")
+    linked = joins.lookup(rows, table, key, ["row_no"]).selectExpr("* EXCEPT (usable)", status)
     if on_missing == "flag":
         return linked
     # A filter, unlike a column, is evaluated whichever columns the caller goes on to select.

@@ -5,8 +5,9 @@ Logs are delivered at least once, so copies of a row count once. They are remove
 key, which spreads even one huge run over all tasks, and after rows have shrunk to what a metric needs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +43,14 @@ def sample_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance:
         general = f"aggregate({_ERRORS}, {zero}, (total, error) -> total + {term('error')})"
         return f"if(usable, {_by_width(lambda errors: ' + '.join(map(term, errors)), general)}, NULL)"
 
-    return (
-        scores.selectExpr("*", f"{_USABLE} AS usable")
-        .selectExpr(
-            *_key(by, "sample_no"),
-            "if(usable, array_size(preds), NULL) AS cells",
-            f"{total(lambda error: f'pow({error}, 2)', '0D')} AS squared_error",
-            f"{total(lambda error: f'int({is_hit(error, tolerance)})', '0')} AS hits",
-        )
-        .dropDuplicates(_key(by, "sample_no"))
+    key = _key(by, "sample_no")
+    reduced = scores.selectExpr("*", f"{_USABLE} AS usable").selectExpr(
+        *key,
+        "if(usable, array_size(preds), NULL) AS cells",
+        f"{total(lambda error: f'pow({error}, 2)', '0D')} AS squared_error",
+        f"{total(lambda error: f'int({is_hit(error, tolerance)})', '0')} AS hits",
     )
+    return (_thin_copies(reduced) if reduced.isStreaming else reduced).dropDuplicates(key)
 
 
 def mse(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFrame:
@@ -114,6 +113,16 @@ def error_quantiles(
     )
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. On a stream, Spark would send every copy of a row to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _key(by: Sequence[str], number: str) -> list[str]:
     """Samples and batches are numbered within a run, epoch and phase, however the result is grouped."""
     return list(dict.fromkeys([*by, *EPOCH_PHASE, number]))

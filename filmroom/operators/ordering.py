@@ -15,7 +15,7 @@ from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, planned_bytes
 
 # The narrowest ranges hold 4,096 rows, which is what a window keeps in its in-memory buffer.
 RANGE_BITS = 12
-ONE_LEVEL_BYTES = 32 * MEGABYTE
+ONE_LEVEL_BYTES = 8 * MEGABYTE
 
 
 @dataclass(frozen=True)

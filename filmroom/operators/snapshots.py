@@ -30,7 +30,7 @@ def check_tensors(params: DataFrame, runs: DataFrame, width: int = FEATURE_WIDTH
                     shape <=> array(outputs) AND array_size(weights) <=> outputs) THEN 'misshapen'
         WHEN NOT {all_finite("weights")} THEN 'not_finite'
     END AS problem"""
-    return lookup(params, heads, "run_id", "epoch").selectExpr("* EXCEPT (outputs)", problem)
+    return lookup(params, heads, "run_id", ["epoch", "tensor_name"]).selectExpr("* EXCEPT (outputs)", problem)
 
 
 def audit_snapshots(params: DataFrame, runs: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:

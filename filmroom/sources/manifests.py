@@ -56,7 +56,7 @@ def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
     """
     stripped = lines.select("file_name", "line_no", strip_line(F.col("line_text")).alias("line_text"))
     filled = stripped.where("line_text != ''")
-    headed = lookup(filled, broadcast_if_fits(_headers(filled, columns)), "file_name", "line_no", "inner")
+    headed = lookup(filled, broadcast_if_fits(_headers(filled, columns)), "file_name", ["line_no"], "inner")
     reason = """coalesce(file_reason, CASE WHEN cells IS NULL THEN 'bad_quoting'
                                            WHEN array_size(cells) > width THEN 'too_many_cells' END)"""
     # Exploding a one-element array is a barrier: filters on the cells stay above it, so a line is split once.

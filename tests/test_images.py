@@ -93,6 +93,16 @@ def test_a_nested_folder_is_read_with_its_odd_names(spark, tmp_path):
     assert_same_rows(read_decoded_images(spark, str(tmp_path)), [*expected, (f"{tmp_path}/note.png", -1, -1, -1, b"")])
 
 
+def test_a_grey_jpeg_is_read_as_one_channel(spark, tmp_path):
+    picture = np.add.outer(np.arange(0, 128, 8), np.arange(0, 96, 4)).astype(np.uint8)[:, :, None]
+    (tmp_path / "_source.png").write_bytes(encode_png(picture))
+    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    codecs.write(codecs.read(file(f"{tmp_path}/_source.png")), "jpg", file(f"{tmp_path}/view.jpg"))
+    (image,) = read_decoded_images(spark, str(tmp_path)).collect()
+    assert (image.height, image.width, image.channels) == picture.shape
+    assert np.allclose(list(image.pixel_bytes), picture.ravel(), atol=4)
+
+
 @pytest.mark.parametrize("rows_per_batch", ["10000", "3"])
 def test_preprocess_gives_the_full_tensors(awkward, stored, settings, rows_per_batch):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)

@@ -58,7 +58,7 @@ def test_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, as_if_large, set
     settings("spark.sql.shuffle.partitions", "16")
     rows = spark.range(600_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(300_000).selectExpr("id AS key", "-id AS value")
-    joined = joins.lookup(rows, table, "key", "id").groupBy(F.spark_partition_id())
+    joined = joins.lookup(rows, table, "key", ["id"]).groupBy(F.spark_partition_id())
     tasks = joined.agg(F.count("*"), F.expr("every(value <=> if(key < 300000, -key, NULL))")).collect()
     assert sum(size for _, size, _ in tasks) == 600_000 and all(right for _, _, right in tasks)
     assert max(size for _, size, _ in tasks) < 2 * 600_000 / 16
