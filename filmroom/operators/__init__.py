@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames or fitted models. They read and write no files of their own."""
+"""Functions from DataFrames to DataFrames or fitted models. They need no output folder."""
