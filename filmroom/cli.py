@@ -29,7 +29,7 @@ from filmroom.sources.folders import absolute_path
 from filmroom.sources.image_files import read_decoded_images, read_image_files
 from filmroom.sources.manifests import ID_COLUMNS, LABEL_COLUMNS, read_lines
 from filmroom.sources.run_folder import RunFolder
-from filmroom.sources.stores import ModelStore, load_model
+from filmroom.sources.stores import load_model
 from filmroom.sources.tables import SCHEMAS, Tables
 from filmroom.streaming.scoring import follow_image_scores
 
@@ -156,7 +156,7 @@ def _submit(tables: Tables, options: Namespace) -> DataFrame:
     target, backbone = Target(options.target), _backbone(tables, options)
     architecture = Linear(len(target.conditions), backbone.outputs)
     if options.trained:
-        head = ModelStore(tables.spark, f"{options.trained}/models").load(target.name, architecture)
+        head = linear_training.model_store(RunFolder(tables.spark, options.trained)).load(target.name, architecture)
     else:
         head = load_model(tables["model_params"], f"image_{target.name}", architecture)
     return _score_list(tables, options, backbone.then(head), target)

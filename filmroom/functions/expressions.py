@@ -37,6 +37,11 @@ def seeded_digest(key: str, seed: int) -> str:
     return f"md5(concat('{seed:d}:', string({key})))"
 
 
+def decoded_uri(uri: str) -> str:
+    """A file's URI with its percent escapes undone. A ``+`` in a path stands for itself."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 def six_decimals(value: str) -> str:
     """The value rounded to the nearest six-decimal number, or ``nan`` unless it is finite."""
     return f"if({finite(value)}, format_number({value}, '0.000000'), 'nan')"

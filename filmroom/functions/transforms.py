@@ -5,6 +5,7 @@ run them in one pass, so intermediate tensors never leave the task.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -85,7 +86,7 @@ class Grayscale:
 
 
 @dataclass(frozen=True)
-class _SeparableFilter:
+class _SeparableFilter(ABC):
     """Resample the width, then the height; each output is a weighted mean of nearby inputs.
 
     An axis is a product with a banded matrix. Every few outputs form a band that reads only the
@@ -104,11 +105,13 @@ class _SeparableFilter:
         strips = [self._resample(plane[top : top + rows].T, self.width).T for top in range(0, len(plane), rows)]
         return self._resample(np.concatenate(strips), self.height)
 
+    @abstractmethod
     def _resample(self, values: np.ndarray, size: int) -> np.ndarray:
-        raise NotImplementedError
+        """Bring the first axis to ``size``."""
 
+    @abstractmethod
     def _weights(self, outputs: np.ndarray, inputs: np.ndarray, length: int, size: int) -> np.ndarray:
-        raise NotImplementedError
+        """How much each input counts for each output, when an axis goes from ``length`` to ``size``."""
 
     def _means(self, values: np.ndarray, size: int, dtype: type) -> np.ndarray:
         axis = (len(values), size)

@@ -37,6 +37,11 @@ class Training:
     metric: Metric = "acc"
 
 
+def model_store(run: RunFolder) -> ModelStore:
+    """Where a run keeps its heads, each under the name of its target."""
+    return ModelStore(run.spark, f"{run.path}/models")
+
+
 def vector_samples(
     manifest: DataFrame, vectors: DataFrame, targets: Sequence[Target], width: int = FEATURE_WIDTH
 ) -> DataFrame:
@@ -70,10 +75,10 @@ def fit_and_record(
     """Fit with validation, and write the ``history``, a ``summary`` and the selected ``models`` under their names."""
     fits = linear_fit.fit_with_validation(samples, targets, training.descent, training.rule, width)
     epochs = fit_tables.validated_rows(run.spark, fits, training.metric)
-    heads = {fit.target.name: fit.selected(training.metric).head for fit in fits}
+    heads, models = {fit.target.name: fit.selected(training.metric).head for fit in fits}, model_store(run)
     concurrently(
         run.spark,
-        lambda: _save_once(run, heads),
+        lambda: models.table.exists() or models.save(heads),
         lambda: run.table("history", lambda: fit_tables.phase_rows(epochs)),
         lambda: run.table("summary", lambda: _summary(run, fits, training.metric, time.monotonic() - started)),
     )
@@ -102,7 +107,7 @@ def fit_each_condition(
     run = RunFolder(manifest.sparkSession, output).claim(descent=descent)
     samples = vector_samples(manifest, vectors, EACH_CONDITION, width)
     fits = linear_fit.fit_heads(samples, EACH_CONDITION, descent, width=width)
-    _save_once(run, {fit.target.name: fit.epochs[-1].head for fit in fits})
+    model_store(run).save({fit.target.name: fit.epochs[-1].head for fit in fits}, overwrite=True)
     return fit_tables.fit_rows(run.spark, [Fit(fit.target, fit.moments, fit.epochs[-1:]) for fit in fits])
 
 
@@ -121,7 +126,7 @@ def fit_converged_heads(manifest: DataFrame, vectors: DataFrame, output: str, wi
             rows.append((k, moments.samples, moments.losses(best)[0], best[0, :-1], best[0, -1]))
         else:
             rows.append((k, 0, None, None, None))
-    _save_once(run, heads)
+    model_store(run).save(heads, overwrite=True)
     return small_frame(run.spark, rows, "k int, n bigint, loss double, weights array<double>, bias double")
 
 
@@ -167,12 +172,6 @@ def _last_epoch(table: KeyedTable) -> tuple[Epoch, int]:
     return Epoch(newest[0].epoch, newest[0].rate, parameters, velocity), newest[0].attempt
 
 
-def _save_once(run: RunFolder, heads: Mapping[str, Model]) -> None:
-    store = ModelStore(run.spark, f"{run.path}/models")
-    if not store.table.exists():
-        store.save(heads)
-
-
 def _summary(run: RunFolder, fits: Sequence[ValidatedFit], metric: Metric, total_s: float) -> DataFrame:
     rows = []
     for fit in fits:

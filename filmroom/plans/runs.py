@@ -37,6 +37,8 @@ class RunModels:
     def load(self, run_id: int | None = None) -> DataFrame:
         """The tensors of one run or of all. If any would not load into its run's head, fail and name it."""
         tensors = self.table.read() if run_id is None else self.table.read().where(f"run_id = {run_id:d}")
+        if run_id is not None and tensors.isEmpty():
+            raise ModelError(f"run {run_id} has no stored model")
         faults = snapshots.offending_tensors(tensors, self._runs, self._width).take(_NAMED_FAULTS)
         if faults:
             raise ModelError("; ".join(f"run {row.run_id}: {row.problem} {row.tensor_name}" for row in sorted(faults)))

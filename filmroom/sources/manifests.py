@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmroom.conditions import CONDITIONS, title
 from filmroom.functions.csv_cells import decimal_cell, integer_cell, split_cells, strip_line, text_cell
-from filmroom.functions.expressions import array_of
+from filmroom.functions.expressions import array_of, decoded_uri
 from filmroom.operators.joins import lookup
 from filmroom.operators.ordering import Order, dense_index
 from filmroom.operators.sizing import broadcast_if_fits
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     placed = text.selectExpr("_metadata.file_path AS file_name", "value AS line_text", *SCAN_POSITION)
     numbered = dense_index(placed, Order(("_arrival",), (("_split",),)), ["file_name"])
-    return numbered.selectExpr("file_name", "row_idx + 1 AS line_no", "line_text")
+    return numbered.selectExpr(f"{decoded_uri('file_name')} AS file_name", "row_idx + 1 AS line_no", "line_text")
 
 
 def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:

@@ -114,6 +114,8 @@ def test_run_models_refuse_overwriting_and_load_strictly(awkward, tmp_path):
     renamed = store.load(0).selectExpr("* EXCEPT (tensor_name)", "replace(tensor_name, 'bias', 'shift') AS tensor_name")
     store.table.upsert(renamed)
     assert store.load(1).count() == 2
+    with pytest.raises(ModelError, match="run 8 has no stored model"):
+        store.load(8)
     with pytest.raises(ModelError, match="run 0: missing fc.bias; run 0: unexpected fc.shift"):
         store.load()
 

@@ -97,9 +97,9 @@ def test_a_folder_of_label_files_keeps_its_order_across_splits(spark, tmp_path,
 
 
 def test_id_files_name_their_lists(spark, tmp_path):
-    (tmp_path / "test_ids.csv").write_text("Id,Path\n30,a\n10,b\n")
-    ids = read_id_manifest(spark, str(tmp_path / "test_ids.csv"))
-    assert_same_rows(ids, [(0, "test", 30, "a"), (1, "test", 10, "b")])
+    (tmp_path / "late +1_ids.csv").write_text("Id,Path\n30,a\n10,b\n")
+    ids = read_id_manifest(spark, str(tmp_path / "late +1_ids.csv"))
+    assert_same_rows(ids, [(0, "late +1", 30, "a"), (1, "late +1", 10, "b")])
 
 
 def test_a_manifest_without_one_of_its_columns_is_refused(spark, awkward, tmp_path):
