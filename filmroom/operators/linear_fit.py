@@ -46,6 +46,7 @@ class Descent:
     batch_size: int | None = None
 
     def rate_at(self, epoch: int) -> float:
+        """The learning rate of an epoch, counted from 0."""
         return self.rate * self.gamma ** (epoch // self.step_size)
 
 
@@ -60,11 +61,13 @@ class Epoch:
 
     @classmethod
     def initial(cls, target: Target, width: int) -> "Epoch":
+        """Zero parameters at rest, before the first epoch."""
         zeros = np.zeros((len(target.conditions), width + 1))
         return cls(INITIAL_EPOCH, 0.0, zeros, zeros)
 
     @property
     def head(self) -> Model:
+        """The closing parameters as a model that can be saved or applied."""
         return linear_head(self.parameters[:, :-1], self.parameters[:, -1])
 
 

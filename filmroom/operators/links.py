@@ -47,10 +47,12 @@ class ArchiveLayout:
 
     @property
     def labels(self) -> PathRule:
+        """The rule for label manifests."""
         return PathRule(f"{self.root}/train/", "train")
 
     @property
     def ids(self) -> PathRule:
+        """The rule for id lists."""
         return PathRule(f"{self.root}/", "solution")
 
 
