@@ -25,6 +25,7 @@ _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _FIXED_PAGES, _FIXED_SHARE = 4, 0.8
 # A block is the article's container if it has this share of the weight among its siblings.
 _DOMINANT_SHARE = 0.6
+_SECTION_SHARE = 0.15
 _LINK_LIST_SHARE = 0.7
 # What counts for less or more than a page's own plain text: values that other pages have too, repeated records
 # such as comments, and blocks that hold the headline or say that they are the content.
@@ -39,19 +40,17 @@ class Site:
         self.wrapper = Term("page")
         self._terms: dict[Element, Term] = {}
         self._weights: Counter[Term] = Counter()
-        # Pages that repeat an article count once, or the article would pass for a part of the template.
-        different = {}
         for page in self.pages:
             self.wrapper.absorb(page, self._terms)
             _spare_containers(page)
-            different.setdefault(max((element.text for element in page.walk()), key=len), page)
-        for page in different.values():
+        different = _one_per_article(self.pages)
+        for page in different:
             held = {(self._terms[element], element.text) for element in page.walk()}
             for term, value in held:
                 term.values[value] += 1
             for term in {term for term, _ in held}:
                 term.pages += 1
-        for page in different.values():
+        for page in different:
             self._weigh(page)
 
     def main_text(self, page: Element) -> str:
@@ -83,21 +82,22 @@ class Site:
         return weight
 
     def _article(self, element: Element) -> list[Element]:
-        """Descend while one container outweighs its siblings. A headline beside it comes along, with its prose."""
+        """Descend while one container outweighs its siblings.
+
+        A headline before it comes along with its prose. If blocks of its own kind have some weight too, they are
+        the article's sections and the descent ends.
+        """
         blocks = [child for child in element.children if not child.furniture]
         weights = {self._terms[block]: self._weights[self._terms[block]] for block in blocks}
-        best = max(weights, key=weights.get, default=None)
-        heaviest = [block for block in blocks if self._terms[block] is best]
-        if (
-            element.tag == "article"
-            or len(heaviest) != 1
-            or heaviest[0].tag in PROSE_TAGS
-            or weights[best] <= _DOMINANT_SHARE * sum(weights.values())
-        ):
+        best = max(blocks, key=lambda block: weights[self._terms[block]], default=None)
+        most = max(weights.values(), default=0)
+        if most <= _DOMINANT_SHARE * sum(weights.values()) or best.tag in PROSE_TAGS or element.tag == "article":
             return blocks
-        before = blocks[: blocks.index(heaviest[0])]
+        kin = [own for own in blocks if own.label == best.label and weights[self._terms[own]] >= _SECTION_SHARE * most]
+        before = blocks[: blocks.index(kin[0])]
         headline = next((at for at, block in enumerate(before) if block.tag == "h1"), len(before))
-        return [block for block in before[headline:] if block.tag in PROSE_TAGS] + self._article(heaviest[0])
+        opening = [block for block in before[headline:] if block.tag in PROSE_TAGS]
+        return opening + (kin if len(kin) > 1 else self._article(best))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -143,6 +143,15 @@ def _infer(group: pa.Table) -> tuple[pa.Table, Site]:
     return group, Site(group["html"].to_pylist())
 
 
+def _one_per_article(pages: list[Element]) -> list[Element]:
+    """Pages that agree in their longest text of their own count once, or it would pass for a part of the template."""
+    texts = [{run.text for run in _plain_runs(page)} for page in pages]
+    counts = Counter(text for own in texts for text in own)
+    everywhere = {text for text, count in counts.items() if count >= _FIXED_SHARE * len(pages)}
+    longest = (max(own - everywhere, key=lambda text: (len(text), text), default="") for own in texts)
+    return list(dict(zip(longest, pages)).values())
+
+
 def _spare_containers(element: Element, in_article: bool = False) -> bool:
     """Undo hints that would drop the article itself, as ``<div class="has-sidebar">`` or a page-wide form would.
 

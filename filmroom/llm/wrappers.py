@@ -12,7 +12,7 @@ from filmroom.llm.html_tokens import PROSE_TAGS, TEXT, Element
 
 # How far alignment searches for a tag's counterpart. Beyond that the tag becomes a new optional term.
 _SEARCH = 48
-_ALIKE = 0.5
+_ALIKE, _ALIKE_IF_NAMELESS, _CLEARLY_BETTER = 0.5, 0.85, 0.1
 
 
 class Term:
@@ -73,7 +73,7 @@ class Term:
         best = max(candidates, key=lambda at: _likeness(self.children[at].example, element))
         example = self.children[best].example
         fit = _likeness(example, element)
-        return None if any(_likeness(example, rival) > fit + _ALIKE / 2 for rival in rivals) else best
+        return None if any(_likeness(example, rival) > fit + _CLEARLY_BETTER for rival in rivals) else best
 
     def _repetition(self, element: Element, cursor: int, known: bool) -> int | None:
         """The earlier term that the element repeats.
@@ -81,10 +81,10 @@ class Term:
         Nameless layout blocks all look alike, so they repeat only their neighbour, and only on a mismatch.
         """
         nameless = element.label == element.tag and element.tag in ("div", "section", "td", "table")
-        reach = int(known or cursor >= _SEARCH) if nameless else _SEARCH
+        reach, alike = (int(known or cursor >= _SEARCH), _ALIKE_IF_NAMELESS) if nameless else (_SEARCH, _ALIKE)
         for at in range(cursor - 1, max(cursor - reach, 0) - 1, -1):
             term = self.children[at]
-            if term.label == element.label and (element.tag in PROSE_TAGS or _likeness(term.example, element) > _ALIKE):
+            if term.label == element.label and (element.tag in PROSE_TAGS or _likeness(term.example, element) > alike):
                 return at
         return None
 
