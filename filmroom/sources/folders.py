@@ -11,6 +11,24 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().getPath()
 
 
+def file_system_address(spark: SparkSession, location: str) -> str:
+    """The scheme and host of the location's file system, as libraries other than Hadoop spell them."""
+    uri = _resolve(spark, location)[0].getUri()
+    return f"{uri.getScheme().replace('s3a', 's3')}://{uri.getAuthority() or ''}/"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, host and absolute path, which means the same to any later job."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -33,8 +51,7 @@ def numbered(spark: SparkSession, folder: str, stem: str) -> tuple[list[str], st
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write begun with :func:`marked_writer` committed in this folder."""
-    system, path = _resolve(spark, f"{folder}/{_MARKER}")
-    return system.exists(path)
+    return exists(spark, f"{folder}/{_MARKER}")
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

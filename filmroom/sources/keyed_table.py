@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts without rewriting what it already holds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,9 @@ class KeyedTable:
     """Rows in ``generation-<number>/segment-<number>`` folders; a segment replaces earlier rows of its keys.
 
     A write adds one segment, which counts only once it is committed, so it costs as much as the change
-    and a stop leaves the table as it was. After ``compact_after`` segments the table is rewritten as the
-    first segment of a new generation; older generations can then be expired by the folder's owner.
-    A key may have several rows. There must be one writer at a time.
+    and a stop leaves the table as it was. The bulk of the table is its first segment, or a ``base`` that lies
+    elsewhere, and is never rewritten. After ``compact_after`` segments, just the changes to it are merged into
+    a new generation. A key may have several rows. There must be one writer at a time.
     """
 
     def __init__(
@@ -30,42 +30,42 @@ class KeyedTable:
         key: Sequence[str],
         schema: StructType | None = None,
         compact_after: int = 32,
+        base: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = list(key)
-        self._schema = schema
+        self._base = base
+        self._schema = schema if base is None else base.schema
         self._compact_after = compact_after
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._segments()[0])
+        """Whether there is a base, or anything has been committed."""
+        return self._base is not None or bool(self._segments()[0])
+
+    def version(self) -> str | None:
+        """The newest committed segment, which changes with every write."""
+        return max(self._segments()[0], default=None)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
-        segments, _ = self._segments()
-        if not segments:
+        layers = self._layers()
+        if not layers:
             if self._schema is None:
                 raise StoreError(f"{self.folder} holds no table")
             return small_frame(self.spark, [], self._schema)
-        if len(segments) == 1:
-            return self._scan(segments[0])
-        first, *later = (self._scan(path).withColumn("_segment", F.lit(number)) for number, path in enumerate(segments))
-        changes = reduce(DataFrame.union, later)
-        newest = changes.groupBy(*(F.expr(f"{name} AS _key_{name}") for name in self.key)).agg(
-            F.expr("max(_segment) AS _newest")
-        )
-        return self._current(first.union(changes), newest).drop("_segment")
+        return self._overlay(layers)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of any with the same keys, and return them as stored."""
         segments, unused = self._segments()
-        if segments:
-            stored = self._scan(segments[0]).schema
+        if segments or self._base is not None:
+            stored = self._schema or self._scan(segments[0]).schema
             rows = rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in stored))
         folders.marked_writer(rows).parquet(unused)
         self._schema = rows.schema
-        if len(segments) >= self._compact_after:
+        generation = unused.rpartition("/")[0]
+        if sum(segment.startswith(generation) for segment in segments) >= self._compact_after:
             self.compact()
         return self._scan(unused)
 
@@ -82,9 +82,23 @@ class KeyedTable:
         return self._by_stored_keys(rows, "left_anti") if self.exists() else rows
 
     def compact(self) -> None:
-        """Rewrite the current rows as a new generation, which reads as a plain scan."""
+        """Merge all changes into one segment of a new generation."""
         _, generation = folders.numbered(self.spark, self.folder, "generation")
-        folders.marked_writer(self.read()).parquet(folders.numbered(self.spark, generation, "segment")[1])
+        if changes := self._layers()[1:]:
+            folders.marked_writer(self._overlay(changes)).parquet(folders.numbered(self.spark, generation, "segment")[1])
+
+    def _layers(self) -> list[DataFrame]:
+        return ([] if self._base is None else [self._base]) + [self._scan(path) for path in self._segments()[0]]
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        first, *later = (layer.withColumn("_segment", F.lit(number)) for number, layer in enumerate(layers))
+        changes = reduce(DataFrame.union, later)
+        newest = changes.groupBy(*(F.expr(f"{name} AS _key_{name}") for name in self.key)).agg(
+            F.expr("max(_segment) AS _newest")
+        )
+        return self._current(first.union(changes), newest).drop("_segment")
 
     def _current(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
         """Drop replaced rows. The untouched bulk of the table is never shuffled, however large the change."""
@@ -101,23 +115,31 @@ class KeyedTable:
         return changed_keys.surely_out(rows, self.key).union(survivors(changed_keys.maybe_in(rows, self.key), newest))
 
     def _by_stored_keys(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = self._scan(*self._segments()[0]).selectExpr(*(f"{name} AS _key_{name}" for name in self.key))
+        keys = reduce(DataFrame.union, self._layers()).selectExpr(*(f"{name} AS _key_{name}" for name in self.key))
         return rows.join(keys.distinct(), self._same_key(), how)
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in self.key))
 
-    def _scan(self, *segments: str) -> DataFrame:
+    def _scan(self, segment: str) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(segments[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*segments)
+            self._schema = self.spark.read.parquet(segment).schema
+        return self.spark.read.schema(self._schema).parquet(segment)
 
     def _segments(self) -> tuple[list[str], str]:
-        """The committed segments of the newest complete generation, and the path for the next one."""
+        """The segments that make up the table, oldest first, and the path for the next one."""
         generations, new_generation = folders.numbered(self.spark, self.folder, "generation")
-        for generation in reversed(generations):
+        live, unused = self._first_committed(reversed(generations))
+        if not live:
+            return folders.numbered(self.spark, new_generation, "segment")
+        if self._base is None and len(generations) > 1:
+            live = sorted({self._first_committed(generations)[0][0], *live})
+        return live, unused
+
+    def _first_committed(self, generations: Iterable[str]) -> tuple[list[str], str | None]:
+        for generation in generations:
             segments, unused = folders.numbered(self.spark, generation, "segment")
             committed = [segment for segment in segments if folders.is_finished(self.spark, segment)]
             if committed:
                 return committed, unused
-        return folders.numbered(self.spark, new_generation, "segment")
+        return [], None

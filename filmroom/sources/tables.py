@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from filmroom.conditions import CONDITIONS
 from filmroom.errors import SchemaError
-from filmroom.session import scratch_folder
+from filmroom.session import scratch_folder, small_frame
 from filmroom.sources import folders, manifests
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
@@ -44,27 +44,60 @@ def require_columns(rows: DataFrame, names: list[str]) -> None:
 
 def read_label_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The label manifest from a Parquet table, a CSV file or a folder of CSV files."""
-    if not _is_csv(spark, path):
-        return _read_checked(spark, path, "label_manifest", ["row_no", "path", *CONDITIONS])
-    records = _read_csv(spark, path, manifests.LABEL_COLUMNS)
-    return records.selectExpr("row_no", "try_cast(other['Patient'] AS bigint) AS patient_id", "path", *CONDITIONS)
+    if _is_csv(spark, path):
+        return read_label_csv(RunFolder(spark, scratch_folder(spark, "manifest")), path)
+    return _read_checked(spark, path, "label_manifest", ["row_no", "path", *CONDITIONS])
 
 
 def read_id_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Id lists from a Parquet table or CSV files. ``test.csv`` and ``test_ids.csv`` both give the list ``test``."""
-    if not _is_csv(spark, path):
-        return _read_checked(spark, path, "id_manifest", ["row_no", "id_list", "id", "path"])
-    records = _read_csv(spark, path, manifests.ID_COLUMNS)
-    return records.selectExpr("row_no", "regexp_extract(file_name, '([^/]*?)(_ids)?[.]csv$') AS id_list", "id", "path")
+    """Id lists from a Parquet table, a CSV file or a folder of CSV files."""
+    if _is_csv(spark, path):
+        return read_id_csv(RunFolder(spark, scratch_folder(spark, "manifest")), path)
+    return _read_checked(spark, path, "id_manifest", ["row_no", "id_list", "id", "path"])
+
+
+def read_label_csv(run: RunFolder, path: str) -> DataFrame:
+    """The label manifest in CSV files, numbered from 0 in ``row_no``. ``run`` gets its records and ``quarantine``."""
+    records = _read_csv(run, path, manifests.LABEL_COLUMNS)
+    return records.selectExpr("row_no", "try_cast(other['Patient'] AS bigint) AS patient_id", "path", *CONDITIONS)
+
+
+def read_id_csv(run: RunFolder, path: str) -> DataFrame:
+    """The same for id lists. ``test.csv``, ``test_ids.csv`` and ``id_list=test/*.csv`` all give the list ``test``."""
+    by_folder = "nullif(regexp_extract(file_name, '/id_list=([^/]+)/[^/]+$'), '')"
+    by_file = "regexp_extract(file_name, '([^/]*?)(_ids)?(?i)[.]csv$')"
+    records = _read_csv(run, path, manifests.ID_COLUMNS)
+    return records.selectExpr("row_no", f"coalesce({by_folder}, {by_file}) AS id_list", "id", "path")
+
+
+def image_changes(spark: SparkSession, folder: str, archive: str | None = None) -> KeyedTable:
+    """The keyed table in ``folder`` that lays delivered images over an unchanged archive table.
+
+    The first call names the ``archive``, and the folder remembers it. Rows from there are ``kept``, without a
+    ``delivery_id``.
+    """
+    run = RunFolder(spark, folder)
+    if archive is not None:
+        archive = folders.qualified(spark, archive)
+        run.claim(archive=archive).table("base", lambda: small_frame(spark, [(archive,)], "location string"))
+    base = read_image_table(spark, run.read("base").first().location)
+    return KeyedTable(spark, folder, ["path"], base=base.selectExpr("*", "bigint(NULL) delivery_id", "'kept' outcome"))
 
 
 def read_image_table(spark: SparkSession, path: str) -> DataFrame:
-    """The archive from a plain Parquet table, or from a keyed table that deliveries are upserted into."""
-    if folders.has_match(spark, f"{path}/generation-*"):
-        return KeyedTable(spark, path, ["path"], StructType.fromDDL(SCHEMAS["xray_images"])).read()
+    """The archive from a plain Parquet table, or from a folder that deliveries are upserted into."""
+    if RunFolder(spark, path).location("base"):
+        return image_changes(spark, path).read().drop("delivery_id", "outcome")
     return spark.read.schema(SCHEMAS["xray_images"]).parquet(path)
 
 
+def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``features``, from the output of a feature extraction or from a table that is kept refreshed."""
+    refreshed = KeyedTable(spark, folder, ["path"])
+    stored = refreshed.read() if refreshed.exists() else RunFolder(spark, folder).read("features")
+    return stored.where("usable").select("path", "features")
+
+
 _READERS = {"label_manifest": read_label_manifest, "id_manifest": read_id_manifest, "xray_images": read_image_table}
 
 
@@ -80,6 +113,10 @@ class Tables:
             return _READERS[name](self.spark, self._locations[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._locations[name])
 
+    def location(self, name: str) -> str:
+        """Where a table lies."""
+        return self._locations[name]
+
     def id_list(self, name: str) -> DataFrame:
         """The rows of one id list."""
         return self["id_manifest"].where(F.col("id_list") == name)
@@ -98,7 +135,7 @@ class Tables:
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".csv") or folders.has_match(spark, f"{path}/*.csv")
+    return path.lower().endswith(".csv") or folders.has_match(spark, f"{path}/{{*,*/*}}.[cC][sS][vV]")
 
 
 def _read_checked(spark: SparkSession, path: str, name: str, required: list[str]) -> DataFrame:
@@ -106,10 +143,9 @@ def _read_checked(spark: SparkSession, path: str, name: str, required: list[str]
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _read_csv(spark: SparkSession, path: str, columns: tuple[manifests.CsvColumn, ...]) -> DataFrame:
-    """Parse once into the shared folder. Bad records are reported; a file without its columns is an error."""
-    run = RunFolder(spark, scratch_folder(spark, "manifest"))
-    parsed = manifests.parse_csv(run.table("lines", lambda: manifests.read_lines(spark, path)), columns)
+def _read_csv(run: RunFolder, path: str, columns: tuple[manifests.CsvColumn, ...]) -> DataFrame:
+    """Parse once into the run. Bad records are reported; a file without its columns is an error."""
+    parsed = manifests.parse_csv(run.table("lines", lambda: manifests.read_lines(run.spark, path)), columns)
     if run.report("quarantine", parsed.rejected, f"lines of {path} are rejected"):
         unread = run.read("quarantine").where("reason = 'bad_header' OR reason LIKE 'missing_column%'").first()
         if unread:

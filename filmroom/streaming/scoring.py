@@ -36,8 +36,11 @@ def follow_image_scores(files: DataFrame, network: ImageNetwork, folder: str, in
     def write(changed: DataFrame) -> None:
         changed.persist()
         try:
-            scores.upsert(readable(changed))
-            quarantine.upsert(changed.where("reason IS NOT NULL").drop("scores"))
+            unreadable = changed.where("reason IS NOT NULL").drop("scores")
+            counts = changed.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
+            for table, rows, count in zip((scores, quarantine), (readable(changed), unreadable), counts):
+                if count or not table.exists():
+                    table.upsert(rows)
         finally:
             changed.unpersist()
 
