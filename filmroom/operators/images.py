@@ -65,7 +65,7 @@ def map_images(
         for usable in flags:
             yield next(computed) if usable else (None,) * len(outputs)
 
-    return _replace_columns(flagged, IMAGE_COLUMNS, results, outputs)
+    return replace_columns(flagged, IMAGE_COLUMNS, results, outputs)
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def decode_images(files: DataFrame) -> DataFrame:
                 else:
                     yield reason, None, None, None, None
 
-    return _replace_columns(files, ["file_bytes"], results, [("reason", pa.string()), *_STORED])
+    return replace_columns(files, ["file_bytes"], results, [("reason", pa.string()), *_STORED])
 
 
 def transform_images(images: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -164,21 +164,22 @@ def augment(images: DataFrame, size: Size = (INPUT_SIDE, INPUT_SIDE)) -> DataFra
 
     Split the samples first, so that no image has views on both sides.
     """
-    views = _map_views(images, size, _flat, _FLOATS).where("usable").drop("usable")
-    return _stack_views(views, "pixels").selectExpr("*", f"{size[0]:d} AS height", f"{size[1]:d} AS width")
+    views = map_views(images, size, _flat, _FLOATS).where("usable").drop("usable")
+    return stack_views(views, "pixels").selectExpr("*", f"{size[0]:d} AS height", f"{size[1]:d} AS width")
 
 
 def summarise_views(images: DataFrame, size: Size = (INPUT_SIDE, INPUT_SIDE)) -> DataFrame:
     """The moments of the views of :func:`augment`, in one narrow row per image that is cheap to join."""
-    return _map_views(images, size, _total_moments, _DOUBLES)
+    return map_views(images, size, _total_moments, _DOUBLES)
 
 
 def view_rows(summaries: DataFrame) -> DataFrame:
     """Spread the rows of :func:`summarise_views` into one per ``variant``, with its four ``MOMENTS``."""
-    return _name_moments(_stack_views(summaries, "sums"))
+    return _name_moments(stack_views(summaries, "sums"))
 
 
-def _map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.DataType) -> DataFrame:
+def map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.DataType) -> DataFrame:
+    """Replace each image by ``usable``, ``channels`` and a column per variant, with what ``encode`` makes of that view."""
     pool = AveragePool(*size)
 
     def views(planes: np.ndarray) -> tuple:
@@ -191,7 +192,8 @@ def _map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.Da
     return map_images(spread(images), lambda stream: map(views, stream), outputs)
 
 
-def _stack_views(views: DataFrame, name: str) -> DataFrame:
+def stack_views(views: DataFrame, name: str) -> DataFrame:
+    """Turn the three columns of :func:`map_views` into three rows of ``variant`` and ``name``."""
     pairs = ", ".join(f"'{variant}', {variant}" for variant in VARIANTS)
     return views.selectExpr("*", f"stack({len(VARIANTS)}, {pairs}) AS (variant, {name})").drop(*VARIANTS)
 
@@ -207,7 +209,7 @@ def _map_usable(images: DataFrame, steps: Sequence[Step], encode: Callable, outp
     return map_images(images.where(USABLE_IMAGE), compute, outputs).drop("usable")
 
 
-def _replace_columns(
+def replace_columns(
     rows: DataFrame, inputs: Sequence[str], results: Callable[[pa.RecordBatch], Iterator[tuple]], outputs: Outputs
 ) -> DataFrame:
     """Swap the ``inputs`` columns for ``outputs``; ``results`` gives one tuple of those per row of a batch."""

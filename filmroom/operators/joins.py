@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmroom.operators.sizing import is_small
+from filmroom.operators.sizing import fits_broadcast, is_small
+from filmroom.session import materialise
 
 HOT_KEY_ROWS = 25_000
 _MAX_HOT_KEYS = 1000
@@ -35,6 +36,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """Compute a derived ``table`` once, and join it by broadcast if its measured size allows, else by :func:`lookup`."""
+    table = materialise(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, key, spread_by, how)
+
+
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, which sifts a large table without shuffling it.
 

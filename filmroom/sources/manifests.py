@@ -1,17 +1,21 @@
 """Read label manifests and id lists from raw CSV, keeping file order."""
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmroom.conditions import CONDITIONS, title
 from filmroom.functions.csv_cells import decimal_cell, integer_cell, split_cells, strip_line, text_cell
 from filmroom.functions.expressions import array_of, decoded_uri
-from filmroom.operators.joins import lookup
+from filmroom.operators.joins import attach
 from filmroom.operators.ordering import Order, dense_index
-from filmroom.operators.sizing import broadcast_if_fits
+from filmroom.session import materialise
+from filmroom.sources.file_trees import FileTree, deal_out
 
 # Taken at the scan, these give a row's place in its file: its split, and its order within the split.
 SCAN_POSITION = ("_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _arrival")
@@ -40,11 +44,24 @@ class ParsedCsv:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of a CSV file, or of all those below a folder."""
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    placed = text.selectExpr("_metadata.file_path AS file_name", "value AS line_text", *SCAN_POSITION)
+    """``file_name``, ``line_no`` and ``line_text`` of a CSV file, or of all ``.csv`` files below a folder.
+
+    Spark's reader, which splits large files, takes those whose names it accepts. Tasks open the others by name.
+    A file of no bytes gives one null line, so that it can be reported.
+    """
+    tree = FileTree.at(spark, path)
+    files = tree.files(spark).where("lower(path) LIKE '%.csv'")
+    awkward = files.where(_has_awkward_name(F.col("path"), tree) | (F.col("size") == 0))
+    if not awkward.where(F.col("path") == tree.root).isEmpty():
+        return _read_by_name(awkward, tree)
+    name = F.regexp_replace(F.expr(decoded_uri("_metadata.file_path")), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    placed = text.where(~_has_awkward_name(name, tree)).select(
+        name.alias("file_name"), F.col("value").alias("line_text"), *map(F.expr, SCAN_POSITION)
+    )
     numbered = dense_index(placed, Order(("_arrival",), (("_split",),)), ["file_name"])
-    return numbered.selectExpr(f"{decoded_uri('file_name')} AS file_name", "row_idx + 1 AS line_no", "line_text")
+    lines = numbered.selectExpr("file_name", "row_idx + 1 AS line_no", "line_text")
+    return lines if awkward.isEmpty() else lines.union(_read_by_name(awkward, tree))
 
 
 def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
@@ -53,23 +70,28 @@ def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
     Records get ``row_idx``, their position among the accepted ones of their file, the declared
     ``columns``, and a map of the ``other`` cells by heading. Of equal headings the first counts. A file
     that lacks a declared column is rejected whole, as is a record with bad quoting or too many cells.
+    Each line is split once, into the shared folder, and both results are read from there.
     """
     stripped = lines.select("file_name", "line_no", strip_line(F.col("line_text")).alias("line_text"))
     filled = stripped.where("line_text != ''")
-    headed = lookup(filled, broadcast_if_fits(_headers(filled, columns)), "file_name", ["line_no"], "inner")
-    reason = """coalesce(file_reason, CASE WHEN cells IS NULL THEN 'bad_quoting'
+    headed = attach(stripped.where("NOT (line_text <=> '')"), _headers(filled, columns), "file_name", ["line_no"])
+    reason = """coalesce(file_reason, CASE WHEN line_text IS NULL THEN 'empty_file'
+                                           WHEN cells IS NULL THEN 'bad_quoting'
                                            WHEN array_size(cells) > width THEN 'too_many_cells' END)"""
-    # Exploding a one-element array is a barrier: filters on the cells stay above it, so a line is split once.
-    split = headed.select("*", F.explode(F.array(split_cells(F.col("line_text")))).alias("cells"))
-    checked = split.selectExpr("*", f"{reason} AS reason")
-    typed = checked.where("reason IS NULL AND line_no > header_line").selectExpr(
+    split = headed.withColumn("cells", split_cells(F.col("line_text"))).selectExpr("*", f"{reason} AS reason")
+    typed = split.selectExpr(
         "file_name",
         "line_no",
         *(f"{column.parse(f'get(cells, places[{index}])')} AS {column.name}" for index, column in enumerate(columns)),
         f"transform_values(other_places, (heading, place) -> {text_cell('get(cells, place)')}) AS other",
+        "reason IS NULL AND line_no > header_line AS accepted",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+        "reason",
     )
+    checked = materialise(typed)
+    records = checked.where("accepted").drop("accepted", "line_text", "reason")
     return ParsedCsv(
-        dense_index(typed, Order.by_number("line_no"), ["file_name"]),
+        dense_index(records, Order.by_number("line_no"), ["file_name"]),
         checked.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason"),
     )
 
@@ -79,6 +101,27 @@ def in_folder_order(records: DataFrame) -> DataFrame:
     return dense_index(records.drop("row_idx"), Order.by_number("line_no").within("file_name"), name="row_no")
 
 
+def _has_awkward_name(path: Column, tree: FileTree) -> Column:
+    """Whether Spark would skip the file, or fail on it, for its own name or that of a folder inside the tree."""
+    inside = F.substring(path, len(tree.root) + 1, F.length(path))
+    return F.concat(inside, F.lit("/"), F.substring_index(path, "/", -1)).rlike(r"/[_.]|:|\._COPYING_/")
+
+
+def _read_by_name(files: DataFrame, tree: FileTree) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system = tree.file_system()
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with system.open_input_stream(tree.locate(file["path"])) as stream:
+                text = io.TextIOWrapper(stream, "utf-8", "replace", newline="\n")
+                lines = (line.removesuffix("\n") for line in text) if file["size"] else [None]
+                for part in batched(enumerate(lines, 1), 10_000):
+                    numbers, texts = zip(*part)
+                    columns = [pa.repeat(file["path"], len(part)), pa.array(numbers), pa.array(texts, pa.string())]
+                    yield pa.record_batch(columns, ["file_name", "line_no", "line_text"])
+
+    return deal_out(files).mapInArrow(read, "file_name string, line_no bigint, line_text string")
+
+
 def _headers(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
     """Per file: where its header is, how wide it is, where each column lies, and why it is rejected, if it is."""
     declared = array_of(f"'{column.heading}'" for column in columns)

@@ -1,5 +1,7 @@
 """Image steps, decoding, and the jobs that give full tensors."""
 
+from pathlib import Path
+
 import hypothesis
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from filmroom.functions import png
 from filmroom.functions.transforms import AveragePool, Flip, Grayscale, Resize, apply_steps
 from filmroom.operators import images
 from filmroom.plans.samples import Archive, augment_samples
-from filmroom.sources.image_files import read_decoded_images, read_image_files
+from filmroom.sources.image_files import ImageFolder
 from tests import brute_force
 from tests.helpers import assert_same_rows, encode_png
 
@@ -79,28 +81,40 @@ def test_no_damage_to_a_file_raises_anything_but_a_reason():
     assert reasons == {"empty", "not_png", "unsupported_format", "too_large", "truncated", "corrupt"}
 
 
-def test_a_nested_folder_is_read_with_its_odd_names(spark, tmp_path):
+def test_every_file_of_a_folder_gives_its_pixels_or_a_reason(spark, tmp_path):
     picture = np.arange(60, dtype=np.uint8).reshape(5, 4, 3)
-    names = ["a b+c%20.png", "deep/k=1/[x]{y}*.png", "deep/q'uo#te.dat"]
-    for name in names:
+    wide = (np.arange(2**20 + 1) % 251).astype(np.uint8).reshape(1, -1, 1)
+    names = ["a b+c%20.png", "deep/k=1/[x]{y}*.png", "deep/q'uo#te.gz", "_a.png", ".b.png", "_d/c.png", "10:30.png"]
+    readable = dict.fromkeys(names, picture) | {"wide.png": wide}
+    # These files are made up to be unreadable.
+    unreadable = {
+        "note.png": (b"not an image", "not_png"),
+        "empty.png": (b"", "empty"),
+        "16 bits.png": (encode_png(picture, depth=16), "unsupported_format"),
+    }
+    contents = {name: encode_png(pixels, [1] if pixels is wide else range(5)) for name, pixels in readable.items()}
+    for name, content in (contents | {name: content for name, (content, _) in unreadable.items()}).items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(encode_png(picture))
-    (tmp_path / "note.png").write_text("not an image")
-    expected = [(f"{tmp_path}/{name}", 5, 4, 3, picture[:, :, ::-1].tobytes()) for name in names]
+        (tmp_path / name).write_bytes(content)
+    expected = [(f"{tmp_path}/{name}", None, *own.shape, own[:, :, ::-1].tobytes()) for name, own in readable.items()]
+    expected += [(f"{tmp_path}/{name}", reason, *[None] * 4) for name, (_, reason) in unreadable.items()]
 
-    decoded = images.decode_images(read_image_files(spark, str(tmp_path)).select("path", "file_bytes")).drop("reason")
-    assert_same_rows(decoded, [*expected, (f"{tmp_path}/note.png", None, None, None, None)])
-    assert_same_rows(read_decoded_images(spark, str(tmp_path)), [*expected, (f"{tmp_path}/note.png", -1, -1, -1, b"")])
+    folder = ImageFolder(spark, str(tmp_path))
+    assert_same_rows(images.decode_images(folder.deliveries().select("path", "file_bytes")), expected)
+    assert_same_rows(folder.images(), expected)
 
 
-def test_a_grey_jpeg_is_read_as_one_channel(spark, tmp_path):
+def test_a_grey_jpeg_of_any_name_is_read_as_one_channel(spark, tmp_path):
     picture = np.add.outer(np.arange(0, 128, 8), np.arange(0, 96, 4)).astype(np.uint8)[:, :, None]
-    (tmp_path / "_source.png").write_bytes(encode_png(picture))
-    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
-    codecs.write(codecs.read(file(f"{tmp_path}/_source.png")), "jpg", file(f"{tmp_path}/view.jpg"))
-    (image,) = read_decoded_images(spark, str(tmp_path)).collect()
-    assert (image.height, image.width, image.channels) == picture.shape
-    assert np.allclose(list(image.pixel_bytes), picture.ravel(), atol=4)
+    (tmp_path / "source.png").write_bytes(encode_png(picture))
+    (tmp_path / "views").mkdir()
+    (tmp_path / "views/cut.jpg").write_bytes(b"\xff\xd8\xff made up and corrupt")
+    codecs, file, name = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File, f"{tmp_path}/views/_1:{'é' * 99}.jpg"
+    codecs.write(codecs.read(file(f"{tmp_path}/source.png")), "jpg", file(f"{tmp_path}/view.jpg"))
+    Path(name).write_bytes((tmp_path / "view.jpg").read_bytes())
+    image, cut = sorted(ImageFolder(spark, f"{tmp_path}/views").images().collect())
+    assert (image.path, image.height, image.width, image.channels) == (name, *picture.shape)
+    assert np.allclose(list(image.pixel_bytes), picture.ravel(), atol=4) and cut.reason == "corrupt"
 
 
 @pytest.mark.parametrize("rows_per_batch", ["10000", "3"])

@@ -7,7 +7,7 @@ from filmroom.errors import RejectedRowsError, SchemaError, StoreError
 from filmroom.plans.manifests import ingest_csv, validate_manifest
 from filmroom.session import small_frame
 from filmroom.sources.keyed_table import KeyedTable
-from filmroom.sources.manifests import LABEL_COLUMNS
+from filmroom.sources.manifests import ID_COLUMNS, LABEL_COLUMNS, read_lines
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import PredictionStore
 from filmroom.sources.submissions import read_submission, write_submission
@@ -54,6 +54,7 @@ def test_compaction_starts_a_generation_and_touches_no_old_file(spark, tmp_path)
         table.upsert(pairs(spark, ("a", value)))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["generation-00001", "generation-00002"]
     assert before.items() <= file_states(tmp_path).items()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/generation-00002/*"), [("a", 3), ("a", 4)])
     assert_same_rows(table.read(), [("a", 4), ("b", 1)])
     assert_same_rows(early, [("a", 1), ("b", 1)])
 
@@ -96,6 +97,19 @@ def test_a_folder_of_label_files_keeps_its_order_across_splits(spark, tmp_path,
     assert_same_rows(read_label_manifest(spark, str(tmp_path)), expected)
 
 
+def test_a_csv_folder_drops_no_file_silently(spark, tmp_path):
+    names = ["a.csv", "B.CSV", "_c.csv", ".d.csv", "_e/f.csv", "10:30.csv", "_k=1/g.csv", "1:2/h.csv"]
+    for number, name in enumerate([*names, "empty.csv"]):
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"Id,Path\r\n{number},é\n" if name in names else "")
+    records = ingest_csv(read_lines(spark, f"{tmp_path}/in"), ID_COLUMNS, f"{tmp_path}/out")
+    expected = [(f"{tmp_path}/in/{name}", 2, number, "é") for number, name in enumerate(names)]
+    assert_same_rows(records.select("file_name", "line_no", "id", "path"), expected)
+    quarantine = RunFolder(spark, f"{tmp_path}/out").read("quarantine")
+    assert_same_rows(quarantine, [(f"{tmp_path}/in/empty.csv", 1, None, "empty_file")])
+    assert read_id_manifest(spark, f"{tmp_path}/in/10:30.csv").first().id_list == "10:30"
+
+
 def test_id_files_name_their_lists(spark, tmp_path):
     (tmp_path / "late +1_ids.csv").write_text("Id,Path\n30,a\n10,b\n")
     ids = read_id_manifest(spark, str(tmp_path / "late +1_ids.csv"))
