@@ -6,17 +6,18 @@ largest table, so whatever is wanted from an image is computed at its scan, and
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmroom.errors import SchemaError
 from filmroom.functions.arrays import IMAGE_COLUMNS
 from filmroom.functions.expressions import all_finite
 from filmroom.models.heads import FEATURE_WIDTH
 from filmroom.operators import joins
 from filmroom.operators.images import USABLE_IMAGE
-from filmroom.operators.sizing import MEGABYTE, planned_bytes
+from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, planned_bytes
 
 LINKED = "status = 'ok'"
 
@@ -26,6 +27,16 @@ PRUNED_ARCHIVE_BYTES = 128 * MEGABYTE
 OnMissing = Literal["flag", "drop", "fail"]
 
 
+class ImageFiles(Protocol):
+    """An archive of single files, which are opened only when asked for."""
+
+    def images(self, paths: DataFrame | None = None) -> DataFrame:
+        """The image table of the files that ``paths`` names, or of all."""
+
+
+Images = DataFrame | ImageFiles
+
+
 @dataclass(frozen=True)
 class PathRule:
     """How a manifest's relative paths map into the archive.
@@ -74,33 +85,40 @@ def locate(manifest: DataFrame, rule: PathRule) -> DataFrame:
     return resolve_paths(manifest, rule).drop("resolved")
 
 
-def listed_images(images: DataFrame, listings: DataFrame) -> DataFrame:
-    """All the images that ``listings`` names, and as few others as it pays to remove.
+def listed_images(images: Images, listings: DataFrame, exact: bool = False) -> DataFrame:
+    """All the images that ``listings`` names; unless the choice must be ``exact``, a few others may come along.
 
-    The range of the listed paths is pushed into the scan, so an archive stored by path skips whole
-    files, and a Bloom filter sifts the rest. A list too long for the filter gets an exact join, unless it
-    names most of its range, when working on the others costs less than shuffling them all.
+    The range of the listed paths is pushed into the scan, so an archive stored by path skips whole files, and a
+    Bloom filter sifts the rest without moving pixels. A join follows if asked for, or if the list is too long
+    for the filter.
     """
-    images = images.select("path", *IMAGE_COLUMNS)
     paths = listings.selectExpr("archive_path AS path")
+    if not isinstance(images, DataFrame):
+        return images.images(paths).select("path", *IMAGE_COLUMNS)
+    images = images.select("path", *IMAGE_COLUMNS)
     if planned_bytes(images) >= PRUNED_ARCHIVE_BYTES:
         bounds = ("try_validate_utf8(min(path))", "try_validate_utf8(max(path))")
         listed, first, last = paths.selectExpr("approx_count_distinct(path)", *bounds).first()
         if first is not None and last is not None:
             images = images.where(F.col("path").between(first, last))
-        if listed > joins.FILTER_CAPACITY:
-            return images if 2 * listed >= images.count() else images.join(paths.distinct(), "path", "left_semi")
-    return joins.KeyFilter(paths).maybe_in(images, ["path"])
+        exact = exact or listed > joins.FILTER_CAPACITY
+    sifted = joins.KeyFilter(paths).maybe_in(images, ["path"])
+    return sifted.join(broadcast_if_fits(paths.distinct()), "path", "left_semi") if exact else sifted
 
 
 def link_images(
-    listings: DataFrame, images: DataFrame, derive: Callable[[DataFrame], DataFrame], on_missing: OnMissing = "flag"
+    listings: DataFrame,
+    images: Images,
+    derive: Callable[[DataFrame], DataFrame],
+    on_missing: OnMissing = "flag",
+    exact: bool = False,
 ) -> DataFrame:
     """Add what ``derive`` computes from each row's image, once per image however often it is listed.
 
-    ``derive`` maps images to one row each, with ``path``, ``usable`` and any other columns.
+    ``derive`` maps images to one row each, with ``path``, ``usable`` and any other columns. With ``exact`` it
+    sees no image that is not listed.
     """
-    return link_results(listings, derive(listed_images(images, listings)), on_missing)
+    return link_results(listings, derive(listed_images(images, listings, exact)), on_missing)
 
 
 def link_results(listings: DataFrame, per_image: DataFrame, on_missing: OnMissing = "flag") -> DataFrame:
@@ -113,7 +131,7 @@ def usability(images: DataFrame) -> DataFrame:
     return images.selectExpr("path", f"{USABLE_IMAGE} AS usable")
 
 
-def attach_images(listings: DataFrame, images: DataFrame, on_missing: OnMissing = "fail") -> DataFrame:
+def attach_images(listings: DataFrame, images: Images, on_missing: OnMissing = "fail") -> DataFrame:
     """Add each row's image itself. This shuffles the listed images, so prefer :func:`link_images` if it will do."""
 
     def usable_columns(listed: DataFrame) -> DataFrame:
@@ -150,6 +168,21 @@ def attach_vectors(
     return _link(manifest, flagged, "path", on_missing)
 
 
+def stored_width(features: DataFrame) -> int:
+    """The one length of the vectors in a table of extracted ``features``; the usual one if it has none."""
+    least, most = features.selectExpr("min(array_size(features))", "max(array_size(features))").first()
+    if least != most:
+        raise SchemaError(f"the stored vectors have {least} to {most} values, so they are not of one network")
+    return most or FEATURE_WIDTH
+
+
+def link_stored_features(listings: DataFrame, features: DataFrame, on_missing: OnMissing = "flag") -> DataFrame:
+    """Add the ``features`` that were extracted from each row's image, from a table with one row per archive ``path``."""
+    usable = all_finite("features")
+    flagged = features.selectExpr("path", f"{usable} AS usable", f"if({usable}, features, NULL) AS features")
+    return link_results(listings, flagged, on_missing)
+
+
 def _link(rows: DataFrame, table: DataFrame, key: str, on_missing: OnMissing) -> DataFrame:
     if on_missing not in ("flag", "drop", "fail"):
         raise ValueError(f"on_missing must be 'flag', 'drop' or 'fail', not {on_missing!r}")

@@ -11,7 +11,7 @@ from filmroom.models.heads import stack_heads
 from filmroom.operators import evaluation
 from filmroom.operators.inference import score_images
 from filmroom.operators.labels import per_condition
-from filmroom.operators.links import link_images, link_results, locate, usability
+from filmroom.operators.links import link_images, locate, usability
 from filmroom.plans.samples import Archive, labelled_for, store_samples
 from filmroom.sources.run_folder import RunFolder
 
@@ -43,10 +43,10 @@ def approx_model_error(
     """
     run = RunFolder(manifest.sparkSession, output).claim(layout=archive.layout, size=size, seed=seed)
     listings = _listings(manifest, archive)
-    samples = run.table("samples", lambda: link_results(listings, usability(archive.images), "drop"))
+    samples = run.table("samples", lambda: link_images(listings, archive.images, usability, "drop"))
     counts = [row.n for row in sorted(per_condition(samples, {"n": "count({y})"}).collect())]
     drawn = run.table("drawn", lambda: evaluation.draw_per_condition(samples, size, max(counts), seed))
-    scored = link_images(drawn, archive.images, lambda listed: score_images(listed, network), "drop")
+    scored = link_images(drawn, archive.images, lambda listed: score_images(listed, network), "drop", exact=True)
     return evaluation.mse_per_condition(scored).selectExpr(
         "k", f"{array_of(f'{count}L' for count in counts)}[k] AS n", "n AS n_scored", "mse AS mse_estimate"
     )

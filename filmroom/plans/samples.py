@@ -10,16 +10,16 @@ from filmroom.functions.transforms import INPUT_SIDE
 from filmroom.models.base import ImageNetwork
 from filmroom.operators import images as image_ops
 from filmroom.operators.inference import extract_features
-from filmroom.operators.links import LINKED, ArchiveLayout, attach_images, link_images, locate
+from filmroom.operators.links import LINKED, ArchiveLayout, Images, attach_images, link_images, locate
 from filmroom.operators.sampling import SplitRule, exact_split
 from filmroom.sources.run_folder import RunFolder
 
 
 @dataclass(frozen=True)
 class Archive:
-    """An image table, how manifests point into it, and whether a row without a usable image fails a job."""
+    """An image table or folder, how manifests point into it, and whether a row without a usable image fails a job."""
 
-    images: DataFrame
+    images: Images
     layout: ArchiveLayout = ArchiveLayout()
     strict: bool = False
 

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmroom.conditions import CONDITIONS, Target
-from filmroom.errors import ModelError, SurplusScoresError
+from filmroom.conditions import ALL, CONDITIONS, Target
+from filmroom.errors import ModelError, StoreError, SurplusScoresError
 from filmroom.models.base import ImageNetwork, Model
 from filmroom.models.heads import FEATURE_WIDTH, Linear, linear_head, stack_heads
 from filmroom.operators import scores as score_ops
@@ -19,6 +19,7 @@ from filmroom.operators.labels import label_mean
 from filmroom.operators.links import LINKED, attach_vectors, link_images, locate
 from filmroom.operators.snapshots import best_snapshot_per_condition, sound_snapshots
 from filmroom.plans.samples import Archive, report_unlinked
+from filmroom.session import materialise
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import load_models
@@ -31,8 +32,7 @@ def make_submission(
     ids: DataFrame, archive: Archive, network: ImageNetwork, target: Target, output: str, single_file: bool = False
 ) -> DataFrame:
     """Score the list's images, keep the raw ``scores``, and report rows without a usable image in ``rejected``."""
-    if network.outputs != len(target.conditions):
-        raise ModelError(f"{target.name} needs {len(target.conditions)} outputs, but the network has {network.outputs}")
+    _check_outputs(network, target)
     run = RunFolder(ids.sparkSession, output).claim(
         target=target, layout=archive.layout, network=network.fingerprint, single_file=single_file
     )
@@ -41,6 +41,23 @@ def make_submission(
     return _submit(run, scored.select("row_no", "id", "scores"), target.conditions, single_file)
 
 
+def submit_vectors(
+    ids: DataFrame,
+    vectors: DataFrame,
+    head: Model,
+    target: Target,
+    output: str,
+    strict: bool = False,
+    single_file: bool = False,
+) -> DataFrame:
+    """:func:`make_submission` for a head on the stored vectors of the list's rows."""
+    run = RunFolder(ids.sparkSession, output).claim(target=target, head=head.fingerprint, single_file=single_file)
+    listed, width = ids.select("row_no", "id", "path"), head.architecture.width
+    scored = run.table("scores", lambda: score_head(attach_vectors(listed, vectors, width), head))
+    report_unlinked(run, scored, strict)
+    return _submit(run, scored.select("row_no", "id", "scores"), target.conditions, single_file)
+
+
 def submit_saved_scores(
     ids: DataFrame,
     scores: DataFrame,
@@ -70,12 +87,18 @@ def merge_submissions(ids: DataFrame, scores: DataFrame, table_folder: str, outp
     """Merge score sets into the table in ``table_folder``, keyed by ``row_no``, and submit all it then holds.
 
     A condition's own set beats the nine-output set. Sets may come in any order, at once or over several
-    runs with an ``output`` each, and a set that comes again changes no row.
+    runs with an ``output`` each, and a set that comes again changes no row. An ``output`` that holds the
+    submission of another state of the table is refused, and nothing is merged.
     """
     run = RunFolder(ids.sparkSession, output)
     table = KeyedTable(run.spark, table_folder, ["row_no"])
     gathered = score_ops.gather_sets(scores, ids)
-    table.upsert(score_ops.changed_by_merge(gathered, table.read()) if table.exists() else gathered)
+    changes = materialise(score_ops.changed_by_merge(gathered, table.read())) if table.exists() else gathered
+    if not table.exists() or not changes.isEmpty():
+        if run.location(SUBMISSION):
+            raise StoreError(f"{run.path} holds the submission of an earlier merge; give this one its own folder")
+        table.upsert(changes)
+    run.claim(table=table.version())
     return _submit(run, score_ops.prefer_single(table.read()))
 
 
@@ -85,14 +108,17 @@ def resume_scoring(
     """Finish a nine-output scoring job that stopped after the ``saved`` scores.
 
     They start the table in ``table_folder``, keyed by ``row_no``. Only ids that the table lacks are scored,
-    so ``failed`` ones get another try on every run. ``origin`` is that, ``saved`` or ``scored``.
+    so ``failed`` ones get another try on every run. ``origin`` is that, ``saved`` or ``scored``. The table refuses
+    any network but the one that it was started with.
     """
-    run = RunFolder(ids.sparkSession, output)
+    _check_outputs(network, Target(ALL))
+    RunFolder(ids.sparkSession, table_folder).claim("network", network=network.fingerprint)
+    run = RunFolder(ids.sparkSession, output).claim(table=table_folder, layout=archive.layout)
     table = KeyedTable(run.spark, table_folder, ["row_no"])
     if not table.exists():
         paired = score_ops.pair_by_position(ids, saved, "inner")
         table.upsert(paired.selectExpr("row_no", "id", "'saved' AS origin", "cast(scores AS array<double>)"))
-    attempted = run.table("scores", lambda: _score_ids(table.unstored(ids), archive, network))
+    attempted = run.table("scores", lambda: _score_ids(table.unstored(ids), archive, network, exact=True))
     report_unlinked(run, attempted, archive.strict)
     stored = table.read()
     new = table.unstored(attempted).selectExpr("row_no", "id", f"if({LINKED}, 'scored', 'failed') AS origin", "scores")
@@ -141,9 +167,14 @@ def _chosen_heads(params: DataFrame, choices: list[Row], width: int) -> Model:
     return stack_heads(heads)
 
 
-def _score_ids(ids: DataFrame, archive: Archive, network: ImageNetwork) -> DataFrame:
+def _check_outputs(network: ImageNetwork, target: Target) -> None:
+    if network.outputs != len(target.conditions):
+        raise ModelError(f"{target.name} needs {len(target.conditions)} outputs, but the network has {network.outputs}")
+
+
+def _score_ids(ids: DataFrame, archive: Archive, network: ImageNetwork, exact: bool = False) -> DataFrame:
     listings = locate(ids.select("row_no", "id", "path"), archive.layout.ids).drop("path")
-    return link_images(listings, archive.images, lambda listed: score_images(listed, network))
+    return link_images(listings, archive.images, lambda listed: score_images(listed, network), exact=exact)
 
 
 def _submit(

@@ -71,6 +71,12 @@ def as_if_large(monkeypatch, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def saturated_filters(monkeypatch):
+    """Let Bloom filters pass every row, as they do once they hold too many keys."""
+    monkeypatch.setattr("filmroom.operators.joins.KeyFilter.maybe_in", lambda self, rows, key: rows)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

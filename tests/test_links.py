@@ -32,18 +32,20 @@ def test_rows_without_an_image_fail_or_are_dropped_on_request(awkward, listings)
 
 
 @pytest.mark.parametrize(
-    ("capacity", "wanted", "kept_too"),
+    ("capacity", "wanted"),
     [
-        pytest.param(joins.FILTER_CAPACITY, ["own.png", "train/1.png"], [], id="Bloom filter"),
-        pytest.param(0, ["own.png", "train/9.png"], [], id="exact join"),
-        pytest.param(0, ["own.png", "train/1.png"], ["train/0.png"], id="most of the range is listed"),
+        pytest.param(joins.FILTER_CAPACITY, ["own.png", "train/1.png"], id="Bloom filter"),
+        pytest.param(0, ["own.png", "train/9.png"], id="exact join"),
+        pytest.param(0, ["own.png", "train/1.png"], id="most of the range is listed"),
     ],
 )
-def test_unlisted_images_are_left_behind(spark, awkward, as_if_large, monkeypatch, capacity, wanted, kept_too):
+def test_unlisted_images_are_left_behind(spark, awkward, as_if_large, monkeypatch, request, capacity, wanted):
+    if not capacity:
+        request.getfixturevalue("saturated_filters")
     monkeypatch.setattr(joins, "FILTER_CAPACITY", capacity)
     paths = [(f"/archive/{name}",) for name in (*wanted, *wanted, "gone.png")]
     found = links.listed_images(awkward["xray_images"], small_frame(spark, [*paths, (None,)], "archive_path string"))
-    assert_same_rows(found.select("path"), [(f"/archive/{name}",) for name in wanted + kept_too])
+    assert_same_rows(found.select("path"), [(f"/archive/{name}",) for name in wanted])
 
 
 def test_a_key_filter_misses_no_key_and_passes_few_others(spark):
