@@ -85,6 +85,14 @@ class Grayscale:
         return planes if self.channels == 1 else np.broadcast_to(planes, (self.channels, *planes.shape[1:]))
 
 
+@dataclass(frozen=True)
+class ThreeChannels:
+    """Repeat a grey image in three channels, and leave a colour one as it is."""
+
+    def __call__(self, planes: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(planes, (3, *planes.shape[1:]))
+
+
 @dataclass(frozen=True)
 class _SeparableFilter(ABC):
     """Resample the width, then the height; each output is a weighted mean of nearby inputs.
@@ -166,3 +174,4 @@ UNIT_RANGE = Scale(1 / 255)
 
 # What every image goes through before a frozen network sees it, in fitting and in scoring alike.
 NETWORK_INPUT = (Grayscale(3), Resize(), UNIT_RANGE)
+VIEW_INPUT = (ThreeChannels(), UNIT_RANGE)

@@ -1,4 +1,4 @@
-"""Frozen networks that turn an image into a feature vector."""
+"""Networks that turn an image into a feature vector."""
 
 from dataclasses import dataclass
 from hashlib import sha256
@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from filmroom.errors import ModelError
 from filmroom.functions.transforms import INPUT_SIDE, NETWORK_INPUT, Grayscale, Resize
-from filmroom.models.base import ImageNetwork, Shapes, Tensors
-from filmroom.models.heads import FEATURE_WIDTH
+from filmroom.models.base import ImageNetwork, Model, Shapes, Tensors
+from filmroom.models.heads import FEATURE_WIDTH, Linear
 
 MAX_NETWORK_BYTES = 1 << 29
 
@@ -28,6 +28,7 @@ class GridProjection:
     grid: int = 8
 
     steps = (Grayscale(1), Resize())
+    view_steps = ()
     rows_at_once = 1
     images_per_task = None
 
@@ -35,11 +36,59 @@ class GridProjection:
         return {"proj.weight": (self.outputs, 3, self.grid, self.grid), "proj.bias": (self.outputs,)}
 
     def predict(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
+        return self.project(tensors, self.means(inputs))
+
+    def means(self, inputs: np.ndarray) -> np.ndarray:
+        """The means of the squares of each given channel, from 0 to 1."""
         square = INPUT_SIDE // self.grid
         ones = np.ones(square, inputs.dtype)
         sums = (ones @ inputs.reshape(-1, square, INPUT_SIDE)).reshape(len(inputs), -1, square) @ ones
-        means = np.concatenate([sums] * 3, axis=1, dtype=np.float64) / (255 * square * square)
-        return np.maximum(means @ tensors["proj.weight"].reshape(self.outputs, -1).T + tensors["proj.bias"], 0)
+        return sums.astype(np.float64) / (255 * square * square)
+
+    def project(self, tensors: Tensors, means: np.ndarray) -> np.ndarray:
+        """The features, from the means of three channels or of one that stands for all."""
+        weight = tensors["proj.weight"].reshape(self.outputs, -1)
+        return np.maximum(np.tile(means, weight.shape[1] // means.shape[1]) @ weight.T + tensors["proj.bias"], 0)
+
+
+@dataclass(frozen=True)
+class GridRegressor:
+    """A :class:`GridProjection` and a one-output linear head as one trainable model on the grey grid means."""
+
+    body: GridProjection = GridProjection()
+
+    outputs = 1
+
+    @property
+    def width(self) -> int:
+        return self.body.grid**2
+
+    @property
+    def head(self) -> Linear:
+        """The architecture of the last layer."""
+        return Linear(1, self.body.outputs)
+
+    def shapes(self) -> Shapes:
+        return self.body.shapes() | self.head.shapes()
+
+    def on_top_of(self, backbone: Model) -> Model:
+        """The backbone with a head of zeros."""
+        return Model(self, backbone.tensors | {name: np.zeros(shape) for name, shape in self.head.shapes().items()})
+
+    def parts(self, tensors: Tensors) -> list[Model]:
+        """The backbone and the head as models of their own."""
+        return [Model(part, {name: tensors[name] for name in part.shapes()}) for part in (self.body, self.head)]
+
+    def predict(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
+        return self.head.predict(tensors, self.body.project(tensors, inputs))
+
+    def gradient(self, tensors: Tensors, inputs: np.ndarray, y: np.ndarray) -> tuple[Tensors, np.ndarray]:
+        features = self.body.project(tensors, inputs)
+        scores = self.head.predict(tensors, features)
+        slope = 2 * (scores - y[:, None])
+        inner = slope @ tensors["fc.weight"] * (features > 0)
+        gradient = {"fc.weight": slope.T @ features, "fc.bias": slope.sum(axis=0), "proj.bias": inner.sum(axis=0)}
+        return gradient | {"proj.weight": np.tile(inner.T @ inputs, 3).reshape(tensors["proj.weight"].shape)}, scores
 
 
 def onnx_backbone(spark: SparkSession, path: str, outputs: int = 512, batch_size: int = 8) -> ImageNetwork:

@@ -7,9 +7,8 @@ from itertools import batched
 from typing import Protocol, cast
 
 import numpy as np
-import pyarrow as pa
 
-from filmroom.functions.transforms import Step, apply_steps
+from filmroom.functions.transforms import VIEW_INPUT, Step, apply_steps
 
 Tensors = dict[str, np.ndarray]
 Shapes = dict[str, tuple[int, ...]]
@@ -31,32 +30,18 @@ class ImageArchitecture(Architecture, Protocol):
     """An architecture whose inputs are images; :class:`ImageNetwork` explains the attributes."""
 
     steps: Sequence[Step]
+    view_steps: Sequence[Step]
     rows_at_once: int
     images_per_task: int | None
 
 
 class Trainable(Architecture, Protocol):
-    """A one-output architecture that can be fitted by distributed gradient sums."""
-
-    input_columns: tuple[str, ...]
-    rows_at_once: int
-
-    def inputs(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The model's inputs for rows holding ``input_columns``."""
-
-    def initial(self, seed: int) -> Tensors:
-        """A repeatable random start."""
-
-    def gradient(self, tensors: Tensors, inputs: np.ndarray, y: np.ndarray) -> tuple[Tensors, np.ndarray | None]:
-        """The gradient of the summed squared error, and the outputs if they equal those of ``predict``.
-
-        For a running statistic, the entry holds the batch's statistic times its number of rows.
-        """
+    """A one-output architecture on vectors of ``width`` values that can be fitted by distributed gradient sums."""
 
+    width: int
 
-def is_running_statistic(tensor_name: str) -> bool:
-    """Whether the tensor tracks activations instead of being learnt."""
-    return ".running_" in tensor_name
+    def gradient(self, tensors: Tensors, inputs: np.ndarray, y: np.ndarray) -> tuple[Tensors, np.ndarray]:
+        """The gradient of the summed squared error, and the outputs."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,7 +66,8 @@ class ImageNetwork:
 
     ``predict`` is any picklable callable from an (image, channel, row, column) stack of at most
     ``batch_size`` images, prepared by ``steps``, to one row per image. ``fingerprint`` identifies it. A slow
-    network sets ``images_per_task`` to what it gets through in a few minutes.
+    network sets ``images_per_task`` to what it gets through in a few minutes. ``view_steps`` take the place of
+    ``steps`` for an augmented view, which has its size already and must keep its colours and fractions.
     """
 
     steps: Sequence[Step]
@@ -90,6 +76,7 @@ class ImageNetwork:
     batch_size: int = 1
     fingerprint: str = ""
     images_per_task: int | None = None
+    view_steps: Sequence[Step] = VIEW_INPUT
 
     @classmethod
     def of(cls, model: Model) -> "ImageNetwork":
@@ -102,6 +89,7 @@ class ImageNetwork:
             batch_size=architecture.rows_at_once,
             fingerprint=model.fingerprint,
             images_per_task=architecture.images_per_task,
+            view_steps=architecture.view_steps,
         )
 
     def then(self, head: Model) -> "ImageNetwork":

@@ -4,28 +4,22 @@ Activations are laid out as (image, row, channel, column). Neighbouring rows wit
 are then one contiguous matrix, so a convolution is a matrix product that copies no windows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from filmroom.functions.arrays import IMAGE_COLUMNS, to_planes
-from filmroom.functions.transforms import INPUT_SIDE, AveragePool, Grayscale, Step, apply_steps
+from filmroom.functions.transforms import INPUT_SIDE, AveragePool, Grayscale, Step
 from filmroom.models.base import Shapes, Tensors
-from filmroom.models.heads import DenseTanh, uniform_start
+from filmroom.models.heads import DenseTanh
 
 _BLOCKS = (1, 2, 3, 4)
 _STAGES = (1, 2, 3)
 _FIRST_WEIGHT, _FIRST_BIAS = "block1.conv1.weight", "block1.conv1.bias"
 _NORM_EPSILON = 1e-5
-_NORM_START = {"weight": 1.0, "bias": 0.0, "running_mean": 0.0, "running_var": 1.0}
-
-# From the slope at a layer's output to the slope at its input and the gradient of its own tensors.
-Backward = Callable[[np.ndarray], tuple[np.ndarray, Tensors]]
+_NORM_PARTS = ("weight", "bias", "running_mean", "running_var")
 
 
 @dataclass(frozen=True)
@@ -33,8 +27,8 @@ class ConvNet:
     """A 1x1 convolution, four blocks and a dense tanh head, on one grey channel of values 0 to 255.
 
     A block is three unpadded 3x3 convolutions, each with batch normalisation, then ReLU; 2x2 maxima
-    follow all blocks but the last. The defaults suit CPUs. The 13-million-parameter network is
-    ``ConvNet(stem=16, channels=32, hidden=(1024, 64))``.
+    follow all blocks but the last. The defaults are the widths of the stored ``conv_pneumonia``; the
+    13-million-parameter network is ``ConvNet(stem=16, channels=32, hidden=(1024, 64))``.
     """
 
     stem: int = 2
@@ -43,7 +37,7 @@ class ConvNet:
     side: int = INPUT_SIDE
 
     outputs = 1
-    input_columns = IMAGE_COLUMNS
+    view_steps = (Grayscale(1),)
     rows_at_once = 16
     images_per_task = 20_000
 
@@ -62,22 +56,9 @@ class ConvNet:
                 inputs = self.stem if block == stage == 1 else self.channels
                 shapes[f"block{block}.conv{stage}.weight"] = (self.channels, inputs, 3, 3)
                 shapes[f"block{block}.conv{stage}.bias"] = (self.channels,)
-                shapes |= {f"block{block}.norm{stage}.{part}": (self.channels,) for part in _NORM_START}
+                shapes |= {f"block{block}.norm{stage}.{part}": (self.channels,) for part in _NORM_PARTS}
         return shapes | self._head.shapes()
 
-    def initial(self, seed: int) -> Tensors:
-        shapes = self.shapes()
-        norms = {
-            name: np.full(shape, _NORM_START[name.rpartition(".")[2]])
-            for name, shape in shapes.items()
-            if ".norm" in name
-        }
-        return norms | uniform_start({name: shape for name, shape in shapes.items() if name not in norms}, seed)
-
-    def inputs(self, rows: pa.RecordBatch) -> np.ndarray:
-        """Training runs in single precision, which doubles its speed."""
-        return np.stack([apply_steps(planes, self.steps) for planes in to_planes(rows)], dtype=np.float32)
-
     def predict(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
         """With fixed statistics a block is linear up to its ReLU, so it runs as one 7x7 convolution."""
         folded = tensors | _fold_input_layer(tensors)
@@ -85,33 +66,12 @@ class ConvNet:
         for image in inputs:
             values = image[None].swapaxes(1, 2)
             for block, (kernel, bias) in zip(_BLOCKS, blocks):
-                values, _ = _convolve(values, kernel, bias)
-                for layer in _after_block(block):
-                    values, _ = layer(values)
+                values = _convolve(values, kernel, bias)
+                # Maxima and ReLU commute, and taking the maxima first leaves a quarter of the values.
+                values = np.maximum(values if block == _BLOCKS[-1] else _pair_maxima(values), 0)
             scores.append(self._head.predict(tensors, values.swapaxes(1, 2).reshape(1, -1)))
         return np.concatenate(scores)
 
-    def gradient(self, tensors: Tensors, inputs: np.ndarray, y: np.ndarray) -> tuple[Tensors, None]:
-        """Normalisation uses the statistics of ``inputs`` alone, so tasks need not talk to each other."""
-        layers, folded = [], tensors | _fold_input_layer(tensors)
-        for block in _BLOCKS:
-            for stage in _STAGES:
-                layers += [(f"block{block}.conv{stage}", _convolve), (f"block{block}.norm{stage}", _normalise)]
-            layers += [(None, layer) for layer in _after_block(block)]
-
-        values, way_back = inputs.swapaxes(1, 2), []
-        for name, layer in layers:
-            values, backward = layer(values, *(folded[f"{name}.{part}"] for part in ("weight", "bias") if name))
-            way_back.append((name, backward))
-        maps = values.swapaxes(1, 2)
-        gradient, _, slope = self._head.backpropagate(tensors, maps.reshape(len(inputs), -1), y)
-        slope = (slope @ tensors["mlp.0.weight"]).reshape(maps.shape).swapaxes(1, 2).astype(inputs.dtype)
-        while way_back:
-            name, backward = way_back.pop()
-            slope, own = backward(slope)
-            gradient |= {f"{name}.{part}": sums for part, sums in own.items()}
-        return gradient | _unfold_input_layer(tensors, gradient), None
-
     @property
     def _last_side(self) -> int:
         side = self.side - 2 * len(_STAGES)
@@ -124,12 +84,6 @@ class ConvNet:
         return DenseTanh(self.channels * self._last_side**2, self.hidden)
 
 
-def _after_block(block: int) -> list[Callable]:
-    """Maxima and ReLU commute, and taking the maxima first leaves a quarter of the values."""
-    maxima = [] if block == _BLOCKS[-1] else [partial(_pair_maxima, axis=1), partial(_pair_maxima, axis=3)]
-    return [*maxima, _rectify]
-
-
 def _fold_input_layer(tensors: Tensors) -> Tensors:
     """The first 3x3 convolution with the 1x1 input layer folded in, so that it reads the one grey channel."""
     kernel = tensors[_FIRST_WEIGHT]
@@ -139,17 +93,6 @@ def _fold_input_layer(tensors: Tensors) -> Tensors:
     }
 
 
-def _unfold_input_layer(tensors: Tensors, gradient: Tensors) -> Tensors:
-    """The gradients of both layers, from that of the folded one."""
-    kernel, kernel_slope, bias_slope = tensors[_FIRST_WEIGHT], gradient[_FIRST_WEIGHT], gradient[_FIRST_BIAS]
-    through_bias = np.outer(bias_slope, tensors["input.bias"])[:, :, None, None]
-    return {
-        "input.weight": (kernel * kernel_slope).sum(axis=(0, 2, 3)).reshape(-1, 1, 1, 1),
-        "input.bias": bias_slope @ kernel.sum(axis=(2, 3)),
-        _FIRST_WEIGHT: kernel_slope * tensors["input.weight"][:, 0] + through_bias,
-    }
-
-
 def _fold_block(tensors: Tensors, block: int) -> tuple[np.ndarray, np.ndarray]:
     """The kernel and bias that equal the block's convolutions and normalisations."""
     channels = tensors[f"block{block}.conv1.weight"].shape[1]
@@ -167,7 +110,7 @@ def _fold_block(tensors: Tensors, block: int) -> tuple[np.ndarray, np.ndarray]:
     return kernel, bias
 
 
-def _convolve(values: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, Backward]:
+def _convolve(values: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """One product per row gives the result for each column of taps; those are shifted and added."""
     outputs, channels, size, _ = kernel.shape
     images, height, _, width = values.shape
@@ -183,66 +126,10 @@ def _convolve(values: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> tuple
         np.matmul(taps, window.swapaxes(1, 2), out=products.swapaxes(0, 1))
         for shift, part in enumerate(shifted, 1):
             total[:-shift] += part[shift:]
-        np.add(products[:outputs, :, :columns].swapaxes(0, 1), _by_channel(bias, result), out=target)
-
-    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        tap_slope, input_slope = np.zeros(taps.shape), np.empty(values.shape, values.dtype)
-        padded = np.zeros((height + size - 1, size, outputs, width), values.dtype)
-        by_shift = padded[size - 1 : height]
-        mirrored = kernel[:, :, ::-1].transpose(1, 2, 3, 0).reshape(channels, -1).astype(values.dtype)
-        reaching = sliding_window_view(padded.reshape(-1, width), mirrored.shape[1], axis=0)[:: size * outputs]
-        for window, image_slope, target in zip(windows, slope, input_slope):
-            for shift in range(size):
-                by_shift[:, shift, :, shift : shift + columns] = image_slope
-            tap_slope += (by_shift.reshape(rows, -1, width) @ window).sum(axis=0)
-            np.matmul(mirrored, reaching.swapaxes(1, 2), out=target)
-        kernel_slope = tap_slope.reshape(size, outputs, size, channels).transpose(1, 3, 2, 0)
-        return input_slope, {"weight": kernel_slope, "bias": _channel_sums(slope)}
-
-    return result, backward
-
-
-def _normalise(values: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, Backward]:
-    count = values.size // values.shape[2]
-    mean = _channel_sums(values) / count
-    centred = np.subtract(values, _by_channel(mean, values), out=values)
-    variance = _channel_sums(centred, centred) / count
-    deviation = np.sqrt(variance + _NORM_EPSILON)
-    gain = _by_channel(weight / deviation, values)
-    result = centred * gain
-    result += _by_channel(bias, values)
-    statistics = {"running_mean": len(values) * mean, "running_var": len(values) * variance * count / max(count - 1, 1)}
-
-    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        shift, stretch = _channel_sums(slope), _channel_sums(slope, centred) / deviation
-        slope -= np.multiply(centred, _by_channel(stretch / (count * deviation), values), out=centred)
-        slope -= _by_channel(shift / count, values)
-        return np.multiply(slope, gain, out=slope), {"weight": stretch, "bias": shift, **statistics}
-
-    return result, backward
-
-
-def _pair_maxima(values: np.ndarray, axis: int) -> tuple[np.ndarray, Backward]:
-    paired = values.shape[axis] // 2 * 2
-    first, second = ((slice(None),) * axis + (slice(start, paired, 2),) for start in (0, 1))
-
-    def backward(slope: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        input_slope = np.zeros(values.shape, values.dtype)
-        np.multiply(slope, values[first] >= values[second], out=input_slope[first])
-        np.subtract(slope, input_slope[first], out=input_slope[second])
-        return input_slope, {}
-
-    return np.maximum(values[first], values[second]), backward
-
-
-def _rectify(values: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return np.maximum(values, 0), lambda slope: (slope * (values > 0), {})
-
-
-def _by_channel(numbers: np.ndarray, like: np.ndarray) -> np.ndarray:
-    return np.repeat(numbers.astype(like.dtype)[:, None], like.shape[3], axis=1)
+        np.add(products[:outputs, :, :columns].swapaxes(0, 1), bias[:, None], out=target)
+    return result
 
 
-def _channel_sums(values: np.ndarray, factors: np.ndarray | None = None) -> np.ndarray:
-    factors = np.ones(values.shape[3], values.dtype) if factors is None else factors
-    return np.einsum("...w,...w->...", values, factors).sum(axis=(0, 1), dtype=np.float64)
+def _pair_maxima(values: np.ndarray) -> np.ndarray:
+    rows = np.maximum(values[:, :-1:2], values[:, 1::2])
+    return np.maximum(rows[..., :-1:2], rows[..., 1::2])

@@ -49,6 +49,10 @@ class Descent:
         """The learning rate of an epoch, counted from 0."""
         return self.rate * self.gamma ** (epoch // self.step_size)
 
+    def dealt_batch(self, digest: str) -> str:
+        """SQL for the batch that a row's digest deals it into."""
+        return f"int(bigint(conv(left({digest}, 8), 16, 10)) % {self.batches:d})"
+
 
 @dataclass(frozen=True, eq=False)
 class Epoch:
@@ -179,7 +183,7 @@ def fit_with_validation(
 def _assign_groups(samples: DataFrame, targets: Sequence[Target], descent: Descent, rule: SplitRule) -> DataFrame:
     """Tell each sample its group for every target. That only compares digests, so nothing is shuffled."""
     digested = samples.selectExpr("*", f"{rule.digest} AS digest")
-    dealt = f"int(bigint(conv(left(digest, 8), 16, 10)) % {descent.batches:d})"
+    dealt = descent.dealt_batch("digest")
     if descent.batch_size is None and rule.ratio == 1:
         return with_groups(digested, targets, [dealt] * len(targets))
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.taskcontext import TaskContext
 
+from filmroom.operators.sizing import source_bytes
+
 COLLECT_BYTES = 128 << 20
+TASK_BYTES = 128 << 20
 SLICE_VALUES = 1 << 19
 _FAN_IN = 32
 _TASKS_PER_CORE = 4
@@ -28,9 +31,10 @@ def sum_arrays(rows: DataFrame, terms: Terms, result_values: int) -> dict[int, n
     Each task keeps one running total per key. The totals are merged on the executors, in a tree, until
     what is left fits ``COLLECT_BYTES``; ``result_values`` bounds the numbers in the result. Long arrays are
     merged in slices, so no group outgrows a task. Additions follow task order, so the same partitions
-    give the same bits.
+    give the same bits. Small partitions are read together, but no task takes on more than about ``TASK_BYTES``.
     """
-    tasks = max(_FEWEST_TASKS, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(_FEWEST_TASKS, _TASKS_PER_CORE * cores, source_bytes(rows) // TASK_BYTES + 1), 2**31 - 1)
 
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()

@@ -21,6 +21,12 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and cached tables that ``rows`` come from. Unlike the estimate, joins do not multiply it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is too small for precautions against skew to pay for themselves."""
     return planned_bytes(rows) < SMALL_INPUT_BYTES
