@@ -9,28 +9,30 @@ from pyspark.sql import DataFrame
 
 from filmroom.conditions import ALL, CONDITIONS, Target
 from filmroom.errors import FilmroomError
-from filmroom.models.backbones import onnx_backbone
+from filmroom.models.backbones import GridProjection, onnx_backbone
 from filmroom.models.base import ImageNetwork
 from filmroom.models.convnet import ConvNet
-from filmroom.models.heads import Linear
+from filmroom.models.heads import FEATURE_WIDTH, DenseTanh, Linear
 from filmroom.operators.labels import label_mean
 from filmroom.operators.linear_fit import Descent
-from filmroom.operators.links import ArchiveLayout, broken_links, locate
+from filmroom.operators.links import ArchiveLayout, PathRule, broken_links, locate, stored_width
 from filmroom.operators.network_fit import Adam
 from filmroom.operators.sampling import FIT_BATCH_SIZE, SplitRule
 from filmroom.plans import archive, end_to_end, linear_training, manifests, network_training, submissions
+from filmroom.plans.fine_tuning import fine_tune
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
+from filmroom.plans.view_training import train_on_views
 from filmroom.queries import catalogue
 from filmroom.session import build_session
 from filmroom.sources import stored_models
 from filmroom.sources.folders import absolute_path
-from filmroom.sources.image_files import read_decoded_images, read_image_files
+from filmroom.sources.image_files import ImageFolder
 from filmroom.sources.manifests import ID_COLUMNS, LABEL_COLUMNS, read_lines
 from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import load_model
-from filmroom.sources.tables import SCHEMAS, Tables
+from filmroom.sources.tables import SCHEMAS, Tables, read_feature_table
 from filmroom.streaming.scoring import follow_image_scores
 
 Job = Callable[[Tables, Namespace], DataFrame]
@@ -46,6 +48,11 @@ _OPTIONS = {
     "files": {"help": "a folder tree of PNG files to use instead of the table image_files"},
     "into": {"required": True, "help": "folder of the table that is kept current across runs"},
     "onnx": {"help": "a pretrained network with 512 outputs to use instead of the stored backbone"},
+    "features": {"help": "output of extract-features, or table of refresh-features, to use instead of other inputs"},
+    "width": {"type": int, "default": FEATURE_WIDTH, "help": "length of the vectors in the table image_features"},
+    "labels": {"required": True, "help": "the label manifest: a CSV file, or a folder of them"},
+    "ids": {"required": True, "help": "the id lists: a CSV file, or a folder of them"},
+    "epoch": {"type": int, "help": "a saved epoch to use instead of the one of lowest validation loss"},
     "targets": {"nargs": "+", "choices": [ALL, *CONDITIONS], "default": list(CONDITIONS), "metavar": "TARGET"},
     "target": {"choices": [ALL, *CONDITIONS], "default": ALL, "metavar": "TARGET"},
     "condition": {"choices": CONDITIONS, "default": "pneumonia", "metavar": "CONDITION"},
@@ -61,9 +68,10 @@ _OPTIONS = {
     "interval": {"help": "such as '1 minute'; without it, the stream stops once it has caught up"},
 }
 _LINKS = ("output", "strict", "images", "archive-root")
+_VECTORS = ("output", "strict", "features", "archive-root", "width")
 _DESCENT = ("onnx", "epochs", "rate", "seed", "select-by")
 _ADAM = ("condition", "epochs", "rate", "seed", "batch-size", "time-limit")
-_INPUTS = ("job", "data", "table", "csv", "files", "images", "onnx", "trained", "id_list")
+_INPUTS = ("job", "data", "table", "csv", "files", "images", "features", "onnx", "trained", "id_list")
 
 _JOBS: dict[str, tuple[Job, tuple[str, ...]]] = {}
 
@@ -103,7 +111,7 @@ def _validate(tables: Tables, options: Namespace) -> DataFrame:
     """Check the labels, and the links from both manifests to the archive."""
     manifest, source = tables["label_manifest"], _archive(tables, options)
     listings = locate(manifest, source.layout.labels), locate(tables["id_manifest"], source.layout.ids)
-    broken = broken_links(*listings, source.images)
+    broken = broken_links(*listings, _images(tables, options))
     RunFolder(tables.spark, options.output).report("broken_links", broken, "links are broken", options.strict)
     return manifests.validate_manifest(manifest, options.output, options.strict)
 
@@ -111,8 +119,8 @@ def _validate(tables: Tables, options: Namespace) -> DataFrame:
 @_job("upsert-images", "output", "into", "files")
 def _upsert_images(tables: Tables, options: Namespace) -> DataFrame:
     """Take delivered files into an image table."""
-    merged = archive.upsert_images(tables["xray_images"], _deliveries(tables, options), options.into, options.output)
-    return merged.groupBy("outcome").count()
+    inputs = tables.location("xray_images"), _deliveries(tables, options)
+    return archive.upsert_images(*inputs, options.into, options.output).groupBy("outcome").count()
 
 
 @_job("extract-features", "output", "strict", "images", "onnx")
@@ -136,39 +144,62 @@ def _train(tables: Tables, options: Namespace) -> DataFrame:
     return linear_training.train_heads(*inputs, targets, options.output, training).where("selected")
 
 
-@_job("train-dense", "output", "strict", *_ADAM)
+@_job("train-views", *_LINKS, "onnx", "condition", "epochs", "rate", "seed")
+def _train_views(tables: Tables, options: Namespace) -> DataFrame:
+    """Train a linear head on the plain, flipped and dull views of the images."""
+    inputs = tables["label_manifest"], _archive(tables, options), _backbone(tables, options), options.condition
+    return train_on_views(*inputs, options.output, *_descent(options)).where("selected")
+
+
+@_job("fine-tune", *_LINKS, "condition", "epochs", "rate", "seed")
+def _fine_tune(tables: Tables, options: Namespace) -> DataFrame:
+    """Train the stored backbone together with a new head."""
+    backbone = load_model(tables["model_params"], "backbone", GridProjection())
+    inputs = tables["label_manifest"], _archive(tables, options), backbone, options.condition
+    return fine_tune(*inputs, options.output, *_descent(options)).where("selected")
+
+
+@_job("train-dense", *_VECTORS, *_ADAM)
 def _train_dense(tables: Tables, options: Namespace) -> DataFrame:
     """Train the dense tanh head on stored vectors."""
-    inputs = tables["label_manifest"], tables["image_features"], options.condition, options.output
+    manifest, vectors, head = _with_vectors(tables, options, tables["label_manifest"], _layout(tables, options).labels)
+    inputs = manifest, vectors, options.condition, options.output, head
     return network_training.train_dense(*inputs, **_adam(options), strict=options.strict).where("saved")
 
 
-@_job("train-conv", *_LINKS, *_ADAM)
-def _train_conv(tables: Tables, options: Namespace) -> DataFrame:
-    """Train the convolutional network on pooled images."""
-    inputs = tables["label_manifest"], _archive(tables, options), options.condition, options.output
-    return network_training.train_conv(*inputs, **_adam(options)).where("saved")
+@_job("submit-dense", *_VECTORS, "condition", "id-list", "trained", "epoch", "single-file")
+def _submit_dense(tables: Tables, options: Namespace) -> DataFrame:
+    """Score an id list with a checkpoint of the dense head."""
+    ids, vectors, head = _with_vectors(tables, options, tables.id_list(options.id_list), _layout(tables, options).ids)
+    if options.trained:
+        saved = network_training.CheckpointedRun(RunFolder(tables.spark, options.trained), head).load(options.epoch)
+        if saved.epoch is None:
+            raise FilmroomError(f"{options.trained} has saved no checkpoint")
+        model = saved.model
+    else:
+        model = load_model(tables["model_params"], "feature_dense", head)
+    inputs = ids, vectors, model, Target(options.condition), options.output
+    return submissions.submit_vectors(*inputs, options.strict, options.single_file)
 
 
 @_job("submit", *_LINKS, "onnx", "target", "id-list", "trained", "single-file")
 def _submit(tables: Tables, options: Namespace) -> DataFrame:
-    """Score an id list with a frozen network and a linear head."""
-    target, backbone = Target(options.target), _backbone(tables, options)
-    architecture = Linear(len(target.conditions), backbone.outputs)
+    """Score an id list with a frozen network, or the one that a run fine-tuned, and a linear head."""
+    target, name, tuned = Target(options.target), f"image_{options.target}", False
     if options.trained:
-        head = linear_training.model_store(RunFolder(tables.spark, options.trained)).load(target.name, architecture)
+        params, name = linear_training.model_store(RunFolder(tables.spark, options.trained)).table.read(), target.name
+        tuned = not params.where("model_id = 'backbone'").isEmpty()
     else:
-        head = load_model(tables["model_params"], f"image_{target.name}", architecture)
+        params = tables["model_params"]
+    backbone = stored_models.backbone(params) if tuned else _backbone(tables, options)
+    head = load_model(params, name, Linear(len(target.conditions), backbone.outputs))
     return _score_list(tables, options, backbone.then(head), target)
 
 
-@_job("submit-conv", *_LINKS, "condition", "id-list", "trained", "single-file")
+@_job("submit-conv", *_LINKS, "condition", "id-list", "single-file")
 def _submit_conv(tables: Tables, options: Namespace) -> DataFrame:
-    """Score an id list with the convolutional network."""
-    if options.trained:
-        model = network_training.CheckpointedRun(RunFolder(tables.spark, options.trained), ConvNet()).load()
-    else:
-        model = load_model(tables["model_params"], f"conv_{options.condition}", ConvNet())
+    """Score an id list with the stored convolutional network."""
+    model = load_model(tables["model_params"], f"conv_{options.condition}", ConvNet())
     return _score_list(tables, options, ImageNetwork.of(model), Target(options.condition))
 
 
@@ -180,11 +211,24 @@ def _rebuild(tables: Tables, options: Namespace) -> DataFrame:
     return submissions.submit_saved_scores(ids, saved, target, options.output, single_file=options.single_file)
 
 
-@_job("train-and-submit", *_LINKS, *_DESCENT)
+@_job("train-and-submit", *_LINKS, *_DESCENT, "features")
 def _train_and_submit(tables: Tables, options: Namespace) -> DataFrame:
     """Train the nine-output head and write a submission for every id list."""
-    inputs = tables["label_manifest"], tables["id_manifest"], _archive(tables, options), _backbone(tables, options)
-    return end_to_end.train_and_submit(*inputs, options.output, _training(options, 2, None))
+    lists, training = (tables["label_manifest"], tables["id_manifest"]), _training(options, 2, None)
+    if options.features:
+        inputs = *lists, read_feature_table(tables.spark, options.features), options.output, _layout(tables, options)
+        return end_to_end.train_and_submit_from_features(*inputs, training, options.strict)
+    inputs = *lists, _archive(tables, options), _backbone(tables, options), options.output
+    return end_to_end.train_and_submit(*inputs, training)
+
+
+@_job("from-files", "output", "strict", "labels", "ids", "images", *_DESCENT)
+def _from_files(tables: Tables, options: Namespace) -> DataFrame:
+    """From CSV manifests and image files to a head for each condition and a submission for every id list."""
+    if not options.images:
+        raise FilmroomError("--images must name the folder of image files")
+    inputs = options.labels, options.ids, options.images, _backbone(tables, options), options.output
+    return end_to_end.train_and_submit_from_files(tables.spark, *inputs, _training(options, 25, None), options.strict)
 
 
 @_job("follow-images", "output", "interval")
@@ -230,16 +274,36 @@ def _location(text: str) -> tuple[str, str]:
 
 
 def _images(tables: Tables, options: Namespace) -> DataFrame:
-    return read_decoded_images(tables.spark, options.images) if options.images else tables["xray_images"]
+    return ImageFolder(tables.spark, options.images).images() if options.images else tables["xray_images"]
+
+
+def _layout(tables: Tables, options: Namespace) -> ArchiveLayout:
+    folder = vars(options).get("images")
+    return ArchiveLayout(options.archive_root or (absolute_path(tables.spark, folder) if folder else ArchiveLayout.root))
 
 
 def _archive(tables: Tables, options: Namespace) -> Archive:
-    usual_root = absolute_path(tables.spark, options.images) if options.images else ArchiveLayout().root
-    return Archive(_images(tables, options), ArchiveLayout(options.archive_root or usual_root), options.strict)
+    images = ImageFolder(tables.spark, options.images) if options.images else tables["xray_images"]
+    return Archive(images, _layout(tables, options), options.strict)
 
 
 def _deliveries(tables: Tables, options: Namespace) -> DataFrame:
-    return read_image_files(tables.spark, options.files) if options.files else tables["image_files"]
+    return ImageFolder(tables.spark, options.files).deliveries() if options.files else tables["image_files"]
+
+
+def _with_vectors(
+    tables: Tables, options: Namespace, rows: DataFrame, rule: PathRule
+) -> tuple[DataFrame, DataFrame, DenseTanh]:
+    """The rows under the paths that their vectors are stored by, the vectors, and a dense head of their width."""
+    if not options.features:
+        return rows, tables["image_features"], DenseTanh(options.width)
+    features = read_feature_table(tables.spark, options.features)
+    located = locate(rows, rule).drop("path").withColumnRenamed("archive_path", "path")
+    return located, features, DenseTanh(stored_width(features))
+
+
+def _descent(options: Namespace) -> tuple[Descent, SplitRule]:
+    return Descent(options.epochs or Descent.epochs, options.rate), SplitRule(seed=options.seed)
 
 
 def _backbone(tables: Tables, options: Namespace) -> ImageNetwork:

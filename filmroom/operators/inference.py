@@ -1,13 +1,16 @@
 """Apply frozen networks to image tables, and heads to feature vectors. Keys stay on their rows."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from filmroom.functions.arrays import to_matrix, to_vectors
+from filmroom.functions.transforms import INPUT_SIDE
 from filmroom.models.base import ImageNetwork, Model
-from filmroom.operators.images import map_images
+from filmroom.operators.images import map_images, map_views
 from filmroom.operators.sizing import spread
 
 
@@ -16,6 +19,12 @@ def extract_features(images: DataFrame, backbone: ImageNetwork) -> DataFrame:
     return _run_network(images, backbone, "features")
 
 
+def extract_view_features(images: DataFrame, backbone: ImageNetwork) -> DataFrame:
+    """Replace each image by ``usable`` and the features of its ``plain``, ``flipped`` and ``dull`` view."""
+    on_views, size = replace(backbone, steps=backbone.view_steps), (INPUT_SIDE, INPUT_SIDE)
+    return map_views(images, size, lambda view: next(on_views.run([view])), pa.list_(pa.float64())).drop("channels")
+
+
 def score_images(images: DataFrame, network: ImageNetwork) -> DataFrame:
     """Replace each image by ``usable`` and its ``scores``, null if it is not usable."""
     return _run_network(images, network, "scores")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmroom.conditions import EACH_CONDITION, Target
@@ -76,15 +76,28 @@ def fit_and_record(
     fits = linear_fit.fit_with_validation(samples, targets, training.descent, training.rule, width)
     epochs = fit_tables.validated_rows(run.spark, fits, training.metric)
     heads, models = {fit.target.name: fit.selected(training.metric).head for fit in fits}, model_store(run)
+    kept = [
+        (fit.target.name, fit.selected(training.metric).number, max(filter(None, fit.val.acc), default=0.0))
+        for fit in fits
+    ]
     concurrently(
         run.spark,
         lambda: models.table.exists() or models.save(heads),
         lambda: run.table("history", lambda: fit_tables.phase_rows(epochs)),
-        lambda: run.table("summary", lambda: _summary(run, fits, training.metric, time.monotonic() - started)),
+        lambda: run.table("summary", lambda: summary_rows(run.spark, kept, time.monotonic() - started)),
     )
     return epochs
 
 
+def summary_rows(spark: SparkSession, kept: Sequence[tuple[str, int, float]], total_s: float) -> DataFrame:
+    """Log and tabulate each target's kept epoch and best accuracy, with the time that the whole run took."""
+    for row in kept:
+        log.info("%s: kept epoch %d, best accuracy %.4f, %.1f s in all", *row, total_s)
+    schema = "target string, epoch int, best_acc double, total_s double"
+    summary = small_frame(spark, [(*row, total_s) for row in kept], schema)
+    return summary.withColumn("duration", F.expr(duration("total_s")))
+
+
 def fit_validated(
     manifest: DataFrame,
     vectors: DataFrame,
@@ -170,13 +183,3 @@ def _last_epoch(table: KeyedTable) -> tuple[Epoch, int]:
     parameters = np.array([[*row.weights, row.bias] for row in outputs])
     velocity = np.array([row.velocity for row in outputs])
     return Epoch(newest[0].epoch, newest[0].rate, parameters, velocity), newest[0].attempt
-
-
-def _summary(run: RunFolder, fits: Sequence[ValidatedFit], metric: Metric, total_s: float) -> DataFrame:
-    rows = []
-    for fit in fits:
-        epoch, best_acc = fit.selected(metric).number, max(filter(None, fit.val.acc), default=0.0)
-        log.info("%s: kept epoch %d, best accuracy %.4f, %.1f s in all", fit.target.name, epoch, best_acc, total_s)
-        rows.append((fit.target.name, epoch, best_acc, total_s))
-    summary = small_frame(run.spark, rows, "target string, epoch int, best_acc double, total_s double")
-    return summary.withColumn("duration", F.expr(duration("total_s")))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmroom.conditions import EACH_CONDITION
+from filmroom.errors import ModelError
 from filmroom.functions.arrays import IMAGE_COLUMNS
 from filmroom.functions.transforms import NETWORK_INPUT, AveragePool, Resize
+from filmroom.models.backbones import onnx_backbone
 from filmroom.operators import images, links
 from filmroom.operators.links import ArchiveLayout
 from filmroom.plans import archive, samples
@@ -12,6 +14,8 @@ from filmroom.session import scratch_folder
 from filmroom.sources import stored_models
 from filmroom.sources.tables import Tables
 
+PRETRAINED_NETWORK = "spark.filmroom.pretrainedNetwork"
+
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, decoded or flagged as unreadable."""
@@ -22,7 +26,7 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after taking in the deliveries, with a digest of every stored image."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "upsert_images")
-    merged = archive.upsert_images(tables["xray_images"], tables["image_files"], f"{folder}/images", folder)
+    merged = archive.upsert_images(tables.location("xray_images"), tables["image_files"], f"{folder}/images", folder)
     return merged.selectExpr(
         "path", "outcome", "delivery_id", "height", "width", "channels", "md5(pixel_bytes) AS digest"
     )
@@ -103,6 +107,15 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.store_features(tables["xray_images"], stored_models.backbone(tables["model_params"]), output)
 
 
+def extract_pretrained_features(spark: SparkSession, data_dir: str, network_file: str | None = None) -> DataFrame:
+    """512 features of every usable image, from an ONNX file; by default the one that ``PRETRAINED_NETWORK`` names."""
+    network_file = network_file or spark.conf.get(PRETRAINED_NETWORK, None)
+    if network_file is None:
+        raise ModelError(f"set {PRETRAINED_NETWORK} to a pretrained network without its last layer, as an ONNX file")
+    backbone, output = onnx_backbone(spark, network_file), scratch_folder(spark, "extract_pretrained_features")
+    return archive.store_features(Tables(spark, data_dir)["xray_images"], backbone, output)
+
+
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the deliveries, computed again only for new and replaced images."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "refresh_features")

@@ -3,21 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmroom.conditions import ALL, CONDITIONS, EACH_CONDITION, Target
 from filmroom.functions.expressions import array_of
+from filmroom.models.backbones import GridProjection
 from filmroom.models.heads import DenseTanh
 from filmroom.operators import fit_tables, linear_fit
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.sampling import FIT_BATCH_SIZE
-from filmroom.plans import end_to_end, linear_training, network_training
+from filmroom.plans import end_to_end, fine_tuning, linear_training, network_training, submissions, view_training
+from filmroom.plans.archive import refresh_features
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
 from filmroom.session import scratch_folder
 from filmroom.sources import stored_models
+from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.stores import ModelStore, load_model
-from filmroom.sources.tables import Tables
+from filmroom.sources.tables import Tables, read_feature_table
 
 _PNEUMONIA = Target("pneumonia")
 _MEASURES = ("epoch", "n_train", "n_val", "rate", "train_loss", "train_acc", "val_loss", "val_acc", "selected")
@@ -98,16 +102,46 @@ def train_and_submit(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.train_and_submit(tables["label_manifest"], tables["id_manifest"], archive, backbone, output)
 
 
+def train_and_submit_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from the feature table, which is first stored and refreshed with the deliveries."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "from_features")
+    backbone = stored_models.backbone(tables["model_params"])
+    refresh_features(tables["xray_images"], tables["image_files"], backbone, f"{folder}/features", f"{folder}/delivery")
+    inputs = tables["label_manifest"], tables["id_manifest"], read_feature_table(spark, f"{folder}/features")
+    return end_to_end.train_and_submit_from_features(*inputs, f"{folder}/run")
+
+
+def train_on_augmented_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cardiomegaly head, trained on three views of every image and measured on each."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "train_on_augmented_views")
+    archive, backbone = Archive(tables["xray_images"]), stored_models.backbone(tables["model_params"])
+    return view_training.train_on_views(tables["label_manifest"], archive, backbone, "cardiomegaly", output)
+
+
+def fine_tune_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a pneumonia head that is trained together with the stored backbone."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "fine_tune_network")
+    backbone = load_model(tables["model_params"], "backbone", GridProjection())
+    return fine_tuning.fine_tune(tables["label_manifest"], Archive(tables["xray_images"]), backbone, "pneumonia", output)
+
+
 def train_dense_with_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the dense pneumonia head, trained for 100 epochs from a random start."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "train_dense_with_checkpoints")
     return network_training.train_dense(tables["label_manifest"], tables["image_features"], "pneumonia", output)
 
 
-def train_conv_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of the convolutional pneumonia network, trained for 100 epochs from a random start."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "train_conv_network")
-    return network_training.train_conv(tables["label_manifest"], Archive(tables["xray_images"]), "pneumonia", output)
+def dense_checkpoint_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The solution list and the validation samples, scored by the best checkpoint of that fit as it was stored."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "dense_checkpoint_submission")
+    network_training.train_dense(tables["label_manifest"], tables["image_features"], "pneumonia", f"{folder}/fit")
+    fit = network_training.CheckpointedRun(RunFolder(spark, f"{folder}/fit"), DenseTanh())
+    best, ids = fit.load(), tables.id_list("solution")
+    submitted = submissions.submit_vectors(ids, tables["image_features"], best.model, _PNEUMONIA, f"{folder}/entry")
+    held_out = fit.validation_scores(best.model, "pneumonia").withColumn("origin", F.lit("val"))
+    rows = submitted.withColumn("origin", F.lit("ids")).unionByName(held_out, allowMissingColumns=True)
+    record = F.lit(best.epoch).cast("int").alias("epoch"), F.lit(best.val_loss).cast("double").alias("val_loss")
+    return rows.select("origin", "row_no", "id", *record, "pneumonia")
 
 
 def _vector_samples(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:

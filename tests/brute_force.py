@@ -175,7 +175,7 @@ def dense(model: dict, x: np.ndarray) -> np.ndarray:
     return np.tanh(x @ model["mlp.4.weight"].T + model["mlp.4.bias"])
 
 
-def conv_network(model: dict, x: np.ndarray, batch_statistics: bool = False) -> np.ndarray:
+def conv_network(model: dict, x: np.ndarray) -> np.ndarray:
     """Scores of an (image, 1, row, column) stack."""
 
     def convolve(x, layer):
@@ -189,8 +189,6 @@ def conv_network(model: dict, x: np.ndarray, batch_statistics: bool = False) ->
             x = convolve(x, f"block{block}.conv{stage}")
             parts = ("running_mean", "running_var", "weight", "bias")
             mean, variance, weight, bias = (model[f"block{block}.norm{stage}.{part}"][:, None, None] for part in parts)
-            if batch_statistics:
-                mean, variance = x.mean(axis=(0, 2, 3), keepdims=True), x.var(axis=(0, 2, 3), keepdims=True)
             x = (x - mean) / np.sqrt(variance + 0.00001) * weight + bias
         x = np.maximum(x, 0)
         if block < 4:
@@ -213,9 +211,9 @@ def matrices(samples: list) -> tuple[np.ndarray, np.ndarray]:
     return np.array([x for _, x, _ in samples]), np.array([y for _, _, y in samples])
 
 
-def descend(batches: list[list], outputs: int, epochs: int, by_size: bool = False) -> list[tuple]:
+def descend(batches: list[list], outputs: int, epochs: int, by_size: bool = False, width: int = 32) -> list[tuple]:
     """(rate, weights, bias) after each epoch. ``by_size`` divides by the mean batch size and not by each one's own."""
-    weights, bias, weight_speed, bias_speed, history = np.zeros((outputs, 32)), np.zeros(outputs), 0, 0, []
+    weights, bias, weight_speed, bias_speed, history = np.zeros((outputs, width)), np.zeros(outputs), 0, 0, []
     for epoch in range(epochs):
         rate = 0.001 * 0.1 ** (epoch // 7)
         for x, y in map(matrices, batches):
@@ -246,6 +244,31 @@ def earliest_best(accuracies: list) -> int:
     return accuracies.index(max(accuracies)) if any(accuracies) else -1
 
 
+def kept_head(samples: list, outputs: int, epochs: int, width: int = 32) -> tuple:
+    """(epoch, weights, bias) of the most accurate head on the validation split, or of the zero head."""
+    train, val = split(samples)
+    heads = [head for _, *head in descend(dealt_batches(train), outputs, epochs, width=width)]
+    epoch = earliest_best([measure(val, *head)[1] for head in heads])
+    return epoch, *(heads[epoch] if epoch >= 0 else (np.zeros((outputs, width)), np.zeros(outputs)))
+
+
+def fine_tuned(backbone: dict, batches: list[list], epochs: int) -> list[list]:
+    """[projection, shift, weights, bias] after each epoch, on samples of 192 grid means."""
+    values = [backbone["proj.weight"].reshape(32, -1), backbone["proj.bias"], np.zeros((1, 32)), np.zeros(1)]
+    speeds, history = [0] * 4, []
+    for epoch in range(epochs):
+        for x, y in map(matrices, batches):
+            projection, shift, weights, bias = values
+            hidden = np.maximum(0, x @ projection.T + shift)
+            outer = 2 * (hidden @ weights.T + bias - y) / len(y)
+            inner = outer @ weights * (hidden > 0)
+            gradients = inner.T @ x, inner.sum(axis=0), outer.T @ hidden, outer.sum(axis=0)
+            speeds = [0.9 * speed + gradient for speed, gradient in zip(speeds, gradients)]
+            values = [value - 0.001 * 0.1 ** (epoch // 7) * speed for value, speed in zip(values, speeds)]
+        history.append(values)
+    return history
+
+
 def adam_losses(model: dict, samples: list, steps: int) -> list[float]:
     """The dense head's loss before and after each full-batch step."""
     x, y = matrices(samples)

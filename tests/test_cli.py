@@ -55,6 +55,7 @@ def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir
         ("extract-features", "features"),
         ("refresh-features --into {folder}/out/table", "table"),
         ("train-dense --epochs 2", "checkpoints"),
+        ("train-views --epochs 2", "models"),
         ("submit-conv --single-file", "submission"),
         ("rebuild --id-list test --target support_devices", "submission"),
         ("follow-images", "table"),
@@ -66,11 +67,21 @@ def test_each_job_leaves_its_result(spark, awkward_dir, tmp_path, arguments, wri
     assert list((tmp_path / "out" / written).rglob("_SUCCESS"))
 
 
-def test_a_convolutional_checkpoint_scores_an_id_list(spark, awkward_dir, tmp_path):
-    main(["train-conv", "--data", awkward_dir, f"--output={tmp_path}/run", "--time-limit=0"])
-    main(["submit-conv", "--data", awkward_dir, f"--output={tmp_path}/out", f"--trained={tmp_path}/run"])
-    ((header, *records),) = csv_files(tmp_path / "out/submission/attempt-00001")
-    assert header == "Id,Pneumonia" and len(records) == len(BruteForce(awkward_dir).ids("solution"))
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["extract-features", "train-dense --epochs 2 --features {0}", "submit-dense --features {0} --trained {1}"],
+        ["fine-tune --epochs 1", "submit --target pneumonia --trained {0}"],
+    ],
+)
+def test_a_trained_network_scores_an_id_list_in_a_later_job(spark, awkward_dir, tmp_path, commands):
+    outputs = [tmp_path / str(number) for number in range(len(commands))]
+    for command, output in zip(commands, outputs):
+        main([*command.format(*outputs).split(), "--data", awkward_dir, f"--output={output}"])
+    ((header, *records),) = csv_files(outputs[-1] / "submission/attempt-00001")
+    brute = BruteForce(awkward_dir)
+    assert header == "Id,Pneumonia"
+    assert [not record.endswith(",") for record in records] == [row["at"] in brute.images for row in brute.ids("solution")]
 
 
 def test_a_strict_job_ends_with_a_message(spark, awkward_dir, tmp_path):

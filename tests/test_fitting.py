@@ -4,27 +4,27 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from filmroom.conditions import CONDITIONS, Target
-from filmroom.models.base import ImageNetwork
-from filmroom.models.convnet import ConvNet
+from filmroom.errors import ModelError
+from filmroom.models.backbones import GridProjection
+from filmroom.models.base import Model
 from filmroom.models.heads import DenseTanh, Linear
-from filmroom.operators import linear_fit, reduction
-from filmroom.operators.inference import score_images
+from filmroom.operators import linear_fit, network_fit, reduction
 from filmroom.operators.linear_fit import Descent
-from filmroom.operators.network_fit import Adam
-from filmroom.operators.sampling import SplitRule
-from filmroom.plans import linear_training, network_training
+from filmroom.operators.network_fit import Adam, FitState, fit_network
+from filmroom.plans import linear_training, network_training, submissions
+from filmroom.plans.fine_tuning import fine_tune
 from filmroom.plans.journal import Attempt, record_epochs
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
 from filmroom.session import small_frame
 from filmroom.sources import stored_models
 from filmroom.sources.run_folder import RunFolder
-from filmroom.sources.stores import ModelStore
-from filmroom.sources.tables import SCHEMAS
+from filmroom.sources.stores import ModelStore, load_model
 from tests import brute_force
-from tests.helpers import assert_same_rows, file_states, rows_of
+from tests.helpers import assert_same_rows, csv_files, file_states, rows_of
 
 PNEUMONIA = Target("pneumonia")
 
@@ -118,28 +118,106 @@ def test_a_dense_fit_continues_exactly_and_its_checkpoint_reproduces_its_losses(
     assert re.fullmatch(r"\d\d_\d\d_\d{4}_\d\d:\d\d:\d\d", stamp)
     labels = {f"epoch_{row.epoch}-val_{row.val_loss:.6f}-train_{row.train_loss:.6f}" for row in saved}
     assert {row.label for row in run.checkpoints.read().collect()} == labels
-    brute, tensors = brute_force.BruteForce(awkward_dir), run.load().tensors
+    brute, tensors = brute_force.BruteForce(awkward_dir), run.load().model.tensors
     splits = map(brute_force.matrices, brute_force.split(brute.samples("pneumonia", brute.vectors)))
     losses = [((brute_force.dense(tensors, x) - y) ** 2).mean() for x, y in splits]
     assert losses == pytest.approx([saved[-1].train_loss, saved[-1].val_loss], rel=1e-12)
 
 
-def test_the_convolutional_network_learns_to_tell_held_out_images_apart(spark, tmp_path):
-    # Made-up images: noise, with the upper half brighter where the condition is present.
-    random = np.random.default_rng(0)
-    labels = random.choice([-1.0, 1.0], 60).tolist()
-    pictures = [random.integers(0, 90, (12, 10)) + 160 * ((np.arange(12) < 6) == (y > 0))[:, None] for y in labels]
-    rows = [(f"/archive/train/{n}", 12, 10, 1, pixels.astype(np.uint8).tobytes()) for n, pixels in enumerate(pictures)]
-    images = small_frame(spark, rows, "path string, height int, width int, channels int, pixel_bytes binary")
-    manifest = small_frame(spark, [(n, n, str(n), *[y] * 9) for n, y in enumerate(labels)], SCHEMAS["label_manifest"])
-    architecture = ConvNet(side=114)
-
-    inputs = manifest, Archive(images), "pneumonia", str(tmp_path)
-    history = network_training.train_conv(*inputs, architecture, Adam(epochs=20, rate=0.02), SplitRule(0.75)).collect()
-    best = min(history, key=lambda row: row.val_loss)
-    assert (best.n_train, best.n_val) == (45, 15) and best.val_loss < 0.2
-
-    model = network_training.CheckpointedRun(RunFolder(spark, str(tmp_path)), architecture).load()
-    scored = score_images(images, ImageNetwork.of(model)).collect()
-    errors = [row.scores[0] - labels[int(row.path.rpartition("/")[2])] for row in scored]
-    assert np.square(errors).sum() == pytest.approx(45 * best.train_loss + 15 * best.val_loss, rel=1e-3)
+def test_any_saved_epoch_of_a_dense_fit_scores_an_id_list(spark, awkward, awkward_dir, tmp_path):
+    architecture, vectors = DenseTanh(hidden=(16, 4)), awkward["image_features"]
+    inputs = awkward["label_manifest"], vectors, "pneumonia", f"{tmp_path}/fit"
+    network_training.train_dense(*inputs, architecture, Adam(epochs=3))
+    stored = RunFolder(spark, f"{tmp_path}/fit")
+    with pytest.raises(ModelError, match="misshapen mlp.0.weight"):
+        network_training.CheckpointedRun(stored, DenseTanh(512, (16, 4))).load()
+    with pytest.raises(ModelError, match="no checkpoint of epoch 7"):
+        network_training.CheckpointedRun(stored, architecture).load(7)
+
+    first, brute = network_training.CheckpointedRun(stored, architecture).load(0), brute_force.BruteForce(awkward_dir)
+    submissions.submit_vectors(awkward.id_list("solution"), vectors, first.model, PNEUMONIA, f"{tmp_path}/entry")
+    ((header, *lines),) = csv_files(tmp_path / "entry/submission/attempt-00001")
+    written = [(place, *(float(cell) if cell else None for cell in line.split(","))) for place, line in enumerate(lines)]
+    scores = {path: brute_force.dense(first.model.tensors, vector)[0] for path, vector in brute.vectors.items()}
+    expected = [
+        (place, row["id"] and float(row["id"]), scores.get(row["path"]))
+        for place, row in enumerate(brute.ids("solution"))
+    ]
+    assert header == "Id,Pneumonia"
+    assert_same_rows(written, expected)
+
+
+def test_a_fit_without_samples_has_no_checkpoint_and_gives_no_scores(spark, awkward, tmp_path):
+    architecture, vectors = DenseTanh(hidden=(4, 2)), awkward["image_features"]
+    network_training.train_dense(awkward["label_manifest"], vectors, "fracture", str(tmp_path), architecture, Adam(1))
+    none = network_training.CheckpointedRun(RunFolder(spark, str(tmp_path)), architecture).load()
+    scored = submissions.submit_vectors(awkward.id_list("test"), vectors, none.model, PNEUMONIA, f"{tmp_path}/entry")
+    assert (none.epoch, none.val_loss) == (None, None) and {row.pneumonia for row in scored.collect()} == {None}
+
+
+def test_an_epoch_takes_a_step_for_every_batch_on_partitions_sized_by_bytes(spark, monkeypatch):
+    sizes, partitions, run_pass = [], set(), network_fit._run_pass
+
+    def watched(samples, *arguments, **options):
+        sums = run_pass(samples, *arguments, **options)
+        sizes.extend(sums.get(network_fit._BATCH_ROWS, ()))
+        partitions.add(samples.rdd.getNumPartitions())
+        return sums
+
+    monkeypatch.setattr(network_fit, "_run_pass", watched)
+    monkeypatch.setattr(network_fit, "PARTITION_BYTES", 3000)
+    samples = spark.range(200).selectExpr("id AS row_no", "'train' AS split", "1D AS y", "array(id / 200D) AS features")
+    head = DenseTanh(1, (2,))
+    *_, last = fit_network(samples, head, FitState.start(Model(head, head.initial(0))), Adam(epochs=1, batch_size=3))
+    assert last.state.steps == 67 and sorted(sizes) == [2] + [3] * 66 and partitions == {2}
+
+
+def test_sums_take_more_tasks_as_their_input_grows(spark, monkeypatch):
+    def tasks() -> int:
+        rows = spark.range(0, 70, 1, 70)
+        return len(reduction.sum_arrays(rows, lambda _: [(TaskContext.get().partitionId(), np.ones(1))], 70))
+
+    assert tasks() == 64
+    monkeypatch.setattr(reduction, "TASK_BYTES", 8)
+    assert tasks() == 70
+
+
+def test_fine_tuning_moves_all_parameters_and_saves_a_whole_model(spark, awkward, awkward_dir, tmp_path):
+    brute, descent = brute_force.BruteForce(awkward_dir), Descent(epochs=2)
+    means = {
+        path: brute_force.network_input(image).reshape(3, 8, 32, 8, 32).mean(axis=(2, 4)).ravel()
+        for path, image in brute.images.items()
+    }
+    splits, start = brute_force.split(brute.samples("pneumonia", means)), brute.models["backbone"]
+    history, rows = brute_force.fine_tuned(start, brute_force.dealt_batches(splits[0]), 2), []
+    for epoch, (projection, shift, *head) in enumerate(history):
+        train, val = ([(key, np.maximum(0, projection @ x + shift), y) for key, x, y in side] for side in splits)
+        moved = np.append(projection.ravel() - start["proj.weight"].ravel(), shift - start["proj.bias"])
+        measures = *brute_force.measure(train, *head), *brute_force.measure(val, *head)
+        rows.append((epoch, len(train), len(val), *measures, np.linalg.norm(moved), head[0][0], head[1][0]))
+    best = brute_force.earliest_best([row[6] for row in rows])
+
+    backbone = load_model(awkward["model_params"], "backbone", GridProjection())
+    inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), backbone, "pneumonia", str(tmp_path)
+    assert_same_rows(fine_tune(*inputs, descent), [(*row[:7], row[0] == best, *row[7:]) for row in rows])
+    store = ModelStore(spark, f"{tmp_path}/models")
+    _, shift, weights, _ = history[best] if best >= 0 else (None, start["proj.bias"], 0, None)
+    assert np.allclose(store.load("backbone", GridProjection()).tensors["proj.bias"], shift, 0, 1e-12)
+    assert np.allclose(store.load("pneumonia", Linear()).tensors["fc.weight"], weights, 0, 1e-12)
+
+
+@pytest.mark.parametrize("job", [linear_training.fit_each_condition, linear_training.fit_converged_heads])
+def test_the_saved_linear_heads_are_those_reported(spark, awkward, tmp_path, job):
+    store = ModelStore(spark, f"{tmp_path}/models")
+    for row in job(awkward["label_manifest"], awkward["image_features"], str(tmp_path)).where("n > 0").collect():
+        tensors = store.load(CONDITIONS[row.k], Linear()).tensors
+        assert (tensors["fc.weight"].tolist(), tensors["fc.bias"].tolist()) == ([row.weights], [row.bias])
+
+
+def test_the_saved_tuned_dense_head_has_the_last_reported_loss(spark, awkward, awkward_dir, tmp_path):
+    start, store = load_model(awkward["model_params"], "feature_dense", DenseTanh()), ModelStore(spark, str(tmp_path))
+    inputs = awkward["label_manifest"], awkward["image_features"], "pneumonia"
+    last = max(network_training.tune_dense(*inputs, start, 2, store, "tuned").collect())
+    brute = brute_force.BruteForce(awkward_dir)
+    x, y = brute_force.matrices(brute.samples("pneumonia", brute.vectors))
+    assert last.loss == pytest.approx(((brute_force.dense(store.load("tuned", DenseTanh()).tensors, x) - y) ** 2).mean())

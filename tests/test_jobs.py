@@ -1,19 +1,24 @@
 """What jobs write, and what happens when they run again."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from filmroom.conditions import ALL, Target
+from filmroom.conditions import ALL, CONDITIONS, Target, title
 from filmroom.errors import ModelError, RejectedRowsError, StoreError, SurplusScoresError
 from filmroom.models.base import ImageNetwork
 from filmroom.operators.scores import attach_ids
 from filmroom.plans import archive, end_to_end, evaluation, runs, submissions
 from filmroom.plans.samples import Archive
-from filmroom.sources import stored_models
+from filmroom.session import small_frame
+from filmroom.sources import image_files, stored_models
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
+from filmroom.sources.tables import image_changes, read_image_table
+from tests import brute_force
 from tests.brute_force import BruteForce
-from tests.helpers import assert_same_rows, csv_files, file_states, rows_of
+from tests.helpers import assert_same_rows, csv_files, encode_png, file_states, rows_of
 
 
 @pytest.fixture
@@ -69,10 +74,26 @@ def test_sets_merge_alike_in_any_order_and_merging_again_changes_nothing(spark,
     merge("stepwise", "2", "pneumonia")
     assert_same_rows(merge("stepwise", "3", ALL, "fracture"), at_once)
     assert_same_rows(merge("stepwise", "4", ALL), at_once)
-    assert spark.read.parquet(str(tmp_path / "stepwise/generation-00001/segment-00003")).isEmpty()
+    assert not (tmp_path / "stepwise/generation-00001/segment-00003").exists()
+
+
+def test_a_merge_cannot_leave_a_stale_submission(awkward, tmp_path):
+    def merge(output: str, name: str):
+        inputs = awkward.id_list("solution"), awkward.score_sets("solution", name)
+        return rows_of(submissions.merge_submissions(*inputs, f"{tmp_path}/table", f"{tmp_path}/{output}"))
 
+    first, before = merge("1", "pneumonia"), file_states(tmp_path)
+    assert_same_rows(merge("1", "pneumonia"), first)
+    with pytest.raises(StoreError, match="earlier merge"):
+        merge("1", "fracture")
+    assert file_states(tmp_path) == before
+    merge("2", "fracture")
+    with pytest.raises(StoreError, match="other settings"):
+        merge("1", "pneumonia")
 
-def test_resumed_scoring_scores_only_what_is_not_stored(spark, awkward, awkward_dir, counted, tmp_path):
+
+@pytest.mark.usefixtures("as_if_large", "saturated_filters")
+def test_resumed_scoring_scores_only_what_is_not_stored(awkward, awkward_dir, counted, tmp_path):
     network, seen = counted
     brute = BruteForce(awkward_dir)
     inputs = awkward.id_list("test"), awkward.score_sets("test", ALL), Archive(awkward["xray_images"]), network
@@ -81,8 +102,80 @@ def test_resumed_scoring_scores_only_what_is_not_stored(spark, awkward, awkward_
     assert seen.value == len({row["at"] for row in brute.ids("test")[6:]} & brute.images.keys())
 
 
+def test_resumed_scoring_refuses_another_network_or_a_wrong_width(awkward, counted, tmp_path):
+    def resume(network, output):
+        inputs = awkward.id_list("test"), awkward.score_sets("test", ALL), Archive(awkward["xray_images"]), network
+        submissions.resume_scoring(*inputs, f"{tmp_path}/table", f"{tmp_path}/{output}")
+
+    with pytest.raises(ModelError, match="needs 9 outputs"):
+        resume(replace(counted[0], outputs=1), "1")
+    resume(counted[0], "1")
+    with pytest.raises(StoreError, match="other network"):
+        resume(replace(counted[0], fingerprint="another"), "2")
+
+
+def test_left_over_ids_and_scores_are_reported(spark, awkward, awkward_dir, tmp_path):
+    def unpaired(id_list: str, name: str):
+        inputs = awkward.id_list(id_list), awkward.score_sets(id_list, name), Target(name), f"{tmp_path}/{id_list}"
+        submissions.submit_saved_scores(*inputs, drop_surplus=True)
+        return RunFolder(spark, f"{tmp_path}/{id_list}").read("unpaired")
+
+    brute = BruteForce(awkward_dir)
+    unscored = [(place, row["row_no"], row["id"], "no_score") for place, row in enumerate(brute.ids("test"))][15:]
+    assert_same_rows(unpaired("test", "support_devices"), unscored)
+    surplus = [(place, None, None, "no_id") for place in range(len(brute.ids("solution")), 25)]
+    assert_same_rows(unpaired("solution", ALL), surplus)
+
+
+def test_forty_upserts_never_copy_the_archive(spark, awkward, tmp_path):
+    archive.upsert_images(awkward.location("xray_images"), awkward["image_files"], f"{tmp_path}/table", f"{tmp_path}/1")
+    table = image_changes(spark, f"{tmp_path}/table")
+    before, row = table.read().count(), table.read().where("outcome = 'inserted'").first()
+    schema = table.read().schema
+    for number in range(39):
+        table.upsert(small_frame(spark, [(f"/archive/{number % 30}", *row[1:])], schema))
+    written = spark.read.parquet(f"{tmp_path}/table/generation-*/*")
+    assert (tmp_path / "table/generation-00002").exists() and written.where("outcome = 'kept'").isEmpty()
+    assert read_image_table(spark, f"{tmp_path}/table").count() == before + 30
+
+
+def test_csv_manifests_and_a_folder_become_nine_heads_and_submissions(spark, awkward, awkward_dir, tmp_path, monkeypatch):
+    # All files here are made up for the test.
+    random, brute = np.random.default_rng(0), BruteForce(awkward_dir)
+    names = [f"{prefix}{number}.png" for number, prefix in enumerate(["", "_", ".", "9:", "_d/"] * 4)]
+    pictures = {name: random.integers(0, 256, (5, 6, 1), np.uint8) for name in [*names, "unlisted.png"]}
+    (tmp_path / "images/train/_d").mkdir(parents=True)
+    for name, content in {**{name: encode_png(pixels) for name, pixels in pictures.items()}, "empty.png": b""}.items():
+        (tmp_path / "images/train" / name).write_bytes(content)
+    labels = [(name, random.choice(["0.05", "0.02", "0", "-0.01", ""], 9)) for name in [*names, "gone.png", *names]]
+    lines = [f"Path,{','.join(map(title, CONDITIONS))}", 'bad"quote', *(f"train/{n},{','.join(y)}" for n, y in labels)]
+    (tmp_path / "labels.csv").write_text("\n".join(lines))
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists/a.csv").write_text("Id,Path\n5,/train/_1.png\n,\n5,/train/empty.png\n")
+    (tmp_path / "lists/b_ids.csv").write_text("Id,Path\n7,/train/../train/0.png\n8,/train/9:3.png\n")
+
+    read = image_files._read
+    monkeypatch.setattr(image_files, "_read", lambda fs, path, size: 1 / 0 if "unlisted" in path else read(fs, path, size))
+    inputs = [f"{tmp_path}/{name}" for name in ("labels.csv", "lists", "images")]
+    backbone = stored_models.backbone(awkward["model_params"])
+    result = end_to_end.train_and_submit_from_files(spark, *inputs, backbone, f"{tmp_path}/run")
+
+    features, heads = {name: brute.backbone(pixels) for name, pixels in pictures.items()}, []
+    for k in range(9):
+        known = [(at, features[name], [float(y[k])]) for at, (name, y) in enumerate(labels) if name in features and y[k]]
+        heads.append(brute_force.kept_head(sorted(known, key=lambda sample: brute_force.digest(sample[0])), 1, 25))
+    epochs = [epoch for epoch, _, _ in heads]
+    scores = {name: [(weights @ x + bias)[0] for _, weights, bias in heads] for name, x in features.items()}
+    records = [("a", 0, 5, "ok", "_1.png"), ("a", 1, None, "no_path", ""), ("a", 2, 5, "unreadable", "")]
+    records += [("b", 0, 7, "absent", ""), ("b", 1, 8, "ok", "9:3.png")]
+    assert max(epochs) >= 0
+    assert_same_rows(result, [(*record, epochs, *scores.get(name, [None] * 9)) for *record, name in records])
+    assert RunFolder(spark, f"{tmp_path}/run/labels").read("quarantine").first().reason == "bad_quoting"
+    assert len(csv_files(tmp_path / "run/submission/attempt-00001/id_list=a")[0]) == 4
+
+
 def test_the_same_deliveries_change_no_image_a_second_time(spark, awkward, tmp_path):
-    inputs = awkward["xray_images"], awkward["image_files"], str(tmp_path / "table")
+    inputs = awkward.location("xray_images"), awkward["image_files"], str(tmp_path / "table")
     first = rows_of(archive.upsert_images(*inputs, str(tmp_path / "1")))
     assert_same_rows(archive.upsert_images(*inputs, str(tmp_path / "2")), first)
     reasons = RunFolder(spark, str(tmp_path / "1")).read("quarantine").groupBy("reason").count()
@@ -98,6 +191,7 @@ def test_a_refresh_runs_the_network_only_on_changed_images(awkward, awkward_dir,
     assert seen.value == len(brute.images) + len(brute.accepted_deliveries)
 
 
+@pytest.mark.usefixtures("saturated_filters")
 def test_an_estimate_scores_only_drawn_images_and_is_repeatable(awkward, counted, tmp_path):
     network, seen = counted
     inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), network

@@ -6,28 +6,32 @@ import numpy as np
 import pytest
 
 from filmroom.errors import ModelError, StoreError
-from filmroom.models.backbones import onnx_backbone
-from filmroom.models.base import is_running_statistic
+from filmroom.models.backbones import GridProjection, GridRegressor, onnx_backbone
 from filmroom.models.convnet import ConvNet
-from filmroom.models.heads import DenseTanh, Linear, linear_head
+from filmroom.models.heads import DenseTanh, Linear, linear_head, uniform_start
 from filmroom.operators.inference import extract_features
+from filmroom.plans.archive import store_features
+from filmroom.plans.end_to_end import train_and_submit, train_and_submit_from_features
+from filmroom.plans.samples import Archive
+from filmroom.queries.images import extract_pretrained_features
 from filmroom.sources.stores import ModelStore, load_model
+from filmroom.sources.tables import read_feature_table
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 
 def assert_matches_finite_differences(architecture, inputs, forward) -> None:
     random = np.random.default_rng(3)
-    tensors = {name: value + random.normal(0, 0.05, value.shape) for name, value in architecture.initial(1).items()}
+    start = uniform_start(architecture.shapes(), 1)
+    tensors = {name: value + random.normal(0, 0.05, value.shape) for name, value in start.items()}
     y = random.choice([-1.0, 1.0], len(inputs))
     gradient, _ = architecture.gradient(tensors, inputs, y)
     assert {name: value.shape for name, value in gradient.items()} == architecture.shapes()
     for name in tensors:
-        if not is_running_statistic(name):
-            nudge = random.normal(0, 1e-8, tensors[name].shape)
-            moved = (tensors | {name: tensors[name] + sign * nudge} for sign in (1, -1))
-            above, below = (((forward(model, inputs)[:, 0] - y) ** 2).sum() for model in moved)
-            assert (gradient[name] * nudge).sum() == pytest.approx((above - below) / 2, rel=1e-3, abs=1e-14), name
+        nudge = random.normal(0, 1e-8, tensors[name].shape)
+        moved = (tensors | {name: tensors[name] + sign * nudge} for sign in (1, -1))
+        above, below = (((forward(model, inputs)[:, 0] - y) ** 2).sum() for model in moved)
+        assert (gradient[name] * nudge).sum() == pytest.approx((above - below) / 2, rel=1e-3, abs=1e-14), name
 
 
 def test_the_dense_gradient_matches_finite_differences():
@@ -35,15 +39,14 @@ def test_the_dense_gradient_matches_finite_differences():
     assert_matches_finite_differences(DenseTanh(5, (8, 4)), inputs, brute_force.dense)
 
 
-def test_the_convolutional_gradient_matches_finite_differences():
-    inputs = np.random.default_rng(0).uniform(0, 255, (3, 1, 109, 109))
-    architecture = ConvNet(stem=2, channels=3, side=109)
-    assert_matches_finite_differences(architecture, inputs, lambda *args: brute_force.conv_network(*args, True))
+def test_the_fine_tuning_gradient_matches_finite_differences():
+    architecture = GridRegressor(GridProjection(6, 2))
+    assert_matches_finite_differences(architecture, np.random.default_rng(0).random((7, 4)), architecture.predict)
 
 
 def test_the_wide_network_has_its_known_number_of_parameters():
     shapes = ConvNet(stem=16, channels=32, hidden=(1024, 64)).shapes()
-    assert sum(math.prod(shape) for name, shape in shapes.items() if not is_running_statistic(name)) == 13_281_057
+    assert sum(math.prod(shape) for name, shape in shapes.items() if ".running_" not in name) == 13_281_057
 
 
 def test_an_image_too_small_for_four_blocks_is_refused():
@@ -51,26 +54,57 @@ def test_an_image_too_small_for_four_blocks_is_refused():
         ConvNet(side=97)
 
 
-def channel_mean_network(batch: int | str) -> bytes:
-    """An ONNX file, spelt out as protobuf fields, whose single node averages each channel."""
+def pooling_network(kind: str, batch: int | str, **attributes: list[int]) -> bytes:
+    """An ONNX file, spelt out as protobuf fields, that pools each channel or, given settings, their mean."""
+
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
 
     def field(number: int, value: int | str | bytes) -> bytes:
         value = value.encode() if isinstance(value, str) else value
-        return bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
 
     def tensor(name: str, *sides: int | str) -> bytes:
         shape = b"".join(field(1, field(1 if isinstance(side, int) else 2, side)) for side in sides)
         return field(1, name) + field(2, field(1, field(1, 1) + field(2, shape)))
 
-    node = field(1, "x") + field(2, "y") + field(4, "GlobalAveragePool")
-    ends = field(11, tensor("x", batch, 3, "h", "w")) + field(12, tensor("y", batch, 3, 1, 1))
-    return field(1, 8) + field(7, field(1, node) + field(2, "g") + ends) + field(8, field(2, 13))
+    def node(operation: str, source: str, result: str, **lists: list[int]) -> bytes:
+        described = (field(1, name) + b"".join(field(8, item) for item in items) for name, items in lists.items())
+        settings = b"".join(field(5, entry + field(20, 7)) for entry in described)
+        return field(1, field(1, source) + field(2, result) + field(4, operation) + settings)
+
+    nodes = node(kind, "x", "y")
+    if attributes:
+        nodes = node("ReduceMean", "x", "grey", axes=[1]) + node(kind, "grey", "y", **attributes)
+    ends = field(11, tensor("x", batch, 3, "h", "w")) + field(12, tensor("y", batch, "c", "rows", "columns"))
+    return field(1, 8) + field(7, nodes + field(2, "g") + ends) + field(8, field(2, 13))
+
+
+def test_512_stored_features_train_and_submit_as_the_images_do(spark, awkward, awkward_dir, tmp_path):
+    network = tmp_path / "blocks.onnx"
+    network.write_bytes(pooling_network("AveragePool", "n", kernel_shape=[8, 16], strides=[8, 16]))
+    brute, lists = brute_force.BruteForce(awkward_dir), (awkward["label_manifest"], awkward["id_manifest"])
+    expected = [
+        (path, brute_force.network_input(image)[0].reshape(32, 8, 16, 16).mean(axis=(1, 3)).ravel())
+        for path, image in brute.images.items()
+    ]
+    assert_same_rows(extract_pretrained_features(spark, awkward_dir, str(network)), expected, 1e-5)
+    with pytest.raises(ModelError, match="set spark.filmroom.pretrainedNetwork"):
+        extract_pretrained_features(spark, awkward_dir)
+
+    backbone = onnx_backbone(spark, str(network))
+    store_features(awkward["xray_images"], backbone, f"{tmp_path}/features")
+    direct = train_and_submit(*lists, Archive(awkward["xray_images"]), backbone, f"{tmp_path}/direct")
+    stored = train_and_submit_from_features(*lists, read_feature_table(spark, f"{tmp_path}/features"), f"{tmp_path}/run")
+    assert_same_rows(stored, rows_of(direct))
 
 
 @pytest.mark.parametrize("batch", [1, "n"])
 def test_a_network_file_runs_on_prepared_images(spark, awkward, awkward_dir, tmp_path, batch):
     path = tmp_path / "means.onnx"
-    path.write_bytes(channel_mean_network(batch))
+    path.write_bytes(pooling_network("GlobalAveragePool", batch))
     with pytest.raises(ModelError, match="3 values per image, not 512"):
         onnx_backbone(spark, str(path))
     features = extract_features(awkward["xray_images"], onnx_backbone(spark, str(path), outputs=3)).where("usable")

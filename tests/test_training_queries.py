@@ -115,16 +115,42 @@ def test_train_each_condition(spark, data_dir, brute):
     assert_same_rows(training.train_each_condition(spark, data_dir), expected)
 
 
+def submitted_rows(brute, features: dict) -> list[tuple]:
+    epoch, weights, bias = brute_force.kept_head(brute.samples("all", features), 9, 2)
+    scores = {path: weights @ vector + bias for path, vector in features.items()}
+    return [(row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()]
+
+
 def test_train_and_submit(spark, data_dir, brute):
-    train, val = split(brute.samples("all", brute.features))
-    heads = [head for _, *head in descend(dealt_batches(train), 9, 2)]
-    epoch = earliest_best([measure(val, *head)[1] for head in heads])
-    weights, bias = heads[epoch] if epoch >= 0 else (np.zeros((9, 32)), np.zeros(9))
-    scores = {path: weights @ features + bias for path, features in brute.features.items()}
+    assert_same_rows(training.train_and_submit(spark, data_dir), submitted_rows(brute, brute.features))
+
+
+def test_train_and_submit_from_features(spark, data_dir, brute):
+    delivered = {path: brute.backbone(row["image"]) for path, row in brute.accepted_deliveries.items()}
+    expected = submitted_rows(brute, brute.features | delivered)
+    assert_same_rows(training.train_and_submit_from_features(spark, data_dir), expected)
+
+
+def test_train_on_augmented_views(spark, data_dir, brute):
+    def features(view):
+        means = np.broadcast_to(view.reshape(-1, 8, 32, 8, 32).mean(axis=(2, 4)) / 255, (3, 8, 8))
+        return np.maximum(0, model["proj.bias"] + (model["proj.weight"] * means).sum(axis=(1, 2, 3)))
+
+    model, variants = brute.models["backbone"], ("plain", "flipped", "dull")
+    train, val = ({variant: [] for variant in variants} for _ in range(2))
+    for side, samples in zip((train, val), split(brute.samples("cardiomegaly", brute.images))):
+        for row_no, image, y in samples:
+            for variant, view in brute_force.views(image).items():
+                side[variant].append((row_no, features(view), y))
+    heads = [head for _, *head in descend(dealt_batches(sum(train.values(), [])), 1, 25)]
+    best = np.argmin([measure(sum(val.values(), []), *head)[0] for head in heads]) if val["plain"] else None
     expected = [
-        (row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()
+        (epoch, variant, len(train[variant]), len(val[variant]))
+        + (measure(train[variant], *head)[0], measure(val[variant], *head)[0], epoch == best, head[0][0], head[1][0])
+        for epoch, head in enumerate(heads)
+        for variant in variants
     ]
-    assert_same_rows(training.train_and_submit(spark, data_dir), expected)
+    assert_same_rows(training.train_on_augmented_views(spark, data_dir), expected)
 
 
 def test_train_dense_with_checkpoints_beats_the_mean_on_held_out_samples(spark, given_dir):
@@ -136,3 +162,21 @@ def test_train_dense_with_checkpoints_beats_the_mean_on_held_out_samples(spark,
     assert [row[:3] for row in history] == [(epoch, len(train), len(val)) for epoch in range(100)]
     assert [row.saved for row in history] == [loss < min([1e9, *losses[:epoch]]) for epoch, loss in enumerate(losses)]
     assert min(losses) < 0.85 * ((matrices(val)[1] - matrices(train)[1].mean()) ** 2).mean()
+
+
+def test_dense_checkpoint_submission_reproduces_its_loss_and_follows_the_linear_head(spark, given_dir):
+    folder = str(given_dir / "sf0.01")
+    brute = brute_force.BruteForce(folder)
+    train, val = split(brute.samples("pneumonia", brute.vectors))
+    rows = training.dense_checkpoint_submission(spark, folder).collect()
+    scores = {(row.origin, row.row_no): row.pneumonia for row in rows}
+    ((_, val_loss),) = {(row.epoch, row.val_loss) for row in rows}
+    assert len(rows) == len(val) + len(brute.ids("solution"))
+    assert val_loss == pytest.approx(np.mean([(scores["val", row_no] - y[0]) ** 2 for row_no, _, y in val]))
+
+    x, y = matrices(train)
+    linear = np.linalg.lstsq(np.column_stack([x, np.ones(len(x))]), y)[0][:-1, 0]
+    scored = [row for row in brute.ids("solution") if scores["ids", row["row_no"]] is not None]
+    assert scored == [row for row in brute.ids("solution") if row["path"] in brute.vectors]
+    pairs = [(scores["ids", row["row_no"]], brute.vectors[row["path"]] @ linear) for row in scored]
+    assert np.corrcoef(np.transpose(pairs))[0, 1] > 0.6
