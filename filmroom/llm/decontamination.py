@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmroom.llm import spans
-from filmroom.llm.frames import attach, document_key
+from filmroom.llm.frames import document_key
+from filmroom.operators.joins import attach
 from filmroom.operators.sizing import spread
 from filmroom.session import materialise
 

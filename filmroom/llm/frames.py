@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmroom.llm import ragged
-from filmroom.operators.joins import lookup
-from filmroom.operators.sizing import fits_broadcast
-from filmroom.session import materialise, scratch_folder
+from filmroom.session import scratch_folder
 
 _ROW_OVERHEAD = 256
 
@@ -39,12 +38,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a derived table: by broadcast if its measured size allows, else with hot keys salted."""
-    table = materialise(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return lookup(rows, table, key, spread_by, how)
+def with_count_below(rows: DataFrame, name: str, ascending: Column, value: Column, most: int) -> DataFrame:
+    """Add how many of the at most ``most`` sorted numbers in ``ascending`` are below ``value``, by binary search."""
+    rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
+        rows = rows.withColumn(name, F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found))
+    return rows
 
 
 def with_computed(
@@ -71,6 +70,6 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def _lengths(column: pa.Array):
+def _lengths(column: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return measure(column).fill_null(0).cast(pa.int64()).to_numpy()

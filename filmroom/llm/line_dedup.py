@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmroom.llm import spans
-from filmroom.llm.frames import attach, document_key, stored
+from filmroom.llm.frames import document_key, stored
+from filmroom.operators.joins import attach
 
 
 def deduplicate_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
