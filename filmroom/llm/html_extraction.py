@@ -5,10 +5,10 @@ wrapper from all of its pages and then reads them, so a page is shuffled once an
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmroom.llm.frames import whole_text
@@ -23,11 +23,14 @@ _PAGE_OVERHEAD_BYTES = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A value is part of the template if its slot holds it on this many different pages, and on this share of them.
+# So are all values of a slot, such as an advert's, that shows each on this many pages on average.
 _FIXED_PAGES, _FIXED_SHARE = 4, 0.8
 # A block is the article's container if it has this share of the weight among its siblings.
 _DOMINANT_SHARE = 0.6
 _SECTION_SHARE = 0.15
 _LINK_LIST_SHARE = 0.7
+_ARTICLE_CHARS, _SIGNATURE_CHARS = 200, 60
+_HEADINGS = ("h1", "h2", "h3")
 # What counts for less or more than a page's own plain text: values that other pages have too, repeated records
 # such as comments, and blocks that hold the headline or say that they are the content.
 _SEEN_ELSEWHERE, _RECORD, _LANDMARK = 0.02, 0.2, 4
@@ -55,8 +58,11 @@ class Site:
             self._weigh(page)
 
     def main_text(self, page: Element) -> str:
-        """The article's blocks in page order, without furniture, lists of links and the template's fixed text."""
-        runs = [run for block in self._article(page) for run in _plain_runs(block)]
+        """The article's blocks in page order, without furniture, comments, lists of links and fixed text."""
+        blocks = self._article(page)
+        runs = [run for block in blocks for run in _plain_runs(block, self._is_record)]
+        if sum(run.chars for run in runs) < _ARTICLE_CHARS:
+            runs = [run for block in blocks for run in _plain_runs(block)]
         own, fixed = Counter(), Counter()
         for run in runs:
             (fixed if self._is_fixed(run) else own)[self._terms[run]] += run.chars
@@ -67,7 +73,14 @@ class Site:
 
     def _is_fixed(self, run: Element) -> bool:
         slot = self._terms[run]
-        return slot.values[run.text] >= max(_FIXED_PAGES, _FIXED_SHARE * slot.pages)
+        rotates = slot.pages >= _FIXED_PAGES * len(slot.values)
+        return rotates or slot.values[run.text] >= max(_FIXED_PAGES, _FIXED_SHARE * slot.pages)
+
+    def _is_record(self, element: Element) -> bool:
+        """Whether the block repeats and opens with a short line that is no heading, as a signed comment does."""
+        if element.tag not in ("div", "article") or len(element.children) < 2 or not self._terms[element].repeated:
+            return False
+        return element.children[0].chars <= _SIGNATURE_CHARS and element.children[0].tag not in _HEADINGS
 
     def _weigh(self, element: Element) -> float:
         term = self._terms[element]
@@ -129,7 +142,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return _in_groups(pages).applyInArrow(describe, "host string, n_pages bigint, wrapper string")
 
 
-def _in_groups(pages: DataFrame):
+def _in_groups(pages: DataFrame) -> GroupedData:
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
     size = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
@@ -167,16 +180,16 @@ def _spare_containers(element: Element, in_article: bool = False) -> bool:
         element.furniture = False
         for child in element.children:
             child.furniture = child.tag != "h1"
-    elif element.tag == "main" or any(holds) or (headlines and prose > max(200, 4 * headlines[0].chars)):
+    elif element.tag == "main" or any(holds) or (headlines and prose > max(_ARTICLE_CHARS, 4 * headlines[0].chars)):
         element.furniture &= element.tag in ("nav", "header", "footer", "aside")
         return True
     return False
 
 
-def _plain_runs(element: Element) -> list[Element]:
+def _plain_runs(element: Element, skip: Callable[[Element], bool] = lambda _: False) -> list[Element]:
     if element.tag == TEXT:
         return [element]
     is_list = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
-    if element.furniture or (is_list and element.link_chars > _LINK_LIST_SHARE * element.chars):
+    if element.furniture or skip(element) or (is_list and element.link_chars > _LINK_LIST_SHARE * element.chars):
         return []
-    return [run for child in element.children for run in _plain_runs(child)]
+    return [run for child in element.children for run in _plain_runs(child, skip)]

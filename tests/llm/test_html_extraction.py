@@ -28,6 +28,8 @@ LAYOUTS = {
     "opaque": """<div class="qa">{menu}</div>{notice}<div class="qb"><div class="qc"><h1>{title}</h1>
         <div class="qd">{body}<p>Thanks for reading, and do come again.</p></div></div><div class="qe">{advert}</div>
         <div class="qf">{comments}</div></div><div class="qg">{terms}</div>""",
+    "one box": """<div class="qa">{menu}</div><div class="qb"><h1>{title}</h1><div class="qe">{offer}</div>{body}
+        {comments}</div><div class="qg">{terms}</div>""",
     "nameless": """<div>{menu}</div>{notice}<div><p>{title}</p>{body}</div><div>{advert}</div><div><p>{terms}</p></div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><center>{terms}</center>""",
 }
@@ -42,6 +44,7 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         "title": title,
         "body": "".join(f"<p>{text}</p>" for text in paragraphs),
         "advert": prose(-seed - 1000, 8),
+        "offer": prose(5000 + seed % 5, 12),
         "comments": "".join(
             f'<div class="qx"><div class="qy">reader {n}</div><p>{prose(7000 + 10 * seed + n, 50)}</p></div>'
             for n in range(rng.randint(0, 6))
