@@ -3,24 +3,25 @@
 Rows fall into source partitions by hash. How many rows each partition sends to each shard is drawn from the
 distribution that a uniform permutation of all rows would give. Each partition is permuted and cut by those
 counts, the pieces are exchanged, and each shard is permuted again. Rows pass through DataFrame functions only,
-and every draw is a seeded hash of the row, so a retried task deals the same way.
+and every draw is a seeded hash of the row, so a retried task deals the same way. Partitions and shards are
+permuted in ranges of a few thousand rows, so no task holds a whole one.
 """
 
 import json
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmroom.llm.frames import with_count_below
 from filmroom.operators.ordering import Order, dense_index
 from filmroom.sources import folders
 
 MAX_SHARDS = 1 << 16
-MAX_MATRIX_CELLS = 1 << 24
+MAX_MATRIX_CELLS = 1 << 20
 
-_PARTITION_ROWS = 1 << 15
-_LEAST_PARTITIONS = 256
+_PARTITIONS = 64
 _TAIL_DEVIATIONS = 12
 
 
@@ -33,8 +34,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there can be 1 to {MAX_SHARDS} shards")
-    total = rows.count()
-    partitions = min(max(total // _PARTITION_ROWS, _LEAST_PARTITIONS), MAX_MATRIX_CELLS // shards)
+    partitions = min(_PARTITIONS, MAX_MATRIX_CELLS // shards)
     drawn = rows.select(F.struct("*").alias("row"))
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), _hashable(drawn)))
     drawn = drawn.withColumn("source", F.pmod(F.xxhash64("draw"), F.lit(partitions)))
@@ -44,11 +44,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     bounds = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     quotas = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("source", "bounds"))
 
-    permuted = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("draw")))
-    shard = F.size(F.filter("bounds", lambda bound: bound < F.col("turn")))
-    dealt = permuted.join(F.broadcast(quotas), "source").select("row", "source", "turn", shard.alias("shard"))
-    order = Order.at_random(seed, ["source", "turn"], total // shards)
-    placed = dense_index(dealt, order, ["shard"], "slot")
+    total = sum(sizes.values())
+    permuted = dense_index(drawn, Order.at_random(seed, ["draw"], total // partitions), ["source"], "turn")
+    bounded = permuted.join(F.broadcast(quotas), "source")
+    dealt = with_count_below(bounded, "shard", F.col("bounds"), F.col("turn") + 1, shards).drop("bounds")
+    placed = dense_index(dealt, Order.at_random(seed, ["source", "turn"], total // shards), ["shard"], "slot")
     result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(result.alias("result")).select("result.*")
 
