@@ -137,7 +137,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, n_pages, wrapper)`` for each group of pages, to inspect what :func:`extract_main_text` learns."""
 
     def describe(group: pa.Table) -> pa.Table:
-        return pa.table({"host": group["host"][:1], "n_pages": [len(group)], "wrapper": [str(_infer(group)[1].wrapper)]})
+        _, site = _infer(group)
+        return pa.table({"host": group["host"][:1], "n_pages": [len(group)], "wrapper": [str(site.wrapper)]})
 
     return _in_groups(pages).applyInArrow(describe, "host string, n_pages bigint, wrapper string")
 

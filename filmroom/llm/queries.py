@@ -1,6 +1,7 @@
 """The text operators with their usual settings, as functions of a session and the folder that holds the tables."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def expected_sql(name: str) -> str:
+    """DuckDB SQL that states a query's result independently, over views named after the tables."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten consecutive words of a benchmark item, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10)

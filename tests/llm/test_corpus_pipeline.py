@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from filmroom.llm import queries
 from filmroom.llm.frames import stored
+from tests.helpers import rows_of
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 
@@ -24,7 +25,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, frame, sample_d
         tables.append(stored(stage(spark, tables[-1], sample_dir), name))
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     assert tables[-2].where("NOT (row <=> doc_id AND n_lines <=> doc_id) OR n_chars != length(text)").isEmpty()
-    given, known, cut, single, clean = ([*map(tuple, table.select("doc_id", "text").collect())] for table in tables[:-1])
+    given, known, cut, single, clean = (rows_of(table.select("doc_id", "text")) for table in tables[:-1])
 
     rejected = {doc_id for doc_id, _ in bag(given) - bag(known)}
     assert bag(known) <= bag(given) and {5000, 5001, 5002} <= rejected and len(rejected) < 12

@@ -1,5 +1,6 @@
 """Benchmark windows in documents, against a scan of every position."""
 
+import re
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from filmroom.llm import queries
 from filmroom.llm.decontamination import drop_contaminated, find_contamination
+from tests.helpers import plan_of
 from tests.llm.brute_force import bag, contamination, prose
 
 ITEM = prose(1, 14)
@@ -82,4 +84,4 @@ def test_the_query_on_the_sample_tables_runs_no_python(spark, sample_dir, sample
     ]
     result = queries.decontamination(spark, sample_dir)
     assert bag(result) == bag(expected) and any(row[-1] for row in expected)
-    assert not {"Python", "Arrow"} & set(result._jdf.queryExecution().toString().replace("Eval", " ").split())
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))

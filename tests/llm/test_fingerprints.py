@@ -61,7 +61,8 @@ def test_odd_rows(frame):
     compared = fingerprint(pairs, fit_digester(pairs), ["other"])
     rows = compare_fingerprints(compared, "other_fingerprint", "fingerprint").collect()
     assert len(rows) == 2 * len(cases)
-    assert all(row.near_other == cases[row.text, row.other] == pytest.approx(row.likeness).expected for row in rows)
+    assert [row.near_other for row in rows] == [cases[row.text, row.other] for row in rows]
+    assert [row.likeness for row in rows] == pytest.approx([row.near_other for row in rows])
     digests = {(row.text or "", row.fingerprint) for row in rows} | {(row.other, row.other_fingerprint) for row in rows}
     assert len(digests) == len(dict(digests)) == len(set(dict(digests).values()))
 

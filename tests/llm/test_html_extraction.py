@@ -21,7 +21,7 @@ SCHEMA = "page_id bigint, url string, html string"
 LAYOUTS = {
     "semantic": """<header><h1>Daily</h1></header><nav>{menu}</nav>{notice}<main><article><header><h1>{title}</h1>
         <p>by someone</p></header>{body}<div class="share-bar">Share</div><footer>Filed under news</footer></article>
-        <section id="comments">{comments}</section></main><aside>{advert}</aside><footer>All rights reserved</footer>""",
+        <section id="comments">{comments}</section></main><aside>{advert}</aside><footer>Imprint</footer>""",
     "classes": """<form id="page"><div class="layout has-sidebar"><div id="topMenu">{menu}</div>{notice}
         <div class="post"><h1>{title}</h1>{body}<div class="adBox">{advert}</div></div>
         <div class="sidebar">{advert}</div><div class="comment-list">{comments}</div></div></form>""",
@@ -30,14 +30,16 @@ LAYOUTS = {
         <div class="qf">{comments}</div></div><div class="qg">{terms}</div>""",
     "one box": """<div class="qa">{menu}</div><div class="qb"><h1>{title}</h1><div class="qe">{offer}</div>{body}
         {comments}</div><div class="qg">{terms}</div>""",
-    "nameless": """<div>{menu}</div>{notice}<div><p>{title}</p>{body}</div><div>{advert}</div><div><p>{terms}</p></div>""",
+    "nameless": """<div>{menu}</div>{notice}<div><p>{title}</p>{body}</div><div>{advert}</div>
+        <div><p>{terms}</p></div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><center>{terms}</center>""",
 }
 
 
 def page(layout: str, seed: int) -> tuple[str, str]:
     rng = random.Random(seed)
-    title, *paragraphs = [prose(100 * seed + part, rng.randint(40, 80) if part else 5) for part in range(rng.randint(2, 6))]
+    title = prose(100 * seed, 5)
+    paragraphs = [prose(100 * seed + part, rng.randint(40, 80)) for part in range(1, rng.randint(2, 6))]
     parts = {
         "menu": "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(rng.randint(3, 6))) + "</ul>",
         "notice": "<div><p>We use cookies to make this site work.</p></div>" * (seed % 3 == 1),

@@ -32,7 +32,8 @@ def test_odd_rows(frame):
     model = fit_languages(frame(LABELLED + LABELLED, "draw", "rank", schema=SCHEMA))
     cases = {None: "und", "": "und", "12 + 3 € 😀": "und", "THE DOG": "en", "Собака!": "ru"}
     cases[ENGLISH * 1000 + RUSSIAN * 20_000] = "ru"
-    result = identify_language(frame([(None, text) for text in [*cases, *cases]], "score", "lang_pred"), model).collect()
+    docs = frame([(None, text) for text in [*cases, *cases]], "score", "lang_pred")
+    result = identify_language(docs, model).collect()
     assert list(model.automata) == ["en", "ru"]
     assert bag((row.text, row.lang_pred) for row in result) == bag([*cases.items()] * 2)
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in result)
@@ -60,7 +61,7 @@ def test_the_model_is_bounded(frame, monkeypatch):
 def test_unidentified_mixed_and_unwanted_texts_are_rejected(frame):
     model = fit_languages(frame(LABELLED, schema=SCHEMA))
     docs = frame([(1, ENGLISH), (2, RUSSIAN), (3, "404"), (4, None), (5, ENGLISH * 20 + RUSSIAN * 10)], "score", "row")
-    assert bag(keep_identified(docs, model, 0.8)) == bag([(1, ENGLISH, "given", "given"), (2, RUSSIAN, "given", "given")])
+    assert bag(keep_identified(docs, model, 0.8)) == bag(docs.where("doc_id <= 2"))
     assert [row.doc_id for row in keep_identified(docs, model, 0.8, ["ru"]).collect()] == [2]
 
 

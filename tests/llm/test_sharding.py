@@ -69,5 +69,6 @@ def test_written_shards_hold_the_shuffled_rows(spark, frame, tmp_path):
 def test_the_query_on_the_sample_table(spark, sample_dir, sample_rows):
     placed = queries.sharding(spark, sample_dir).collect()
     assert_exact_shards(placed, 8)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in sample_rows]
+    contents = [(doc_id, text.encode()) for doc_id, text in sample_rows]
+    expected = [(doc_id, len(content) + 1, zlib.crc32(content), "rows", None) for doc_id, content in contents]
     assert bag((*row[:4], row.grown_shard) for row in placed) == bag(expected)

@@ -82,7 +82,8 @@ def test_odd_rows_are_counted(frame, counter, piece_library):
 def test_odd_rows_make_the_round_trip(frame, vocabulary, byte_library):
     docs, ids = frame(ODD_ROWS, "token_ids", "decoded"), library_ids(byte_library, [text for _, text in ODD_ROWS])
     expected = bag((*row, own, row[1] or "") for row, own in zip(ODD_ROWS, ids))
-    assert bag(bpe.round_trip(docs, vocabulary)) == bag(bpe.decode(bpe.encode(docs, vocabulary), vocabulary)) == expected
+    assert bag(bpe.round_trip(docs, vocabulary)) == expected
+    assert bag(bpe.decode(bpe.encode(docs, vocabulary), vocabulary)) == expected
 
 
 def test_any_ids_can_be_decoded(frame, vocabulary, byte_library):
@@ -104,7 +105,7 @@ def test_another_kind_of_vocabulary_is_refused():
 def test_the_queries_on_the_sample_table(spark, sample_dir, sample_rows, piece_library, byte_library):
     doc_ids, texts = zip(*sample_rows)
     counts = map(len, piece_library.encode(list(texts)))
-    expected = [(doc_id, len(text.encode()), count, count > 4096) for doc_id, text, count in zip(doc_ids, texts, counts)]
+    expected = [(doc_id, len(text.encode()), n, n > 4096) for doc_id, text, n in zip(doc_ids, texts, counts)]
     assert bag(queries.token_counts(spark, sample_dir)) == bag(expected)
     expected = [
         (doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
