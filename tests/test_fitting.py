@@ -49,6 +49,17 @@ def test_two_worked_steps_and_the_rate_schedule(spark):
     assert [Descent().rate_at(epoch) for epoch in (0, 6, 7, 14, 21)] == pytest.approx([1e-3, 1e-3, 1e-4, 1e-5, 1e-6])
 
 
+def test_heads_are_the_same_when_their_totals_need_several_passes(awkward, monkeypatch):
+    def parameters() -> list:
+        return [fit.epochs[-1].parameters.tolist() for fit in linear_fit.fit_heads(samples, targets, Descent(epochs=1))]
+
+    targets = [Target(name) for name in ("no_finding", "all", "pneumonia")]
+    samples = linear_training.vector_samples(awkward["label_manifest"], awkward["image_features"], targets)
+    together = parameters()
+    monkeypatch.setattr("filmroom.operators.moments.TASK_TOTALS_BYTES", 0)
+    assert parameters() == together
+
+
 def test_a_last_batch_of_one_row_does_not_bias_the_fit(spark):
     outlier = max(range(129), key=brute_force.digest)
     labels = (f"double(id = {outlier}) AS {condition}" for condition in CONDITIONS)
@@ -137,7 +148,7 @@ def test_any_saved_epoch_of_a_dense_fit_scores_an_id_list(spark, awkward, awkwar
     first, brute = network_training.CheckpointedRun(stored, architecture).load(0), brute_force.BruteForce(awkward_dir)
     submissions.submit_vectors(awkward.id_list("solution"), vectors, first.model, PNEUMONIA, f"{tmp_path}/entry")
     ((header, *lines),) = csv_files(tmp_path / "entry/submission/attempt-00001")
-    written = [(place, *(float(cell) if cell else None for cell in line.split(","))) for place, line in enumerate(lines)]
+    written = [(at, *(float(cell) if cell else None for cell in line.split(","))) for at, line in enumerate(lines)]
     scores = {path: brute_force.dense(first.model.tensors, vector)[0] for path, vector in brute.vectors.items()}
     expected = [
         (place, row["id"] and float(row["id"]), scores.get(row["path"]))
@@ -220,4 +231,5 @@ def test_the_saved_tuned_dense_head_has_the_last_reported_loss(spark, awkward, a
     last = max(network_training.tune_dense(*inputs, start, 2, store, "tuned").collect())
     brute = brute_force.BruteForce(awkward_dir)
     x, y = brute_force.matrices(brute.samples("pneumonia", brute.vectors))
-    assert last.loss == pytest.approx(((brute_force.dense(store.load("tuned", DenseTanh()).tensors, x) - y) ** 2).mean())
+    errors = brute_force.dense(store.load("tuned", DenseTanh()).tensors, x) - y
+    assert last.loss == pytest.approx((errors**2).mean())
