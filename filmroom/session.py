@@ -1,5 +1,7 @@
 """The Spark session and the shared folder where jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -31,7 +33,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -40,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise StoreError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="filmroom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
