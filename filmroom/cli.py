@@ -279,7 +279,8 @@ def _images(tables: Tables, options: Namespace) -> DataFrame:
 
 def _layout(tables: Tables, options: Namespace) -> ArchiveLayout:
     folder = vars(options).get("images")
-    return ArchiveLayout(options.archive_root or (absolute_path(tables.spark, folder) if folder else ArchiveLayout.root))
+    usual_root = absolute_path(tables.spark, folder) if folder else ArchiveLayout().root
+    return ArchiveLayout(options.archive_root or usual_root)
 
 
 def _archive(tables: Tables, options: Namespace) -> Archive:

@@ -179,7 +179,7 @@ def view_rows(summaries: DataFrame) -> DataFrame:
 
 
 def map_views(images: DataFrame, size: Size, encode: Callable, view_type: pa.DataType) -> DataFrame:
-    """Replace each image by ``usable``, ``channels`` and a column per variant, with what ``encode`` makes of that view."""
+    """Replace each image by ``usable``, ``channels`` and a column per variant that holds ``encode(view)``."""
     pool = AveragePool(*size)
 
     def views(planes: np.ndarray) -> tuple:

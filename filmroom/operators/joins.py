@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Compute a derived ``table`` once, and join it by broadcast if its measured size allows, else by :func:`lookup`."""
+    """Compute a derived ``table`` once; join it by broadcast if its measured size allows, else by :func:`lookup`."""
     table = materialise(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)

@@ -177,7 +177,7 @@ def stored_width(features: DataFrame) -> int:
 
 
 def link_stored_features(listings: DataFrame, features: DataFrame, on_missing: OnMissing = "flag") -> DataFrame:
-    """Add the ``features`` that were extracted from each row's image, from a table with one row per archive ``path``."""
+    """Add the ``features`` extracted from each row's image, from a table with one row per archive ``path``."""
     usable = all_finite("features")
     flagged = features.selectExpr("path", f"{usable} AS usable", f"if({usable}, features, NULL) AS features")
     return link_results(listings, flagged, on_missing)

@@ -22,7 +22,7 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the files and cached tables that ``rows`` come from. Unlike the estimate, joins do not multiply it."""
+    """The size of the files and cached tables that ``rows`` come from, which joins do not multiply."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 

@@ -121,8 +121,8 @@ def train_on_augmented_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_tune_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a pneumonia head that is trained together with the stored backbone."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "fine_tune_network")
-    backbone = load_model(tables["model_params"], "backbone", GridProjection())
-    return fine_tuning.fine_tune(tables["label_manifest"], Archive(tables["xray_images"]), backbone, "pneumonia", output)
+    archive, backbone = Archive(tables["xray_images"]), load_model(tables["model_params"], "backbone", GridProjection())
+    return fine_tuning.fine_tune(tables["label_manifest"], archive, backbone, "pneumonia", output)
 
 
 def train_dense_with_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

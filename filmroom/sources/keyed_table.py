@@ -84,8 +84,9 @@ class KeyedTable:
     def compact(self) -> None:
         """Merge all changes into one segment of a new generation."""
         _, generation = folders.numbered(self.spark, self.folder, "generation")
+        _, segment = folders.numbered(self.spark, generation, "segment")
         if changes := self._layers()[1:]:
-            folders.marked_writer(self._overlay(changes)).parquet(folders.numbered(self.spark, generation, "segment")[1])
+            folders.marked_writer(self._overlay(changes)).parquet(segment)
 
     def _layers(self) -> list[DataFrame]:
         return ([] if self._base is None else [self._base]) + [self._scan(path) for path in self._segments()[0]]

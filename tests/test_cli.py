@@ -80,8 +80,8 @@ def test_a_trained_network_scores_an_id_list_in_a_later_job(spark, awkward_dir,
         main([*command.format(*outputs).split(), "--data", awkward_dir, f"--output={output}"])
     ((header, *records),) = csv_files(outputs[-1] / "submission/attempt-00001")
     brute = BruteForce(awkward_dir)
-    assert header == "Id,Pneumonia"
-    assert [not record.endswith(",") for record in records] == [row["at"] in brute.images for row in brute.ids("solution")]
+    usable = [row["at"] in brute.images for row in brute.ids("solution")]
+    assert header == "Id,Pneumonia" and [not record.endswith(",") for record in records] == usable
 
 
 def test_a_strict_job_ends_with_a_message(spark, awkward_dir, tmp_path):

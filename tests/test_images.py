@@ -109,7 +109,8 @@ def test_a_grey_jpeg_of_any_name_is_read_as_one_channel(spark, tmp_path):
     (tmp_path / "source.png").write_bytes(encode_png(picture))
     (tmp_path / "views").mkdir()
     (tmp_path / "views/cut.jpg").write_bytes(b"\xff\xd8\xff made up and corrupt")
-    codecs, file, name = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File, f"{tmp_path}/views/_1:{'é' * 99}.jpg"
+    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    name = f"{tmp_path}/views/_1:{'é' * 99}.jpg"
     codecs.write(codecs.read(file(f"{tmp_path}/source.png")), "jpg", file(f"{tmp_path}/view.jpg"))
     Path(name).write_bytes((tmp_path / "view.jpg").read_bytes())
     image, cut = sorted(ImageFolder(spark, f"{tmp_path}/views").images().collect())

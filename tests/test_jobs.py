@@ -139,7 +139,7 @@ def test_forty_upserts_never_copy_the_archive(spark, awkward, tmp_path):
     assert read_image_table(spark, f"{tmp_path}/table").count() == before + 30
 
 
-def test_csv_manifests_and_a_folder_become_nine_heads_and_submissions(spark, awkward, awkward_dir, tmp_path, monkeypatch):
+def test_csv_and_listed_image_files_become_heads_and_scores(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     # All files here are made up for the test.
     random, brute = np.random.default_rng(0), BruteForce(awkward_dir)
     names = [f"{prefix}{number}.png" for number, prefix in enumerate(["", "_", ".", "9:", "_d/"] * 4)]
@@ -155,14 +155,20 @@ def test_csv_manifests_and_a_folder_become_nine_heads_and_submissions(spark, awk
     (tmp_path / "lists/b_ids.csv").write_text("Id,Path\n7,/train/../train/0.png\n8,/train/9:3.png\n")
 
     read = image_files._read
-    monkeypatch.setattr(image_files, "_read", lambda fs, path, size: 1 / 0 if "unlisted" in path else read(fs, path, size))
+
+    def read_if_listed(system, path, size):
+        if "unlisted" in path:
+            raise PermissionError(path)
+        return read(system, path, size)
+
+    monkeypatch.setattr(image_files, "_read", read_if_listed)
     inputs = [f"{tmp_path}/{name}" for name in ("labels.csv", "lists", "images")]
     backbone = stored_models.backbone(awkward["model_params"])
     result = end_to_end.train_and_submit_from_files(spark, *inputs, backbone, f"{tmp_path}/run")
 
     features, heads = {name: brute.backbone(pixels) for name, pixels in pictures.items()}, []
     for k in range(9):
-        known = [(at, features[name], [float(y[k])]) for at, (name, y) in enumerate(labels) if name in features and y[k]]
+        known = [(at, features[n], [float(y[k])]) for at, (n, y) in enumerate(labels) if n in features and y[k]]
         heads.append(brute_force.kept_head(sorted(known, key=lambda sample: brute_force.digest(sample[0])), 1, 25))
     epochs = [epoch for epoch, _, _ in heads]
     scores = {name: [(weights @ x + bias)[0] for _, weights, bias in heads] for name, x in features.items()}

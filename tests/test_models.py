@@ -97,8 +97,8 @@ def test_512_stored_features_train_and_submit_as_the_images_do(spark, awkward, a
     backbone = onnx_backbone(spark, str(network))
     store_features(awkward["xray_images"], backbone, f"{tmp_path}/features")
     direct = train_and_submit(*lists, Archive(awkward["xray_images"]), backbone, f"{tmp_path}/direct")
-    stored = train_and_submit_from_features(*lists, read_feature_table(spark, f"{tmp_path}/features"), f"{tmp_path}/run")
-    assert_same_rows(stored, rows_of(direct))
+    stored = read_feature_table(spark, f"{tmp_path}/features")
+    assert_same_rows(train_and_submit_from_features(*lists, stored, f"{tmp_path}/run"), rows_of(direct))
 
 
 @pytest.mark.parametrize("batch", [1, "n"])

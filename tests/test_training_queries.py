@@ -118,7 +118,9 @@ def test_train_each_condition(spark, data_dir, brute):
 def submitted_rows(brute, features: dict) -> list[tuple]:
     epoch, weights, bias = brute_force.kept_head(brute.samples("all", features), 9, 2)
     scores = {path: weights @ vector + bias for path, vector in features.items()}
-    return [(row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()]
+    return [
+        (row["row_no"], row["id_list"], row["id"], epoch, *scores.get(row["at"], [None] * 9)) for row in brute.ids()
+    ]
 
 
 def test_train_and_submit(spark, data_dir, brute):
