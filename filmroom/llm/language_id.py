@@ -113,8 +113,8 @@ def fit_languages(docs: DataFrame, sample_rows: int = 256, excerpt_chars: int =
     """Learn from the rows that have both ``text`` and ``lang``. Copies of a text count once.
 
     The sample is bounded: per language, the ``sample_rows`` texts of lowest hash each give ``excerpt_chars``
-    characters from their middle. Many short excerpts keep one odd or mislabelled text from shaping a language.
-    More than ``MAX_LANGUAGES`` labels are an error.
+    characters from their middle. Many short excerpts keep one odd text from shaping a language, and those that
+    read as another language are set aside. More than ``MAX_LANGUAGES`` labels are an error.
     """
     middle = F.greatest(F.lit(0), F.length("text") - excerpt_chars) / 2
     excerpts = docs.where("lang IS NOT NULL AND text != ''").select(
@@ -129,7 +129,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = 256, excerpt_chars: int =
         by_language[language].append(excerpt)
     if len(by_language) > MAX_LANGUAGES:
         raise ModelError(f"lang has more than {MAX_LANGUAGES} different values")
-    return LanguageModel({language: " ".join(parts) for language, parts in by_language.items()})
+    return LanguageModel(_without_strays(by_language))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,6 +153,21 @@ def keep_identified(
     return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
 
 
+def _without_strays(excerpts: Mapping[str, list[str]]) -> dict[str, str]:
+    """Each language's sample, without the excerpts that a model of the other half of them gives to another language.
+
+    A single foreign quotation in a sample would make that sample a fair match for all texts of that language.
+    """
+    kept = defaultdict(list)
+    for half in (0, 1):
+        judge = LanguageModel({language: " ".join(own[1 - half :: 2]) for language, own in excerpts.items()})
+        for language, own in excerpts.items():
+            verdicts, _ = judge.predict(pa.array(own[half::2], pa.string()))
+            kept[language] += [text for text, verdict in zip(own[half::2], verdicts.to_pylist()) if verdict == language]
+    # Where most would go, the halves were too small to judge.
+    return {name: " ".join(kept[name] if 2 * len(kept[name]) > len(own) else own) for name, own in excerpts.items()}
+
+
 def _in_stretches(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into padded columns of ``STRETCH_BYTES``, and the text that each column belongs to."""
     counts = -(-lengths // STRETCH_BYTES)

@@ -44,6 +44,13 @@ def test_a_tie_goes_to_the_first_language(frame):
     assert identify_language(frame([(1, "the fox")]), model).first()[2:] == ("a", 0.5)
 
 
+def test_a_mislabelled_text_does_not_enter_its_languages_sample(frame):
+    rows = [(n, f"{n} {text}", lang) for n in range(6) for text, lang in ((ENGLISH, "en"), (RUSSIAN, "ru"))]
+    stray = " ".join(reversed(RUSSIAN.split()))
+    model = fit_languages(frame([*rows, (9, stray, "en")], schema=SCHEMA))
+    assert identify_language(frame([(1, stray)]), model).first().lang_pred == "ru"
+
+
 def test_empty_tables(frame):
     model = fit_languages(frame([], schema=SCHEMA))
     assert identify_language(frame([(1, ENGLISH)]), model).first()[2:] == ("und", 0)
