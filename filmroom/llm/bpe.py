@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from filmroom.errors import ModelError
 from filmroom.llm import pretokens, ragged
-from filmroom.llm.frames import whole_text, with_computed
+from filmroom.llm.frames import share, whole_text, with_computed
 from filmroom.llm.merging import NEVER, MergeTable
 from filmroom.operators.sizing import MEGABYTE, spread
 
@@ -180,7 +180,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     Null and empty texts have no ids. Every row, repeated or not, keeps its other columns; an existing
     ``token_ids`` is replaced. Only the vocabulary is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     return with_computed(
         spread(docs), [whole_text()], lambda texts: [shared.value.encode(texts)], "token_ids array<int>", _CHUNK_BYTES
     )
@@ -188,7 +188,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add or replace ``decoded``, the text of ``token_ids``. Null lists, null ids and unknown ids give no text."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(rows.sparkSession, vocabulary)
     return with_computed(
         rows, [F.col("token_ids")], lambda ids: [shared.value.decode(ids)], "decoded string", _CHUNK_IDS
     )
@@ -196,7 +196,7 @@ def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one pass through Python."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
         ids = shared.value.encode(texts)

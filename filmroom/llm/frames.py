@@ -1,12 +1,14 @@
 """DataFrame steps that the text operators share."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +40,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def with_count_below(rows: DataFrame, name: str, ascending: Column, value: Column, most: int) -> DataFrame:
     """Add how many of the at most ``most`` sorted numbers in ``ascending`` are below ``value``, by binary search."""
     rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
@@ -70,6 +77,16 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+class _WithCode:
+    """Unpickles as the model itself. Broadcasts use plain pickling, which would only name the model's class."""
+
+    def __init__(self, model: object) -> None:
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
+
+
 def _lengths(column: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return measure(column).fill_null(0).cast(pa.int64()).to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filmroom.errors import ModelError
 from filmroom.llm import ragged
-from filmroom.llm.frames import whole_text, with_computed
+from filmroom.llm.frames import share, whole_text, with_computed
 from filmroom.operators.sizing import MEGABYTE, spread
 
 UNDETERMINED = "und"
@@ -139,7 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     goes to the language that sorts first. Every row, repeated or not, keeps its other columns; existing columns
     of these two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     schema = "lang_pred string, score double"
     return with_computed(spread(docs), [whole_text()], lambda texts: shared.value.predict(texts), schema, _CHUNK_BYTES)
 

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from filmroom.errors import ModelError
 from filmroom.llm import ragged
-from filmroom.llm.frames import whole_text, with_computed
+from filmroom.llm.frames import share, whole_text, with_computed
 from filmroom.llm.merging import MergeTable
 from filmroom.operators.sizing import MEGABYTE, spread
 
@@ -82,7 +82,7 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     Null and empty texts have 0. Strings such as ``<s>`` are ordinary text. Every row, repeated or not, keeps
     its other columns; an existing ``n_tokens`` is replaced. Only the vocabulary is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = share(docs.sparkSession, counter)
     return with_computed(
         spread(docs), [whole_text()], lambda texts: [shared.value.count(texts)], "n_tokens bigint", _CHUNK_BYTES
     )
