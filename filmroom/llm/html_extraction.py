@@ -168,7 +168,7 @@ def _one_per_article(pages: list[Element]) -> list[Element]:
 
 
 def _spare_containers(element: Element, in_article: bool = False) -> bool:
-    """Undo hints that would drop the article itself, as ``<div class="has-sidebar">`` or a page-wide form would.
+    """Undo hints that would drop the article itself, as ``<div class="sidebar-left">`` or a page-wide form would.
 
     Such a block holds a ``main`` element, or the headline and far more text. An article's own header keeps just
     its headline. Returns whether the element holds one of the two.

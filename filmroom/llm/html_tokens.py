@@ -22,6 +22,8 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# A name that begins with one of these, such as "has-sidebar" or "tag-social", says nothing of the element's part.
+_QUALIFIERS = frozenset("category has no tag with".split())
 
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 _ENDED_BY = {
@@ -77,6 +79,7 @@ class Element:
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
         words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
         self.label = "-".join([self.tag, *words[0]]) if words else self.tag
+        words = [name for name in words if _QUALIFIERS.isdisjoint(name[:1])]
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         self.furniture |= hidden or not all(map(_FURNITURE_WORDS.isdisjoint, words))
         self.announces_content |= not all(map(_CONTENT_WORDS.isdisjoint, words))

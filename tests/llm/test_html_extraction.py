@@ -22,7 +22,7 @@ LAYOUTS = {
     "semantic": """<header><h1>Daily</h1></header><nav>{menu}</nav>{notice}<main><article><header><h1>{title}</h1>
         <p>by someone</p></header>{body}<div class="share-bar">Share</div><footer>Filed under news</footer></article>
         <section id="comments">{comments}</section></main><aside>{advert}</aside><footer>Imprint</footer>""",
-    "classes": """<form id="page"><div class="layout has-sidebar"><div id="topMenu">{menu}</div>{notice}
+    "classes": """<form id="page"><div class="layout sidebar-left"><div id="topMenu">{menu}</div>{notice}
         <div class="post"><h1>{title}</h1>{body}<div class="adBox">{advert}</div></div>
         <div class="sidebar">{advert}</div><div class="comment-list">{comments}</div></div></form>""",
     "opaque": """<div class="qa">{menu}</div>{notice}<div class="qb"><div class="qc"><h1>{title}</h1>
@@ -100,11 +100,12 @@ def test_a_wrapper_accepts_every_page_that_it_was_inferred_from(pages):
         ('<P title="a > b">x<script>var t="</p><p>no";</script><!-- <p>no --><style>p{}</style>y</div></P>', "xy"),
         ("<nav>only a menu</nav><form><p>and a form</p></form>", ""),
         ("<article><p>seen</p><p hidden>unseen</p><p>cut off<a href='", "seen cut off"),
+        ('<article class="post tag-social"><h2>a</h2><p>b</article><div class="social">c</div>', "a b"),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
         ("text" + "<a " * 100_000, "text"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_removed_and_mended(source, text):
     assert read(source) == [text]
