@@ -37,7 +37,7 @@ def test_a_fit_gives_the_same_bits_when_tasks_fail_and_the_cache_is_lost(spark):
             return super().gradient(*arguments)
 
     features = F.array(F.sin("id"), F.cos("id")).alias("features")
-    samples = spark.range(200).select(F.col("id").alias("row_no"), F.lit("train").alias("split"), features)
+    samples = spark.range(900).select(F.col("id").alias("row_no"), F.lit("train").alias("split"), features)
     samples = samples.withColumn("y", F.expr("signum(features[0])"))
 
     def fit(architecture, between_epochs):
