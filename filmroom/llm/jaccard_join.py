@@ -17,7 +17,7 @@ from filmroom.llm import shingles
 from filmroom.llm.blocks import TextBlocks
 from filmroom.llm.components import connected_components
 from filmroom.llm.frames import digest, stored, whole_text
-from filmroom.operators.joins import attach, lookup
+from filmroom.operators.joins import KeyFilter, attach, lookup
 
 # A shingle's texts are compared in tiles of about this many on each side, so that no task gets a crowded one whole.
 TILE_TEXTS = 512
@@ -86,7 +86,7 @@ def _link(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     sets = profiles.where("size(shared) > 0").select("node", "size", "shared")
     entries = profiles.select("node", "size", F.col("node").alias("root"), F.inline("prefix"))
     judged, before = None, None
-    lists = _open_lists(entries)
+    lists = stored(_open_lists(entries), "prefix-lists")
     while True:
         entries = lookup(entries, lists.select("shingle", "pivot", "pivot_root"), "shingle", ["node"], "inner")
         meetings = entries.where("root != pivot_root").select(F.struct(*_ENTRY).alias("x"), F.col("pivot").alias("y"))
@@ -156,9 +156,10 @@ def _verify(meetings: DataFrame, sets: DataFrame, threshold: Fraction, judged: D
     pairs = meetings.selectExpr("least(x.node, y.node) AS left", "greatest(x.node, y.node) AS right").distinct()
     if judged is not None:
         pairs = pairs.join(judged, ["left", "right"], "left_anti")
-    pairs = stored(pairs, "candidate-pairs")
+    pairs = candidates = stored(pairs, "candidate-pairs")
     for end, other in (("left", "right"), ("right", "left")):
-        pairs = lookup(pairs, sets.toDF(end, f"{end}_size", f"{end}_set"), end, [other], "inner")
+        needed = KeyFilter(candidates.select(end)).maybe_in(sets, ["node"])
+        pairs = lookup(pairs, needed.toDF(end, f"{end}_size", f"{end}_set"), end, [other], "inner")
     part, whole = threshold.numerator, threshold.denominator
     linked = f"{whole + part}L * size(array_intersect(left_set, right_set)) >= {part} * (left_size + right_size)"
     verdicts = stored(pairs.selectExpr("left", "right", f"{linked} AS linked"), "verified-pairs")
