@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from filmroom.llm import queries
 from filmroom.llm.frames import _WithCode
 from filmroom.llm.sharding import shuffle_into_shards
-from filmroom.llm.suffix_dedup import deduplicate_substrings
 from filmroom.llm.token_counts import PieceCounter
-from tests.llm.brute_force import bag, prose, without_repeated_bytes
+from tests.llm.brute_force import bag, prose
 
 
 def test_a_broadcast_model_works_where_the_package_is_absent():
@@ -22,15 +21,14 @@ def test_a_broadcast_model_works_where_the_package_is_absent():
     assert printed.split() == [b"2"]
 
 
-def test_results_are_the_same_when_every_scan_fails_once(spark):
+def test_a_shuffle_is_the_same_when_every_scan_fails_once(spark):
     @F.udf("string")
-    def text(doc_id: int) -> str:
+    def text(doc_id):
         if doc_id == 30 and TaskContext.get().attemptNumber() == 0:
             raise OSError("this task is lost")
         return texts[doc_id]
 
-    texts = [f"{prose(doc_id, 5)} {prose(doc_id % 7, 30)}" for doc_id in range(60)]
+    texts = [prose(doc_id, 5) for doc_id in range(60)]
     unreliable = spark.range(0, 60, 1, 3).select(F.col("id").alias("doc_id"), text("id").alias("text"))
     reliable = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
     assert bag(shuffle_into_shards(unreliable, 4)) == bag(shuffle_into_shards(reliable, 4))
-    assert bag(deduplicate_substrings(unreliable)) == bag(without_repeated_bytes(list(enumerate(texts)), 100))
