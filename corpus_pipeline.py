@@ -1,19 +1,24 @@
 """From raw documents to token ids: identify languages, cut repeats, drop near copies and benchmark leaks, encode.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, whatever
-their names. Each result is written to the shared folder and read back, so a lost executor costs part of one stage.
+their names. Each result is written as Parquet and read back, so a lost executor costs part of one stage.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmroom.llm import bpe
 from filmroom.llm.decontamination import drop_contaminated
-from filmroom.llm.frames import stored, whole_text
+from filmroom.llm.frames import whole_text
 from filmroom.llm.jaccard_join import drop_near_duplicates
 from filmroom.llm.language_id import fit_languages, keep_identified
 from filmroom.llm.line_dedup import deduplicate_lines
 from filmroom.llm.queries import read_table, tokenizer_file
+from filmroom.session import build_session, scratch_folder
+from filmroom.sources.run_folder import RunFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +73,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    They are written below ``output``, by default a new part of the shared folder. Given the same ``output`` again,
+    a run keeps the stages that finished.
+    """
+    folder = RunFolder(spark, output or scratch_folder(spark, "corpus")).claim(tables=sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = folder.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and tell how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; give it again to continue after a stop")
+    options = parser.parse_args()
+    spark = build_session()
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {RunFolder(spark, options.output).read(name).count()} documents")
+
+
+if __name__ == "__main__":
+    main()
