@@ -25,16 +25,18 @@ _PARTIALS = pa.schema({"key": pa.int32(), "start": pa.int64(), "task": pa.int32(
 Terms = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
-def sum_arrays(rows: DataFrame, terms: Terms, result_values: int) -> dict[int, np.ndarray]:
+def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | None = None) -> dict[int, np.ndarray]:
     """Sum, per key, the flat arrays that ``terms`` gives for each Arrow batch of ``rows``.
 
     Each task keeps one running total per key. The totals are merged on the executors, in a tree, until
     what is left fits ``COLLECT_BYTES``; ``result_values`` bounds the numbers in the result. Long arrays are
     merged in slices, so no group outgrows a task. Additions follow task order, so the same partitions
-    give the same bits. Small partitions are read together, but no task takes on more than about ``TASK_BYTES``.
+    give the same bits. Unless the number of ``tasks`` is given, small partitions are read together, but no task
+    takes on more than about ``TASK_BYTES``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(_FEWEST_TASKS, _TASKS_PER_CORE * cores, source_bytes(rows) // TASK_BYTES + 1), 2**31 - 1)
+    if tasks is None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(_FEWEST_TASKS, _TASKS_PER_CORE * cores, source_bytes(rows) // TASK_BYTES + 1), 2**31 - 1)
 
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
