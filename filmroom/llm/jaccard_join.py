@@ -8,6 +8,7 @@ connects most groups in linear work. After that, only texts that are not yet con
 out could not have changed a component.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,22 @@ from filmroom.operators.joins import KeyFilter, attach, lookup
 # A shingle's texts are compared in tiles of about this many on each side, so that no task gets a crowded one whole.
 TILE_TEXTS = 512
 
-# Another round of pivots pays while more than this many meetings per prefix entry are still to come.
+# New pivots are chosen while more than this many meetings per prefix entry are still to come, provided that the
+# last ones left no more than this share of the meetings before them.
 MEETINGS_PER_ENTRY = 32
+_WORTHWHILE_REST = 0.75
 
 _ENTRY = ("position", "node", "size", *shingles.SIGNATURE)
 
 
+@dataclass(frozen=True)
+class JoinedTexts:
+    """``members(doc_id, text_id)`` for every row, and ``links(left_id, right_id, similarity)`` between ``text_id``s."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For every row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
 
@@ -37,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     A null or wordless text has no shingles, links with nothing and keeps its own id. Repeated rows each get a
     row. A row without an id joins its group but cannot name it. Other columns are ignored.
     """
-    return _groups(docs, shingle_words, threshold).drop("digest")
+    return _groups(docs, shingle_words, threshold).drop("digest", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -46,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Among texts of the same id the smallest digest stays, and among rows equal in id and text any one. Rows
     without words are in no group, and all stay.
     """
-    members = _groups(docs, shingle_words, threshold, "root").where("n_shingles > 0")
+    members = _groups(docs, shingle_words, threshold).where("n_shingles > 0")
     members = members.groupBy("root", F.struct("doc_id", "digest").alias("key")).count()
     members = stored(members, "group-members")
     order = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
@@ -59,7 +70,24 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return judged.where("stays IS NULL").union(judged.where("stays").dropDuplicates(["key"])).select("row.*")
 
 
-def _groups(docs: DataFrame, width: int, threshold: float, *more: str) -> DataFrame:
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> JoinedTexts:
+    """Every link between two different texts, once, with its exact similarity. A text is named by its smallest id.
+
+    Links and odd rows are as in :func:`near_duplicate_groups`. Prefer that where groups are enough: a thousand near
+    copies have half a million links.
+    """
+    corpus, profiles, least = _profile(docs, shingle_words, threshold)
+    entries = _prefix_entries(profiles)
+    meetings = _remaining_meetings(entries, stored(_open_lists(entries), "prefix-lists"), least)
+    links = _verify(meetings, profiles, least, None).where("linked")
+    for end, other in (("left", "right"), ("right", "left")):
+        links = lookup(links, profiles.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end, [other], "inner")
+    members = lookup(corpus.members, profiles.selectExpr("digest", "doc_id AS text_id"), "digest", ["doc_id"], "inner")
+    return JoinedTexts(members.select("doc_id", "text_id"), links.select("left_id", "right_id", "similarity"))
+
+
+def _profile(docs: DataFrame, width: int, threshold: float) -> tuple[TextBlocks, DataFrame, Fraction]:
+    """The corpus, the stored profile of each different text, and the threshold free of binary rounding."""
     least = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or not 0 < least <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -69,28 +97,34 @@ def _groups(docs: DataFrame, width: int, threshold: float, *more: str) -> DataFr
         lambda block, tally: shingles.profiles(block, tally, width, least),
         shingles.PROFILE,
     )
-    profiles = stored(profiles, "shingle-profiles")
+    return corpus, stored(profiles, "shingle-profiles"), least
+
+
+def _prefix_entries(profiles: DataFrame) -> DataFrame:
+    """One row per text and shared shingle of its prefix. At first every text is the root of its own component."""
+    return profiles.select("node", "size", F.col("node").alias("root"), F.inline("prefix"))
+
 
+def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    corpus, profiles, least = _profile(docs, width, threshold)
     texts = profiles.select("node", "digest", "doc_id", "size").join(_link(profiles, least), "node", "left")
     texts = stored(texts.withColumn("root", F.coalesce("root", "node")), "text-groups")
     names = texts.groupBy("root").agg(F.min("doc_id").alias("first_id"))
     named = lookup(texts.drop("doc_id"), names, "root", ["node"], "inner")
     component = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return lookup(corpus.members, named, "digest", ["doc_id"], "inner").select(
-        "doc_id", "digest", F.col("size").alias("n_shingles"), component.alias("component_id"), *more
+        "doc_id", "digest", "root", F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
 
 def _link(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """``(node, root)`` for each text that is connected to an earlier one."""
-    sets = profiles.where("size(shared) > 0").select("node", "size", "shared")
-    entries = profiles.select("node", "size", F.col("node").alias("root"), F.inline("prefix"))
-    judged, before = None, None
+    entries, judged, before = _prefix_entries(profiles), None, None
     lists = stored(_open_lists(entries), "prefix-lists")
     while True:
         entries = lookup(entries, lists.select("shingle", "pivot", "pivot_root"), "shingle", ["node"], "inner")
         meetings = entries.where("root != pivot_root").select(F.struct(*_ENTRY).alias("x"), F.col("pivot").alias("y"))
-        judged = _verify(meetings.where(_may_link(threshold)), sets, threshold, judged)
+        judged = _verify(meetings.where(_may_link(threshold)), profiles, threshold, judged)
         roots = connected_components(judged.where("linked"))
 
         entries = entries.where("node != pivot.node").select("shingle", *_ENTRY).join(roots, "node", "left")
@@ -99,8 +133,8 @@ def _link(profiles: DataFrame, threshold: Fraction) -> DataFrame:
         to_come, listed = lists.selectExpr("sum(double(texts) * (texts - major.texts))", "sum(texts)").first()
         if not listed:
             return roots
-        if to_come <= MEETINGS_PER_ENTRY * listed or (before and to_come > 0.75 * before):
-            judged = _verify(_remaining_meetings(entries, lists, threshold), sets, threshold, judged)
+        if to_come <= MEETINGS_PER_ENTRY * listed or (before and to_come > _WORTHWHILE_REST * before):
+            judged = _verify(_remaining_meetings(entries, lists, threshold), profiles, threshold, judged)
             return connected_components(judged.where("linked"))
         before = to_come
 
@@ -151,16 +185,18 @@ def _may_link(threshold: Fraction) -> Column:
     return F.expr(f"{length} AND {positional} AND {suffix}")
 
 
-def _verify(meetings: DataFrame, sets: DataFrame, threshold: Fraction, judged: DataFrame | None) -> DataFrame:
-    """Extend ``judged(left, right, linked)`` by the pairs of ``meetings`` that it does not hold yet."""
+def _verify(meetings: DataFrame, profiles: DataFrame, threshold: Fraction, judged: DataFrame | None) -> DataFrame:
+    """Extend ``judged(left, right, similarity, linked)`` by the pairs of ``meetings`` that it does not hold yet."""
     pairs = meetings.selectExpr("least(x.node, y.node) AS left", "greatest(x.node, y.node) AS right").distinct()
     if judged is not None:
         pairs = pairs.join(judged, ["left", "right"], "left_anti")
     pairs = candidates = stored(pairs, "candidate-pairs")
+    sets = profiles.where("size(shared) > 0").select("node", "size", "shared")
     for end, other in (("left", "right"), ("right", "left")):
         needed = KeyFilter(candidates.select(end)).maybe_in(sets, ["node"])
         pairs = lookup(pairs, needed.toDF(end, f"{end}_size", f"{end}_set"), end, [other], "inner")
-    part, whole = threshold.numerator, threshold.denominator
-    linked = f"{whole + part}L * size(array_intersect(left_set, right_set)) >= {part} * (left_size + right_size)"
-    verdicts = stored(pairs.selectExpr("left", "right", f"{linked} AS linked"), "verified-pairs")
+    common = "bigint(size(array_intersect(left_set, right_set))) AS common"
+    measured = pairs.selectExpr("*", common).withColumn("either", F.expr("left_size + right_size - common"))
+    linked = f"{threshold.denominator} * common >= {threshold.numerator} * either AS linked"
+    verdicts = stored(measured.selectExpr("left", "right", "common / either AS similarity", linked), "verified-pairs")
     return verdicts if judged is None else judged.union(verdicts)

@@ -1,13 +1,14 @@
 """Near-duplicate groups, against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from filmroom.llm import jaccard_join, queries
 from filmroom.llm.components import connected_components
-from filmroom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.llm.brute_force import bag, jaccard_groups, prose
+from filmroom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tests.llm.brute_force import bag, jaccard_groups, prose, shingle_set
 
 LONG = prose(1, 120_000)
 WORDS = prose(2, 400).split()
@@ -63,6 +64,17 @@ def test_no_link_is_lost_among_borderline_variants(frame, monkeypatch, no_broadc
     assert bag(near_duplicate_groups(frame(rows), width, threshold)) == bag(jaccard_groups(rows, width, threshold))
 
 
+def test_the_full_join_has_every_link_between_different_texts_once(frame, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 8)
+    texts = [text for seed in range(3) for text in variants(seed, 50, 90, 5, 2)] + [""]
+    joined = similar_pairs(frame(list(enumerate([*texts, None]))))
+    sets = {texts.index(text): shingle_set(text, 5) for text in texts}
+    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    expected = [(*pair, similarity) for pair, similarity in likeness.items() if similarity >= 0.8]
+    assert bag((*sorted(row[:2]), row.similarity) for row in joined.links.collect()) == bag(expected)
+    assert bag(joined.members) == bag(enumerate(map(texts.index, [*texts, ""]))) and len(expected) > 200
+
+
 def test_a_large_group_of_near_copies_needs_few_pairs_each_verified_once(frame, monkeypatch):
     tables, verify = [], jaccard_join._verify
     monkeypatch.setattr(jaccard_join, "_verify", lambda *arguments: tables.append(verify(*arguments)) or tables[-1])
