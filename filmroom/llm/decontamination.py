@@ -2,21 +2,22 @@
 
 Every window of a benchmark item is a set of word shingles, ordered by how often they occur in the corpus. An
 occurrence of the window holds all of them, so the necessary prefix is the single rarest shingle. Documents are
-joined on that token as they are scanned, candidates that cannot fit are cut by length and position, and the
-rest are compared word by word. Only matches are shuffled.
+joined on that token, candidates that cannot fit are cut by length and position, and the rest are compared word
+by word. A Bloom filter of bounded size sifts the shingles as they are scanned, so however large the benchmark
+is, no text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmroom.llm import spans
-from filmroom.llm.frames import document_key
-from filmroom.operators.joins import attach
+from filmroom.llm.frames import document_key, stored
+from filmroom.operators.joins import KeyFilter, attach
 from filmroom.operators.sizing import spread
 from filmroom.session import materialise
 
 # Words are runs of ASCII letters and digits, and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]++"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -36,7 +37,9 @@ def find_contamination(
     return _hits(docs, benchmark, window_words, shingle_words).select("key.doc_id", "*").drop("key")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
+) -> DataFrame:
     """The unchanged rows, repeated ones included, in which :func:`find_contamination` hits no word."""
     hit = _hits(docs, benchmark, window_words, shingle_words).where("n_hit > 0").select("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -48,12 +51,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_word
     windows = windows.withColumn("width", F.least(F.size("window"), F.lit(shingle_words)))
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [shingle_words]
     shingles = _document_shingles(spread(docs.select("doc_id", "text")), widths)
+    prefixes = materialise(_prefixes(windows, shingles, widths))
 
-    # A shuffled join carries just the words that a window around the shingle can reach.
+    # Position 0 passes the filter under a key of its own, so that every document has a row.
+    wanted = prefixes.select("shingle").union(docs.sparkSession.range(0, 1, 1, 1))
+    sifted = KeyFilter(wanted).maybe_in(shingles, ["if(at = 0, 0L, shingle)"])
     reach = F.least("at", F.lit(window_words - 1))
     context = F.slice("words", F.col("at") - reach + 1, reach + window_words)
-    probes = shingles.select("key", "n_words", "at", "shingle", context.alias("context"))
-    candidates = attach(probes, _prefixes(windows, shingles, widths), "shingle", ["key", "at"])
+    probes = stored(sifted.select("key", "n_words", "at", "shingle", context.alias("context")), "probes")
+    candidates = attach(probes, prefixes, "shingle", ["key", "at"])
 
     start, size = F.col("at") - F.col("offset"), F.size("window")
     fits = (size <= F.col("n_words")) & start.between(0, F.col("n_words") - size)
@@ -108,8 +114,7 @@ def _prefixes(windows: DataFrame, shingles: DataFrame, widths: list[int]) -> Dat
     """Each window under its rarest shingle. A window with a shingle that the corpus lacks cannot occur."""
     offsets = F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width")))
     tokens = windows.withColumn("offset", offsets).select("*", _shingle("window", "offset", widths))
-    wanted = tokens.select("shingle").distinct()
-    counts = attach(shingles.select("key", "at", "shingle"), wanted, "shingle", ["key", "at"], "left_semi")
-    counted = tokens.join(counts.groupBy("shingle").count(), "shingle", "left").fillna(0, "count")
+    counts = KeyFilter(tokens.select("shingle")).maybe_in(shingles, ["shingle"]).groupBy("shingle").count()
+    counted = tokens.join(counts, "shingle", "left").fillna(0, "count")
     rarest = counted.groupBy("window", "item_ids").agg(F.min(F.struct("count", "offset", "shingle")).alias("rarest"))
     return rarest.where("rarest.count > 0").select("rarest.shingle", "rarest.offset", "window", "item_ids")
