@@ -1,11 +1,16 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and their permuted common prefixes."""
 
+from itertools import pairwise
+
 import numpy as np
 
 from filmroom.llm import ragged
 
 _COMPARED_AT_ONCE = 1 << 16
 
+# A step of array operations costs about as much as placing this many suffixes one by one.
+_WORTH_A_STEP = 500
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, in linear time. The last symbol must be the only 0."""
@@ -52,17 +57,43 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     # An empty place holds 0, the one suffix that induces nothing.
     suffixes = np.zeros(len(symbols), np.int32)
     suffixes[ragged.positions(bounds[1:] - seeded, seeded)] = seeds[np.argsort(symbols[seeds], kind="stable")]
-    places = suffixes.data
-    for induced, scan, free, step in ((~smaller, places, bounds[:-1], 1), (smaller, places[::-1], bounds[1:] - 1, -1)):
-        bucket_before, free = np.roll(symbols * induced, 1).data, free.tolist()
-        for suffix in scan:
-            if bucket := bucket_before[suffix]:
-                place = free[bucket]
-                places[place] = suffix - 1
-                free[bucket] = place + step
+    # A bucket takes a step for each symbol of its longest run.
+    runs, longest = ragged.run_offsets(symbols), np.zeros(len(seeded), np.int64)
+    np.maximum.at(longest, symbols[runs[:-1]], np.diff(runs) + 1)
+    scan = _scan_by_bucket if longest.sum() * _WORTH_A_STEP < len(symbols) else _scan_by_suffix
+    scan(suffixes, np.roll(symbols * ~smaller, 1), bounds)
+    # The way back is the way forwards on the reversed array, with the buckets renumbered to match.
+    mirrored = (len(seeded) - symbols) * (smaller & (symbols > 0))
+    scan(suffixes[::-1], np.roll(mirrored, 1), np.append(0, len(symbols) - bounds[::-1]))
     return suffixes
 
 
+def _scan_by_suffix(suffixes: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> None:
+    """Each suffix puts its predecessor into the next free place of ``bucket_before``, unless that is 0."""
+    places, buckets, free = suffixes.data, bucket_before.data, bounds.tolist()
+    for suffix in places:
+        if bucket := buckets[suffix]:
+            place = free[bucket]
+            places[place] = suffix - 1
+            free[bucket] = place + 1
+
+
+def _scan_by_bucket(suffixes: np.ndarray, bucket_before: np.ndarray, bounds: np.ndarray) -> None:
+    """The same for few, large buckets: all that a bucket holds so far induces in one step."""
+    free = bounds.copy()
+    for bucket, (start, end) in enumerate(pairwise(bounds.tolist())):
+        while start < end:
+            stop = free[bucket] if start < free[bucket] else end
+            sources = suffixes[start:stop]
+            targets = bucket_before[sources]
+            order = targets.argsort(kind="stable")[len(targets) - np.count_nonzero(targets) :]
+            runs = ragged.run_offsets(targets[order])
+            filled, counts = targets[order[runs[:-1]]], np.diff(runs)
+            suffixes[ragged.positions(free[filled], counts)] = sources[order] - 1
+            free[filled] += counts
+            start = stop
+
+
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Rank the substrings that run from one leftmost-smaller position to the next. Equal ones share a rank."""
     starts, lengths = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1

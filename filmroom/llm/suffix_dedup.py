@@ -29,6 +29,7 @@ HOME_BYTES = 1 << 20
 # Texts are cut into stretches of this many starts, which bounds a fragment however long its text is.
 STRETCH_STARTS = 1 << 15
 
+_TASK_BYTES = 1 << 21
 _CACHED_BYTES = 1 << 16
 _FRAGMENT = "home bigint, doc_id bigint, digest binary, start int, content binary"
 _FINDING = "doc_id bigint, digest binary, start int, end int, undecided binary"
@@ -76,6 +77,9 @@ def _find_repeats(fragments: DataFrame, length: int) -> DataFrame:
     part = F.pmod(F.xxhash64("digest", "start"), F.col("parts"))
     shard = F.pmod(F.xxhash64("home", part), F.lit(total // SHARD_BYTES + 1))
     sharded = attach(fragments, crowded, "home", ["digest", "start"]).withColumn("shard", shard)
+    # Sorting costs far more than its bytes suggest, so Spark is not left to merge these tasks.
+    tasks = max(total // _TASK_BYTES, fragments.sparkSession.sparkContext.defaultParallelism)
+    sharded = sharded.repartition(tasks, "shard")
     findings = sharded.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, length), _FINDING)
     findings = stored(findings, "repeats")
 

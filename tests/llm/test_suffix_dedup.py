@@ -3,8 +3,10 @@
 import os
 import random
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,13 +16,15 @@ from filmroom.llm.suffix_dedup import deduplicate_substrings
 from tests.llm.brute_force import bag, prose, without_repeated_bytes
 
 
+@pytest.mark.parametrize("step_cost", [0, 10**6], ids=["by bucket", "by suffix"])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.lists(st.integers(1, 3), max_size=6), st.integers(1, 9)), max_size=8))
-def test_induced_sorting_and_common_prefixes(repeats):
+def test_induced_sorting_and_common_prefixes(step_cost, repeats):
     text = [symbol for unit, times in repeats for symbol in unit * times] + [0]
     order = sorted(range(len(text)), key=lambda start: text[start:])
     common = [0] + [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
-    suffixes = suffix_array(np.array(text, np.uint16))
+    with patch("filmroom.llm.induced_sorting._WORTH_A_STEP", step_cost):
+        suffixes = suffix_array(np.array(text, np.uint16))
     assert suffixes.tolist() == order
     assert permuted_lcp(np.array(text, np.uint16), suffixes)[suffixes].tolist() == common
 
