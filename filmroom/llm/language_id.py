@@ -119,16 +119,20 @@ def fit_languages(docs: DataFrame, sample_rows: int = 256, excerpt_chars: int =
     middle = F.greatest(F.lit(0), F.length("text") - excerpt_chars) / 2
     excerpts = docs.where("lang IS NOT NULL AND text != ''").select(
         "lang",
-        F.xxhash64("text").alias("draw"),
+        (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"),
         F.make_valid_utf8(F.substring("text", middle.cast("int") + 1, excerpt_chars)).alias("excerpt"),
     )
-    ranked = excerpts.withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= sample_rows).distinct().limit(MAX_LANGUAGES * sample_rows + 1)
+    sizes = dict(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ModelError(f"lang has more than {MAX_LANGUAGES} different values")
+
+    # Only a little more than the sample is ranked, so a language's task does not grow with the corpus.
+    size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())))[F.col("lang")]
+    lowest = excerpts.where(F.col("draw") * size < 2 * sample_rows + 64).distinct()
+    ranked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     by_language = defaultdict(list)
-    for language, _, excerpt, _ in sorted(sample.collect()):
+    for language, _, excerpt, _ in sorted(ranked.where(F.col("rank") <= sample_rows).collect()):
         by_language[language].append(excerpt)
-    if len(by_language) > MAX_LANGUAGES:
-        raise ModelError(f"lang has more than {MAX_LANGUAGES} different values")
     return LanguageModel(_without_strays(by_language))
 
 
