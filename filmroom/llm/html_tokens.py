@@ -97,7 +97,7 @@ def parse(source: str) -> Element:
                 stack[-1].chars += element.chars
                 stack[-1].link_chars += element.link_chars
 
-    parts = [*_MARKUP.split(source.removeprefix("﻿")), None, "/", "p", ""]
+    parts = [*_MARKUP.split(source.removeprefix("\ufeff")), None, "/", "p", ""]
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
         if text:
             pieces.append(html.unescape(text))

@@ -54,8 +54,9 @@ def test_odd_rows(frame):
     assert bag(groups) == bag(jaccard_groups(ODD_ROWS, 5, 0.8))
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (1, 0.7)])
-def test_no_link_is_lost_among_borderline_variants(frame, monkeypatch, no_broadcasts, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "meetings"), [(4, 0.85, 1000), (1, 0.7, 0)])
+def test_no_link_is_lost_among_borderline_variants(frame, monkeypatch, no_broadcasts, width, threshold, meetings):
+    monkeypatch.setattr(jaccard_join, "MEETINGS_PER_ENTRY", meetings)
     monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 8)
     monkeypatch.setattr("filmroom.llm.blocks.BLOCK_BYTES", 8000)
     texts = [text for seed in range(4) for text in variants(seed, 60, 12 * width, 9, 2)]

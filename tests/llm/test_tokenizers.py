@@ -16,7 +16,7 @@ from filmroom.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.brute_force import bag, prose
 
 PIECES = [" ", "  ", "\n", "\t", "\r\n", "'", "'s", "'ll", "'re", "l", "S", "th", "e", "é", "▁", "1", "23", "日本", "😀"]
-PIECES += ["\0", "\x85", "\xa0", "\x1c", "　", "﻿", "�", "<|endoftext|>", "<s>", "<0x41>", "!", "-", "="]
+PIECES += ["\0", "\x85", "\xa0", "\x1c", "\u3000", "\ufeff", "\ufffd", "<|endoftext|>", "<s>", "<0x41>", "!", "-", "="]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=14).map("".join), min_size=1)
 ODD_ROWS = [
     (1, None),
