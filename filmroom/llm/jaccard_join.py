@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     members = stored(members, "group-members")
     order = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     crowded = members.groupBy("root").agg(F.min(order).alias("first"), F.sum("count").alias("rows")).where("rows > 1")
-    verdicts = lookup(members, crowded, "root", ["key"], "inner").withColumn("stays", order == F.col("first"))
+    verdicts = attach(members, crowded, "root", ["key"], "inner").withColumn("stays", order == F.col("first"))
     verdicts = verdicts.where("NOT stays OR count > 1").select("key", "stays")
 
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest(whole_text()).alias("digest"))
