@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmroom.llm import ragged
-from filmroom.llm.frames import digest, stored, whole_text
+from filmroom.llm.frames import digest, in_small_batches, stored, whole_text
 from filmroom.operators.sizing import MEGABYTE
 
 BLOCK_BYTES = 2 * MEGABYTE
@@ -68,7 +68,7 @@ class TextBlocks:
         size = members.select(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
         blocks = max(-(-size // BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
 
-        thinned = texts.mapInArrow(_without_later_copies, texts.schema)
+        thinned = in_small_batches(texts).mapInArrow(_without_later_copies, texts.schema)
         placed = thinned.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
         copies = Window.partitionBy("block", "digest").orderBy(F.asc_nulls_last("doc_id"))
         numbered = placed.repartition("block").withColumn("copy", F.row_number().over(copies))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmroom.llm import ragged
-from filmroom.llm.frames import whole_text, with_computed
+from filmroom.llm.frames import in_small_batches, whole_text, with_computed
 from filmroom.operators.sizing import MEGABYTE, spread
 
 ENTROPY_LEVELS = 1001
@@ -119,7 +119,8 @@ def fit_digester(docs: DataFrame, window: int = 32) -> Digester:
                 counts += np.bincount(entropy_levels(*padded, window), minlength=len(counts))
         yield pa.record_batch({"level": np.arange(ENTROPY_LEVELS), "windows": counts[:-1]})
 
-    partial = spread(docs.select(whole_text())).mapInArrow(histogram, "level bigint, windows bigint")
+    texts = in_small_batches(spread(docs.select(whole_text())))
+    partial = texts.mapInArrow(histogram, "level bigint, windows bigint")
     counts = dict(partial.groupBy("level").sum("windows").collect())
     rarest_first = np.argsort([counts.get(level, 0) for level in range(ENTROPY_LEVELS)], kind="stable")
     return Digester(window, tuple(np.argsort(rarest_first).tolist()))

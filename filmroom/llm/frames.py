@@ -16,6 +16,7 @@ from filmroom.llm import ragged
 from filmroom.session import scratch_folder
 
 _ROW_OVERHEAD = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -40,6 +41,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few megabytes at a time, unless its user has chosen a batch size.
+
+    A batch is held twice outside the JVM's heap and twice in Python. At Spark's default size, long texts would take
+    over a hundred megabytes per task of the little memory that executors have there.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(model))
@@ -73,7 +85,7 @@ def with_computed(
     function = F.arrow_udf(evaluate, fields).asNondeterministic()
     result = f"_{uuid.uuid4().hex}"
     arguments = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
-    computed = rows.withColumn(result, function(arguments))
+    computed = in_small_batches(rows).withColumn(result, function(arguments))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
