@@ -14,7 +14,7 @@ from filmroom.functions.csv_cells import decimal_cell, integer_cell, split_cells
 from filmroom.functions.expressions import array_of, decoded_uri
 from filmroom.operators.joins import attach
 from filmroom.operators.ordering import Order, dense_index
-from filmroom.session import materialise
+from filmroom.session import stored
 from filmroom.sources.file_trees import FileTree, deal_out
 
 # Taken at the scan, these give a row's place in its file: its split, and its order within the split.
@@ -88,7 +88,7 @@ def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
     )
-    checked = materialise(typed)
+    checked = stored(typed, "csv-records")
     records = checked.where("accepted").drop("accepted", "line_text", "reason")
     return ParsedCsv(
         dense_index(records, Order.by_number("line_no"), ["file_name"]),

@@ -9,7 +9,7 @@ from filmroom.operators.inference import extract_features
 from filmroom.operators.links import ArchiveLayout
 from filmroom.operators.sizing import spread
 from filmroom.queries import images, manifests, runs, scoring
-from filmroom.session import materialise
+from filmroom.session import stored
 from filmroom.sources import stored_models
 from filmroom.sources.manifests import LABEL_COLUMNS, parse_csv
 from tests.helpers import plan_of
@@ -72,7 +72,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
 def test_a_csv_line_is_split_into_cells_once(awkward, monkeypatch):
     plans = []
     monkeypatch.setattr(
-        "filmroom.sources.manifests.materialise", lambda rows: plans.append(plan_of(rows)) or materialise(rows)
+        "filmroom.sources.manifests.stored", lambda rows, name: plans.append(plan_of(rows)) or stored(rows, name)
     )
     parsed = parse_csv(awkward["manifest_lines"], LABEL_COLUMNS)
     everything = "".join([*plans, plan_of(parsed.records), plan_of(parsed.rejected)])
