@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmroom.llm import ragged
-from filmroom.llm.frames import digest, in_small_batches, stored, whole_text
+from filmroom.llm.frames import digest, in_small_batches, whole_text
 from filmroom.operators.sizing import MEGABYTE
+from filmroom.session import stored
 
 BLOCK_BYTES = 2 * MEGABYTE
 

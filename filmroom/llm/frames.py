@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmroom.llm import ragged
-from filmroom.session import scratch_folder
 
 _ROW_OVERHEAD = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
@@ -34,13 +33,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, compressed and with columns that can be skipped."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Have the session send Python a few megabytes at a time, unless its user has chosen a batch size.
 

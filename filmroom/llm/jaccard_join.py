@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from filmroom.llm import shingles
 from filmroom.llm.blocks import TextBlocks
 from filmroom.llm.components import connected_components
-from filmroom.llm.frames import digest, stored, whole_text
+from filmroom.llm.frames import digest, whole_text
 from filmroom.operators.joins import KeyFilter, attach, lookup
+from filmroom.session import stored
 
 # A shingle's texts are compared in tiles of about this many on each side, so that no task gets a crowded one whole.
 TILE_TEXTS = 512

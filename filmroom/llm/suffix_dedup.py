@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from filmroom.llm import ragged, spans
 from filmroom.llm.blocks import Tally, TextBlocks
-from filmroom.llm.frames import digest, stored, whole_text
+from filmroom.llm.frames import digest, whole_text
 from filmroom.llm.induced_sorting import permuted_lcp, suffix_array
 from filmroom.operators.joins import attach
+from filmroom.session import stored
 
 SHARD_BYTES = 1 << 18
 HOME_BYTES = 1 << 20
