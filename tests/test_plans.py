@@ -76,4 +76,4 @@ def test_a_csv_line_is_split_into_cells_once(awkward, monkeypatch):
     )
     parsed = parse_csv(awkward["manifest_lines"], LABEL_COLUMNS)
     everything = "".join([*plans, plan_of(parsed.records), plan_of(parsed.rejected)])
-    assert everything.count("split(") == len(re.findall(r"^\(\d+\) Scan parquet", everything, re.MULTILINE)) == 1
+    assert everything.count("split(") == everything.count("manifest_lines.parquet") == 1
