@@ -3,23 +3,26 @@
 Rows fall into source partitions by hash. How many rows each partition sends to each shard is drawn from the
 distribution that a uniform permutation of all rows would give. Each partition is permuted and cut by those
 counts, the pieces are exchanged, and each shard is permuted again. Rows pass through DataFrame functions only,
-and every draw is a seeded hash of the row, so a retried task deals the same way. Partitions and shards are
-permuted in ranges of a few thousand rows, so no task holds a whole one.
+and every draw is a seeded hash of the row and of its number among its copies, so a retried task deals the same
+way. Partitions and shards are permuted in ranges of a few thousand rows, so no task holds a whole one.
 """
 
 import json
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmroom.llm.frames import with_count_below
+from filmroom.operators.joins import KeyFilter
 from filmroom.operators.ordering import Order, dense_index
+from filmroom.session import stored
 from filmroom.sources import folders
 
 MAX_SHARDS = 1 << 16
 MAX_MATRIX_CELLS = 1 << 20
+COPIES_PER_PIECE = 4096
 
 _PARTITIONS = 64
 _TAIL_DEVIATIONS = 12
@@ -29,23 +32,25 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """Add ``shard``, from 0, and ``slot``, the row's gapless place in it. Shard sizes are at most one row apart.
 
     The result depends on the rows and the seed, not on their order or partitioning. Nulls are values like any
-    other, and a repeated row takes a place for each copy. Other columns are kept; ``shard`` and ``slot`` are
+    other, and each copy of a repeated row draws its own place. Other columns are kept; ``shard`` and ``slot`` are
     replaced. The matrix has at most ``MAX_MATRIX_CELLS`` counts, which bounds what is collected and broadcast.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there can be 1 to {MAX_SHARDS} shards")
     partitions = min(_PARTITIONS, MAX_MATRIX_CELLS // shards)
-    drawn = rows.select(F.struct("*").alias("row"))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), _hashable(drawn)))
-    drawn = drawn.withColumn("source", F.pmod(F.xxhash64("draw"), F.lit(partitions)))
-
-    sizes = dict(drawn.groupBy("source").count().collect())
-    matrix = communication_matrix([sizes.get(source, 0) for source in range(partitions)], shards, seed)
+    hashed = rows.select(F.struct("*").alias("row"))
+    hashed = hashed.withColumn("hash", F.xxhash64(F.lit(seed), _hashable(hashed)))
+    counts = stored(hashed.groupBy("hash").count(), "row-hashes")
+    source = F.pmod(F.xxhash64("hash", "copy"), F.lit(partitions)).alias("source")
+    drawn = _number_copies(hashed, counts.where("count > 1").select("hash")).select("*", source)
+
+    sizes = dict(_unroll(counts.withColumn("end", F.col("count"))).groupBy(source).count().collect())
+    matrix = communication_matrix([sizes.get(number, 0) for number in range(partitions)], shards, seed)
     bounds = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     quotas = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("source", "bounds"))
 
     total = sum(sizes.values())
-    permuted = dense_index(drawn, Order.at_random(seed, ["draw"], total // partitions), ["source"], "turn")
+    permuted = dense_index(drawn, Order.at_random(seed, ["hash", "copy"], total // partitions), ["source"], "turn")
     bounded = permuted.join(F.broadcast(quotas), "source")
     dealt = with_count_below(bounded, "shard", F.col("bounds"), F.col("turn") + 1, shards).drop("bounds")
     placed = dense_index(dealt, Order.at_random(seed, ["source", "turn"], total // shards), ["shard"], "slot")
@@ -91,6 +96,30 @@ def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int)
     return int(counts[0]) + int(cumulative.searchsorted(random.random() * cumulative[-1]))
 
 
+def _number_copies(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the rows of each ``hash`` from 0. Only those of ``repeated`` hashes are moved.
+
+    Equal rows are counted on the map side and then made anew, so their number does not matter to any task.
+    """
+    alone = F.lit(0).cast("long").alias("copy")
+    if repeated.isEmpty():
+        return hashed.select("*", alone)
+    sieve = KeyFilter(repeated)
+    counted = sieve.maybe_in(hashed, ["hash"]).groupBy("row", "hash").count()
+    so_far = Window.partitionBy("hash").orderBy(_hashable(hashed)).rowsBetween(Window.unboundedPreceding, 0)
+    copies = _unroll(counted.withColumn("end", F.sum("count").over(so_far)))
+    return sieve.surely_out(hashed, ["hash"]).select("*", alone).unionByName(copies)
+
+
+def _unroll(counted: DataFrame) -> DataFrame:
+    """Repeat each row for the ``count`` values of ``copy`` below ``end``, in pieces that go to different tasks."""
+    firsts = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1, F.lit(COPIES_PER_PIECE))
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = counted.withColumn("first", F.explode(firsts)).repartition(tasks, "hash", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_PIECE, "end") - 1)
+    return pieces.withColumn("copy", F.explode(numbers)).drop("count", "end", "first")
+
+
 def _hashable(packed: DataFrame) -> Column:
     """Spark refuses to hash maps, so a row that holds one is hashed as JSON."""
     return F.to_json("row") if "map<" in packed.schema.simpleString() else F.col("row")

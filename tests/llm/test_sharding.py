@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filmroom.llm import queries
 from filmroom.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
+from filmroom.session import small_frame
 from tests.llm.brute_force import bag
 
 
@@ -45,6 +46,32 @@ def test_the_shuffle_depends_on_the_seed_alone_and_looks_uniform(spark, as_if_la
     assert np.abs(np.corrcoef([*first.T, other[:, 2]]) - np.eye(4)).max() < 0.02
 
 
+def test_copies_of_a_row_are_dealt_out_like_different_rows(spark, monkeypatch):
+    monkeypatch.setattr("filmroom.llm.sharding.COPIES_PER_PIECE", 64)
+    rows = spark.range(0, 12_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+    placed = shuffle_into_shards(rows, 200).collect()
+    assert_exact_shards(placed, 200)
+    assert bag(row[:1] for row in placed) == bag(rows)
+    copies = np.bincount([row.shard for row in placed if row.doc_id == -1], minlength=200)
+    assert copies.std() == pytest.approx(math.sqrt(60 * 2 / 9), rel=0.2)
+
+
+def test_two_copies_share_a_shard_only_by_chance(spark):
+    placed = sorted(shuffle_into_shards(spark.range(0, 8000, 1, 3).selectExpr("id div 2 AS doc_id"), 4).collect())
+    shards = np.array([row.shard for row in placed])
+    assert (shards[::2] == shards[1::2]).mean() == pytest.approx(0.25, abs=0.03)
+
+
+def test_different_rows_of_equal_hash_do_not_swap_places(spark):
+    # Spark's hashes skip nulls, so each pair of these rows collides.
+    rows = [pair for word in "abcdef" for pair in ((None, word), (word, None), (word, None))]
+    forwards, backwards = (small_frame(spark, given, "a string, b string") for given in (rows, rows[::-1]))
+    placed = shuffle_into_shards(forwards, 3).collect()
+    assert_exact_shards(placed, 3)
+    assert bag(row[:2] for row in placed) == bag(rows)
+    assert bag(placed) == bag(shuffle_into_shards(backwards, 3))
+
+
 def test_draws_follow_the_hypergeometric_law():
     random = np.random.default_rng(0)
     drawn = Counter(hypergeometric(random, 7, 5, 8) for _ in range(20_000))
