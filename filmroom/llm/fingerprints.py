@@ -88,9 +88,12 @@ def entropy_levels(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndar
 
 
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """For each two digests, the share of their set bits that each filter finds in its best partner beyond chance."""
+    """For each two digests, the share of their set bits that each filter finds in the other chain beyond chance.
+
+    A passage that has moved straddles two filters there, so each filter takes its best two consecutive partners.
+    """
     (ours, our_offsets, our_bits), (theirs, their_offsets, their_bits) = _filters(left), _filters(right)
-    our_best, their_best = np.zeros(len(ours)), np.zeros(len(theirs))
+    our_best, (their_best, in_last_link) = np.zeros(len(ours)), np.zeros((2, len(theirs)))
     our_counts, pair = np.diff(our_offsets), ragged.owners(np.diff(their_offsets))
     for link in range(our_counts.max(initial=0)):
         other = np.flatnonzero(our_counts[pair] > link)
@@ -100,15 +103,20 @@ def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
         excess = np.bitwise_count(ours[own] & theirs[other]).sum(axis=1) - chance
         real = excess > _NOISE_DEVIATIONS * np.sqrt(chance)
         shared = most * np.divide(excess, most - chance, out=np.zeros(len(own)), where=real)
-        np.maximum.at(our_best, own, shared)
-        np.maximum.at(their_best, other, shared)
-    pair = np.append(ragged.owners(our_counts), pair)
-    found = np.bincount(pair, np.append(our_best, their_best), len(left))
-    return found / np.maximum(np.bincount(pair, np.append(our_bits, their_bits), len(left)), 1)
+        np.maximum.at(our_best, own, shared + np.roll(shared, 1) * ~ragged.changes(own))
+        np.maximum.at(their_best, other, shared + in_last_link[other])
+        in_last_link[other] = shared
+    pair, bits = np.append(ragged.owners(our_counts), pair), np.append(our_bits, their_bits)
+    found = np.bincount(pair, np.minimum(np.append(our_best, their_best), bits), len(left))
+    return found / np.maximum(np.bincount(pair, bits, len(left)), 1)
 
 
-def fit_digester(docs: DataFrame, window: int = 32) -> Digester:
-    """Rank the entropy levels by their counts over all windows of every ``text``. Each task sends one histogram."""
+def fit_digester(docs: DataFrame, window: int = 16) -> Digester:
+    """Rank the entropy levels by their counts over all windows of every ``text``. Each task sends one histogram.
+
+    Two texts need a passage of two or three windows in common to share a feature. The default serves single
+    sentences; a wider window gives smaller fingerprints.
+    """
     if not 8 <= window <= 256:
         raise ValueError("the window must have 8 to 256 bytes")
 

@@ -53,6 +53,19 @@ def test_likeness_follows_the_share_of_text_in_common(frame, sample_rows):
     assert likeness == pytest.approx(shares, abs=0.15) and likeness[0] < 0.01 and likeness[-1] == 1
 
 
+def test_a_text_is_recognised_wherever_a_preface_moves_it(frame):
+    text = prose(0, 20_000)
+    pairs = frame([(text, prose(1, 1000)[:shift] + text) for shift in range(0, 4000, 250)], schema=PAIRS)
+    assert min(row.near_other for row in fingerprint(pairs, fit_digester(pairs), ["other"]).collect()) > 0.85
+
+
+def test_a_single_sentence_is_recognised_with_another_ending(frame, sample_rows):
+    sentences = sorted({text[:60] for _, text in sample_rows if len(text) > 3000})
+    rows = [(text, text[:40] + prose(seed, 20)[:20]) for seed, text in enumerate(sentences)]
+    compared = fingerprint(frame(rows, schema=PAIRS), fit_digester(frame(sample_rows)), ["other"])
+    assert compared.where("near_other > 0").count() >= 0.98 * len(rows)
+
+
 def test_odd_rows(frame):
     long = prose(1, 150_000)
     cases = {(None, ""): 1, ("", "a"): 0, ("a", "a"): 1, ("a", "b"): 0, ("z" * 9000, "z" * 9000): 1, (long, long): 1}
