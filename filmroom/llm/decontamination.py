@@ -14,8 +14,7 @@ from filmroom.llm import spans
 from filmroom.llm.frames import document_key
 from filmroom.operators.joins import KeyFilter, attach
 from filmroom.operators.sizing import spread
-from filmroom.session import materialise
-from filmroom.session import stored
+from filmroom.session import materialise, stored
 
 # Words are runs of ASCII letters and digits, and of anything beyond ASCII.
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]++"
