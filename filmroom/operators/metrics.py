@@ -5,9 +5,8 @@ Logs are delivered at least once, so copies of a row count once. They are remove
 key, which spreads even one huge run over all tasks, and after rows have shrunk to what a metric needs.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +35,24 @@ def cell_errors(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFrame
     return rows.distinct().selectExpr(*by, "posexplode_outer(errors) AS (output_idx, error)")
 
 
-def sample_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each distinct row's ``cells``, ``squared_error`` and ``hits``, all null if it is not usable."""
+def row_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each logged row's ``cells``, ``squared_error`` and ``hits``, all null if it is not usable. Copies stay."""
 
     def total(term: Callable[[str], str], zero: str) -> str:
         general = f"aggregate({_ERRORS}, {zero}, (total, error) -> total + {term('error')})"
         return f"if(usable, {_by_width(lambda errors: ' + '.join(map(term, errors)), general)}, NULL)"
 
-    key = _key(by, "sample_no")
-    reduced = scores.selectExpr("*", f"{_USABLE} AS usable").selectExpr(
-        *key,
+    return scores.selectExpr("*", f"{_USABLE} AS usable").selectExpr(
+        *_key(by, "sample_no"),
         "if(usable, array_size(preds), NULL) AS cells",
         f"{total(lambda error: f'pow({error}, 2)', '0D')} AS squared_error",
         f"{total(lambda error: f'int({is_hit(error, tolerance)})', '0')} AS hits",
     )
-    return (_thin_copies(reduced) if reduced.isStreaming else reduced).dropDuplicates(key)
+
+
+def sample_losses(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE, tolerance: float = TOLERANCE) -> DataFrame:
+    """The :func:`row_losses` of each distinct row."""
+    return row_losses(scores, by, tolerance).dropDuplicates(_key(by, "sample_no"))
 
 
 def mse(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFrame:
@@ -80,14 +82,19 @@ def batch_mean_mse(scores: DataFrame, by: Sequence[str] = EPOCH_PHASE) -> DataFr
 def epoch_metrics(
     scores: DataFrame, batch_size: int = FIT_BATCH_SIZE, tolerance: float = TOLERANCE, by: Sequence[str] = EPOCH_PHASE
 ) -> DataFrame:
-    """Usable rows ``n``, ``skipped`` rows, ``loss`` per row and ``acc`` per cell. This also works on a stream.
+    """Usable rows ``n``, ``skipped`` rows, ``loss`` per row and ``acc`` per cell.
 
     ``logged_loss`` and ``logged_acc`` divide the same sums by the number of ``batches`` instead, which is
     the scale of older training logs; ``logged_acc`` is no share and may exceed 1.
     """
+    return total_losses(sample_losses(scores, by, tolerance), batch_size, by)
+
+
+def total_losses(samples: DataFrame, batch_size: int = FIT_BATCH_SIZE, by: Sequence[str] = EPOCH_PHASE) -> DataFrame:
+    """The :func:`epoch_metrics` of :func:`row_losses` that hold no copies. This also works on a stream."""
     batches = ceil_div("count(cells)", batch_size)
     return _aggregate(
-        sample_losses(scores, by, tolerance),
+        samples,
         by,
         "count(cells) AS n",
         "count(*) - count(cells) AS skipped",
@@ -113,16 +120,6 @@ def error_quantiles(
     )
 
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. On a stream, Spark would send every copy of a row to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def _key(by: Sequence[str], number: str) -> list[str]:
     """Samples and batches are numbered within a run, epoch and phase, however the result is grouped."""
     return list(dict.fromkeys([*by, *EPOCH_PHASE, number]))

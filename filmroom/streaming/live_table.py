@@ -42,7 +42,7 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(lambda rows, _: write(rows))
-    with _unless_set(updates.sparkSession, _STATE_STORE):
+    with unless_set(updates.sparkSession, _STATE_STORE):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
@@ -53,7 +53,7 @@ def keep_current(updates: DataFrame, key: list[str], folder: str, interval: str
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need only hold for that moment."""
     added = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in added:

@@ -1,11 +1,12 @@
-"""Follow labels and running fits. Each stream is the batch operator itself, so the two always agree."""
+"""Follow labels and running fits. Each stream ends in the batch operator's own aggregation, so the two agree."""
 
 from pyspark.sql import DataFrame
 
 from filmroom.operators.history import IS_VAL, best_epochs
 from filmroom.operators.labels import label_mean
-from filmroom.operators.metrics import EPOCH_PHASE, epoch_metrics
-from filmroom.streaming.live_table import LiveTable, keep_current
+from filmroom.operators.metrics import EPOCH_PHASE, row_losses, total_losses
+from filmroom.streaming.arrivals import WITHOUT_WATERMARK, first_arrivals
+from filmroom.streaming.live_table import LiveTable, keep_current, unless_set
 
 
 def follow_label_means(manifest: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -14,9 +15,11 @@ def follow_label_means(manifest: DataFrame, folder: str, interval: str | None =
 
 
 def follow_epoch_metrics(scores: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep loss and accuracy per run, epoch and phase. The state holds each sample's key, to spot copies."""
-    metrics = epoch_metrics(scores).select(*EPOCH_PHASE, "n", "skipped", "loss", "acc")
-    return keep_current(metrics, list(EPOCH_PHASE), folder, interval)
+    """Keep loss and accuracy per run, epoch and phase. The state holds a bit for each sample, to spot copies."""
+    samples = first_arrivals(row_losses(scores), EPOCH_PHASE, "sample_no")
+    metrics = total_losses(samples).select(*EPOCH_PHASE, "n", "skipped", "loss", "acc")
+    with unless_set(scores.sparkSession, WITHOUT_WATERMARK):
+        return keep_current(metrics, list(EPOCH_PHASE), folder, interval)
 
 
 def follow_best_epochs(history: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

@@ -1,14 +1,18 @@
 """Streams that are cut, stopped and replayed end with the same table as one that saw everything at once."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmroom.conditions import ALL, Target
+from filmroom.session import small_frame
 from filmroom.sources import stored_models
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.tables import Tables
 from filmroom.streaming import monitors, scoring
+from filmroom.streaming.arrivals import first_arrivals
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -47,6 +51,20 @@ def test_monitors_survive_cuts_and_stops(spark, awkward_dir, tmp_path, monkeypat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_each_numbered_row_arrives_once_and_the_state_stays_small(spark, tmp_path):
+    schema, passed = "phase string, sample_no bigint", Counter()
+    edges = [None, -(2**63), -65_537, -1, 0, 65_535, 65_536, 2**53 + 1, 2**63 - 1]
+    odd = [(phase, number) for phase in ("val", None) for number in edges]
+    dense = [("train", number) for number in range(70_000)]
+    for delivery in (odd[::2] * 3 + dense[:40_000], odd + dense[30_000:], odd):
+        small_frame(spark, delivery, schema).repartition(3).write.mode("append").parquet(f"{tmp_path}/rows")
+        firsts = first_arrivals(spark.readStream.schema(schema).parquet(f"{tmp_path}/rows"), ["phase"], "sample_no")
+        writer = firsts.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+        writer.foreachBatch(lambda rows, _: passed.update(rows.collect())).start().awaitTermination()
+    assert passed == Counter(odd + dense)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("checkpoint/state/**/*.delta")) < len(dense) // 8
+
+
 def test_image_scores_survive_cuts_and_stops(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     network = stored_models.image_scorer(awkward["model_params"], Target(ALL))
 
