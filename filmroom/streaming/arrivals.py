@@ -22,13 +22,16 @@ def first_arrivals(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame
     The state is a compressed bitmap for each range of 65,536 numbers in use, so a huge group is spread over tasks.
     """
     columns, width = rows.columns, 1 << RANGE_BITS
+    # Next to a group with a null key, pandas would round the 64-bit keys of the others to doubles.
+    exact = {name: "Int64" for name, kind in rows.dtypes if kind == "bigint"}
 
     def admit(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         packed = zlib.decompress(state.get[0]) if state.exists else bytes(width // 8)
         seen = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
         for batch in batches:
             bits, firsts = np.unique(batch["_bit"].to_numpy(), return_index=True)
-            yield batch[columns].iloc[firsts[~seen[bits]]]
+            if not seen[bits].all():
+                yield batch[columns].iloc[firsts[~seen[bits]]].astype(exact)
             seen[bits] = True
         state.update((zlib.compress(np.packbits(seen)),))
 

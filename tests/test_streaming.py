@@ -51,9 +51,11 @@ def test_monitors_survive_cuts_and_stops(spark, awkward_dir, tmp_path, monkeypat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_each_numbered_row_arrives_once_and_the_state_stays_small(spark, tmp_path):
+def test_each_numbered_row_arrives_once_and_the_state_stays_small(spark, settings, tmp_path):
+    # With one task, null numbers and those beyond a double's precision come back from Python together.
+    settings("spark.sql.shuffle.partitions", "1")
     schema, passed = "phase string, sample_no bigint", Counter()
-    edges = [None, -(2**63), -65_537, -1, 0, 65_535, 65_536, 2**53 + 1, 2**63 - 1]
+    edges = [None, -(2**63), -65_537, -1, 0, 65_535, 65_536, 2**53 + 1, 2**53 + 3, 2**63 - 1]
     odd = [(phase, number) for phase in ("val", None) for number in edges]
     dense = [("train", number) for number in range(70_000)]
     for delivery in (odd[::2] * 3 + dense[:40_000], odd + dense[30_000:], odd):
