@@ -5,14 +5,15 @@ wrapper from all of its pages and then reads them, so a page is shuffled once an
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Container, Iterable
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmroom.llm.frames import whole_text
-from filmroom.llm.html_tokens import PROSE_TAGS, TEXT, Element, parse
+from filmroom.llm.html_tokens import PROSE_TAGS, SUBHEADING_TAGS, TEXT, Element, parse
 from filmroom.llm.wrappers import Term
 from filmroom.operators.joins import attach
 from filmroom.operators.sizing import MEGABYTE
@@ -30,7 +31,8 @@ _DOMINANT_SHARE = 0.6
 _SECTION_SHARE = 0.15
 _LINK_LIST_SHARE = 0.7
 _ARTICLE_CHARS, _SIGNATURE_CHARS = 200, 60
-_HEADINGS = ("h1", "h2", "h3")
+_MAJOR_HEADINGS = ("h1", "h2", "h3")
+_GRID_TAGS = frozenset(f"table caption thead tbody tfoot tr th td {TEXT}".split())
 # What counts for less or more than a page's own plain text: values that other pages have too, repeated records
 # such as comments, and blocks that hold the headline or say that they are the content.
 _SEEN_ELSEWHERE, _RECORD, _LANDMARK = 0.02, 0.2, 4
@@ -59,8 +61,9 @@ class Site:
 
     def main_text(self, page: Element) -> str:
         """The article's blocks in page order, without furniture, comments, lists of links and fixed text."""
-        blocks = self._article(page)
-        runs = [run for block in blocks for run in _plain_runs(block, self._is_record)]
+        blocks = self._with_headline(page, self._article(page))
+        records = self._records(blocks)
+        runs = [run for block in blocks for run in _plain_runs(block, records)]
         if sum(run.chars for run in runs) < _ARTICLE_CHARS:
             runs = [run for block in blocks for run in _plain_runs(block)]
         own, fixed = Counter(), Counter()
@@ -69,18 +72,33 @@ class Site:
         # If even the fullest slot is mostly fixed, these pages are near copies of one article.
         body = max(own + fixed, key=(own + fixed).get, default=None)
         copied = body if fixed[body] > own[body] else None
-        return " ".join(run.text for run in runs if self._terms[run] is copied or not self._is_fixed(run))
+        kept = {run for run in runs if self._terms[run] is copied or not self._is_fixed(run)}
+        elements = [element for block in blocks for element in block.walk()]
+        kept = _with_subheadings(elements, _with_whole_listings(elements, kept))
+        return " ".join(run.text for run in runs if run in kept)
 
     def _is_fixed(self, run: Element) -> bool:
         slot = self._terms[run]
         rotates = slot.pages >= _FIXED_PAGES * len(slot.values)
         return rotates or slot.values[run.text] >= max(_FIXED_PAGES, _FIXED_SHARE * slot.pages)
 
-    def _is_record(self, element: Element) -> bool:
-        """Whether the block repeats and opens with a short line that is no heading, as a signed comment does."""
+    def _records(self, siblings: list[Element]) -> set[Element]:
+        """The signed blocks among and inside these. One that opens with a heading amid the prose is a section."""
+        records, prose_follows = set(), False
+        for block in reversed(siblings):
+            if self._is_signed(block) and not (prose_follows and block.children[0].tag in SUBHEADING_TAGS):
+                records.add(block)
+            elif block.tag == "p":
+                prose_follows = prose_follows or not all(map(self._is_fixed, _plain_runs(block)))
+            else:
+                records |= self._records(block.children)
+        return records
+
+    def _is_signed(self, element: Element) -> bool:
+        """Whether the block repeats and opens with a short line that is no major heading, as a comment does."""
         if element.tag not in ("div", "article") or len(element.children) < 2 or not self._terms[element].repeated:
             return False
-        return element.children[0].chars <= _SIGNATURE_CHARS and element.children[0].tag not in _HEADINGS
+        return element.children[0].chars <= _SIGNATURE_CHARS and element.children[0].tag not in _MAJOR_HEADINGS
 
     def _weigh(self, element: Element) -> float:
         term = self._terms[element]
@@ -105,7 +123,9 @@ class Site:
         weights = {self._terms[block]: self._weights[self._terms[block]] for block in blocks}
         best = max(blocks, key=lambda block: weights[self._terms[block]], default=None)
         most = max(weights.values(), default=0)
-        if most <= _DOMINANT_SHARE * sum(weights.values()) or best.tag in PROSE_TAGS or element.tag == "article":
+        if most <= _DOMINANT_SHARE * sum(weights.values()) or element.tag == "article":
+            return blocks
+        if best.tag in PROSE_TAGS or _is_grid(best):
             return blocks
         kin = [own for own in blocks if own.label == best.label and weights[self._terms[own]] >= _SECTION_SHARE * most]
         before = blocks[: blocks.index(kin[0])]
@@ -113,6 +133,15 @@ class Site:
         opening = [block for block in before[headline:] if block.tag in PROSE_TAGS]
         return opening + (kin if len(kin) > 1 else self._article(best))
 
+    def _with_headline(self, page: Element, blocks: list[Element]) -> list[Element]:
+        """An article without an ``h1`` takes the last one before it, if that slot differs from page to page."""
+        if not blocks or any(element.tag == "h1" for block in blocks for element in block.walk()):
+            return blocks
+        before = takewhile(lambda element: element is not blocks[0], page.walk())
+        headlines = [element for element in before if element.tag == "h1"]
+        runs = [run for headline in headlines[-1:] for run in headline.children]
+        return [run for run in runs if len(self._terms[run].values) > 1] + blocks
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``: the article with its headline.
@@ -187,10 +216,42 @@ def _spare_containers(element: Element, in_article: bool = False) -> bool:
     return False
 
 
-def _plain_runs(element: Element, skip: Callable[[Element], bool] = lambda _: False) -> list[Element]:
+def _is_grid(element: Element) -> bool:
+    """Whether this is a table of data, with rows of several plain cells, and not one that lays out the page."""
+    if element.tag != "table" or any(inner.tag not in _GRID_TAGS for inner in element.walk()):
+        return False
+    return sum(inner.tag == "tr" and len(inner.children) > 1 for inner in element.walk()) > 1
+
+
+def _with_whole_listings(elements: list[Element], kept: set[Element]) -> set[Element]:
+    """A table or list with any text of the page's own stays whole, though its column titles or answers recur."""
+    listings = (set(element.walk()) for element in elements if element.tag in ("ul", "ol", "dl") or _is_grid(element))
+    return kept.union(*(listing for listing in listings if not listing.isdisjoint(kept)))
+
+
+def _with_subheadings(elements: list[Element], kept: set[Element]) -> set[Element]:
+    """Let subheadings share the fate of what they announce.
+
+    One that many articles use, such as "Results", stays between kept runs. One after the last of them goes, if it
+    stands over something that was left out.
+    """
+    runs = [element for element in elements if element.tag == TEXT]
+    titles = {run for element in elements if element.tag in SUBHEADING_TAGS for run in element.children}
+    places = [at for at, run in enumerate(runs) if run in kept]
+    end = max((at + 1 for at in places if runs[at] not in titles), default=0)
+    if not end:
+        return kept
+    settled = set(kept) if runs[-1] in kept else kept.difference(runs[end:])
+    for below, run in pairwise(reversed(runs[places[0] : end])):
+        if run in titles and below in settled:
+            settled.add(run)
+    return settled
+
+
+def _plain_runs(element: Element, skip: Container[Element] = ()) -> list[Element]:
     if element.tag == TEXT:
         return [element]
     is_list = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
-    if element.furniture or skip(element) or (is_list and element.link_chars > _LINK_LIST_SHARE * element.chars):
+    if element.furniture or element in skip or (is_list and element.link_chars > _LINK_LIST_SHARE * element.chars):
         return []
     return [run for child in element.children for run in _plain_runs(child, skip)]

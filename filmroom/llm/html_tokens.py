@@ -10,6 +10,7 @@ TEXT = "#text"
 PROSE_TAGS = frozenset(
     f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption summary".split()
 )
+SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 _LAYOUT_TAGS = frozenset("div section article main table thead tbody tfoot tr td th center details hgroup".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form fieldset dialog address button select label".split())
 _BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
@@ -25,6 +26,12 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name that begins with one of these, such as "has-sidebar" or "tag-social", says nothing of the element's part.
 _QUALIFIERS = frozenset("category has no tag with".split())
 
+# Headings over reader comments, such as "Comments (3)" or "12 replies", in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)[ :(\d)]*|\d+ (?:replies|responses)",
+    re.IGNORECASE,
+)
+
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 _ENDED_BY = {
     "li": {"li"},
@@ -67,6 +74,14 @@ class Element:
         if attributes:
             self._read(attributes)
 
+    def append(self, child: "Element") -> None:
+        """Add a finished child. A box that opens with a heading of reader comments is furniture."""
+        if not self.children and self.tag in ("div", "section") and child.tag in SUBHEADING_TAGS:
+            self.furniture |= bool(_COMMENTS_HEADING.fullmatch(child.children[0].text))
+        self.children.append(child)
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+
     def walk(self) -> Iterator["Element"]:
         """This element and all inside it, in page order."""
         pending = [self]
@@ -76,6 +91,9 @@ class Element:
 
     def _read(self, attributes: str) -> None:
         values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
+        if self.tag == "h1" or self.tag in SUBHEADING_TAGS:
+            # A heading's id, such as "related-work", is made from its text and says nothing of its part.
+            values.pop("id", None)
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
         words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
         self.label = "-".join([self.tag, *words[0]]) if words else self.tag
@@ -93,9 +111,7 @@ def parse(source: str) -> Element:
         while len(stack) > depth:
             element = stack.pop()
             if element.chars:
-                stack[-1].children.append(element)
-                stack[-1].chars += element.chars
-                stack[-1].link_chars += element.link_chars
+                stack[-1].append(element)
 
     parts = [*_MARKUP.split(source.removeprefix("\ufeff")), None, "/", "p", ""]
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):

@@ -33,10 +33,26 @@ LAYOUTS = {
     "nameless": """<div>{menu}</div>{notice}<div><p>{title}</p>{body}</div><div>{advert}</div>
         <div><p>{terms}</p></div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><center>{terms}</center>""",
+    "boxed headline": """<div id="header"><h1>Daily</h1>{menu}</div><div class="post"><div class="post-header">
+        <h1>{title}</h1><p>by someone</p></div><div class="post-body">{body}</div></div><div>{terms}</div>""",
+    "site name on top": """<div class="qa"><h1>Daily</h1></div><div class="qc"><h2>{title}</h2>{body}</div>
+        <div class="qf"><h3>2 Kommentare</h3><ol><li>{terms}<li>{advert}</ol></div>""",
+}
+
+# Parts of an article that resemble a template, with the text that they add. {0} differs from page to page.
+INSETS = {
+    "recurring subheadings": ("<h2>Results</h2><h3>In short</h3><p>{0}</p>", "Results In short {0}"),
+    "table": ("<table><tr><th>Name<th>Open<tr><td>{0}<td>yes</table>", "Name Open {0} yes"),
+    "dominant table": ("<table>" + "<tr><td>{0}<td>no" * 400 + "</table>", " ".join(["{0} no"] * 400)),
+    "definitions": ("<dl><dt>Price<dd>{0}</dl>", "Price {0}"),
+    "section with a minor heading": ('<div class="qz"><h4>Step</h4><p>{0}</p></div>' * 2, "Step {0} Step {0}"),
+    "heading with an anchor": ('<h3 id="related-work">Related work {0}</h3>', "Related work {0}"),
+    "heading over links": ('<h3>Read on</h3><ul><li><a href="/next">{0}</a></ul>', ""),
 }
 
 
-def page(layout: str, seed: int) -> tuple[str, str]:
+def page(layout: str, seed: int, inset: tuple[str, str] = ("", "")) -> tuple[str, str]:
+    """A page and its article. The markup of ``inset`` opens the body, and adds its text to the article."""
     rng = random.Random(seed)
     title = prose(100 * seed, 5)
     paragraphs = [prose(100 * seed + part, rng.randint(40, 80)) for part in range(1, rng.randint(2, 6))]
@@ -44,7 +60,7 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         "menu": "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(rng.randint(3, 6))) + "</ul>",
         "notice": "<div><p>We use cookies to make this site work.</p></div>" * (seed % 3 == 1),
         "title": title,
-        "body": "".join(f"<p>{text}</p>" for text in paragraphs),
+        "body": inset[0] + "".join(f"<p>{text}</p>" for text in paragraphs),
         "advert": prose(-seed - 1000, 8),
         "offer": prose(5000 + seed % 5, 12),
         "comments": "".join(
@@ -54,7 +70,7 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         "terms": prose(999_999, 300),
     }
     source = f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout].format(**parts)}"
-    return source, " ".join([title, *paragraphs])
+    return source, " ".join(filter(None, [title, inset[1], *paragraphs]))
 
 
 def read(*sources: str) -> list[str]:
@@ -68,6 +84,14 @@ def test_articles_come_out_of_their_template(layout):
     assert read(*sources) == list(articles)
 
 
+@pytest.mark.parametrize("inset", INSETS)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_subheadings_tables_and_sections_stay_in_their_article(layout, inset):
+    insets = [tuple(part.format(prose(9000 + seed, 6)) for part in INSETS[inset]) for seed in range(30)]
+    sources, articles = zip(*(page(layout, seed, own) for seed, own in enumerate(insets)))
+    assert read(*sources) == list(articles)
+
+
 @pytest.mark.parametrize("layout", ["semantic", "classes"])
 def test_a_lone_page_and_its_copies_are_judged_by_their_markup(layout):
     source, article = page(layout, 4)
@@ -101,11 +125,15 @@ def test_a_wrapper_accepts_every_page_that_it_was_inferred_from(pages):
         ("<nav>only a menu</nav><form><p>and a form</p></form>", ""),
         ("<article><p>seen</p><p hidden>unseen</p><p>cut off<a href='", "seen cut off"),
         ('<article class="post tag-social"><h2>a</h2><p>b</article><div class="social">c</div>', "a b"),
+        ("<article><p>a</p><section><h3>Comments (1)</h3><p>b</p></section></article>", "a"),
+        ("<article><p>a</p><section><h3>Final comments</h3><p>b</p></section></article>", "a Final comments b"),
+        ('<article><p>a</p><h3>See also</h3><ul><li><a href="/b">b</a></ul></article>', "a"),
+        ("<article><p>a</p><h3>The end</h3></article>", "a The end"),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
         ("text" + "<a " * 100_000, "text"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_markup_is_removed_and_mended(source, text):
     assert read(source) == [text]
