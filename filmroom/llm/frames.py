@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from filmroom.llm import ragged
 
+COPIES_PER_PIECE = 4096
+
 _ROW_OVERHEAD = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
@@ -57,6 +59,15 @@ def with_count_below(rows: DataFrame, name: str, ascending: Column, value: Colum
     return rows
 
 
+def unroll(counted: DataFrame) -> DataFrame:
+    """Repeat each row for the ``count`` values of ``copy`` below ``end``, in pieces spread over tasks by ``hash``."""
+    firsts = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1, F.lit(COPIES_PER_PIECE))
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = counted.withColumn("first", F.explode(firsts)).repartition(tasks, "hash", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_PIECE, "end") - 1)
+    return pieces.withColumn("copy", F.explode(numbers)).drop("count", "end", "first")
+
+
 def with_computed(
     rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], schema: str, chunk_size: int
 ) -> DataFrame:

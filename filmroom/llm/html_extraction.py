@@ -1,22 +1,25 @@
 """The main text of web pages, read through a wrapper that is inferred from the pages of the same host.
 
 Pages are grouped by host, and a large host is split into groups of a few megabytes. Each group infers its
-wrapper from all of its pages and then reads them, so a page is shuffled once and parsed once.
+wrapper from all of its pages and then reads them, so a page is shuffled once and parsed once. No hash can split
+the copies of one row, so where they would overfill a group they are counted on the map side and read once.
 """
 
 from collections import Counter
 from collections.abc import Container, Iterable
+from dataclasses import dataclass
 from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from filmroom.llm.frames import whole_text
+from filmroom.llm.frames import unroll, whole_text
 from filmroom.llm.html_tokens import PROSE_TAGS, SUBHEADING_TAGS, TEXT, Element, parse
 from filmroom.llm.wrappers import Term
-from filmroom.operators.joins import attach
+from filmroom.operators.joins import KeyFilter, attach
 from filmroom.operators.sizing import MEGABYTE
+from filmroom.session import stored
 
 GROUP_BYTES = MEGABYTE
 
@@ -156,10 +159,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def read(group: pa.Table) -> pa.Table:
         group, site = _infer(group)
         texts = pa.array(map(site.main_text, site.pages), pa.string())
-        return group.select(["page_id", "url"]).append_column("text", texts)
+        return group.select(["page_id", "url", "hash", "count"]).append_column("text", texts)
 
-    schema = pages.select("page_id", "url", F.col("url").alias("text")).schema.toNullable()
-    return _in_groups(pages).applyInArrow(read, schema)
+    groups = _Groups.of(pages)
+    page_id = pages.schema["page_id"].dataType.simpleString()
+    articles = groups.pages.applyInArrow(read, f"page_id {page_id}, url string, hash bigint, count bigint, text string")
+    if groups.merged:
+        articles = unroll(articles.withColumn("end", F.col("count")))
+    return articles.select("page_id", "url", "text")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -167,18 +174,38 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def describe(group: pa.Table) -> pa.Table:
         _, site = _infer(group)
-        return pa.table({"host": group["host"][:1], "n_pages": [len(group)], "wrapper": [str(site.wrapper)]})
-
-    return _in_groups(pages).applyInArrow(describe, "host string, n_pages bigint, wrapper string")
-
-
-def _in_groups(pages: DataFrame) -> GroupedData:
-    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
-    hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-    size = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
-    large = hosted.groupBy("host").agg(F.ceil(size / GROUP_BYTES).alias("groups")).where("groups > 1")
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    return attach(hosted, large, "host", ["page_id", "url"]).withColumn("group", group).groupBy("host", "group")
+        n_pages = group["count"].to_numpy().sum()
+        return pa.table({"host": group["host"][:1], "n_pages": [n_pages], "wrapper": [str(site.wrapper)]})
+
+    return _Groups.of(pages).pages.applyInArrow(describe, "host string, n_pages bigint, wrapper string")
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """Pages in groups of one host and about ``GROUP_BYTES``. A row stands for ``count`` rows, 1 unless ``merged``."""
+
+    pages: GroupedData
+    merged: bool
+
+    @classmethod
+    def of(cls, pages: DataFrame) -> "_Groups":
+        host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
+        hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
+        hosted = hosted.withColumn("hash", F.xxhash64("page_id", "url", "html"))
+        size = (F.octet_length("html") + _PAGE_OVERHEAD_BYTES).alias("size")
+        sizes = stored(hosted.groupBy("host", "hash", size).count(), "page-sizes")
+        overfills = F.expr(f"(count - 1) * size > {GROUP_BYTES}")
+
+        counted, merged = hosted.withColumn("count", F.lit(1).cast("long")), not sizes.where(overfills).isEmpty()
+        if merged:
+            sieve = KeyFilter(sizes.where(overfills).select("hash"))
+            copies = sieve.maybe_in(hosted, ["hash"]).groupBy(*hosted.columns).count()
+            counted = sieve.surely_out(counted, ["hash"]).unionByName(copies)
+
+        load = F.sum(F.col("size") * F.when(overfills, 1).otherwise(F.col("count")))
+        large = sizes.groupBy("host").agg(F.ceil(load / GROUP_BYTES).alias("groups")).where("groups > 1")
+        group = F.pmod("hash", F.coalesce("groups", F.lit(1)))
+        return cls(attach(counted, large, "host", ["hash"]).withColumn("group", group).groupBy("host", "group"), merged)
 
 
 def _infer(group: pa.Table) -> tuple[pa.Table, Site]:

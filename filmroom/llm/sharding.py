@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmroom.llm.frames import with_count_below
+from filmroom.llm.frames import unroll, with_count_below
 from filmroom.operators.joins import KeyFilter
 from filmroom.operators.ordering import Order, dense_index
 from filmroom.session import stored
@@ -22,7 +22,6 @@ from filmroom.sources import folders
 
 MAX_SHARDS = 1 << 16
 MAX_MATRIX_CELLS = 1 << 20
-COPIES_PER_PIECE = 4096
 
 _PARTITIONS = 64
 _TAIL_DEVIATIONS = 12
@@ -44,7 +43,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     source = F.pmod(F.xxhash64("hash", "copy"), F.lit(partitions)).alias("source")
     drawn = _number_copies(hashed, counts.where("count > 1").select("hash")).select("*", source)
 
-    sizes = dict(_unroll(counts.withColumn("end", F.col("count"))).groupBy(source).count().collect())
+    sizes = dict(unroll(counts.withColumn("end", F.col("count"))).groupBy(source).count().collect())
     matrix = communication_matrix([sizes.get(number, 0) for number in range(partitions)], shards, seed)
     bounds = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     quotas = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("source", "bounds"))
@@ -107,19 +106,10 @@ def _number_copies(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
     sieve = KeyFilter(repeated)
     counted = sieve.maybe_in(hashed, ["hash"]).groupBy("row", "hash").count()
     so_far = Window.partitionBy("hash").orderBy(_hashable(hashed)).rowsBetween(Window.unboundedPreceding, 0)
-    copies = _unroll(counted.withColumn("end", F.sum("count").over(so_far)))
+    copies = unroll(counted.withColumn("end", F.sum("count").over(so_far)))
     return sieve.surely_out(hashed, ["hash"]).select("*", alone).unionByName(copies)
 
 
-def _unroll(counted: DataFrame) -> DataFrame:
-    """Repeat each row for the ``count`` values of ``copy`` below ``end``, in pieces that go to different tasks."""
-    firsts = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1, F.lit(COPIES_PER_PIECE))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = counted.withColumn("first", F.explode(firsts)).repartition(tasks, "hash", "first")
-    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_PIECE, "end") - 1)
-    return pieces.withColumn("copy", F.explode(numbers)).drop("count", "end", "first")
-
-
 def _hashable(packed: DataFrame) -> Column:
     """Spark refuses to hash maps, so a row that holds one is hashed as JSON."""
     return F.to_json("row") if "map<" in packed.schema.simpleString() else F.col("row")

@@ -163,6 +163,18 @@ def test_a_hot_host_is_split_into_groups(frame, monkeypatch):
     assert {row.host for row in groups} == {"hot.example"} and max(row.n_pages for row in groups) < 60
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_many_copies_of_a_row_are_read_once_and_all_returned(frame, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcasts")
+    made = [(seed, f"https://a.example/{seed}", *page("opaque", seed)) for seed in range(20)]
+    made += [made[0]] * 500 + [made[1]] + [(None, None, None, "")] * 9000
+    pages = frame([row[:3] for row in made], "hash", "count", schema=SCHEMA)
+    assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
+    assert bag(infer_wrappers(pages).drop("wrapper")) == bag([("a.example", 521), ("", 9000)])
+    assert bag(html_extraction._Groups.of(pages).pages.count().drop("group")) == bag([("a.example", 21), ("", 1)])
+
+
 def test_the_query_on_the_sample_table(spark, sample_dir):
     expected = []
     for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():

@@ -47,7 +47,7 @@ def test_the_shuffle_depends_on_the_seed_alone_and_looks_uniform(spark, as_if_la
 
 
 def test_copies_of_a_row_are_dealt_out_like_different_rows(spark, monkeypatch):
-    monkeypatch.setattr("filmroom.llm.sharding.COPIES_PER_PIECE", 64)
+    monkeypatch.setattr("filmroom.llm.frames.COPIES_PER_PIECE", 64)
     rows = spark.range(0, 12_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
     placed = shuffle_into_shards(rows, 200).collect()
     assert_exact_shards(placed, 200)
