@@ -23,6 +23,7 @@ from filmroom.session import stored
 
 GROUP_BYTES = MEGABYTE
 
+_TASK_BYTES = 16 * MEGABYTE
 _PAGE_OVERHEAD_BYTES = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -205,7 +206,11 @@ class _Groups:
         load = F.sum(F.col("size") * F.when(overfills, 1).otherwise(F.col("count")))
         large = sizes.groupBy("host").agg(F.ceil(load / GROUP_BYTES).alias("groups")).where("groups > 1")
         group = F.pmod("hash", F.coalesce("groups", F.lit(1)))
-        return cls(attach(counted, large, "host", ["hash"]).withColumn("group", group).groupBy("host", "group"), merged)
+        placed = attach(counted, large, "host", ["hash"]).withColumn("group", group)
+        # Parsing costs far more than its bytes suggest, so the number of tasks is not left to the session.
+        total = sizes.select(load).first()[0] or 0
+        tasks = max(total // _TASK_BYTES, pages.sparkSession.sparkContext.defaultParallelism)
+        return cls(placed.repartition(tasks, "host", "group").groupBy("host", "group"), merged)
 
 
 def _infer(group: pa.Table) -> tuple[pa.Table, Site]:
