@@ -1,30 +1,34 @@
 """The main text of web pages, read through a wrapper that is inferred from the pages of the same host.
 
-Pages are grouped by host, and a large host is split into groups of a few megabytes. Each group infers its
-wrapper from all of its pages and then reads them, so a page is shuffled once and parsed once. No hash can split
-the copies of one row, so where they would overfill a group they are counted on the map side and read once.
+Every page is first reduced to an outline. From the outlines, each host gets one wrapper, and Spark counts its slots
+and values over all pages of the host. That settles which runs of text each page keeps. To read those, a large host is
+split into groups of about a megabyte, which only share out the work. No hash can split the copies of one row, so
+where they would overfill a group they are counted on the map side and read once.
 """
 
-from collections import Counter
-from collections.abc import Container, Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, takewhile
+from itertools import batched, groupby, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from filmroom.llm.frames import unroll, whole_text
+from filmroom.llm.frames import in_small_batches, unroll, whole_text
+from filmroom.llm.html_outlines import align, key, pack, unpack
 from filmroom.llm.html_tokens import PROSE_TAGS, SUBHEADING_TAGS, TEXT, Element, parse
-from filmroom.llm.wrappers import Term
 from filmroom.operators.joins import KeyFilter, attach
-from filmroom.operators.sizing import MEGABYTE
+from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, spread
 from filmroom.session import stored
 
 GROUP_BYTES = MEGABYTE
 
 _TASK_BYTES = 16 * MEGABYTE
 _PAGE_OVERHEAD_BYTES = 256
+_BATCH_ROWS = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A value is part of the template if its slot holds it on this many different pages, and on this share of them.
@@ -43,48 +47,99 @@ _SEEN_ELSEWHERE, _RECORD, _LANDMARK = 0.02, 0.2, 4
 
 
 class Site:
-    """The wrapper of some pages of one host, and how much text of their own the pages put into each term."""
+    """The pages of one host in memory, with the steps that :func:`extract_main_text` takes in Spark."""
 
     def __init__(self, sources: Iterable[str]) -> None:
         self.pages = [parse(source) for source in sources]
-        self.wrapper = Term("page")
-        self._terms: dict[Element, Term] = {}
-        self._weights: Counter[Term] = Counter()
-        for page in self.pages:
-            self.wrapper.absorb(page, self._terms)
-            _spare_containers(page)
-        different = _one_per_article(self.pages)
+        self._rows = {page: _outline(page, "") for page in self.pages}
+        rows = list(self._rows.values())
+        examples = {row["shape"]: row["outline"] for row in reversed(rows)}
+        shapes = Counter(sorted(row["shape"] for row in rows)).most_common()
+        self.wrapper, aligned = align("", ((shape, examples[shape]) for shape, _ in shapes))
+        aligned = {row["shape"]: row for row in aligned}
+        texts, values, totals = Counter(text for row in rows for text in row["texts"]), Counter(), defaultdict(Counter)
+        different, seen = [], set()
+        for row in rows:
+            row.update(aligned[row["shape"]])
+            marks = _Page(row).marks(texts)
+            if seen.isdisjoint(marks):
+                different.append(_Page(row, values))
+                values.update(different[-1].shared_values(texts))
+            seen.update(marks)
         for page in different:
-            held = {(self._terms[element], element.text) for element in page.walk()}
-            for term, value in held:
-                term.values[value] += 1
-            for term in {term for term, _ in held}:
-                term.pages += 1
-        for page in different:
-            self._weigh(page)
+            for slot, tally in page.tallies().items():
+                totals[slot].update(tally)
+        self._values, self._totals = values, totals
 
     def main_text(self, page: Element) -> str:
         """The article's blocks in page order, without furniture, comments, lists of links and fixed text."""
-        blocks = self._with_headline(page, self._article(page))
+        return _text(page, _Page(self._rows[page], self._values, self._totals).kept_runs())
+
+
+class _Page:
+    """An outline whose elements lie in the slots of its host's wrapper.
+
+    ``values`` tells on how many of the host's articles a slot holds a text, and may leave out counts of one.
+    ``totals`` has the sums of those articles' :meth:`tallies`.
+    """
+
+    def __init__(self, row: dict, values: dict[int, int] | None = None, totals: dict[int, dict] | None = None) -> None:
+        self._host, self._root = row["host"], unpack(row["outline"])
+        self._slots = {element: row["slots"][place] for element, place in self._root.places().items()}
+        self._repeats, self._values, self._totals = set(row["repeats"]), values, totals
+
+    def marks(self, texts: dict[int, int]) -> list[int]:
+        """What pages with one article agree in: their longest text of their own. ``texts`` has counts of pages."""
+        most = _FIXED_SHARE * texts.get(key(self._host), 1)
+        own = [run for run in _plain_runs(self._root) if texts.get(run.text, 1) < most]
+        return [key(self._host, max(((run.chars, run.text) for run in own), default=None))]
+
+    def shared_values(self, texts: dict[int, int]) -> list[int]:
+        """The pairs of a slot and a text that another page may have too."""
+        return list({self._value(run) for run in _counted_runs(self._root) if texts.get(run.text, 1) > 1})
+
+    def tallies(self) -> dict[int, dict]:
+        """What this page adds to each slot's ``pages``, its number of different ``values``, and its ``weight``."""
+        tallies = {slot: {"pages": 1, "values": 0.0, "weight": 0.0} for slot in self._slots.values()}
+        for run in {self._value(run): run for run in _counted_runs(self._root)}.values():
+            tallies[self._slots[run]]["values"] += 1 / self._count(run)
+        self._weigh(self._root, tallies)
+        return tallies
+
+    def kept_runs(self) -> list[int]:
+        """The numbers of the runs of text that make up the article."""
+        blocks = self._with_headline(self._root, self._article(self._root))
         records = self._records(blocks)
         runs = [run for block in blocks for run in _plain_runs(block, records)]
         if sum(run.chars for run in runs) < _ARTICLE_CHARS:
             runs = [run for block in blocks for run in _plain_runs(block)]
         own, fixed = Counter(), Counter()
         for run in runs:
-            (fixed if self._is_fixed(run) else own)[self._terms[run]] += run.chars
+            (fixed if self._is_fixed(run) else own)[self._slots[run]] += run.chars
         # If even the fullest slot is mostly fixed, these pages are near copies of one article.
         body = max(own + fixed, key=(own + fixed).get, default=None)
         copied = body if fixed[body] > own[body] else None
-        kept = {run for run in runs if self._terms[run] is copied or not self._is_fixed(run)}
+        kept = {run for run in runs if self._slots[run] is copied or not self._is_fixed(run)}
         elements = [element for block in blocks for element in block.walk()]
         kept = _with_subheadings(elements, _with_whole_listings(elements, kept))
-        return " ".join(run.text for run in runs if run in kept)
+        numbers = {run: number for number, run in enumerate(_runs(self._root))}
+        return [numbers[run] for run in runs if run in kept]
+
+    def _value(self, run: Element) -> int:
+        return self._slots[run] ^ run.text
+
+    def _count(self, run: Element) -> int:
+        return self._values.get(self._value(run), 1)
+
+    def _total(self, element: Element) -> tuple[int, int, float]:
+        """The pages, the different values and the mean weight of the element's slot."""
+        total = self._totals.get(self._slots[element])
+        return (total["pages"], round(total["values"]), total["weight"] / total["pages"]) if total else (0, 0, 0)
 
     def _is_fixed(self, run: Element) -> bool:
-        slot = self._terms[run]
-        rotates = slot.pages >= _FIXED_PAGES * len(slot.values)
-        return rotates or slot.values[run.text] >= max(_FIXED_PAGES, _FIXED_SHARE * slot.pages)
+        pages, values, _ = self._total(run)
+        rotates = pages >= _FIXED_PAGES * values
+        return rotates or self._count(run) >= max(_FIXED_PAGES, _FIXED_SHARE * pages)
 
     def _records(self, siblings: list[Element]) -> set[Element]:
         """The signed blocks among and inside these. One that opens with a heading amid the prose is a section."""
@@ -100,21 +155,24 @@ class Site:
 
     def _is_signed(self, element: Element) -> bool:
         """Whether the block repeats and opens with a short line that is no major heading, as a comment does."""
-        if element.tag not in ("div", "article") or len(element.children) < 2 or not self._terms[element].repeated:
+        if element.tag not in ("div", "article") or len(element.children) < 2 or not self._is_repeated(element):
             return False
         return element.children[0].chars <= _SIGNATURE_CHARS and element.children[0].tag not in _MAJOR_HEADINGS
 
-    def _weigh(self, element: Element) -> float:
-        term = self._terms[element]
+    def _is_repeated(self, element: Element) -> bool:
+        return self._slots[element] in self._repeats
+
+    def _weigh(self, element: Element, tallies: dict[int, dict]) -> float:
         if element.tag == TEXT:
-            weight = (element.chars - element.link_chars) * (_SEEN_ELSEWHERE if term.values[element.text] > 1 else 1)
+            weight = (element.chars - element.link_chars) * (_SEEN_ELSEWHERE if self._count(element) > 1 else 1)
         else:
-            weight = sum(self._weigh(child) for child in element.children if not child.furniture)
-            if term.repeated and element.tag not in PROSE_TAGS and len(element.children) > 1:
+            weight = sum(self._weigh(child, tallies) for child in element.children if not child.furniture)
+            if self._is_repeated(element) and element.tag not in PROSE_TAGS and len(element.children) > 1:
                 weight *= _RECORD
             elif element.announces_content or any(child.tag == "h1" for child in element.children):
                 weight *= _LANDMARK
-        self._weights[term] += weight / term.pages
+        # Binary fractions add up to the same sum in any order.
+        tallies[self._slots[element]]["weight"] += round(weight * 1024) / 1024
         return weight
 
     def _article(self, element: Element) -> list[Element]:
@@ -124,14 +182,14 @@ class Site:
         the article's sections and the descent ends.
         """
         blocks = [child for child in element.children if not child.furniture]
-        weights = {self._terms[block]: self._weights[self._terms[block]] for block in blocks}
-        best = max(blocks, key=lambda block: weights[self._terms[block]], default=None)
+        weights = {self._slots[block]: self._total(block)[2] for block in blocks}
+        best = max(blocks, key=lambda block: weights[self._slots[block]], default=None)
         most = max(weights.values(), default=0)
         if most <= _DOMINANT_SHARE * sum(weights.values()) or element.tag == "article":
             return blocks
         if best.tag in PROSE_TAGS or _is_grid(best):
             return blocks
-        kin = [own for own in blocks if own.label == best.label and weights[self._terms[own]] >= _SECTION_SHARE * most]
+        kin = [own for own in blocks if own.label == best.label and weights[self._slots[own]] >= _SECTION_SHARE * most]
         before = blocks[: blocks.index(kin[0])]
         headline = next((at for at, block in enumerate(before) if block.tag == "h1"), len(before))
         opening = [block for block in before[headline:] if block.tag in PROSE_TAGS]
@@ -144,7 +202,7 @@ class Site:
         before = takewhile(lambda element: element is not blocks[0], page.walk())
         headlines = [element for element in before if element.tag == "h1"]
         runs = [run for headline in headlines[-1:] for run in headline.children]
-        return [run for run in runs if len(self._terms[run].values) > 1] + blocks
+        return [run for run in runs if self._total(run)[1] > 1] + blocks
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -157,37 +215,54 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host's only page is judged by its own markup. Repeated rows each get a row. Other columns are ignored.
     """
 
-    def read(group: pa.Table) -> pa.Table:
-        group, site = _infer(group)
-        texts = pa.array(map(site.main_text, site.pages), pa.string())
-        return group.select(["page_id", "url", "hash", "count"]).append_column("text", texts)
+    def read(group: pa.Table, verdicts: pa.Table) -> pa.Table:
+        kept = dict(zip(verdicts["hash"].to_pylist(), verdicts["kept"].to_pylist()))
+        texts = [_text(parse(row["html"]), kept[row["hash"]]) for row in group.select(["html", "hash"]).to_pylist()]
+        return group.select(["page_id", "url", "hash", "count"]).append_column("text", pa.array(texts, pa.string()))
 
     groups = _Groups.of(pages)
+    verdicts = groups.deal(_verdicts(_outlines(groups.different)))
     page_id = pages.schema["page_id"].dataType.simpleString()
-    articles = groups.pages.applyInArrow(read, f"page_id {page_id}, url string, hash bigint, count bigint, text string")
+    schema = f"page_id {page_id}, url string, hash bigint, count bigint, text string"
+    articles = groups.pages.cogroup(verdicts).applyInArrow(read, schema)
     if groups.merged:
         articles = unroll(articles.withColumn("end", F.col("count")))
     return articles.select("page_id", "url", "text")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, n_pages, wrapper)`` for each group of pages, to inspect what :func:`extract_main_text` learns."""
+    """``(host, n_pages, wrapper)`` for each group of pages, to inspect what :func:`extract_main_text` learns.
+
+    All groups of a host have the same wrapper.
+    """
 
-    def describe(group: pa.Table) -> pa.Table:
-        _, site = _infer(group)
-        n_pages = group["count"].to_numpy().sum()
-        return pa.table({"host": group["host"][:1], "n_pages": [n_pages], "wrapper": [str(site.wrapper)]})
+    def describe(host: str, examples: Iterable[tuple[int, bytes]]) -> list[dict]:
+        return [{"host": host, "wrapper": str(align(host, examples)[0])}]
 
-    return _Groups.of(pages).pages.applyInArrow(describe, "host string, n_pages bigint, wrapper string")
+    groups = _Groups.of(pages)
+    wrappers = _by_host(_outlines(groups.different), describe, "host string, wrapper string")
+    return attach(groups.pages.agg(F.sum("count").alias("n_pages")), wrappers, "host", ["group"]).drop("group")
 
 
 @dataclass(frozen=True)
 class _Groups:
-    """Pages in groups of one host and about ``GROUP_BYTES``. A row stands for ``count`` rows, 1 unless ``merged``."""
+    """Pages in groups of one host and about ``GROUP_BYTES``. A row stands for ``count`` rows, 1 unless ``merged``.
+
+    ``different`` has each of these rows once.
+    """
 
-    pages: GroupedData
+    rows: DataFrame
+    different: DataFrame
+    tasks: int
     merged: bool
 
+    @property
+    def pages(self) -> GroupedData:
+        return self.deal(self.rows)
+
+    def deal(self, rows: DataFrame) -> GroupedData:
+        return rows.repartition(self.tasks, "host", "group").groupBy("host", "group")
+
     @classmethod
     def of(cls, pages: DataFrame) -> "_Groups":
         host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
@@ -210,22 +285,122 @@ class _Groups:
         # Parsing costs far more than its bytes suggest, so the number of tasks is not left to the session.
         total = sizes.select(load).first()[0] or 0
         tasks = max(total // _TASK_BYTES, pages.sparkSession.sparkContext.defaultParallelism)
-        return cls(placed.repartition(tasks, "host", "group").groupBy("host", "group"), merged)
+        different, repeated = placed, sizes.where("count > 1").select("hash")
+        if not repeated.isEmpty():
+            sieve = KeyFilter(repeated)
+            once = sieve.maybe_in(placed, ["hash"]).dropDuplicates(["host", "hash"])
+            different = sieve.surely_out(placed, ["hash"]).unionByName(once)
+        return cls(placed, different, tasks, merged)
+
+
+def _outline(page: Element, host: str) -> dict:
+    """Among the ``texts`` of every page is a hash of its host, whose count is thus that of the host's pages."""
+    _spare_containers(page)
+    shape, outline = pack(page, host)
+    texts = {key(host), *(key(host, run.text) for run in _counted_runs(page))}
+    return {"host": host, "shape": shape, "outline": outline, "texts": list(texts)}
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The outline of each row, stored."""
+
+    def describe(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield _outline(parse(row.pop("html")), row["host"]) | row
+
+    schema = "host string, group bigint, hash bigint, shape bigint, outline binary, texts array<bigint>"
+    outlines = _map_rows(spread(pages.select("host", "group", "hash", "html")), describe, schema)
+    return stored(outlines, "page-outlines")
+
+
+def _by_host(outlines: DataFrame, infer: Callable[[str, Iterable], list[dict]], schema: str) -> DataFrame:
+    """Call ``infer`` with each host and a stream of all its shapes with one outline apiece, the commonest first."""
+
+    def each(rows: Iterator[dict]) -> Iterator[dict]:
+        for host, own in groupby(rows, lambda row: row["host"]):
+            yield from infer(host, ((row["shape"], row["outline"]) for row in own))
+
+    shapes = outlines.groupBy("host", "shape").agg(F.expr("min_by(outline, hash) AS outline"), F.expr("count(*) AS n"))
+    return _map_rows(shapes.repartition("host").sortWithinPartitions("host", F.desc("n"), "shape"), each, schema)
+
+
+def _verdicts(outlines: DataFrame) -> DataFrame:
+    """``(host, group, hash, kept)``: the runs that each page keeps, by counts over all pages of its host."""
+
+    def mark(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            page, texts = _Page(row), dict(row["counts"] or ())
+            yield {"hash": row["hash"], "marks": page.marks(texts), "shared": page.shared_values(texts)}
+
+    def tally(rows: Iterator[dict]) -> Iterator[dict]:
+        for batch in batched(rows, _BATCH_ROWS):
+            totals = defaultdict(Counter)
+            for row in batch:
+                for slot, own in _Page(row, dict(row["counts"] or ())).tallies().items():
+                    totals[slot].update(own)
+            yield from ({"slot": slot, **total} for slot, total in totals.items())
+
+    def judge(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield row | {"kept": _Page(row, dict(row["counts"] or ()), dict(row["totals"] or ())).kept_runs()}
+
+    schema = "shape bigint, slots array<bigint>, repeats array<bigint>"
+    shapes = stored(_by_host(outlines, lambda host, examples: align(host, examples)[1], schema), "page-shapes")
+    pages = attach(outlines.drop("texts"), shapes, "shape", ["hash"])
+
+    texts = outlines.select("hash", F.explode("texts").alias("item"))
+    with_texts = attach(pages, _counts_by_page(texts, texts), "hash", ["host"])
+    marked = stored(_map_rows(with_texts, mark, "hash bigint, marks array<bigint>, shared array<bigint>"), "page-marks")
+    # Pages that share a mark count once, or their article would pass for a part of the template.
+    marks = marked.select("hash", F.explode("marks").alias("mark"))
+    firsts = marks.groupBy("mark").agg(F.min("hash").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = attach(marks, firsts.drop("n"), "mark", ["hash"], "inner").where("hash != first")
+    copies = broadcast_if_fits(copies.select("hash"))
+
+    values = marked.select("hash", F.explode("shared").alias("item"))
+    pages = attach(pages, _counts_by_page(values, values.join(copies, "hash", "left_anti")), "hash", ["host"])
+    schema = "slot bigint, pages bigint, values double, weight double"
+    tallies = _map_rows(pages.join(copies, "hash", "left_anti"), tally, schema)
+    sums = F.struct(*(F.sum(name).alias(name) for name in ("pages", "values", "weight")))
+    slots = shapes.select("shape", F.explode(F.array_distinct("slots")).alias("slot"))
+    slots = attach(slots, tallies.groupBy("slot").agg(sums.alias("total")), "slot", ["shape"], "inner")
+    totals = slots.groupBy("shape").agg(F.expr("map_from_entries(collect_list(struct(slot, total))) AS totals"))
+    schema = "host string, group bigint, hash bigint, kept array<int>"
+    return stored(_map_rows(attach(pages, totals, "shape", ["hash"]), judge, schema), "page-verdicts")
+
+
+def _counts_by_page(items: DataFrame, counted: DataFrame) -> DataFrame:
+    """For each page's ``hash``, the ``counts`` of those of its items that are in ``counted`` more than once."""
+    found = attach(items, counted.groupBy("item").count().where("count > 1"), "item", ["hash"], "inner")
+    return found.groupBy("hash").agg(F.expr("map_from_entries(collect_set(struct(item, count))) AS counts"))
+
+
+def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Stream each partition through ``convert``, with only a few rows as Python objects at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
+        for made in batched(convert(row for part in parts for row in part.to_pylist()), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(made), fields)
+
+    return in_small_batches(rows).mapInArrow(each, schema)
+
+
+def _runs(page: Element) -> list[Element]:
+    return [element for element in page.walk() if element.tag == TEXT]
 
 
-def _infer(group: pa.Table) -> tuple[pa.Table, Site]:
-    """Alignment depends on the order of the pages, so that is fixed first."""
-    group = group.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
-    return group, Site(group["html"].to_pylist())
+def _text(page: Element, kept: list[int]) -> str:
+    runs = _runs(page)
+    return " ".join(runs[number].text for number in kept)
 
 
-def _one_per_article(pages: list[Element]) -> list[Element]:
-    """Pages that agree in their longest text of their own count once, or it would pass for a part of the template."""
-    texts = [{run.text for run in _plain_runs(page)} for page in pages]
-    counts = Counter(text for own in texts for text in own)
-    everywhere = {text for text, count in counts.items() if count >= _FIXED_SHARE * len(pages)}
-    longest = (max(own - everywhere, key=lambda text: (len(text), text), default="") for own in texts)
-    return list(dict(zip(longest, pages)).values())
+def _counted_runs(element: Element) -> list[Element]:
+    """The runs that could be part of an article: all outside furniture, and headlines anywhere."""
+    if element.furniture:
+        return [run for inner in element.walk() if inner.tag == "h1" for run in _runs(inner)]
+    return [element] if element.tag == TEXT else [run for child in element.children for run in _counted_runs(child)]
 
 
 def _spare_containers(element: Element, in_article: bool = False) -> bool:

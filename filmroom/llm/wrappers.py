@@ -5,7 +5,6 @@ makes the wrapper more general: other text opens a slot, a tag that repeats what
 into a repeated group, and any other tag is optional.
 """
 
-from collections import Counter
 from itertools import pairwise
 
 from filmroom.llm.html_tokens import PROSE_TAGS, TEXT, Element
@@ -16,7 +15,7 @@ _ALIKE, _ALIKE_IF_NAMELESS, _CLEARLY_BETTER = 0.5, 0.85, 0.1
 
 
 class Term:
-    """One element or text slot of a wrapper, with the counts of the values that its slot has held.
+    """One element or text slot of a wrapper.
 
     A term that is ``joined`` forms one repeated group with the term before it.
     """
@@ -26,8 +25,6 @@ class Term:
         self.children: list[Term] = []
         self.optional = self.repeated = self.joined = False
         self.example: Element | None = None
-        self.values: Counter[str] = Counter()
-        self.pages = 0
 
     def absorb(self, element: Element, matches: dict[Element, "Term"]) -> None:
         """Generalise this term until it accepts ``element``, and note the term that each part of it matches."""
@@ -80,7 +77,7 @@ class Term:
 
         Nameless layout blocks all look alike, so they repeat only their neighbour, and only on a mismatch.
         """
-        nameless = element.label == element.tag and element.tag in ("div", "section", "td", "table")
+        nameless = is_nameless(element)
         reach, alike = (int(known or cursor >= _SEARCH), _ALIKE_IF_NAMELESS) if nameless else (_SEARCH, _ALIKE)
         for at in range(cursor - 1, max(cursor - reach, 0) - 1, -1):
             term = self.children[at]
@@ -96,6 +93,11 @@ class Term:
             term.optional |= end - start > 1
 
 
+def is_nameless(element: Element) -> bool:
+    """Whether this is a layout block without a class or id to tell it from its neighbours."""
+    return element.label == element.tag and element.tag in ("div", "section", "td", "table")
+
+
 def _likeness(ours: Element, theirs: Element) -> float:
     """From 0 to 1.25: shared inner tags count most, then an equal opening text, link share and length."""
     our_tags, their_tags = ({child.label for child in element.children} for element in (ours, theirs))

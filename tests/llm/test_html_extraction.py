@@ -163,6 +163,22 @@ def test_a_hot_host_is_split_into_groups(frame, monkeypatch):
     assert {row.host for row in groups} == {"hot.example"} and max(row.n_pages for row in groups) < 60
 
 
+def test_fixed_text_goes_from_pages_so_heavy_that_few_share_a_group(frame):
+    script = f"<script>{'x' * 300_000}</script>"
+    made = [(seed, f"https://a.example/{seed}", *page("opaque", seed)) for seed in range(7)]
+    pages = frame([(seed, url, script + source) for seed, url, source, _ in made], schema=SCHEMA)
+    assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
+
+
+@pytest.mark.parametrize("group_bytes", [1000, 1 << 30])
+def test_texts_do_not_depend_on_how_a_host_is_split(frame, monkeypatch, group_bytes):
+    monkeypatch.setattr(html_extraction, "GROUP_BYTES", group_bytes)
+    hosts = {f"https://{number}.example/": layout for number, layout in enumerate(LAYOUTS)}
+    made = [(seed, url, *page(layout, seed)) for url, layout in hosts.items() for seed in range(30)]
+    pages = frame([row[:3] for row in made], schema=SCHEMA)
+    assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_the_many_copies_of_a_row_are_read_once_and_all_returned(frame, request, shuffled):
     if shuffled:
