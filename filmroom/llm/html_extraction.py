@@ -32,7 +32,7 @@ _BATCH_ROWS = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # A value is part of the template if its slot holds it on this many different pages, and on this share of them.
-# So are all values of a slot, such as an advert's, that shows each on this many pages on average.
+# So are the recurring values of a slot, such as an advert's, that shows each on this many pages on average.
 _FIXED_PAGES, _FIXED_SHARE = 4, 0.8
 # A block is the article's container if it has this share of the weight among its siblings.
 _DOMINANT_SHARE = 0.6
@@ -87,12 +87,31 @@ class _Page:
         self._host, self._root = row["host"], unpack(row["outline"])
         self._slots = {element: row["slots"][place] for element, place in self._root.places().items()}
         self._repeats, self._values, self._totals = set(row["repeats"]), values, totals
+        self._announced = _announced_runs(self._root)
 
     def marks(self, texts: dict[int, int]) -> list[int]:
-        """What pages with one article agree in: their longest text of their own. ``texts`` has counts of pages."""
-        most = _FIXED_SHARE * texts.get(key(self._host), 1)
-        own = [run for run in _plain_runs(self._root) if texts.get(run.text, 1) < most]
-        return [key(self._host, max(((run.chars, run.text) for run in own), default=None))]
+        """Hashes of which exact and near copies of an article share at least one. ``texts`` has counts of pages.
+
+        Copies agree in their longest text of their own, or in their headings if an announced headline is among
+        them, or in their headings and in a good part of their body. Without headings, the body's first run is one.
+        """
+        runs, most = _plain_runs(self._root), _FIXED_SHARE * texts.get(key(self._host), 1)
+        longest = _longest(run for run in runs if texts.get(run.text, 1) < most)
+        marks = [key(self._host, "longest", longest and longest.text)]
+
+        tags = {run: element.tag for element in self._root.walk() for run in element.children}
+        headings = [run.text for run in _counted_runs(self._root) if tags[run] == "h1" or tags[run] in SUBHEADING_TAGS]
+        if any(tags[run] == "h1" and run in self._announced for run in runs):
+            marks.append(key(self._host, "headings", *headings))
+
+        body = [run for run in runs if self._slots[run] == self._slots.get(longest)]
+        if body and not headings:
+            headings = [body.pop(0).text]
+        shared = [run for run in body if texts.get(run.text, 1) > 1]
+        chars = sum(run.chars for run in shared)
+        if chars >= _ARTICLE_CHARS or 2 * chars > sum(run.chars for run in body):
+            marks.append(key(self._host, "body", _longest(shared).text, *headings))
+        return marks
 
     def shared_values(self, texts: dict[int, int]) -> list[int]:
         """The pairs of a slot and a text that another page may have too."""
@@ -119,7 +138,7 @@ class _Page:
         # If even the fullest slot is mostly fixed, these pages are near copies of one article.
         body = max(own + fixed, key=(own + fixed).get, default=None)
         copied = body if fixed[body] > own[body] else None
-        kept = {run for run in runs if self._slots[run] is copied or not self._is_fixed(run)}
+        kept = {run for run in runs if self._slots[run] == copied or not self._is_fixed(run)}
         elements = [element for block in blocks for element in block.walk()]
         kept = _with_subheadings(elements, _with_whole_listings(elements, kept))
         numbers = {run: number for number, run in enumerate(_runs(self._root))}
@@ -138,8 +157,9 @@ class _Page:
 
     def _is_fixed(self, run: Element) -> bool:
         pages, values, _ = self._total(run)
-        rotates = pages >= _FIXED_PAGES * values
-        return rotates or self._count(run) >= max(_FIXED_PAGES, _FIXED_SHARE * pages)
+        count = self._count(run)
+        rotates = count > 1 and pages >= _FIXED_PAGES * values and run not in self._announced
+        return rotates or count >= max(_FIXED_PAGES, _FIXED_SHARE * pages)
 
     def _records(self, siblings: list[Element]) -> set[Element]:
         """The signed blocks among and inside these. One that opens with a heading amid the prose is a section."""
@@ -196,13 +216,17 @@ class _Page:
         return opening + (kin if len(kin) > 1 else self._article(best))
 
     def _with_headline(self, page: Element, blocks: list[Element]) -> list[Element]:
-        """An article without an ``h1`` takes the last one before it, if that slot differs from page to page."""
+        """An article without an ``h1`` takes the last one before it, if that slot differs from page to page.
+
+        A host's only article has no other to differ from, and takes that headline if it is announced.
+        """
         if not blocks or any(element.tag == "h1" for block in blocks for element in block.walk()):
             return blocks
         before = takewhile(lambda element: element is not blocks[0], page.walk())
         headlines = [element for element in before if element.tag == "h1"]
         runs = [run for headline in headlines[-1:] for run in headline.children]
-        return [run for run in runs if self._total(run)[1] > 1] + blocks
+        own = [run for run in runs if self._total(run)[1] > 1 or (run in self._announced and self._count(run) == 1)]
+        return own + blocks
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -396,6 +420,21 @@ def _text(page: Element, kept: list[int]) -> str:
     return " ".join(runs[number].text for number in kept)
 
 
+def _longest(runs: Iterable[Element]) -> Element | None:
+    return max(runs, key=lambda run: (run.chars, run.text), default=None)
+
+
+def _announced_runs(element: Element, inside: bool = False) -> set[Element]:
+    """The runs of the headlines anywhere in a block that says it is the content, and of its own paragraphs."""
+    runs, inside = set(), inside or element.announces_content
+    for child in element.children:
+        if (child.tag == "h1" and inside) or (child.tag == "p" and element.announces_content):
+            runs.update(child.children)
+        else:
+            runs |= _announced_runs(child, inside)
+    return runs
+
+
 def _counted_runs(element: Element) -> list[Element]:
     """The runs that could be part of an article: all outside furniture, and headlines anywhere."""
     if element.furniture:

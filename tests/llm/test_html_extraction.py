@@ -73,6 +73,12 @@ def page(layout: str, seed: int, inset: tuple[str, str] = ("", "")) -> tuple[str
     return source, " ".join(filter(None, [title, inset[1], *paragraphs]))
 
 
+def near_copies(layout: str, copies: int, words: int) -> list[tuple[str, str]]:
+    """Pages with one article, apart from the last word of an opening paragraph of so many words."""
+    edits = (f"{prose(8000, words)} edit{number}" for number in range(copies))
+    return [page(layout, 41, (f"<p>{edit}</p>", edit)) for edit in edits]
+
+
 def read(*sources: str) -> list[str]:
     site = Site(sources)
     return [site.main_text(parsed) for parsed in site.pages]
@@ -98,6 +104,34 @@ def test_a_lone_page_and_its_copies_are_judged_by_their_markup(layout):
     assert read(source) == [article] and read(*[source] * 9) == [article] * 9
 
 
+@pytest.mark.parametrize("words", [10, 100, 500])
+@pytest.mark.parametrize(("copies", "others"), [(4, 0), (40, 20), (100, 20)])
+@pytest.mark.parametrize("layout", ["semantic", "classes", "boxed headline"])
+def test_near_copies_that_dominate_a_host_cost_no_page_its_text(layout, copies, others, words):
+    sources, articles = zip(*near_copies(layout, copies, words), *(page(layout, seed) for seed in range(others)))
+    assert read(*sources) == list(articles)
+
+
+@pytest.mark.parametrize("words", [10, 100, 500])
+@pytest.mark.parametrize("layout", ["opaque", "one box", "nameless", "table", "site name on top"])
+def test_near_copies_count_once_where_no_block_announces_the_article(layout, words):
+    sources, articles = zip(*near_copies(layout, 130, words), *(page(layout, seed) for seed in range(30)))
+    assert read(*sources) == list(articles)
+
+
+def test_a_value_of_one_page_stays_in_a_slot_that_rotates():
+    made = [page("one box", seed) for seed in range(30)]
+    note = prose(6000, 12)
+    texts = read(made[0][0].replace(prose(5000, 12), note), *(source for source, _ in made[1:]))
+    assert note in texts[0] and texts[1:] == [article for _, article in made[1:]]
+
+
+def test_recurring_headlines_and_paragraphs_of_announced_articles_do_not_rotate():
+    parts = [(prose(n % 3, 4), prose(10 + n % 3, 9), prose(20 + n, 4), prose(100 + n, 90)) for n in range(30)]
+    sources = ("<article><h1>{}</h1><p>{}</p><h2>{}</h2><pre>{}</pre></article>".format(*own) for own in parts)
+    assert read(*sources) == [" ".join(own) for own in parts]
+
+
 def test_mismatches_become_slots_optionals_and_repeats():
     site = Site(["<h1>a</h1><ul><li>b</ul>", "<h1>c</h1><aside>d</aside><ul><li>e<li>f</ul><dl><dt>g<dd>h<dt>i<dd>j"])
     assert str(site.wrapper) == (
@@ -170,6 +204,12 @@ def test_fixed_text_goes_from_pages_so_heavy_that_few_share_a_group(frame):
     assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
 
 
+def test_a_host_dominated_by_near_copies_keeps_its_articles(frame):
+    made = near_copies("semantic", 100, 500) + [page("semantic", seed) for seed in range(20)]
+    pages = frame([(number, "a.example", source) for number, (source, _) in enumerate(made)], schema=SCHEMA)
+    assert bag(extract_main_text(pages)) == bag((number, "a.example", text) for number, (_, text) in enumerate(made))
+
+
 @pytest.mark.parametrize("group_bytes", [1000, 1 << 30])
 def test_texts_do_not_depend_on_how_a_host_is_split(frame, monkeypatch, group_bytes):
     monkeypatch.setattr(html_extraction, "GROUP_BYTES", group_bytes)
