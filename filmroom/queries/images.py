@@ -15,6 +15,7 @@ from filmroom.sources import stored_models
 from filmroom.sources.tables import Tables
 
 PRETRAINED_NETWORK = "spark.filmroom.pretrainedNetwork"
+PRETRAINED_FEATURES = "spark.filmroom.pretrainedFeatures"
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +109,16 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_pretrained_features(spark: SparkSession, data_dir: str, network_file: str | None = None) -> DataFrame:
-    """512 features of every usable image, from an ONNX file; by default the one that ``PRETRAINED_NETWORK`` names."""
+    """512 features of every usable image, from an ONNX file; by default the one that ``PRETRAINED_NETWORK`` names.
+
+    If ``PRETRAINED_FEATURES`` names a folder, they are kept there and later runs score only new and replaced images.
+    """
     network_file = network_file or spark.conf.get(PRETRAINED_NETWORK, None)
     if network_file is None:
         raise ModelError(f"set {PRETRAINED_NETWORK} to a pretrained network without its last layer, as an ONNX file")
     backbone, output = onnx_backbone(spark, network_file), scratch_folder(spark, "extract_pretrained_features")
-    return archive.store_features(Tables(spark, data_dir)["xray_images"], backbone, output)
+    table_folder = spark.conf.get(PRETRAINED_FEATURES, None) or f"{output}/features"
+    return archive.update_features(Tables(spark, data_dir)["xray_images"], backbone, table_folder, output)
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Architectures, their gradients, and strict loading."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from filmroom.plans.archive import store_features
 from filmroom.plans.end_to_end import train_and_submit, train_and_submit_from_features
 from filmroom.plans.samples import Archive
 from filmroom.queries.images import extract_pretrained_features
+from filmroom.session import small_frame
 from filmroom.sources.stores import ModelStore, load_model
 from filmroom.sources.tables import read_feature_table
 from tests import brute_force
@@ -101,6 +103,26 @@ def test_512_stored_features_train_and_submit_as_the_images_do(spark, awkward, a
     assert_same_rows(train_and_submit_from_features(*lists, stored, f"{tmp_path}/run"), rows_of(direct))
 
 
+def test_a_pretrained_network_scores_only_new_and_replaced_images(spark, awkward, tmp_path, request):
+    network = tmp_path / "blocks.onnx"
+    network.write_bytes(pooling_network("AveragePool", "n", kernel_shape=[8, 16], strides=[8, 16]))
+    spark.conf.set("spark.filmroom.pretrainedFeatures", f"{tmp_path}/table")
+    request.addfinalizer(lambda: spark.conf.unset("spark.filmroom.pretrainedFeatures"))
+
+    def check(folder: str, **shades: int) -> None:
+        # Images of one pixel, made up for the test. The brighter one is, the later its time.
+        rows = [(path, 1, datetime(2000 + shade, 1, 1), 1, 1, 1, bytes([shade])) for path, shade in shades.items()]
+        data_dir = f"{tmp_path}/{folder}"
+        small_frame(spark, rows, awkward["xray_images"].schema).write.parquet(f"{data_dir}/xray_images.parquet")
+        expected = [(path, [shade / 255] * 512) for path, shade in shades.items()]
+        assert_same_rows(extract_pretrained_features(spark, data_dir, str(network)), expected, 1e-5)
+
+    check("before", kept=10, replaced=20, gone=30)
+    check("after", kept=10, replaced=40, new=50)
+    scored = spark.read.parquet(f"{tmp_path}/table/generation-*/*").groupBy("path").count()
+    assert_same_rows(scored, [("kept", 1), ("replaced", 2), ("gone", 1), ("new", 1)])
+
+
 @pytest.mark.parametrize("batch", [1, "n"])
 def test_a_network_file_runs_on_prepared_images(spark, awkward, awkward_dir, tmp_path, batch):
     path = tmp_path / "means.onnx"
