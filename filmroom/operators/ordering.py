@@ -5,7 +5,7 @@ the running aggregate of the totals is carried into the ranges, and every range
 its own. Ranges depend on the sort key alone, so a retried task gives the same numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,11 @@ class Order:
         """Ascending distinct 64-bit numbers. Whatever their gaps, no window holds more than 2^18 rows."""
         return cls((column,), tuple((f"shiftright({column}, {bits})",) for bits in (48, 30, RANGE_BITS)))
 
+    @classmethod
+    def by_position(cls, column: str) -> "Order":
+        """Ascending numbers without gaps, whose ranges are all full and so need no wider ones."""
+        return cls((column,), cls.by_number(column).ranges[-1:])
+
     @classmethod
     def by_numbers(cls, major: str, minor: str) -> "Order":
         """Ascending pairs of a 64-bit and a 32-bit number."""
@@ -55,14 +60,24 @@ FILE_ORDER = Order.by_number("row_no")
 
 def dense_index(rows: DataFrame, order: Order = FILE_ORDER, by: Sequence[str] = (), name: str = "row_idx") -> DataFrame:
     """Number the rows of each group from 0 without gaps."""
-    counted = _running(*_with_ranges(rows, "1L", order), "sum", by, order.keys)
-    return counted.selectExpr("*", f"coalesce(_before, 0) AS {name}").drop(*_scaffolding(counted, rows))
+    return fold_before(rows, "sum", {name: "1L"}, order, by, start="0L")
 
 
 def least_before(rows: DataFrame, value: str, order: Order, by: Sequence[str], name: str) -> DataFrame:
     """Add the least ``value`` among the group's earlier rows, null for the first."""
-    compared = _running(*_with_ranges(rows, value, order), "min", by, order.keys)
-    return compared.selectExpr("*", f"_before AS {name}").drop(*_scaffolding(compared, rows))
+    return fold_before(rows, "min", {name: value}, order, by)
+
+
+def fold_before(
+    rows: DataFrame, fold: str, values: Mapping[str, str], order: Order, by: Sequence[str] = (), start: str = "NULL"
+) -> DataFrame:
+    """Add, under each name in ``values``, the ``fold`` of that SQL over the group's earlier rows, or else ``start``.
+
+    ``fold`` is an aggregate that can be applied to its own results, such as ``sum``, ``min`` or ``bit_xor``.
+    """
+    folded = _running(*_with_ranges(rows, list(values.values()), order), fold, by, order.keys)
+    named = (f"coalesce(_before_{number}, {start}) AS {name}" for number, name in enumerate(values))
+    return folded.selectExpr("*", *named).drop(*_scaffolding(folded, rows))
 
 
 def head_rows(rows: DataFrame, count: int, order: Order = FILE_ORDER, by: Sequence[str] = ()) -> DataFrame:
@@ -70,9 +85,9 @@ def head_rows(rows: DataFrame, count: int, order: Order = FILE_ORDER, by: Sequen
 
     Only the ranges that begin within the first ``count`` rows are shuffled.
     """
-    ranged, levels = _with_ranges(rows, "1L", order)
+    ranged, levels, width = _with_ranges(rows, ["1L"], order)
     keys = [*by, *(column for level in levels for column in level)]
-    reached = _carries(ranged, levels, "sum", by).where(f"coalesce(_value, 0) < {count:d}")
+    reached = _carries(ranged, levels, width, "sum", by).where(f"coalesce(_value_0, 0) < {count:d}")
     reached = broadcast_if_fits(reached.selectExpr(*(f"{key} AS _reached_{key}" for key in keys)))
     same_range = F.expr(" AND ".join(f"{key} <=> _reached_{key}" for key in keys))
     early = ranged.join(reached, same_range, "left_semi")
@@ -80,30 +95,34 @@ def head_rows(rows: DataFrame, count: int, order: Order = FILE_ORDER, by: Sequen
     return numbered.where(f"row_idx < {count:d}").drop(*_scaffolding(ranged, rows))
 
 
-def _with_ranges(rows: DataFrame, value: str, order: Order) -> tuple[DataFrame, list[list[str]]]:
-    """Add ``_value`` and the range columns. A small input has few totals and needs no wider ranges."""
+def _with_ranges(rows: DataFrame, values: list[str], order: Order) -> tuple[DataFrame, list[list[str]], int]:
+    """Add the numbered value columns and the range columns. A small input has few totals and needs no wider ranges."""
     ranges = order.ranges[-1:] if len(order.ranges) > 1 and planned_bytes(rows) < ONE_LEVEL_BYTES else order.ranges
     levels = [[f"_range_{depth}_{part}" for part in range(len(level))] for depth, level in enumerate(ranges)]
-    named = [f"{sql} AS {name}" for level, names in zip(ranges, levels) for sql, name in zip(level, names)]
-    return rows.selectExpr("*", f"{value} AS _value", *named), levels
+    named = [f"{sql} AS _value_{number}" for number, sql in enumerate(values)]
+    named += [f"{sql} AS {name}" for level, names in zip(ranges, levels) for sql, name in zip(level, names)]
+    return rows.selectExpr("*", *named), levels, len(values)
 
 
-def _running(rows: DataFrame, levels: list[list[str]], fold: str, by: Sequence[str], sort: Sequence[str]) -> DataFrame:
-    """Add ``_before``, the fold of ``_value`` over earlier rows. A range's carry enters as its first row."""
+def _running(
+    rows: DataFrame, levels: list[list[str]], width: int, fold: str, by: Sequence[str], sort: Sequence[str]
+) -> DataFrame:
+    """Add the fold over earlier rows for each of ``width`` values. A range's carry enters as its first row."""
     if levels:
-        carries = _carries(rows, levels, fold, by)
+        carries = _carries(rows, levels, width, fold, by)
         rows = rows.unionByName(carries, allowMissingColumns=True)
         by, sort = [*by, *(column for level in levels for column in level)], ["_carry NULLS LAST", *sort]
     frame = f"{_window(by, sort)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    folded = rows.selectExpr("*", f"{fold}(_value) OVER ({frame}) AS _before")
+    folded = rows.selectExpr("*", *(f"{fold}(_value_{n}) OVER ({frame}) AS _before_{n}" for n in range(width)))
     return folded.where("_carry IS NULL") if levels else folded
 
 
-def _carries(rows: DataFrame, levels: list[list[str]], fold: str, by: Sequence[str]) -> DataFrame:
-    """One row per narrowest range, whose ``_value`` is the fold over all earlier ranges of the group."""
+def _carries(rows: DataFrame, levels: list[list[str]], width: int, fold: str, by: Sequence[str]) -> DataFrame:
+    """One row per narrowest range, whose values are the folds over all earlier ranges of the group."""
     keys = [*by, *(column for level in levels for column in level)]
-    totals = rows.groupBy(*keys).agg(F.expr(f"{fold}(_value) AS _value"))
-    return _running(totals, levels[:-1], fold, by, levels[-1]).selectExpr(*keys, "_before AS _value", "true AS _carry")
+    totals = rows.groupBy(*keys).agg(*(F.expr(f"{fold}(_value_{n}) AS _value_{n}") for n in range(width)))
+    carried = (f"_before_{n} AS _value_{n}" for n in range(width))
+    return _running(totals, levels[:-1], width, fold, by, levels[-1]).selectExpr(*keys, *carried, "true AS _carry")
 
 
 def _window(by: Sequence[str], sort: Sequence[str]) -> str:
