@@ -12,16 +12,19 @@ from filmroom.llm.html_extraction import extract_main_text
 from filmroom.llm.jaccard_join import near_duplicate_groups
 from filmroom.llm.language_id import fit_languages, identify_language
 from filmroom.llm.line_dedup import deduplicate_lines
+from filmroom.llm.prefix_trie import build_trie
+from filmroom.llm.resampling import draw, importance_weights
 from filmroom.llm.sharding import shuffle_into_shards
 from filmroom.llm.suffix_dedup import deduplicate_substrings
 from filmroom.llm.token_counts import PieceCounter, count_tokens
+from filmroom.llm.toxicity import THRESHOLD, fit_from_labels, score_toxicity
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``benchmark``, ``pages``, ``labels`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -120,3 +123,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% that are drawn by that."""
+    weights = importance_weights(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return draw(weights, share=0.05, min_words=20, seed=42).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of them are held out of learning, to measure accuracy on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = fit_from_labels(docs.where("NOT held_out"), read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of every node in the trie of these conversations, and a digest of those that end there."""
+    figures = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return build_trie(turns, conversations).with_ending_digests().select(*figures, "ends_sha256")

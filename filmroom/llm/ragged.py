@@ -52,6 +52,15 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of true values, none of which reaches into the next sequence."""
+    joined = np.zeros(len(flags) + 1, bool)
+    np.logical_and(flags[1:], flags[:-1], out=joined[1:-1])
+    joined[offsets] = False
+    starts = np.flatnonzero(flags > joined[:-1])
+    return starts, np.flatnonzero(flags > joined[1:]) + 1 - starts
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive ranges of rows, each within ``budget`` but for its last row."""
     return (slice(*ends) for ends in pairwise(run_offsets(offsets_of(sizes)[:-1] // budget).tolist()))

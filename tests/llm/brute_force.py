@@ -1,10 +1,13 @@
 """The text operators' results by their definitions, in plain Python over ``(doc_id, text)`` rows."""
 
+import math
 import random
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -96,3 +99,50 @@ def without_repeated_bytes(rows, length):
         kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
         results[doc_id, text] = (doc_id, len(content), [run.span() for run in re.finditer(b"\1+", covered)], kept)
     return [results[row] for row in rows]
+
+
+def ngram_buckets(text, longest=3, buckets=10_000):
+    """A text's number of words, and the bucket of each of its n-grams."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+    runs = (words[at : at + size] for size in range(1, longest + 1) for at in range(len(words) - size + 1))
+    return len(words), [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_ranks(rows, target_texts, percent=5):
+    """``(doc_id, n_features, weight, score, rank)`` for each row."""
+    found = [ngram_buckets(text) for _, text in rows]
+    source = Counter(bucket for _, own in found for bucket in own)
+    target = Counter(bucket for text in target_texts for bucket in ngram_buckets(text)[1])
+    sizes = source.total() + 10_000, target.total() + 10_000
+    ratios = ((target[bucket] + 1) * sizes[0] / ((source[bucket] + 1) * sizes[1]) for bucket in range(10_000))
+    gains, results = [math.floor(1000 * math.log(ratio)) for ratio in ratios], []
+    for (doc_id, _), (_, own) in zip(rows, found):
+        draw = int(sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight, noise = sum(gains[bucket] for bucket in own), -1000 * math.log(-math.log((draw + 0.5) / 2**32))
+        results.append((doc_id, len(own), weight, weight + math.floor(noise)))
+    eligible = [at for at, (words, _) in enumerate(found) if words >= 20]
+    eligible.sort(key=lambda at: (-results[at][3], rows[at][0] is None, rows[at][0] or 0))
+    ranks = {at: rank for rank, at in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return [(*result, ranks.get(at)) for at, result in enumerate(results)]
+
+
+def trie_nodes(conversations):
+    """The rows of the trie's report, from each conversation's list of ``(role, text)`` by id."""
+    numbers, nodes = {}, []
+    for conv_id, turns in sorted(conversations.items()):
+        parent = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            if (parent, turn) not in numbers:
+                numbers[parent, turn] = len(nodes)
+                nodes.append({"parent": parent, "depth": depth, "chars": len(turn[1]), "members": [], "children": []})
+            parent = numbers[parent, turn]
+            nodes[parent]["members"].append(conv_id)
+    for node in reversed(nodes):
+        members, children, above = node["members"], node["children"], None
+        leaves = sum(count for count, _ in children) or 1
+        saved = (len(members) - 1) * node["chars"] + sum(total for _, total in children)
+        if node["parent"] is not None:
+            nodes[node["parent"]]["children"].append((leaves, saved))
+            above = nodes[node["parent"]]["members"][0]
+        ends = sha256(",".join(str(own) for own in members if len(conversations[own]) == node["depth"]).encode())
+        yield members[0], node["depth"], above, len(members), len(children), leaves, saved, ends.hexdigest()
