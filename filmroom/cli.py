@@ -16,10 +16,12 @@ from filmroom.models.heads import FEATURE_WIDTH, DenseTanh, Linear
 from filmroom.operators.labels import label_mean
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.links import ArchiveLayout, PathRule, broken_links, locate, stored_width
-from filmroom.operators.network_fit import Adam
+from filmroom.operators.optimisers import Adam
 from filmroom.operators.sampling import FIT_BATCH_SIZE, SplitRule
 from filmroom.plans import archive, end_to_end, linear_training, manifests, network_training, submissions
+from filmroom.plans.dataset_import import import_dataset
 from filmroom.plans.fine_tuning import fine_tune
+from filmroom.plans.fresh_batches import train_on_fresh_batches
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
 from filmroom.plans.samples import Archive
@@ -47,6 +49,7 @@ _OPTIONS = {
     "kind": {"choices": ["labels", "ids"], "default": "labels"},
     "files": {"help": "a folder tree of PNG files to use instead of the table image_files"},
     "into": {"required": True, "help": "folder of the table that is kept current across runs"},
+    "buckets": {"type": int, "help": "defaults to one for about every half gigabyte"},
     "onnx": {"help": "a pretrained network with 512 outputs to use instead of the stored backbone"},
     "features": {"help": "output of extract-features, or table of refresh-features, to use instead of other inputs"},
     "width": {"type": int, "default": FEATURE_WIDTH, "help": "length of the vectors in the table image_features"},
@@ -60,7 +63,7 @@ _OPTIONS = {
     "rate": {"type": float, "default": Descent().rate},
     "seed": {"type": int, "default": SplitRule().seed},
     "select-by": {"choices": ["acc", "loss"], "default": "acc"},
-    "batch-size": {"type": int, "default": Adam().batch_size, "help": "samples per step"},
+    "batch-size": {"type": int, "default": Adam().batch_size, "help": "samples per step; grows with the data"},
     "time-limit": {"type": float, "help": "stop after the epoch in which so many seconds have passed"},
     "id-list": {"default": "solution"},
     "trained": {"help": "output folder of a training run whose model is used instead of the stored one"},
@@ -106,6 +109,19 @@ def _read_csv(tables: Tables, options: Namespace) -> DataFrame:
     return manifests.ingest_csv(read_lines(tables.spark, options.csv), columns, options.output)
 
 
+@_job("import-dataset", "output", "strict", "labels", "images")
+def _import_dataset(tables: Tables, options: Namespace) -> DataFrame:
+    """Turn a CSV manifest and its image files into tables; the output folder then serves as --data."""
+    inputs = options.labels, _image_folder(options), options.output
+    return import_dataset(tables.spark, *inputs, options.strict).groupBy("status").count()
+
+
+@_job("bucket-archive", "output", "buckets")
+def _bucket_archive(tables: Tables, options: Namespace) -> DataFrame:
+    """Store the archive in buckets of its paths, so that joins to it move no pixels."""
+    return archive.bucket_archive(tables["xray_images"], options.output, options.buckets).select("path")
+
+
 @_job("validate", *_LINKS)
 def _validate(tables: Tables, options: Namespace) -> DataFrame:
     """Check the labels, and the links from both manifests to the archive."""
@@ -151,12 +167,20 @@ def _train_views(tables: Tables, options: Namespace) -> DataFrame:
     return train_on_views(*inputs, options.output, *_descent(options)).where("selected")
 
 
-@_job("fine-tune", *_LINKS, "condition", "epochs", "rate", "seed")
+@_job("train-logged", *_LINKS, "onnx", "condition", "epochs", "rate", "seed")
+def _train_logged(tables: Tables, options: Namespace) -> DataFrame:
+    """Train a linear head on fresh batches of 128, and log its output for every sample and epoch."""
+    inputs = tables["label_manifest"], _archive(tables, options), _backbone(tables, options), options.condition
+    return train_on_fresh_batches(*inputs, options.output, *_descent(options)).where("selected")
+
+
+@_job("fine-tune", *_LINKS, "condition", "epochs", "rate", "seed", "time-limit")
 def _fine_tune(tables: Tables, options: Namespace) -> DataFrame:
     """Train the stored backbone together with a new head."""
     backbone = load_model(tables["model_params"], "backbone", GridProjection())
     inputs = tables["label_manifest"], _archive(tables, options), backbone, options.condition
-    return fine_tune(*inputs, options.output, *_descent(options)).where("selected")
+    attempt = Attempt(time_limit_s=options.time_limit)
+    return fine_tune(*inputs, options.output, *_descent(options), attempt).where("selected")
 
 
 @_job("train-dense", *_VECTORS, *_ADAM)
@@ -225,9 +249,7 @@ def _train_and_submit(tables: Tables, options: Namespace) -> DataFrame:
 @_job("from-files", "output", "strict", "labels", "ids", "images", *_DESCENT)
 def _from_files(tables: Tables, options: Namespace) -> DataFrame:
     """From CSV manifests and image files to a head for each condition and a submission for every id list."""
-    if not options.images:
-        raise FilmroomError("--images must name the folder of image files")
-    inputs = options.labels, options.ids, options.images, _backbone(tables, options), options.output
+    inputs = options.labels, options.ids, _image_folder(options), _backbone(tables, options), options.output
     return end_to_end.train_and_submit_from_files(tables.spark, *inputs, _training(options, 25, None), options.strict)
 
 
@@ -273,6 +295,12 @@ def _location(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _image_folder(options: Namespace) -> str:
+    if not options.images:
+        raise FilmroomError("--images must name the folder of image files")
+    return options.images
+
+
 def _images(tables: Tables, options: Namespace) -> DataFrame:
     return ImageFolder(tables.spark, options.images).images() if options.images else tables["xray_images"]
 

@@ -8,7 +8,8 @@ repetitions are possessive, which keeps matching linear and off the stack howeve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'{_OPEN_CELL}"|[^",]*+'
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 
@@ -28,6 +29,16 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def is_record(line: Column) -> Column:
+    """Whether the line, but for a trailing carriage return, consists of whole cells."""
+    return line.rlike(rf"\A(?:(?:{_CELL}),)*+(?:{_CELL})\r?\z")
+
+
+def ends_in_open_cell(line: Column) -> Column:
+    """Whether the line consists of whole cells and then the start of a quoted one."""
+    return line.contains('"') & line.rlike(rf"\A\ufeff?(?:(?:{_CELL}),)*+{_OPEN_CELL}\z")
+
+
 def decimal_cell(cell: str) -> str:
     """SQL for the cell's decimal number. Words that a cast would accept, such as ``NaN``, give null."""
     return f"if({cell} RLIKE r'{_DECIMAL}', try_cast({cell} AS double), NULL)"

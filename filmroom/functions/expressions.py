@@ -37,9 +37,9 @@ def seeded_digest(key: str, seed: int) -> str:
     return f"md5(concat('{seed:d}:', string({key})))"
 
 
-def decoded_uri(uri: str) -> str:
-    """A file's URI with its percent escapes undone. A ``+`` in a path stands for itself."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+def uri_path(uri: str) -> str:
+    """The path in a file's URI, with its percent escapes undone. A ``+`` in a path stands for itself."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?', '')"
 
 
 def six_decimals(value: str) -> str:

@@ -3,11 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmroom.operators.sizing import fits_broadcast, is_small
+from filmroom.operators.sizing import BROADCAST_BYTES, fits_broadcast, hash_partitions, is_small, planned_bytes
 from filmroom.session import materialise
 
 HOT_KEY_ROWS = 25_000
@@ -15,6 +16,9 @@ _MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 10_000
 _PIECES_PER_PARTITION = 16
 
+# How often one task should have to repeat a bulky row.
+BULKY_COPIES = 1000
+
 _FILTER_WORD_BITS = 21
 # With this many keys, the filter still turns away nine in ten of the others.
 FILTER_CAPACITY = 12 << _FILTER_WORD_BITS
@@ -44,6 +48,26 @@ def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
     return lookup(rows, table, key, spread_by, how)
 
 
+def join_bulky(rows: DataFrame, table: DataFrame, keys: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+    """:func:`lookup` in a ``table`` whose rows are far heavier. ``keys`` is its key column alone, and cheap to read.
+
+    The light rows go to the table: into its buckets if it is bucketed by the key, or else by broadcast if their
+    measured size allows. Only where neither holds are the wanted table rows shuffled. The few that have to be
+    repeated over ``BULKY_COPIES`` times are sent out to several tasks.
+    """
+    (key,) = keys.columns
+    present, hot = rows.where(F.col(key).isNotNull()), {}
+    if not is_small(rows):
+        crowded = present.groupBy(key).count().where(f"count > {BULKY_COPIES}")
+        hot = dict(crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    is_hot = F.col(key).isin(list(hot))
+    joined = _join_in_place(present.where(~is_hot), table, keys, how)
+    if hot:
+        repeated = _join_repeated(present.where(is_hot), table.where(is_hot), key, hot, spread_by, how)
+        joined = joined.unionByName(repeated)
+    return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True) if how == "left" else joined
+
+
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, which sifts a large table without shuffling it.
 
@@ -73,6 +97,32 @@ class KeyFilter:
         return f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})", bits
 
 
+def _join_in_place(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    (key,) = keys.columns
+    if buckets := hash_partitions(table, key):
+        # Past a hash table of its share of the rows, a bucket streams without even being sorted.
+        strategy = "shuffle_hash" if planned_bytes(rows) < buckets * BROADCAST_BYTES // 8 else "merge"
+        return rows.repartition(buckets, key).hint(strategy).join(table, key, how)
+    if not fits_broadcast(rows):
+        # File sizes say little about bulky rows, so Spark is kept from broadcasting them.
+        return rows.join(KeyFilter(rows.select(key)).maybe_in(table, [key]).hint("merge"), key, how)
+    matched = F.broadcast(rows).join(table, key)
+    unmatched = rows.join(keys.join(F.broadcast(rows), key, "left_semi"), key, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True) if how == "left" else matched
+
+
+def _join_repeated(
+    rows: DataFrame, table: DataFrame, key: str, counts: dict, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """The number of tasks is fixed, because Spark would size them by the few bytes that go in."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = ((value, min(-(-count // BULKY_COPIES), _PIECES_PER_PARTITION * tasks)) for value, count in counts.items())
+    salts = F.create_map(*map(F.lit, chain.from_iterable(pieces)))[F.col(key)].cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).repartition(tasks, key, "_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def _hot_shares(rows: DataFrame, key: str) -> dict[int, list[str]]:
     """The hashes of the hot keys, by how many salts keep each piece well below a shuffle partition."""
     sketch = f"approx_top_k(xxhash64({key}), {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"

@@ -6,6 +6,7 @@ largest table, so whatever is wanted from an image is computed at its scan, and
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
@@ -20,18 +21,24 @@ from filmroom.operators.images import USABLE_IMAGE
 from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, planned_bytes
 
 LINKED = "status = 'ok'"
+# The status as jobs on image files name it.
+FILE_STATUS = "if(status = 'unusable', 'unreadable', status)"
 
 # A smaller archive is read faster than a list is profiled.
 PRUNED_ARCHIVE_BYTES = 128 * MEGABYTE
 
 OnMissing = Literal["flag", "drop", "fail"]
+Derive = Callable[[DataFrame], DataFrame]
 
 
 class ImageFiles(Protocol):
     """An archive of single files, which are opened only when asked for."""
 
-    def images(self, paths: DataFrame | None = None) -> DataFrame:
-        """The image table of the files that ``paths`` names, or of all."""
+    def find(self, paths: DataFrame) -> DataFrame:
+        """One row with its ``path`` for each of these that names a file."""
+
+    def read(self, files: DataFrame, derive: Derive) -> DataFrame:
+        """What ``derive`` makes of the image table of files that were found."""
 
 
 Images = DataFrame | ImageFiles
@@ -85,7 +92,7 @@ def locate(manifest: DataFrame, rule: PathRule) -> DataFrame:
     return resolve_paths(manifest, rule).drop("resolved")
 
 
-def listed_images(images: Images, listings: DataFrame, exact: bool = False) -> DataFrame:
+def listed_images(images: DataFrame, listings: DataFrame, exact: bool = False) -> DataFrame:
     """All the images that ``listings`` names; unless the choice must be ``exact``, a few others may come along.
 
     The range of the listed paths is pushed into the scan, so an archive stored by path skips whole files, and a
@@ -93,32 +100,30 @@ def listed_images(images: Images, listings: DataFrame, exact: bool = False) -> D
     for the filter.
     """
     paths = listings.selectExpr("archive_path AS path")
-    if not isinstance(images, DataFrame):
-        return images.images(paths).select("path", *IMAGE_COLUMNS)
-    images = images.select("path", *IMAGE_COLUMNS)
-    if planned_bytes(images) >= PRUNED_ARCHIVE_BYTES:
-        bounds = ("try_validate_utf8(min(path))", "try_validate_utf8(max(path))")
-        listed, first, last = paths.selectExpr("approx_count_distinct(path)", *bounds).first()
-        if first is not None and last is not None:
-            images = images.where(F.col("path").between(first, last))
-        exact = exact or listed > joins.FILTER_CAPACITY
-    sifted = joins.KeyFilter(paths).maybe_in(images, ["path"])
-    return sifted.join(broadcast_if_fits(paths.distinct()), "path", "left_semi") if exact else sifted
+    in_range, listed = _in_listed_range(images, paths)
+    sifted = joins.KeyFilter(paths).maybe_in(in_range, ["path"])
+    if exact or listed > joins.FILTER_CAPACITY:
+        return sifted.join(broadcast_if_fits(paths.distinct()), "path", "left_semi")
+    return sifted
+
+
+def derive_listed(images: Images, listings: DataFrame, derive: Derive, exact: bool = False) -> DataFrame:
+    """What ``derive`` makes of the :func:`listed_images` of a table, or of just the listed files of a folder."""
+    if isinstance(images, DataFrame):
+        return derive(listed_images(images, listings, exact))
+    files = images.find(listings.selectExpr("archive_path AS path"))
+    return images.read(files, lambda found: derive(found.select("path", *IMAGE_COLUMNS)))
 
 
 def link_images(
-    listings: DataFrame,
-    images: Images,
-    derive: Callable[[DataFrame], DataFrame],
-    on_missing: OnMissing = "flag",
-    exact: bool = False,
+    listings: DataFrame, images: Images, derive: Derive, on_missing: OnMissing = "flag", exact: bool = False
 ) -> DataFrame:
     """Add what ``derive`` computes from each row's image, once per image however often it is listed.
 
     ``derive`` maps images to one row each, with ``path``, ``usable`` and any other columns. With ``exact`` it
     sees no image that is not listed.
     """
-    return link_results(listings, derive(listed_images(images, listings, exact)), on_missing)
+    return link_results(listings, derive_listed(images, listings, derive, exact), on_missing)
 
 
 def link_results(listings: DataFrame, per_image: DataFrame, on_missing: OnMissing = "flag") -> DataFrame:
@@ -132,14 +137,25 @@ def usability(images: DataFrame) -> DataFrame:
 
 
 def attach_images(listings: DataFrame, images: Images, on_missing: OnMissing = "fail") -> DataFrame:
-    """Add each row's image itself. This shuffles the listed images, so prefer :func:`link_images` if it will do."""
+    """Add each row's image itself. Prefer :func:`link_images` if something smaller that is derived from it will do.
+
+    The rows move and the pixels stay, provided that the archive is bucketed by path or the rows fit a broadcast; see
+    :func:`filmroom.operators.joins.join_bulky`. Both inputs are read more than once, so pass stored tables.
+    """
 
     def usable_columns(listed: DataFrame) -> DataFrame:
         kept = (f"if({USABLE_IMAGE}, {column}, NULL) AS {column}" for column in IMAGE_COLUMNS)
-        # File sizes say little about decoded pixels, so Spark is kept from broadcasting them.
-        return listed.selectExpr("path", f"{USABLE_IMAGE} AS usable", *kept).hint("merge")
+        return listed.selectExpr("path AS archive_path", f"{USABLE_IMAGE} AS usable", *kept)
 
-    return link_images(listings, images, usable_columns, on_missing)
+    paths = listings.selectExpr("archive_path AS path")
+    if isinstance(images, DataFrame):
+        found, _ = _in_listed_range(images, paths)
+        table = usable_columns(found)
+    else:
+        found = images.find(paths)
+        table = images.read(found, usable_columns)
+    join = partial(joins.join_bulky, listings, table, found.selectExpr("path AS archive_path"), ["row_no"])
+    return _with_status(join, "archive_path", on_missing)
 
 
 def broken_links(labels: DataFrame, ids: DataFrame, images: DataFrame) -> DataFrame:
@@ -183,14 +199,28 @@ def link_stored_features(listings: DataFrame, features: DataFrame, on_missing: O
     return link_results(listings, flagged, on_missing)
 
 
+def _in_listed_range(images: DataFrame, paths: DataFrame) -> tuple[DataFrame, int]:
+    """The images from the first to the last of ``paths``, and about how many paths there are; 0 for a small archive."""
+    images = images.select("path", *IMAGE_COLUMNS)
+    if planned_bytes(images) < PRUNED_ARCHIVE_BYTES:
+        return images, 0
+    bounds = ("try_validate_utf8(min(path))", "try_validate_utf8(max(path))")
+    listed, first, last = paths.selectExpr("approx_count_distinct(path)", *bounds).first()
+    return images if first is None or last is None else images.where(F.col("path").between(first, last)), listed
+
+
 def _link(rows: DataFrame, table: DataFrame, key: str, on_missing: OnMissing) -> DataFrame:
+    return _with_status(lambda how: joins.lookup(rows, table, key, ["row_no"], how), key, on_missing)
+
+
+def _with_status(join: Callable[[str], DataFrame], key: str, on_missing: OnMissing) -> DataFrame:
     if on_missing not in ("flag", "drop", "fail"):
         raise ValueError(f"on_missing must be 'flag', 'drop' or 'fail', not {on_missing!r}")
     status = f"""CASE WHEN {key} IS NULL THEN 'no_path' WHEN usable IS NULL THEN 'absent'
                       WHEN usable THEN 'ok' ELSE 'unusable' END AS status"""
     if on_missing == "drop":
-        return joins.lookup(rows, table.where("usable"), key, ["row_no"], "inner").drop("usable")
-    linked = joins.lookup(rows, table, key, ["row_no"]).selectExpr("* EXCEPT (usable)", status)
+        return join("inner").where("usable").drop("usable")
+    linked = join("left").selectExpr("* EXCEPT (usable)", status)
     if on_missing == "flag":
         return linked
     # A filter, unlike a column, is evaluated whichever columns the caller goes on to select.

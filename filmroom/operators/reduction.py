@@ -40,12 +40,12 @@ def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | N
 
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for key, total in _add(term for batch in batches for term in terms(batch)).items():
+        for key, total in add_terms(term for batch in batches for term in terms(batch)).items():
             for start in range(0, len(total), SLICE_VALUES):
                 yield _encode(key, start, task, total[start : start + SLICE_VALUES])
 
     def merge(partials: pa.Table) -> pa.Table:
-        (((key, start), total),) = _add(_decode(partials)).items()
+        (((key, start), total),) = add_terms(_decode(partials)).items()
         return pa.Table.from_batches([_encode(key, start, partials["branch"][0].as_py(), total)])
 
     schema = from_arrow_schema(_PARTIALS)
@@ -56,12 +56,13 @@ def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | N
         tasks = math.ceil(tasks / _FAN_IN)
 
     slices = defaultdict(list)
-    for (key, _), total in sorted(_add(_decode(partials.toArrow())).items()):
+    for (key, _), total in sorted(add_terms(_decode(partials.toArrow())).items()):
         slices[key].append(total)
     return {key: np.concatenate(parts) for key, parts in slices.items()}
 
 
-def _add(terms: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
+def add_terms(terms: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
+    """The sum of the arrays of each key."""
     totals = {}
     for key, values in terms:
         if key in totals:

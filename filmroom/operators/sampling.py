@@ -20,6 +20,7 @@ SCORE_BATCH_SIZE = 512
 _PREFIX_DIGITS = 4
 _PREFIXES = 16**_PREFIX_DIGITS
 _AFTER_ALL_DIGESTS = "g"
+_ROTATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -116,12 +117,43 @@ def shuffle_epochs(
     rows: DataFrame, epochs: int, rule: SplitRule = SplitRule(), batch_size: int = FIT_BATCH_SIZE
 ) -> DataFrame:
     """Split the rows' keys once, then give each split a fresh ``row_idx`` and ``batch_no`` in every epoch."""
-    split, size = _split(rows.select(rule.key), rule)
-    repeated = split.selectExpr("*", f"explode(slice(sequence(0, {epochs:d}), 1, {epochs:d})) AS epoch")
-    shuffled = dense_index(repeated, Order.at_random(rule.seed, ["epoch", rule.key], size), ["epoch", "split"])
+    dealt = deal_epochs(place_samples(rows.select(rule.key), rule), epochs, rule.seed, batch_size)
+    return dealt.drop("place", "size")
+
+
+def place_samples(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Add ``split``, the split's ``size``, and the row's ``place`` in it from 0: all that any epoch's order needs."""
+    split, size = _split(rows, rule)
+    training = rule.training_rows(size)
+    placed = dense_index(split, Order.at_random(rule.seed, [rule.key], size), ["split"], "place")
+    return placed.withColumn("size", F.expr(f"if(split = '{TRAIN}', {training}L, {size - training}L)"))
+
+
+def deal_epochs(placed: DataFrame, epochs: int, seed: int = 42, batch_size: int = FIT_BATCH_SIZE) -> DataFrame:
+    """Repeat placed samples for each ``epoch``, with a fresh ``row_idx`` and ``batch_no``. Nothing is sorted."""
+    repeated = placed.selectExpr("*", f"explode(slice(sequence(0, {epochs:d}), 1, {epochs:d})) AS epoch")
+    shuffled = permute(repeated, "place", "size", f"{seed:d}, epoch, split", "row_idx")
     return shuffled.withColumn("batch_no", F.expr(f"row_idx div {batch_size:d}"))
 
 
+def permute(rows: DataFrame, position: str, size: str, key: str, name: str) -> DataFrame:
+    """Add where a random permutation of 0 .. ``size`` - 1 takes each ``position``. The values of ``key`` choose it.
+
+    The numbers are laid out in a square, whose last line may be short. Every line is rotated by a hash of its own
+    number, then every column, and so on in turns. Each rotation is one to one, and a row can follow its own number
+    through them without seeing any other. ``position``, ``size`` and ``key`` are SQL.
+    """
+    laid_out = rows.selectExpr("*", f"greatest(ceil(sqrt({size})), 1) AS _side", f"xxhash64({key}) AS _key").selectExpr(
+        "*", f"{position} div _side AS _line", f"{position} % _side AS _column"
+    )
+    along_line = "_column", "_line", f"least(_side, {size} - _line * _side)"
+    along_column = "_line", "_column", f"({size} - _column + _side - 1) div _side"
+    for turn, (moved, fixed, length) in enumerate((along_line, along_column) * _ROTATIONS):
+        shift = f"shiftrightunsigned(xxhash64(_key, {turn}, {fixed}), 2)"
+        laid_out = laid_out.withColumn(moved, F.expr(f"({moved} + {shift}) % ({length})"))
+    return laid_out.withColumn(name, F.expr("_line * _side + _column")).drop("_side", "_key", "_line", "_column")
+
+
 def assign_batches(
     rows: DataFrame, batch_size: int = SCORE_BATCH_SIZE, order: Order = FILE_ORDER, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Size checks that choose between a cheap plan and one that holds at any size."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmroom.session import materialise
@@ -27,6 +29,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def hash_partitions(rows: DataFrame, key: str) -> int | None:
+    """The number of partitions if ``rows`` already lie hashed by ``key``, as those of a bucketed table do."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    hashed = re.fullmatch(rf"hashpartitioning\({re.escape(key)}#\d+L?, (\d+)\)", layout)
+    return int(hashed[1]) if hashed else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is too small for precautions against skew to pay for themselves."""
     return planned_bytes(rows) < SMALL_INPUT_BYTES

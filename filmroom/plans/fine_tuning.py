@@ -1,23 +1,32 @@
 """Fine-tune the stored image network together with a new head, with nothing frozen."""
 
 import time
+from contextlib import closing
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmroom.conditions import Target
 from filmroom.models.backbones import GridRegressor
 from filmroom.models.base import ImageNetwork, Model
 from filmroom.operators.linear_fit import Descent
-from filmroom.operators.network_fit import FitState, Momentum, Progress, fit_network
+from filmroom.operators.network_fit import Progress, fit_network
+from filmroom.operators.optimisers import FitState, Momentum
 from filmroom.operators.sampling import TRAIN, VAL, SplitRule, exact_split
+from filmroom.plans.journal import Attempt, record_epochs
 from filmroom.plans.linear_training import model_store, summary_rows
 from filmroom.plans.samples import Archive, feature_samples
 from filmroom.session import small_frame
+from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 
+_MEASURES = ("epoch", "n_train", "n_val", "train_loss", "train_acc", "val_loss", "val_acc")
 _EPOCH = """epoch int, n_train bigint, n_val bigint, train_loss double, train_acc double, val_loss double,
-            val_acc double, selected boolean, drift double, weights array<double>, bias double"""
+            val_acc double, drift double, weights array<double>, bias double,
+            steps bigint, parameters array<double>, velocity array<double>"""
 
 
 def fine_tune(
@@ -28,13 +37,14 @@ def fine_tune(
     output: str,
     descent: Descent = Descent(),
     rule: SplitRule = SplitRule(),
+    attempt: Attempt = Attempt(),
 ) -> DataFrame:
-    """Train the projection of ``backbone`` and a head that starts at zero; returns one row per epoch.
+    """Train the projection of ``backbone`` and a head that starts at zero; returns one row per epoch so far.
 
     The grid means ahead of the projection have no parameters, so each image is read once. ``drift`` is how far
-    the projection has moved. The earliest most accurate epoch, or else the start, is saved in ``models`` as
-    ``backbone`` and under the condition's name. ``output`` also gets ``samples``, ``rejected``, ``history`` and
-    ``summary``. Every step is a Spark job.
+    the projection has moved. Every epoch's state goes to the table ``epochs``; run the job again to continue after a
+    stop. Once all are done, the earliest most accurate epoch, or else the start, is saved in ``models`` as ``backbone``
+    and under the condition's name. ``output`` also gets ``samples``, ``rejected``, ``history`` and ``summary``.
     """
     started = time.monotonic()
     run = RunFolder(manifest.sparkSession, output).claim(
@@ -43,22 +53,40 @@ def fine_tune(
     whole = GridRegressor(backbone.architecture)
     pooling = ImageNetwork(whole.body.steps, whole.body.means, whole.width)
     samples = feature_samples(run, manifest, [Target(condition)], archive, pooling).withColumnRenamed(condition, "y")
+    table = KeyedTable(run.spark, f"{run.path}/epochs", ["epoch"], StructType.fromDDL(_EPOCH))
     start = FitState.start(whole.on_top_of(backbone))
-    initial, *epochs = fit_network(exact_split(samples, rule), whole, start, Momentum(descent, rule.seed))
-    selected = max((epoch for epoch in epochs if epoch.val_acc), key=lambda epoch: epoch.val_acc, default=initial)
 
-    def row(epoch: Progress) -> tuple:
-        body, head = whole.parts(epoch.state.model(whole).tensors)
-        drift = np.sqrt(sum(np.square(body.tensors[name] - backbone.tensors[name]).sum() for name in body.tensors))
-        measures = epoch.n_train, epoch.n_val, epoch.train_loss, epoch.train_acc, epoch.val_loss, epoch.val_acc
-        parameters = head.tensors["fc.weight"][0], head.tensors["fc.bias"][0]
-        return epoch.state.epochs - 1, *measures, epoch is selected, drift, *parameters
+    def write(epochs: list[Progress]) -> None:
+        table.upsert(small_frame(run.spark, (_row(epoch, whole, backbone) for epoch in epochs), _EPOCH))
 
-    rows = small_frame(run.spark, map(row, epochs), _EPOCH)
-    phases = ", ".join(f"'{phase}', n_{phase}, {phase}_loss, {phase}_acc" for phase in (TRAIN, VAL))
-    run.table("history", lambda: rows.selectExpr("epoch", f"stack(2, {phases}) AS (phase, samples, loss, acc)"))
-    if not model_store(run).table.exists():
-        model_store(run).save(dict(zip(("backbone", condition), whole.parts(selected.state.model(whole).tensors))))
-    kept = [(condition, selected.state.epochs - 1, max((epoch.val_acc or 0.0 for epoch in epochs), default=0.0))]
-    run.table("summary", lambda: summary_rows(run.spark, kept, time.monotonic() - started))
-    return rows
+    state = _state_of(table.read().orderBy(F.desc("epoch")).first(), start)
+    if state.epochs < descent.epochs:
+        with closing(fit_network(exact_split(samples, rule), whole, state, Momentum(descent, rule.seed))) as fit:
+            record_epochs(((epoch.state.epochs - 1, epoch) for epoch in islice(fit, 1, None)), write, attempt)
+
+    epochs = table.read()
+    best = epochs.where("val_acc > 0").orderBy(F.desc("val_acc"), "epoch").first()
+    selected = _state_of(best, start)
+    if epochs.count() == descent.epochs:
+        phases = ", ".join(f"'{phase}', n_{phase}, {phase}_loss, {phase}_acc" for phase in (TRAIN, VAL))
+        run.table("history", lambda: epochs.selectExpr("epoch", f"stack(2, {phases}) AS (phase, samples, loss, acc)"))
+        if not model_store(run).table.exists():
+            model_store(run).save(dict(zip(("backbone", condition), whole.parts(selected.model(whole).tensors))))
+        kept = [(condition, selected.epochs - 1, best.val_acc if best else 0.0)]
+        run.table("summary", lambda: summary_rows(run.spark, kept, time.monotonic() - started))
+    return epochs.selectExpr(*_MEASURES, f"epoch = {selected.epochs - 1} AS selected", "drift", "weights", "bias")
+
+
+def _row(epoch: Progress, whole: GridRegressor, backbone: Model) -> tuple:
+    state = epoch.state
+    body, head = whole.parts(state.model(whole).tensors)
+    drift = np.sqrt(sum(np.square(body.tensors[name] - backbone.tensors[name]).sum() for name in body.tensors))
+    measures = epoch.n_train, epoch.n_val, epoch.train_loss, epoch.train_acc, epoch.val_loss, epoch.val_acc
+    closing_head = head.tensors["fc.weight"][0], head.tensors["fc.bias"][0]
+    return state.epochs - 1, *measures, drift, *closing_head, state.steps, state.values, state.first_moment
+
+
+def _state_of(row: Row | None, start: FitState) -> FitState:
+    if row is None:
+        return start
+    return FitState(row.epoch + 1, row.steps, np.array(row.parameters), np.array(row.velocity), start.second_moment)

@@ -12,7 +12,15 @@ from filmroom.models.heads import DenseTanh
 from filmroom.operators import fit_tables, linear_fit
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.sampling import FIT_BATCH_SIZE
-from filmroom.plans import end_to_end, fine_tuning, linear_training, network_training, submissions, view_training
+from filmroom.plans import (
+    end_to_end,
+    fine_tuning,
+    fresh_batches,
+    linear_training,
+    network_training,
+    submissions,
+    view_training,
+)
 from filmroom.plans.archive import refresh_features
 from filmroom.plans.journal import Attempt
 from filmroom.plans.linear_training import Training
@@ -118,6 +126,13 @@ def train_on_augmented_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_training.train_on_views(tables["label_manifest"], archive, backbone, "cardiomegaly", output)
 
 
+def train_on_fresh_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pneumonia head's output for every sample and epoch, while it trains on batches that are drawn anew."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "train_on_fresh_batches")
+    archive, backbone = Archive(tables["xray_images"]), stored_models.backbone(tables["model_params"])
+    return fresh_batches.train_on_fresh_batches(tables["label_manifest"], archive, backbone, "pneumonia", output)
+
+
 def fine_tune_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a pneumonia head that is trained together with the stored backbone."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "fine_tune_network")

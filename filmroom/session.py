@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmroom.errors import StoreError
+from filmroom.sources import folders
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -66,6 +68,27 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def stored_in_parts(rows: DataFrame, part: str) -> Iterator[Iterator[DataFrame]]:
+    """Store ``rows`` for the moment, and give a table for each value of the SQL number ``part``, in ascending order."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "parts")
+    rows.selectExpr("*", f"{part} AS part").repartition("part").write.partitionBy("part").parquet(folder)
+    try:
+        yield map(spark.read.schema(rows.schema).parquet, folders.partitions(spark, folder, "part").values())
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the moment."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of model-sized values. Arrow carries them, so reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -78,3 +101,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the moment, those of the settings that the session's user has not chosen."""
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

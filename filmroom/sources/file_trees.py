@@ -2,16 +2,19 @@
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, fail on a colon, and open every
 file that they list. Here a tree is listed one level at a time into a table, which can be joined and filtered
-before anything is opened. Any file system that PyArrow knows will do.
+before anything is opened, and files whose paths are known are looked up without any listing. Any file system that
+PyArrow knows will do.
 """
 
-from collections.abc import Iterator
+import errno
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmroom.session import materialise, small_frame
@@ -22,6 +25,7 @@ TASK_BYTES = 256 << 20
 _OPENING_BYTES = 1 << 20
 
 _ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us")})
+_ENTRIES = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
 
 
 @dataclass(frozen=True)
@@ -38,17 +42,31 @@ class FileTree:
 
     def file_system(self) -> fs.FileSystem:
         """A connection for the calling process."""
-        return fs.FileSystem.from_uri(self.address)[0]
+        return fs.FileSystem.from_uri(self.address.replace("s3a://", "s3://"))[0]
 
     def locate(self, path: str) -> str:
         """PyArrow's name for an absolute path, which in an object store begins with the bucket."""
         scheme, _, host = self.address.partition("://")
-        return host.rstrip("/") + path if scheme in ("s3", "gs") else path
+        return host.rstrip("/") + path if scheme in ("s3", "s3a", "gs") else path
+
+    def spark_name(self, path: str) -> str:
+        """Spark's name for an absolute path."""
+        return self.address.removesuffix("/") + path
+
+    def find(self, paths: DataFrame) -> DataFrame:
+        """:meth:`files` for just the files at exactly these ``paths``, each once. Tasks look them up one by one.
+
+        A path that leaves the tree, or takes a detour through ``.`` or ``..``, names no file.
+        """
+        closed = F.concat("path", F.lit("/"))
+        direct = closed.startswith(f"{self.root.rstrip('/')}/") & ~closed.rlike(r"/\.{0,2}/|\x00")
+        wanted = paths.select("path").where(direct & F.is_valid_utf8("path")).distinct().withColumn("size", F.lit(0))
+        return materialise(deal_out(wanted).mapInArrow(self._look_up, _ENTRIES).where("is_file").drop("is_file"))
 
     def files(self, spark: SparkSession) -> DataFrame:
         """``path``, ``size`` and ``modified_at`` of every file in the tree; none if it does not exist."""
         top = self._entries([self.file_system().get_file_info(self.locate(self.root))])
-        found = level = small_frame(spark, top, from_arrow_schema(_ENTRY))
+        found = level = small_frame(spark, top, _ENTRIES)
         deeper = any(not is_file for _, is_file, _, _ in top)
         while deeper:
             level = materialise(deal_out(level.where("NOT is_file")).mapInArrow(self._children, level.schema))
@@ -58,16 +76,31 @@ class FileTree:
     def _children(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system = self.file_system()
         parents = (fs.FileSelector(self.locate(path)) for batch in batches for path in batch["path"].to_pylist())
-        for infos in batched((info for parent in parents for info in system.get_file_info(parent)), 10_000):
-            yield pa.RecordBatch.from_struct_array(pa.array(self._entries(infos), pa.struct(_ENTRY)))
+        return self._batches(info for parent in parents for info in system.get_file_info(parent))
+
+    def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def infos() -> Iterator[fs.FileInfo]:
+            system = self.file_system()
+            for path in (path for batch in batches for path in batch["path"].to_pylist()):
+                try:
+                    yield system.get_file_info(self.locate(path))
+                except OSError as error:
+                    if error.errno != errno.ENAMETOOLONG:
+                        raise
+
+        return self._batches(infos())
+
+    def _batches(self, infos: Iterator[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+        for part in batched(infos, 10_000):
+            yield pa.RecordBatch.from_struct_array(pa.array(self._entries(part), pa.struct(_ENTRY)))
 
     def _entries(self, infos) -> list[tuple]:
         present = (info for info in infos if info.type in (fs.FileType.File, fs.FileType.Directory))
         return [(info.path.removeprefix(self.locate("")), info.is_file, info.size or 0, info.mtime) for info in present]
 
 
-def deal_out(entries: DataFrame) -> DataFrame:
+def deal_out(entries: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
     """Share listed entries among tasks by their number and ``size``, ahead of opening them."""
     count, size = entries.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(min(count, cores), (size + count * _OPENING_BYTES) // TASK_BYTES, 1), "path")
+    return entries.repartition(max(min(count, cores), (size + count * _OPENING_BYTES) // TASK_BYTES, 1), *key)

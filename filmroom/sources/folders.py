@@ -12,9 +12,9 @@ def absolute_path(spark: SparkSession, location: str) -> str:
 
 
 def file_system_address(spark: SparkSession, location: str) -> str:
-    """The scheme and host of the location's file system, as libraries other than Hadoop spell them."""
+    """The scheme and host of the location's file system."""
     uri = _resolve(spark, location)[0].getUri()
-    return f"{uri.getScheme().replace('s3a', 's3')}://{uri.getAuthority() or ''}/"
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}/"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -49,6 +49,13 @@ def numbered(spark: SparkSession, folder: str, stem: str) -> tuple[list[str], st
     return existing, unused
 
 
+def partitions(spark: SparkSession, folder: str, column: str) -> dict[int, str]:
+    """The paths ``<folder>/<column>=<number>`` that exist, by ascending number."""
+    names = (name.partition("=") for name in child_names(spark, folder))
+    numbers = sorted(int(number) for found, _, number in names if found == column and number.isdigit())
+    return {number: f"{folder}/{column}={number}" for number in numbers}
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write begun with :func:`marked_writer` committed in this folder."""
     return exists(spark, f"{folder}/{_MARKER}")

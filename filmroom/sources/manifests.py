@@ -8,17 +8,20 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmroom.conditions import CONDITIONS, title
 from filmroom.functions.csv_cells import decimal_cell, integer_cell, split_cells, strip_line, text_cell
-from filmroom.functions.expressions import array_of, decoded_uri
+from filmroom.functions.expressions import array_of, uri_path
 from filmroom.operators.joins import attach
 from filmroom.operators.ordering import Order, dense_index
+from filmroom.operators.sizing import MEGABYTE, split_bytes
 from filmroom.session import stored
 from filmroom.sources.file_trees import FileTree, deal_out
 
 # Taken at the scan, these give a row's place in its file: its split, and its order within the split.
 SCAN_POSITION = ("_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _arrival")
+_PLACED = pa.schema({"file_name": pa.string(), "line_text": pa.string(), "_split": pa.int64(), "_arrival": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -46,22 +49,23 @@ class ParsedCsv:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a CSV file, or of all ``.csv`` files below a folder.
 
-    Spark's reader, which splits large files, takes those whose names it accepts. Tasks open the others by name.
-    A file of no bytes gives one null line, so that it can be reported.
+    Spark's reader takes the files whose names it accepts, and tasks open the others by name. Either way a large file
+    is read in splits. A file of no bytes gives one null line, so that it can be reported.
     """
     tree = FileTree.at(spark, path)
     files = tree.files(spark).where("lower(path) LIKE '%.csv'")
     awkward = files.where(_has_awkward_name(F.col("path"), tree) | (F.col("size") == 0))
     if not awkward.where(F.col("path") == tree.root).isEmpty():
-        return _read_by_name(awkward, tree)
-    name = F.regexp_replace(F.expr(decoded_uri("_metadata.file_path")), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    placed = text.where(~_has_awkward_name(name, tree)).select(
-        name.alias("file_name"), F.col("value").alias("line_text"), *map(F.expr, SCAN_POSITION)
-    )
+        placed = _read_by_name(awkward, tree)
+    else:
+        name = F.expr(uri_path("_metadata.file_path"))
+        text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+        placed = text.where(~_has_awkward_name(name, tree)).select(
+            name.alias("file_name"), F.col("value").alias("line_text"), *map(F.expr, SCAN_POSITION)
+        )
+        placed = placed if awkward.isEmpty() else placed.union(_read_by_name(awkward, tree))
     numbered = dense_index(placed, Order(("_arrival",), (("_split",),)), ["file_name"])
-    lines = numbered.selectExpr("file_name", "row_idx + 1 AS line_no", "line_text")
-    return lines if awkward.isEmpty() else lines.union(_read_by_name(awkward, tree))
+    return numbered.selectExpr("file_name", "row_idx + 1 AS line_no", "line_text")
 
 
 def parse_csv(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> ParsedCsv:
@@ -108,18 +112,30 @@ def _has_awkward_name(path: Column, tree: FileTree) -> Column:
 
 
 def _read_by_name(files: DataFrame, tree: FileTree) -> DataFrame:
+    """The files' lines with their ``SCAN_POSITION``, from splits as large as those of Spark's own reader."""
+    width = split_bytes(files.sparkSession)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system = tree.file_system()
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            with system.open_input_stream(tree.locate(file["path"])) as stream:
-                text = io.TextIOWrapper(stream, "utf-8", "replace", newline="\n")
-                lines = (line.removesuffix("\n") for line in text) if file["size"] else [None]
-                for part in batched(enumerate(lines, 1), 10_000):
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            with io.BufferedReader(system.open_input_file(tree.locate(split["path"])), MEGABYTE) as stream:
+                lines = _lines_from(stream, split["start"], width) if split["size"] else [None]
+                for part in batched(enumerate(lines), 10_000):
                     numbers, texts = zip(*part)
-                    columns = [pa.repeat(file["path"], len(part)), pa.array(numbers), pa.array(texts, pa.string())]
-                    yield pa.record_batch(columns, ["file_name", "line_no", "line_text"])
+                    name, start = (pa.repeat(split[field], len(part)) for field in ("path", "start"))
+                    yield pa.record_batch([name, pa.array(texts, pa.string()), start, pa.array(numbers)], _PLACED.names)
+
+    starts = files.selectExpr("path", "size", f"explode(sequence(0L, greatest(size - 1, 0), {width}L)) AS start")
+    splits = starts.withColumn("size", F.expr(f"least(size - start, {width}L)"))
+    return deal_out(splits, ["path", "start"]).mapInArrow(read, from_arrow_schema(_PLACED))
+
 
-    return deal_out(files).mapInArrow(read, "file_name string, line_no bigint, line_text string")
+def _lines_from(stream: io.BufferedReader, start: int, width: int) -> Iterator[str]:
+    """The whole lines that begin in the ``width`` bytes from ``start``."""
+    position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+    while position < start + width and (line := stream.readline()):
+        position += len(line)
+        yield line.removesuffix(b"\n").decode(errors="replace")
 
 
 def _headers(lines: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The tables that jobs read, with their declared schemas."""
 
 from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from filmroom.conditions import CONDITIONS
 from filmroom.errors import SchemaError
 from filmroom.session import scratch_folder, small_frame
 from filmroom.sources import folders, manifests
+from filmroom.sources.bucketed import read_bucketed
+from filmroom.sources.csv_records import join_quoted_lines
 from filmroom.sources.keyed_table import KeyedTable
 from filmroom.sources.run_folder import RunFolder
 
@@ -34,6 +37,9 @@ SCHEMAS = {
     "epoch_params": f"run_id bigint, epoch int, {_TENSOR}",
 }
 
+# What may be quarantined without failing a job: nothing, single records, or also whole files as long as one is left.
+Tolerated = Literal["nothing", "records", "files"]
+
 
 def require_columns(rows: DataFrame, names: list[str]) -> None:
     """Fail if a column is absent. A declared schema alone would read it as all null."""
@@ -45,7 +51,7 @@ def require_columns(rows: DataFrame, names: list[str]) -> None:
 def read_label_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The label manifest from a Parquet table, a CSV file or a folder of CSV files."""
     if _is_csv(spark, path):
-        return read_label_csv(RunFolder(spark, scratch_folder(spark, "manifest")), path)
+        return read_label_csv(RunFolder(spark, scratch_folder(spark, "manifest")), path).drop("other")
     return _read_checked(spark, path, "label_manifest", ["row_no", "path", *CONDITIONS])
 
 
@@ -56,17 +62,21 @@ def read_id_manifest(spark: SparkSession, path: str) -> DataFrame:
     return _read_checked(spark, path, "id_manifest", ["row_no", "id_list", "id", "path"])
 
 
-def read_label_csv(run: RunFolder, path: str) -> DataFrame:
-    """The label manifest in CSV files, numbered from 0 in ``row_no``. ``run`` gets its records and ``quarantine``."""
-    records = _read_csv(run, path, manifests.LABEL_COLUMNS)
-    return records.selectExpr("row_no", "try_cast(other['Patient'] AS bigint) AS patient_id", "path", *CONDITIONS)
+def read_label_csv(run: RunFolder, path: str, tolerated: Tolerated = "records") -> DataFrame:
+    """The label manifest in CSV files, numbered from 0 in ``row_no``, with a map of the ``other`` cells.
+
+    Quoted cells may span lines. ``run`` gets the records and their ``quarantine``.
+    """
+    records = _read_csv(run, path, manifests.LABEL_COLUMNS, tolerated)
+    patient = "try_cast(other['Patient'] AS bigint) AS patient_id"
+    return records.selectExpr("row_no", patient, "path", *CONDITIONS, "other")
 
 
-def read_id_csv(run: RunFolder, path: str) -> DataFrame:
+def read_id_csv(run: RunFolder, path: str, tolerated: Tolerated = "records") -> DataFrame:
     """The same for id lists. ``test.csv``, ``test_ids.csv`` and ``id_list=test/*.csv`` all give the list ``test``."""
     by_folder = "nullif(regexp_extract(file_name, '/id_list=([^/]+)/[^/]+$'), '')"
     by_file = "regexp_extract(file_name, '([^/]*?)(_ids)?(?i)[.]csv$')"
-    records = _read_csv(run, path, manifests.ID_COLUMNS)
+    records = _read_csv(run, path, manifests.ID_COLUMNS, tolerated)
     return records.selectExpr("row_no", f"coalesce({by_folder}, {by_file}) AS id_list", "id", "path")
 
 
@@ -85,10 +95,10 @@ def image_changes(spark: SparkSession, folder: str, archive: str | None = None)
 
 
 def read_image_table(spark: SparkSession, path: str) -> DataFrame:
-    """The archive from a plain Parquet table, or from a folder that deliveries are upserted into."""
+    """The archive from a plain or bucketed Parquet table, or from a folder that deliveries are upserted into."""
     if RunFolder(spark, path).location("base"):
         return image_changes(spark, path).read().drop("delivery_id", "outcome")
-    return spark.read.schema(SCHEMAS["xray_images"]).parquet(path)
+    return read_bucketed(spark, path, SCHEMAS["xray_images"])
 
 
 def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,20 +112,25 @@ _READERS = {"label_manifest": read_label_manifest, "id_manifest": read_id_manife
 
 
 class Tables:
-    """The tables of ``SCHEMAS`` as ``<folder>/<name>.parquet``, or wherever ``locations`` puts them."""
+    """The tables of ``SCHEMAS`` as ``<folder>/<name>.parquet``, or wherever ``locations`` puts them.
+
+    In the output folder of a job, a finished stage of that name takes the table's place.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None) -> None:
         self.spark = spark
-        self._locations = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
+        self._folder = folder
+        self._locations = dict(locations or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in _READERS:
-            return _READERS[name](self.spark, self._locations[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._locations[name])
+            return _READERS[name](self.spark, self.location(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def location(self, name: str) -> str:
         """Where a table lies."""
-        return self._locations[name]
+        staged = self._locations.get(name) or RunFolder(self.spark, self._folder).location(name)
+        return staged or f"{self._folder}/{name}.parquet"
 
     def id_list(self, name: str) -> DataFrame:
         """The rows of one id list."""
@@ -129,7 +144,7 @@ class Tables:
     def stream(self, name: str, max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
         """The table's files as a stream, in the order of their arrival."""
         # The file source wants a folder or a pattern. This pattern matches just the table, be it file or folder.
-        parent, _, table = self._locations[name].rstrip("/").rpartition("/")
+        parent, _, table = self.location(name).rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(StructType.fromDDL(SCHEMAS[name]))
         return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(f"{parent or '.'}/{{{table}}}")
 
@@ -143,11 +158,14 @@ def _read_checked(spark: SparkSession, path: str, name: str, required: list[str]
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _read_csv(run: RunFolder, path: str, columns: tuple[manifests.CsvColumn, ...]) -> DataFrame:
-    """Parse once into the run. Bad records are reported; a file without its columns is an error."""
-    parsed = manifests.parse_csv(run.table("lines", lambda: manifests.read_lines(run.spark, path)), columns)
-    if run.report("quarantine", parsed.rejected, f"lines of {path} are rejected"):
-        unread = run.read("quarantine").where("reason = 'bad_header' OR reason LIKE 'missing_column%'").first()
-        if unread:
+def _read_csv(run: RunFolder, path: str, columns: tuple[manifests.CsvColumn, ...], tolerated: Tolerated) -> DataFrame:
+    """Parse once into the run, and report what is rejected."""
+    lines = run.table("lines", lambda: manifests.read_lines(run.spark, path))
+    parsed = manifests.parse_csv(join_quoted_lines(lines), columns)
+    if run.report("quarantine", parsed.rejected, f"lines of {path} are rejected", tolerated == "nothing"):
+        files = run.read("quarantine").where("reason NOT IN ('bad_quoting', 'too_many_cells')")
+        unread = files.where("reason != 'empty_file'").first()
+        others = lines.select("file_name").distinct().subtract(files.select("file_name").distinct())
+        if unread and (tolerated != "files" or others.isEmpty()):
             raise SchemaError(f"{unread.file_name}: {unread.reason}")
     return run.table("records", lambda: manifests.in_folder_order(parsed.records))

@@ -1,12 +1,12 @@
 """Run a streaming aggregation into a keyed table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from filmroom.session import unless_set
 from filmroom.sources.keyed_table import KeyedTable
 
 # No row is ever too late, so state is never dropped. It is kept on disk and checkpointed as changes.
@@ -42,6 +42,7 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(lambda rows, _: write(rows))
+    # A query copies the session's settings when it starts, so they need only hold for that moment.
     with unless_set(updates.sparkSession, _STATE_STORE):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
@@ -50,16 +51,3 @@ def keep_current(updates: DataFrame, key: list[str], folder: str, interval: str
     """Upsert a streaming aggregation into ``<folder>/table``."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", key, updates.schema)
     return LiveTable(start_query(updates, table.upsert, folder, interval), table)
-
-
-@contextmanager
-def unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold for that moment."""
-    added = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from filmroom.operators.history import IS_VAL, best_epochs
 from filmroom.operators.labels import label_mean
 from filmroom.operators.metrics import EPOCH_PHASE, row_losses, total_losses
+from filmroom.session import unless_set
 from filmroom.streaming.arrivals import WITHOUT_WATERMARK, first_arrivals
-from filmroom.streaming.live_table import LiveTable, keep_current, unless_set
+from filmroom.streaming.live_table import LiveTable, keep_current
 
 
 def follow_label_means(manifest: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

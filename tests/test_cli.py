@@ -56,6 +56,8 @@ def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir
         ("refresh-features --into {folder}/out/table", "table"),
         ("train-dense --epochs 2", "checkpoints"),
         ("train-views --epochs 2", "models"),
+        ("train-logged --epochs 2", "epoch_scores"),
+        ("bucket-archive --buckets 2", "xray_images"),
         ("submit-conv --single-file", "submission"),
         ("rebuild --id-list test --target support_devices", "submission"),
         ("follow-images", "table"),

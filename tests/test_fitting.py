@@ -13,7 +13,8 @@ from filmroom.models.base import Model
 from filmroom.models.heads import DenseTanh, Linear
 from filmroom.operators import linear_fit, network_fit, reduction
 from filmroom.operators.linear_fit import Descent
-from filmroom.operators.network_fit import Adam, FitState, fit_network
+from filmroom.operators.network_fit import fit_network
+from filmroom.operators.optimisers import Adam, FitState, flatten
 from filmroom.plans import linear_training, network_training, submissions
 from filmroom.plans.fine_tuning import fine_tune
 from filmroom.plans.journal import Attempt, record_epochs
@@ -177,12 +178,43 @@ def test_an_epoch_takes_a_step_for_every_batch_on_partitions_sized_by_bytes(spar
 
     monkeypatch.setattr(network_fit, "_run_pass", watched)
     monkeypatch.setattr(network_fit, "PARTITION_BYTES", 3000)
+    monkeypatch.setattr(network_fit, "SMALL_STEP", 0)
     samples = spark.range(200).selectExpr("id AS row_no", "'train' AS split", "1D AS y", "array(id / 200D) AS features")
     head = DenseTanh(1, (2,))
     *_, last = fit_network(samples, head, FitState.start(Model(head, head.initial(0))), Adam(epochs=1, batch_size=3))
     assert last.state.steps == 67 and sorted(sizes) == [2] + [3] * 66 and partitions == {2}
 
 
+@pytest.mark.parametrize(
+    ("leg_bytes", "jobs"),
+    [pytest.param(1 << 20, 1, id="one leg"), pytest.param(1000, None, id="legs"), pytest.param(0, None, id="jobs")],
+)
+def test_legs_and_jobs_take_the_same_steps_on_batches_that_change(spark, monkeypatch, leg_bytes, jobs):
+    monkeypatch.setattr(network_fit, "LEG_BYTES", leg_bytes)
+    columns = "id AS row_no", "if(id < 50, 'train', 'val') AS split", "sin(id) AS y", "array(cos(id)) AS features"
+    samples, head, adam = spark.range(80).selectExpr(*columns), DenseTanh(1, (3, 2)), Adam(epochs=2, batch_size=8)
+    state, x, y = FitState.start(Model(head, head.initial(0))), np.cos(np.arange(80.0))[:, None], np.sin(np.arange(80))
+    fit, placed, deals = fit_network(samples, head, state, adam), adam.place(samples.where("id < 50"), 50), []
+    tracker = spark.sparkContext.statusTracker()
+    for epoch in range(3):
+        before, progress = max(tracker.getJobIdsForGroup(), default=0), next(fit)
+        assert not (jobs and epoch) or max(tracker.getJobIdsForGroup()) - before == jobs
+        errors = (brute_force.dense(state.model(head).tensors, x)[:, 0] - y) ** 2
+        assert progress.state.values == pytest.approx(state.values, abs=1e-12) and progress.state.steps == 7 * epoch
+        assert (progress.train_loss, progress.val_loss) == pytest.approx((errors[:50].mean(), errors[50:].mean()))
+        deals.append(np.array(sorted(rows_of(adam.deal(placed, epoch, 50).select("row_no", "batch"))))[:, 1])
+        for members in (np.flatnonzero(deals[-1] == batch) for batch in range(7)):
+            gradient, _ = head.gradient(state.model(head).tensors, x[members], y[members])
+            state = adam.step(state, flatten(head.shapes(), gradient) / len(members))
+    fit.close()
+    assert all(np.bincount(deal).tolist() == [8] * 6 + [2] for deal in deals)
+    assert len(set(zip(*deals[:2]))) > 20
+
+
+def test_batches_grow_only_once_an_epoch_would_have_too_many():
+    assert [Adam().batches(samples) for samples in (0, 129, 27_000, 10**9)] == [1, 2, 211, 256]
+
+
 def test_sums_take_more_tasks_as_their_input_grows(spark, monkeypatch):
     def tasks() -> int:
         rows = spark.range(0, 70, 1, 70)
@@ -193,14 +225,14 @@ def test_sums_take_more_tasks_as_their_input_grows(spark, monkeypatch):
     assert tasks() == 70
 
 
-def test_fine_tuning_moves_all_parameters_and_saves_a_whole_model(spark, awkward, awkward_dir, tmp_path):
-    brute, descent = brute_force.BruteForce(awkward_dir), Descent(epochs=2)
+def test_fine_tuning_moves_all_parameters_survives_a_stop_and_saves_them(spark, awkward, awkward_dir, tmp_path):
+    brute = brute_force.BruteForce(awkward_dir)
     means = {
         path: brute_force.network_input(image).reshape(3, 8, 32, 8, 32).mean(axis=(2, 4)).ravel()
         for path, image in brute.images.items()
     }
     splits, start = brute_force.split(brute.samples("pneumonia", means)), brute.models["backbone"]
-    history, rows = brute_force.fine_tuned(start, brute_force.dealt_batches(splits[0]), 2), []
+    history, rows = brute_force.fine_tuned(start, brute_force.dealt_batches(splits[0]), 25), []
     for epoch, (projection, shift, *head) in enumerate(history):
         train, val = ([(key, np.maximum(0, projection @ x + shift), y) for key, x, y in side] for side in splits)
         moved = np.append(projection.ravel() - start["proj.weight"].ravel(), shift - start["proj.bias"])
@@ -210,7 +242,8 @@ def test_fine_tuning_moves_all_parameters_and_saves_a_whole_model(spark, awkward
 
     backbone = load_model(awkward["model_params"], "backbone", GridProjection())
     inputs = awkward["label_manifest"], Archive(awkward["xray_images"]), backbone, "pneumonia", str(tmp_path)
-    assert_same_rows(fine_tune(*inputs, descent), [(*row[:7], row[0] == best, *row[7:]) for row in rows])
+    assert fine_tune(*inputs, attempt=Attempt(last_epoch=9)).count() == 10 and not (tmp_path / "models").exists()
+    assert_same_rows(fine_tune(*inputs), [(*row[:7], row[0] == best, *row[7:]) for row in rows])
     store = ModelStore(spark, f"{tmp_path}/models")
     _, shift, weights, _ = history[best] if best >= 0 else (None, start["proj.bias"], 0, None)
     assert np.allclose(store.load("backbone", GridProjection()).tensors["proj.bias"], shift, 0, 1e-12)

@@ -88,3 +88,23 @@ def test_every_epoch_is_a_fresh_permutation_of_each_split(spark, data_dir):
 def test_the_shuffle_does_not_depend_on_how_rows_are_stored(spark):
     rows = spark.range(300).toDF("row_no")
     assert_same_rows(sampling.shuffle_epochs(rows, 2), rows_of(sampling.shuffle_epochs(rows.repartition(7), 2)))
+
+
+def test_a_keyed_permutation_is_one_to_one_at_every_size_and_moves_no_row(spark):
+    rows = spark.range(1, 300).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS place")
+    permuted = sampling.permute(rows, "place", "size", "7", "moved")
+    assert "Exchange" not in plan_of(permuted) and "Sort" not in plan_of(permuted)
+    assert sorted(rows_of(permuted.select("size", "moved"))) == sorted(rows_of(rows))
+    huge = sampling.permute(spark.range(1000), "id", f"{2**61 + 1}L", "7", "moved").toArrow()["moved"].to_numpy()
+    assert len(set(huge)) == 1000 and huge.min() >= 0 and 2**60 < huge.max() <= 2**61
+
+
+def test_over_many_keys_a_number_lands_everywhere_equally_often(spark):
+    landings = sampling.permute(spark.range(44_000), "10", "11", "id", "moved").groupBy("moved").count()
+    assert [abs(count - 4000) < 300 for _, count in rows_of(landings)] == [True] * 11
+
+
+def test_epochs_of_many_samples_are_uncorrelated(spark):
+    shuffled = sampling.shuffle_epochs(spark.range(20_011).toDF("row_no"), 25, SplitRule(ratio=1)).toArrow().to_pandas()
+    orders = shuffled.pivot(index="row_no", columns="epoch", values="row_idx").reset_index()
+    assert abs(orders.corr().to_numpy() - np.eye(26)).max() < 4.5 / len(orders) ** 0.5

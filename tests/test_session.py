@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from filmroom.errors import StoreError
 from filmroom.models.base import Model
 from filmroom.models.heads import DenseTanh
-from filmroom.operators.network_fit import Adam, FitState, fit_network
+from filmroom.operators.network_fit import fit_network
+from filmroom.operators.optimisers import Adam, FitState
 from filmroom.session import shared_folder
 
 
@@ -29,10 +30,11 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert [shared_folder(spark)] == chosen
 
 
-def test_a_fit_gives_the_same_bits_when_tasks_fail_and_the_cache_is_lost(spark):
+@pytest.mark.parametrize(("batch_size", "lost"), [(None, 1), (128, 0)])
+def test_a_fit_gives_the_same_bits_when_tasks_fail_and_the_cache_is_lost(spark, batch_size, lost):
     class Unreliable(DenseTanh):
         def gradient(self, *arguments):
-            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == lost:
                 raise OSError("this task is lost")
             return super().gradient(*arguments)
 
@@ -42,7 +44,7 @@ def test_a_fit_gives_the_same_bits_when_tasks_fail_and_the_cache_is_lost(spark):
 
     def fit(architecture, between_epochs):
         start = FitState.start(Model(architecture, architecture.initial(1)))
-        for progress in fit_network(samples, architecture, start, Adam(epochs=2)):
+        for progress in fit_network(samples, architecture, start, Adam(epochs=2, batch_size=batch_size)):
             between_epochs()
         return progress.state.values
 
