@@ -19,7 +19,9 @@ from filmroom.operators.links import ArchiveLayout, PathRule, broken_links, loca
 from filmroom.operators.optimisers import Adam
 from filmroom.operators.sampling import FIT_BATCH_SIZE, SplitRule
 from filmroom.plans import archive, end_to_end, linear_training, manifests, network_training, submissions
+from filmroom.plans.cross_validation import RATES, cross_validate_heads
 from filmroom.plans.dataset_import import import_dataset
+from filmroom.plans.evaluation import evaluate_classifiers
 from filmroom.plans.fine_tuning import fine_tune
 from filmroom.plans.fresh_batches import train_on_fresh_batches
 from filmroom.plans.journal import Attempt
@@ -33,7 +35,7 @@ from filmroom.sources.folders import absolute_path
 from filmroom.sources.image_files import ImageFolder
 from filmroom.sources.manifests import ID_COLUMNS, LABEL_COLUMNS, read_lines
 from filmroom.sources.run_folder import RunFolder
-from filmroom.sources.stores import load_model
+from filmroom.sources.stores import load_model, load_models
 from filmroom.sources.tables import SCHEMAS, Tables, read_feature_table
 from filmroom.streaming.scoring import follow_image_scores
 
@@ -61,6 +63,8 @@ _OPTIONS = {
     "condition": {"choices": CONDITIONS, "default": "pneumonia", "metavar": "CONDITION"},
     "epochs": {"type": int, "help": "defaults to the job's usual number"},
     "rate": {"type": float, "default": Descent().rate},
+    "rates": {"nargs": "+", "type": float, "default": RATES, "help": "the learning rates to choose from"},
+    "folds": {"type": int, "default": 5},
     "seed": {"type": int, "default": SplitRule().seed},
     "select-by": {"choices": ["acc", "loss"], "default": "acc"},
     "batch-size": {"type": int, "default": Adam().batch_size, "help": "samples per step; grows with the data"},
@@ -183,6 +187,27 @@ def _fine_tune(tables: Tables, options: Namespace) -> DataFrame:
     return fine_tune(*inputs, options.output, *_descent(options), attempt).where("selected")
 
 
+@_job("cross-validate", *_VECTORS, "rates", "folds", "epochs", "seed")
+def _cross_validate(tables: Tables, options: Namespace) -> DataFrame:
+    """Choose each condition's learning rate on folds of patients, and save its head."""
+    manifest, vectors, head = _with_vectors(tables, options, tables["label_manifest"], _layout(tables, options).labels)
+    settings = options.rates, options.folds, Descent(options.epochs or Descent.epochs), options.seed, head.width
+    return cross_validate_heads(manifest, vectors, options.output, *settings, options.strict).drop("weights", "bias")
+
+
+@_job("evaluate", *_LINKS, "onnx", "trained")
+def _evaluate(tables: Tables, options: Namespace) -> DataFrame:
+    """Judge the nine single-condition heads as classifiers."""
+    if options.trained:
+        params, prefix = linear_training.model_store(RunFolder(tables.spark, options.trained)).table.read(), ""
+    else:
+        params, prefix = tables["model_params"], "image_"
+    backbone = _backbone(tables, options)
+    heads = load_models(params, {prefix + condition: Linear(1, backbone.outputs) for condition in CONDITIONS})
+    inputs = tables["label_manifest"], _archive(tables, options), backbone, dict(zip(CONDITIONS, heads.values()))
+    return evaluate_classifiers(*inputs, options.output)
+
+
 @_job("train-dense", *_VECTORS, *_ADAM)
 def _train_dense(tables: Tables, options: Namespace) -> DataFrame:
     """Train the dense tanh head on stored vectors."""

@@ -124,7 +124,7 @@ class ValidatedFit:
 
 def batch_moments(
     samples: DataFrame, targets: Sequence[Target], descent: Descent, seed: int = 42, width: int = FEATURE_WIDTH
-) -> list[list[Moments]]:
+) -> Iterator[list[Moments]]:
     """For each target, the moments of its non-empty batches when all its samples train."""
     grouped = _assign_groups(samples, targets, descent, SplitRule(1, seed))
     return group_moments(grouped, targets, descent.batches, width)

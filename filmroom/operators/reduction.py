@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.taskcontext import TaskContext
 
 from filmroom.operators.sizing import source_bytes
+from filmroom.session import stored
 
 COLLECT_BYTES = 128 << 20
 TASK_BYTES = 128 << 20
@@ -19,6 +20,7 @@ SLICE_VALUES = 1 << 19
 _FAN_IN = 32
 _TASKS_PER_CORE = 4
 _FEWEST_TASKS = 64
+_MOST_SHARES = 1024
 
 _PARTIALS = pa.schema({"key": pa.int32(), "start": pa.int64(), "task": pa.int32(), "total": pa.binary()})
 
@@ -38,23 +40,54 @@ def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | N
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(max(_FEWEST_TASKS, _TASKS_PER_CORE * cores, source_bytes(rows) // TASK_BYTES + 1), 2**31 - 1)
 
+    partials = _task_totals(rows.coalesce(tasks), terms, tasks)
+    while tasks > 1 and tasks * result_values * 8 > COLLECT_BYTES:
+        partials, tasks = _merge(partials), math.ceil(tasks / _FAN_IN)
+    return _fetch(partials)
+
+
+def sum_arrays_by_key(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], keys: int, key_values: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """:func:`sum_arrays` for totals that no task could hold together, in ascending order of their keys.
+
+    Each row has one ``key`` below ``keys`` and is sent to a task that sums only that key, of up to ``key_values``
+    numbers. As the rows grow, ``row_no`` spreads a key over more tasks. The sums are stored, and fetched
+    ``COLLECT_BYTES`` at a time.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(max(cores, source_bytes(rows) // TASK_BYTES) // keys + 1, _MOST_SHARES)
+    dealt = rows.repartitionById(keys * shares, F.expr(f"int(key * {shares} + pmod(xxhash64(row_no), {shares}))"))
+    partials = _task_totals(dealt, lambda batch: [(batch["key"][0].as_py(), term(batch))], shares)
+    while shares > 1:
+        partials, shares = _merge(partials), math.ceil(shares / _FAN_IN)
+    sums, step = stored(partials, "sums"), max(1, COLLECT_BYTES // (8 * key_values))
+    for first in range(0, keys, step):
+        yield from _fetch(sums.where(F.col("key").between(first, first + step - 1))).items()
+
+
+def _task_totals(rows: DataFrame, terms: Terms, tasks: int) -> DataFrame:
+    """Each task's totals in slices. ``tasks`` is how many of them sum the same keys."""
+
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId() % tasks
         for key, total in add_terms(term for batch in batches for term in terms(batch)).items():
             for start in range(0, len(total), SLICE_VALUES):
                 yield _encode(key, start, task, total[start : start + SLICE_VALUES])
 
-    def merge(partials: pa.Table) -> pa.Table:
-        (((key, start), total),) = add_terms(_decode(partials)).items()
-        return pa.Table.from_batches([_encode(key, start, partials["branch"][0].as_py(), total)])
+    return rows.mapInArrow(total_task, from_arrow_schema(_PARTIALS))
+
+
+def _merge(partials: DataFrame) -> DataFrame:
+    def merge(branch: pa.Table) -> pa.Table:
+        (((key, start), total),) = add_terms(_decode(branch)).items()
+        return pa.Table.from_batches([_encode(key, start, branch["branch"][0].as_py(), total)])
+
+    branches = partials.withColumn("branch", F.expr(f"task div {_FAN_IN}"))
+    return branches.groupBy("key", "start", "branch").applyInArrow(merge, from_arrow_schema(_PARTIALS))
 
-    schema = from_arrow_schema(_PARTIALS)
-    partials = rows.coalesce(tasks).mapInArrow(total_task, schema)
-    while tasks > 1 and tasks * result_values * 8 > COLLECT_BYTES:
-        branches = partials.withColumn("branch", F.expr(f"task div {_FAN_IN}"))
-        partials = branches.groupBy("key", "start", "branch").applyInArrow(merge, schema)
-        tasks = math.ceil(tasks / _FAN_IN)
 
+def _fetch(partials: DataFrame) -> dict[int, np.ndarray]:
     slices = defaultdict(list)
     for (key, _), total in sorted(add_terms(_decode(partials.toArrow())).items()):
         slices[key].append(total)

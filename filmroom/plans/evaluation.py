@@ -8,7 +8,7 @@ from filmroom.conditions import CONDITIONS, EACH_CONDITION
 from filmroom.functions.expressions import array_of
 from filmroom.models.base import ImageNetwork, Model
 from filmroom.models.heads import stack_heads
-from filmroom.operators import evaluation
+from filmroom.operators import curves, evaluation
 from filmroom.operators.inference import score_images
 from filmroom.operators.labels import per_condition
 from filmroom.operators.links import link_images, locate, usability
@@ -22,11 +22,7 @@ def compare_models(
     """Measure named nine-output heads, and the model ``mean`` that predicts the mean label, on the same samples."""
     network = backbone.then(stack_heads(list(heads.values())))
     run = RunFolder(manifest.sparkSession, output).claim(network=network.fingerprint, layout=archive.layout)
-    samples = store_samples(
-        run,
-        lambda: link_images(_listings(manifest, archive), archive.images, lambda listed: score_images(listed, network)),
-        archive.strict,
-    )
+    samples = _scored_samples(run, manifest, archive, network)
     width = len(CONDITIONS)
     predictors = {name: f"slice(scores, {1 + index * width}, {width})" for index, name in enumerate(heads)}
     means = sorted(per_condition(samples, {"mean": "coalesce(avg({y}), 0)"}).collect())
@@ -34,6 +30,16 @@ def compare_models(
     return evaluation.compare_predictors(samples, predictors)
 
 
+def evaluate_classifiers(
+    manifest: DataFrame, archive: Archive, backbone: ImageNetwork, heads: Mapping[str, Model], output: str
+) -> DataFrame:
+    """Judge each condition's head as a classifier of the labels 1 and -1, and write its every cut to ``curves``."""
+    network = backbone.then(stack_heads([heads[condition] for condition in CONDITIONS]))
+    run = RunFolder(manifest.sparkSession, output).claim(network=network.fingerprint, layout=archive.layout)
+    counted = run.table("counts", lambda: curves.count_scores(_scored_samples(run, manifest, archive, network)))
+    return curves.summarise_curves(run.table("curves", lambda: curves.curves(counted)))
+
+
 def approx_model_error(
     manifest: DataFrame, archive: Archive, network: ImageNetwork, output: str, size: int = 2000, seed: int = 42
 ) -> DataFrame:
@@ -52,5 +58,13 @@ def approx_model_error(
     )
 
 
+def _scored_samples(run: RunFolder, manifest: DataFrame, archive: Archive, network: ImageNetwork) -> DataFrame:
+    return store_samples(
+        run,
+        lambda: link_images(_listings(manifest, archive), archive.images, lambda listed: score_images(listed, network)),
+        archive.strict,
+    )
+
+
 def _listings(manifest: DataFrame, archive: Archive) -> DataFrame:
     return locate(labelled_for(manifest, EACH_CONDITION), archive.layout.labels).drop("path")

@@ -16,8 +16,9 @@ from filmroom.models.heads import FEATURE_WIDTH, Linear, linear_head, stack_head
 from filmroom.operators import scores as score_ops
 from filmroom.operators.inference import score_head, score_images
 from filmroom.operators.labels import label_mean
-from filmroom.operators.links import LINKED, attach_vectors, link_images, locate
+from filmroom.operators.links import LINKED, attach_vectors, link_results, locate
 from filmroom.operators.snapshots import best_snapshot_per_condition, sound_snapshots
+from filmroom.plans.ranges import derive_in_ranges
 from filmroom.plans.samples import Archive, report_unlinked
 from filmroom.session import materialise
 from filmroom.sources.keyed_table import KeyedTable
@@ -31,12 +32,15 @@ SUBMISSION = "submission"
 def make_submission(
     ids: DataFrame, archive: Archive, network: ImageNetwork, target: Target, output: str, single_file: bool = False
 ) -> DataFrame:
-    """Score the list's images, keep the raw ``scores``, and report rows without a usable image in ``rejected``."""
+    """Score the list's images, keep the raw ``scores``, and report rows without a usable image in ``rejected``.
+
+    A long list is scored in ranges; run the job again after a stop, and it goes on with the unfinished ones.
+    """
     _check_outputs(network, target)
     run = RunFolder(ids.sparkSession, output).claim(
         target=target, layout=archive.layout, network=network.fingerprint, single_file=single_file
     )
-    scored = run.table("scores", lambda: _score_ids(ids, archive, network))
+    scored = run.table("scores", lambda: _score_ids(run, ids, archive, network))
     report_unlinked(run, scored, archive.strict)
     return _submit(run, scored.select("row_no", "id", "scores"), target.conditions, single_file)
 
@@ -98,7 +102,7 @@ def merge_submissions(ids: DataFrame, scores: DataFrame, table_folder: str, outp
         if run.location(SUBMISSION):
             raise StoreError(f"{run.path} holds the submission of an earlier merge; give this one its own folder")
         table.upsert(changes)
-    run.claim(table=table.version())
+    run.claim(table=table.batches()[-1])
     return _submit(run, score_ops.prefer_single(table.read()))
 
 
@@ -112,13 +116,13 @@ def resume_scoring(
     any network but the one that it was started with.
     """
     _check_outputs(network, Target(ALL))
-    RunFolder(ids.sparkSession, table_folder).claim("network", network=network.fingerprint)
     run = RunFolder(ids.sparkSession, output).claim(table=table_folder, layout=archive.layout)
     table = KeyedTable(run.spark, table_folder, ["row_no"])
+    table.about.claim("network", network=network.fingerprint)
     if not table.exists():
         paired = score_ops.pair_by_position(ids, saved, "inner")
         table.upsert(paired.selectExpr("row_no", "id", "'saved' AS origin", "cast(scores AS array<double>)"))
-    attempted = run.table("scores", lambda: _score_ids(table.unstored(ids), archive, network, exact=True))
+    attempted = run.table("scores", lambda: _score_ids(run, table.unstored(ids), archive, network, exact=True))
     report_unlinked(run, attempted, archive.strict)
     stored = table.read()
     new = table.unstored(attempted).selectExpr("row_no", "id", f"if({LINKED}, 'scored', 'failed') AS origin", "scores")
@@ -172,9 +176,12 @@ def _check_outputs(network: ImageNetwork, target: Target) -> None:
         raise ModelError(f"{target.name} needs {len(target.conditions)} outputs, but the network has {network.outputs}")
 
 
-def _score_ids(ids: DataFrame, archive: Archive, network: ImageNetwork, exact: bool = False) -> DataFrame:
+def _score_ids(
+    run: RunFolder, ids: DataFrame, archive: Archive, network: ImageNetwork, exact: bool = False
+) -> DataFrame:
     listings = locate(ids.select("row_no", "id", "path"), archive.layout.ids).drop("path")
-    return link_images(listings, archive.images, lambda listed: score_images(listed, network), exact=exact)
+    scored = derive_in_ranges(run, archive.images, lambda listed: score_images(listed, network), listings, exact)
+    return link_results(listings, scored)
 
 
 def _submit(

@@ -93,6 +93,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_jobs.compare_models(tables["label_manifest"], archive, backbone, rivals, output)
 
 
+def evaluate_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each single-condition model's area under the ROC curve, average precision and best threshold."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "evaluate_classifiers")
+    models, archive = stored_models.image_models(tables["model_params"], EACH_CONDITION), Archive(tables["xray_images"])
+    return evaluation_jobs.evaluate_classifiers(tables["label_manifest"], archive, *models, output)
+
+
 def approx_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-output model's error per condition, estimated from a random sample of the images."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "approx_model_error")

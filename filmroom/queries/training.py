@@ -13,6 +13,7 @@ from filmroom.operators import fit_tables, linear_fit
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.sampling import FIT_BATCH_SIZE
 from filmroom.plans import (
+    cross_validation,
     end_to_end,
     fine_tuning,
     fresh_batches,
@@ -60,6 +61,12 @@ def fit_converged_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_training.fit_converged_heads(tables["label_manifest"], tables["image_features"], output)
 
 
+def cross_validate_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three learning rates for each condition, compared on five folds of patients, and the head of the best one."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "cross_validate_heads")
+    return cross_validation.cross_validate_heads(tables["label_manifest"], tables["image_features"], output)
+
+
 def fit_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pneumonia head's history on both splits, with the epochs that each selection rule picks."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "fit_with_validation")

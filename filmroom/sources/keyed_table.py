@@ -1,7 +1,6 @@
-"""A Parquet table that takes upserts without rewriting what it already holds."""
+"""Parquet tables that only ever grow, by one partition for each write."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +11,61 @@ from filmroom.operators.joins import KeyFilter
 from filmroom.operators.sizing import fits_broadcast, is_small
 from filmroom.session import small_frame
 from filmroom.sources import folders
+from filmroom.sources.run_folder import RunFolder
 
+BATCH = "batch_number"
 
-class KeyedTable:
-    """Rows in ``generation-<number>/segment-<number>`` folders; a segment replaces earlier rows of its keys.
 
-    A write adds one segment, which counts only once it is committed, so it costs as much as the change
-    and a stop leaves the table as it was. The bulk of the table is its first segment, or a ``base`` that lies
-    elsewhere, and is never rewritten. After ``compact_after`` segments, just the changes to it are merged into
-    a new generation. A key may have several rows. There must be one writer at a time.
+class AppendedTable:
+    """A plain Parquet table that is partitioned by ``batch_number``, and so opens with ``spark.read.parquet``.
+
+    A batch counts once Spark has marked it as committed, so a stop leaves the table as it was. There must be one
+    writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._schema = schema
+
+    @property
+    def about(self) -> RunFolder:
+        """Where jobs note what the table was made from. Parquet readers skip it."""
+        return RunFolder(self.spark, f"{self.folder}/_about")
+
+    def batches(self) -> list[str]:
+        """The folders of the committed batches, oldest first."""
+        written = folders.partitions(self.spark, self.folder, BATCH).values()
+        return [folder for folder in written if folders.is_finished(self.spark, folder)]
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as the next batch, in the table's columns and types, and return them as stored."""
+        if schema := self._known_schema():
+            rows = rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in schema))
+        number = max(folders.partitions(self.spark, self.folder, BATCH), default=0) + 1
+        folders.marked_writer(rows).parquet(folder := f"{self.folder}/{BATCH}={number}")
+        self._schema = rows.schema
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def scan(self, batches: Sequence[str]) -> DataFrame:
+        """All rows of these batches, with their ``batch_number``."""
+        if self._known_schema() is None:
+            raise StoreError(f"{self.folder} holds no table")
+        schema = StructType(list(self._schema)).add(BATCH, "integer")
+        if not batches:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*batches)
+
+    def _known_schema(self) -> StructType | None:
+        if self._schema is None and (batches := self.batches()):
+            self._schema = self.spark.read.parquet(batches[0]).schema
+        return self._schema
+
+
+class KeyedTable(AppendedTable):
+    """An appended table whose current rows are, for each key, those of its latest batch. A key may have several.
+
+    The bulk of the table is its first batch, or a ``base`` that lies elsewhere and counts as batch 0.
     """
 
     def __init__(
@@ -29,45 +74,28 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: StructType | None = None,
-        compact_after: int = 32,
         base: DataFrame | None = None,
     ) -> None:
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+        super().__init__(spark, folder, schema if base is None else base.schema)
         self.key = list(key)
         self._base = base
-        self._schema = schema if base is None else base.schema
-        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether there is a base, or anything has been committed."""
-        return self._base is not None or bool(self._segments()[0])
-
-    def version(self) -> str | None:
-        """The newest committed segment, which changes with every write."""
-        return max(self._segments()[0], default=None)
+        return self._base is not None or bool(self.batches())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
-        layers = self._layers()
-        if not layers:
-            if self._schema is None:
-                raise StoreError(f"{self.folder} holds no table")
-            return small_frame(self.spark, [], self._schema)
-        return self._overlay(layers)
+        bulk, later = self._bulk()
+        if not later:
+            return bulk.drop(BATCH)
+        changes = self.scan(later)
+        keys = (F.expr(f"{name} AS _key_{name}") for name in self.key)
+        return self._current(bulk.union(changes), changes.groupBy(*keys).agg(F.max(BATCH).alias("_newest"))).drop(BATCH)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of any with the same keys, and return them as stored."""
-        segments, unused = self._segments()
-        if segments or self._base is not None:
-            stored = self._schema or self._scan(segments[0]).schema
-            rows = rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in stored))
-        folders.marked_writer(rows).parquet(unused)
-        self._schema = rows.schema
-        generation = unused.rpartition("/")[0]
-        if sum(segment.startswith(generation) for segment in segments) >= self._compact_after:
-            self.compact()
-        return self._scan(unused)
+        return self.append(rows)
 
     def insert(self, rows: DataFrame, overwrite: bool = False) -> DataFrame:
         """:meth:`upsert`, but refuse keys that are already stored unless asked to ``overwrite`` them."""
@@ -81,32 +109,19 @@ class KeyedTable:
         """The rows whose key the table does not hold. Upserting only these makes a rerun add nothing."""
         return self._by_stored_keys(rows, "left_anti") if self.exists() else rows
 
-    def compact(self) -> None:
-        """Merge all changes into one segment of a new generation."""
-        _, generation = folders.numbered(self.spark, self.folder, "generation")
-        _, segment = folders.numbered(self.spark, generation, "segment")
-        if changes := self._layers()[1:]:
-            folders.marked_writer(self._overlay(changes)).parquet(segment)
-
-    def _layers(self) -> list[DataFrame]:
-        return ([] if self._base is None else [self._base]) + [self._scan(path) for path in self._segments()[0]]
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        first, *later = (layer.withColumn("_segment", F.lit(number)) for number, layer in enumerate(layers))
-        changes = reduce(DataFrame.union, later)
-        newest = changes.groupBy(*(F.expr(f"{name} AS _key_{name}") for name in self.key)).agg(
-            F.expr("max(_segment) AS _newest")
-        )
-        return self._current(first.union(changes), newest).drop("_segment")
+    def _bulk(self) -> tuple[DataFrame, list[str]]:
+        """The bulk's rows, and the batches after it."""
+        batches = self.batches()
+        if self._base is None:
+            return self.scan(batches[:1]), batches[1:]
+        return self._base.withColumn(BATCH, F.lit(0)), batches
 
     def _current(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
         """Drop replaced rows. The untouched bulk of the table is never shuffled, however large the change."""
 
         def survivors(candidates: DataFrame, changed: DataFrame) -> DataFrame:
             joined = candidates.join(changed, self._same_key(), "left")
-            return joined.where("_newest IS NULL OR _segment = _newest").drop(*newest.columns)
+            return joined.where(f"_newest IS NULL OR {BATCH} = _newest").drop(*newest.columns)
 
         if is_small(newest):
             return survivors(rows, newest)
@@ -116,31 +131,9 @@ class KeyedTable:
         return changed_keys.surely_out(rows, self.key).union(survivors(changed_keys.maybe_in(rows, self.key), newest))
 
     def _by_stored_keys(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = reduce(DataFrame.union, self._layers()).selectExpr(*(f"{name} AS _key_{name}" for name in self.key))
+        bulk, later = self._bulk()
+        keys = bulk.union(self.scan(later)).selectExpr(*(f"{name} AS _key_{name}" for name in self.key))
         return rows.join(keys.distinct(), self._same_key(), how)
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in self.key))
-
-    def _scan(self, segment: str) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(segment).schema
-        return self.spark.read.schema(self._schema).parquet(segment)
-
-    def _segments(self) -> tuple[list[str], str]:
-        """The segments that make up the table, oldest first, and the path for the next one."""
-        generations, new_generation = folders.numbered(self.spark, self.folder, "generation")
-        live, unused = self._first_committed(reversed(generations))
-        if not live:
-            return folders.numbered(self.spark, new_generation, "segment")
-        if self._base is None and len(generations) > 1:
-            live = sorted({self._first_committed(generations)[0][0], *live})
-        return live, unused
-
-    def _first_committed(self, generations: Iterable[str]) -> tuple[list[str], str | None]:
-        for generation in generations:
-            segments, unused = folders.numbered(self.spark, generation, "segment")
-            committed = [segment for segment in segments if folders.is_finished(self.spark, segment)]
-            if committed:
-                return committed, unused
-        return [], None

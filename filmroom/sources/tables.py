@@ -13,7 +13,7 @@ from filmroom.session import scratch_folder, small_frame
 from filmroom.sources import folders, manifests
 from filmroom.sources.bucketed import read_bucketed
 from filmroom.sources.csv_records import join_quoted_lines
-from filmroom.sources.keyed_table import KeyedTable
+from filmroom.sources.keyed_table import AppendedTable, KeyedTable
 from filmroom.sources.run_folder import RunFolder
 
 _TENSOR = "tensor_name string, shape array<int>, weights array<float>"
@@ -86,7 +86,7 @@ def image_changes(spark: SparkSession, folder: str, archive: str | None = None)
     The first call names the ``archive``, and the folder remembers it. Rows from there are ``kept``, without a
     ``delivery_id``.
     """
-    run = RunFolder(spark, folder)
+    run = AppendedTable(spark, folder).about
     if archive is not None:
         archive = folders.qualified(spark, archive)
         run.claim(archive=archive).table("base", lambda: small_frame(spark, [(archive,)], "location string"))
@@ -96,7 +96,7 @@ def image_changes(spark: SparkSession, folder: str, archive: str | None = None)
 
 def read_image_table(spark: SparkSession, path: str) -> DataFrame:
     """The archive from a plain or bucketed Parquet table, or from a folder that deliveries are upserted into."""
-    if RunFolder(spark, path).location("base"):
+    if AppendedTable(spark, path).about.location("base"):
         return image_changes(spark, path).read().drop("delivery_id", "outcome")
     return read_bucketed(spark, path, SCHEMAS["xray_images"])
 

@@ -1,53 +1,53 @@
-"""Drop the copies from a stream of numbered rows, however late they come, at about one bit of state per row."""
+"""Sum a stream of numbered rows, each once however late its copies come, at about one bit of state per row."""
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RANGE_BITS = 16
+from filmroom.sources.keyed_table import AppendedTable
 
-# Spark fears that a watermark would drop rows between custom state and an aggregation. A query that aggregates
-# first arrivals without any watermark starts with this setting.
-WITHOUT_WATERMARK = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+_WORD_BITS, _RANGE_BITS = 6, 12
 
 
-def first_arrivals(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
-    """Pass on only the first of the rows that agree in ``by`` and the integer ``number``. Null equals null.
+class Ledger:
+    """A table of what each delivery has added, for every group of ``by`` and range of 4,096 values of ``number``.
 
-    The state is a compressed bitmap for each range of 65,536 numbers in use, so a huge group is spread over tasks.
+    An entry has the bitmap of the numbers that were new, as its non-empty 64-bit words, and the ``sums`` of their
+    rows, each given as SQL. Both are committed together, so a delivery that is replayed after a stop finds its rows
+    seen and adds nothing. A huge group is spread over tasks by its words. Null equals null.
     """
-    columns, width = rows.columns, 1 << RANGE_BITS
-    # Next to a group with a null key, pandas would round the 64-bit keys of the others to doubles.
-    exact = {name: "Int64" for name, kind in rows.dtypes if kind == "bigint"}
-
-    def admit(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        packed = zlib.decompress(state.get[0]) if state.exists else bytes(width // 8)
-        seen = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
-        for batch in batches:
-            bits, firsts = np.unique(batch["_bit"].to_numpy(), return_index=True)
-            if not seen[bits].all():
-                yield batch[columns].iloc[firsts[~seen[bits]]].astype(exact)
-            seen[bits] = True
-        state.update((zlib.compress(np.packbits(seen)),))
-
-    ranged = _thin_copies(rows).selectExpr(
-        "*", f"shiftright({number}, {RANGE_BITS}) AS _range", f"int(coalesce({number} & {width - 1}, 0)) AS _bit"
-    )
-    return ranged.groupBy(*by, "_range").applyInPandasWithState(
-        admit, rows.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. On a stream, Spark would send every copy of a row to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], number: str, sums: Mapping[str, str]) -> None:
+        self._table = AppendedTable(spark, folder)
+        self._by, self._number, self._sums = list(by), number, sums
+
+    def enter(self, rows: DataFrame) -> DataFrame:
+        """Record the rows that have not been seen, and return the sums so far of all groups in ``rows``."""
+        by, number = self._by, self._number
+        placed = rows.dropDuplicates([*by, number]).selectExpr(
+            *by,
+            f"shiftright({number}, {_RANGE_BITS}) AS range",
+            f"int(shiftright(coalesce({number}, 0) & {(1 << _RANGE_BITS) - 1}, {_WORD_BITS})) AS word",
+            f"shiftleft(1L, int(coalesce({number}, 0) & {(1 << _WORD_BITS) - 1})) AS bit",
+            *(f"{sql} AS {name}" for name, sql in self._sums.items()),
+        )
+        # Bounds reach the scan, which can then skip the entries of groups that ended long ago.
+        least, most = rows.select(F.min(by[0]), F.max(by[0])).first()
+        near = F.col(by[0]).between(least, most) | F.col(by[0]).isNull()
+        groups = rows.select(F.struct(*by).alias("touched")).distinct()
+
+        def entries() -> DataFrame:
+            recorded = self._table.scan(self._table.batches()).where(near)
+            return recorded.join(groups, F.struct(*by) == F.col("touched"), "left_semi")
+
+        if self._table.batches():
+            place = F.struct(*by, "range", "word")
+            words = entries().select(*by, "range", F.inline("words"))
+            seen = words.groupBy(place.alias("place")).agg(F.bit_or("bits").alias("seen"))
+            placed = placed.join(seen, place == F.col("place"), "left").where("coalesce(seen, 0) & bit = 0")
+        totals = [F.sum(name).alias(name) for name in self._sums]
+        words = placed.groupBy(*by, "range", "word").agg(F.bit_or("bit").alias("bits"), *totals)
+        bitmap = F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")
+        self._table.append(words.groupBy(*by, "range").agg(bitmap, *totals))
+        return entries().groupBy(*by).agg(*totals)

@@ -1,13 +1,22 @@
-"""Follow labels and running fits. Each stream ends in the batch operator's own aggregation, so the two agree."""
+"""Follow labels and running fits. Each stream ends with the table that the batch operator gives."""
 
 from pyspark.sql import DataFrame
 
 from filmroom.operators.history import IS_VAL, best_epochs
 from filmroom.operators.labels import label_mean
 from filmroom.operators.metrics import EPOCH_PHASE, row_losses, total_losses
-from filmroom.session import unless_set
-from filmroom.streaming.arrivals import WITHOUT_WATERMARK, first_arrivals
-from filmroom.streaming.live_table import LiveTable, keep_current
+from filmroom.session import cached
+from filmroom.sources.keyed_table import KeyedTable
+from filmroom.streaming.arrivals import Ledger
+from filmroom.streaming.live_table import LiveTable, keep_current, start_query
+
+_SAMPLE_SUMS = {
+    "n": "int(cells IS NOT NULL)",
+    "skipped": "int(cells IS NULL)",
+    "losses": "squared_error / cells",
+    "hits": "hits",
+    "cells": "cells",
+}
 
 
 def follow_label_means(manifest: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -16,11 +25,18 @@ def follow_label_means(manifest: DataFrame, folder: str, interval: str | None =
 
 
 def follow_epoch_metrics(scores: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep loss and accuracy per run, epoch and phase. The state holds a bit for each sample, to spot copies."""
-    samples = first_arrivals(row_losses(scores), EPOCH_PHASE, "sample_no")
-    metrics = total_losses(samples).select(*EPOCH_PHASE, "n", "skipped", "loss", "acc")
-    with unless_set(scores.sparkSession, WITHOUT_WATERMARK):
-        return keep_current(metrics, list(EPOCH_PHASE), folder, interval)
+    """Keep loss and accuracy per run, epoch and phase. A ``ledger`` holds a bit for each sample, to spot copies."""
+    spark, losses = scores.sparkSession, row_losses(scores)
+    ledger = Ledger(spark, f"{folder}/ledger", EPOCH_PHASE, "sample_no", _SAMPLE_SUMS)
+    schema = total_losses(losses).select(*EPOCH_PHASE, "n", "skipped", "loss", "acc").schema
+    table = KeyedTable(spark, f"{folder}/table", EPOCH_PHASE, schema)
+
+    def write(delivered: DataFrame) -> None:
+        measures = "try_divide(losses, n) AS loss", "try_divide(hits, cells) AS acc"
+        with cached(delivered) as rows:
+            table.upsert(ledger.enter(rows).selectExpr(*EPOCH_PHASE, "n", "skipped", *measures))
+
+    return LiveTable(start_query(losses, write, folder, interval), table)
 
 
 def follow_best_epochs(history: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

@@ -58,6 +58,8 @@ def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir
         ("train-views --epochs 2", "models"),
         ("train-logged --epochs 2", "epoch_scores"),
         ("bucket-archive --buckets 2", "xray_images"),
+        ("cross-validate --folds 2 --rates 0.01 --epochs 2", "predictions"),
+        ("evaluate", "curves"),
         ("submit-conv --single-file", "submission"),
         ("rebuild --id-list test --target support_devices", "submission"),
         ("follow-images", "table"),

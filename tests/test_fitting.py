@@ -1,5 +1,6 @@
 """Distributed sums, descents, and stopping and continuing a fit."""
 
+import math
 import re
 
 import numpy as np
@@ -11,7 +12,7 @@ from filmroom.errors import ModelError
 from filmroom.models.backbones import GridProjection
 from filmroom.models.base import Model
 from filmroom.models.heads import DenseTanh, Linear
-from filmroom.operators import linear_fit, network_fit, reduction
+from filmroom.operators import linear_fit, moments, network_fit, reduction
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.network_fit import fit_network
 from filmroom.operators.optimisers import Adam, FitState, flatten
@@ -57,10 +58,31 @@ def test_heads_are_the_same_when_their_totals_need_several_passes(awkward, monke
     targets = [Target(name) for name in ("no_finding", "all", "pneumonia")]
     samples = linear_training.vector_samples(awkward["label_manifest"], awkward["image_features"], targets)
     together = parameters()
-    monkeypatch.setattr("filmroom.operators.moments.TASK_TOTALS_BYTES", 0)
+    monkeypatch.setattr("filmroom.operators.moments.TASK_TOTALS_BYTES", 8 * 36 * math.comb(43, 2))
     assert parameters() == together
 
 
+@pytest.mark.parametrize(("width", "batches", "budget"), [(2048, 9, moments.TASK_TOTALS_BYTES), (6, 1, 300)])
+def test_a_wide_head_is_summed_in_tiles_that_fit_a_task(spark, monkeypatch, width, batches, budget):
+    def add_within_budget(terms):
+        totals = add_terms(terms)
+        if TaskContext.get() and sum(total.nbytes for total in totals.values()) > budget:
+            raise MemoryError
+        return totals
+
+    add_terms, random = reduction.add_terms, np.random.default_rng(0)
+    monkeypatch.setattr(moments, "TASK_TOTALS_BYTES", budget)
+    monkeypatch.setattr(reduction, "add_terms", add_within_budget)
+    monkeypatch.setattr(reduction, "source_bytes", lambda rows: 20 * reduction.TASK_BYTES * (batches == 1))
+    samples = [(n, random.normal(size=width), random.normal(size=9)) for n in range(300)]
+    schema = f"row_no bigint, features array<double>, {', '.join(f'{name} double' for name in CONDITIONS)}"
+    rows, descent = small_frame(spark, [(n, x, *y) for n, x, y in samples], schema), Descent(2, batches=batches)
+    (fit,) = linear_fit.fit_heads(rows, [Target("all")], descent, width=width)
+    dealt = [[own for own in samples if int(brute_force.digest(own[0])[:8], 16) % batches == n] for n in range(batches)]
+    _, weights, bias = brute_force.descend(dealt, 9, 2, width=width)[-1]
+    assert np.allclose(fit.epochs[-1].parameters, np.column_stack([weights, bias]), 0, 1e-14)
+
+
 def test_a_last_batch_of_one_row_does_not_bias_the_fit(spark):
     outlier = max(range(129), key=brute_force.digest)
     labels = (f"double(id = {outlier}) AS {condition}" for condition in CONDITIONS)
@@ -91,7 +113,7 @@ def test_a_linear_fit_ignores_a_half_written_checkpoint_and_stays_finished(spark
     stopped = fit("broken", Attempt(time_limit_s=0))
     uncommitted = stopped.selectExpr("* EXCEPT (epoch)", "5 AS epoch").write
     uncommitted.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    uncommitted.parquet(str(tmp_path / "broken/epochs/generation-00001/segment-00002"))
+    uncommitted.parquet(str(tmp_path / "broken/epochs/batch_number=2"))
     resumed = fit("broken")
     assert_same_rows(resumed.drop("attempt"), rows_of(fit("unbroken").drop("attempt")), tolerance=1e-14)
     assert {(row.epoch, row.attempt) for row in resumed.collect()} == {(0, 1), *((epoch, 2) for epoch in range(1, 9))}

@@ -74,7 +74,7 @@ def test_sets_merge_alike_in_any_order_and_merging_again_changes_nothing(spark,
     merge("stepwise", "2", "pneumonia")
     assert_same_rows(merge("stepwise", "3", ALL, "fracture"), at_once)
     assert_same_rows(merge("stepwise", "4", ALL), at_once)
-    assert not (tmp_path / "stepwise/generation-00001/segment-00003").exists()
+    assert len(list(tmp_path.glob("stepwise/batch_number=*"))) == 2
 
 
 def test_a_merge_cannot_leave_a_stale_submission(awkward, tmp_path):
@@ -134,8 +134,8 @@ def test_forty_upserts_never_copy_the_archive(spark, awkward, tmp_path):
     schema = table.read().schema
     for number in range(39):
         table.upsert(small_frame(spark, [(f"/archive/{number % 30}", *row[1:])], schema))
-    written = spark.read.parquet(f"{tmp_path}/table/generation-*/*")
-    assert (tmp_path / "table/generation-00002").exists() and written.where("outcome = 'kept'").isEmpty()
+    written = spark.read.parquet(f"{tmp_path}/table")
+    assert written.where("batch_number > 1").count() == 39 and written.where("outcome = 'kept'").isEmpty()
     assert read_image_table(spark, f"{tmp_path}/table").count() == before + 30
 
 

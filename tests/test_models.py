@@ -119,7 +119,7 @@ def test_a_pretrained_network_scores_only_new_and_replaced_images(spark, awkward
 
     check("before", kept=10, replaced=20, gone=30)
     check("after", kept=10, replaced=40, new=50)
-    scored = spark.read.parquet(f"{tmp_path}/table/generation-*/*").groupBy("path").count()
+    scored = spark.read.parquet(f"{tmp_path}/table").groupBy("path").count()
     assert_same_rows(scored, [("kept", 1), ("replaced", 2), ("gone", 1), ("new", 1)])
 
 

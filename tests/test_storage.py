@@ -46,15 +46,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         assert_same_rows(table.read(), expected)
 
 
-def test_compaction_starts_a_generation_and_touches_no_old_file(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["name"], compact_after=2)
+def test_a_keyed_table_is_plain_parquet_and_a_write_touches_no_old_file(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"])
+    table.about.claim(source="made up")
     table.upsert(pairs(spark, ("a", 1), ("b", 1)))
     early, before = table.read(), file_states(tmp_path)
     for value in (2, 3, 4):
         table.upsert(pairs(spark, ("a", value)))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["generation-00001", "generation-00002"]
     assert before.items() <= file_states(tmp_path).items()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/generation-00002/*"), [("a", 3), ("a", 4)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("b", 1, 1), *(("a", value, value) for value in range(1, 5))])
     assert_same_rows(table.read(), [("a", 4), ("b", 1)])
     assert_same_rows(early, [("a", 1), ("b", 1)])
 

@@ -1,6 +1,6 @@
 """Streams that are cut, stopped and replayed end with the same table as one that saw everything at once."""
 
-from collections import Counter
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from filmroom.conditions import ALL, Target
 from filmroom.session import small_frame
 from filmroom.sources import stored_models
-from filmroom.sources.keyed_table import KeyedTable
+from filmroom.sources.keyed_table import AppendedTable, KeyedTable
 from filmroom.sources.tables import Tables
 from filmroom.streaming import monitors, scoring
-from filmroom.streaming.arrivals import first_arrivals
+from filmroom.streaming.arrivals import Ledger
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -51,20 +51,28 @@ def test_monitors_survive_cuts_and_stops(spark, awkward_dir, tmp_path, monkeypat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_each_numbered_row_arrives_once_and_the_state_stays_small(spark, settings, tmp_path):
-    # With one task, null numbers and those beyond a double's precision come back from Python together.
-    settings("spark.sql.shuffle.partitions", "1")
-    schema, passed = "phase string, sample_no bigint", Counter()
-    edges = [None, -(2**63), -65_537, -1, 0, 65_535, 65_536, 2**53 + 1, 2**53 + 3, 2**63 - 1]
-    odd = [(phase, number) for phase in ("val", None) for number in edges]
-    dense = [("train", number) for number in range(70_000)]
-    for delivery in (odd[::2] * 3 + dense[:40_000], odd + dense[30_000:], odd):
-        small_frame(spark, delivery, schema).repartition(3).write.mode("append").parquet(f"{tmp_path}/rows")
-        firsts = first_arrivals(spark.readStream.schema(schema).parquet(f"{tmp_path}/rows"), ["phase"], "sample_no")
-        writer = firsts.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
-        writer.foreachBatch(lambda rows, _: passed.update(rows.collect())).start().awaitTermination()
-    assert passed == Counter(odd + dense)
-    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("checkpoint/state/**/*.delta")) < len(dense) // 8
+def test_each_numbered_row_counts_once_and_the_state_stays_small(spark, tmp_path):
+    edges = [None, -(2**63), -65_537, -1, 0, 63, 64, 65_535, 65_536, 2**53 + 1, 2**53 + 3, 2**63 - 1]
+    odd = [(phase, number, 10**place) for phase in ("val", None) for place, number in enumerate(edges)]
+    dense, totals = [("train", number, 1) for number in range(70_000)], {}
+    for delivery in (odd[::2] * 3 + dense[:40_000], odd + dense[30_000:], odd[-2:]):
+        ledger = Ledger(spark, str(tmp_path), ["phase"], "sample_no", {"total": "value"})
+        rows = small_frame(spark, delivery, "phase string, sample_no bigint, value bigint").repartition(3)
+        totals |= dict(rows_of(touched := ledger.enter(rows)))
+    assert totals == {"val": int("1" * 12), None: int("1" * 12), "train": 70_000} and touched.count() == 1
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(dense) // 8
+
+
+def test_live_epoch_metrics_need_no_python_and_no_safety_check_turned_off(spark, awkward, tmp_path, monkeypatch):
+    def watched(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        checks.add(rows.sparkSession.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled"))
+        return append(table, rows)
+
+    plans, checks, append = [], set(), AppendedTable.append
+    monkeypatch.setattr(AppendedTable, "append", watched)
+    monitors.follow_epoch_metrics(awkward.stream("epoch_scores"), str(tmp_path)).result()
+    assert len(plans) == 2 and not re.search("Python|Arrow|Pandas", "".join(plans)) and checks == {"true"}
 
 
 def test_image_scores_survive_cuts_and_stops(spark, awkward, awkward_dir, tmp_path, monkeypatch):
