@@ -38,12 +38,13 @@ class Limits:
     """The bounds of a model and of its fit.
 
     The ``candidates`` terms in most toxic texts are counted in the corpus, and the ``cues`` most telling of them are
-    kept, if chance would give so many toxic texts less than once in ``odds``. The classifiers see all unlabelled
-    texts, and the ``sample_rows`` toxic texts of lowest hash.
+    kept. A cue must raise the odds of toxicity ``gain`` times, by evidence that chance would give less than once in
+    ``odds``. The classifiers see all unlabelled texts, and the ``sample_rows`` toxic texts of lowest hash.
     """
 
     candidates: int = 1 << 17
     cues: int = 1 << 13
+    gain: float = 3.0
     odds: float = 1000.0
     sample_rows: int = 10_000
 
@@ -97,7 +98,7 @@ def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, limits:
         lambda: spread(stored(toxic.select(whole_text().alias("text")).distinct(), "toxic-texts")),
         lambda: _different_texts(unlabelled),
     )
-    cues, corpus_size = _choose_cues(positives, corpus, limits)
+    cues, corpus_size = _choose_cues(positives, corpus, prior, limits)
     if prior in (0, 1) or not len(cues.terms):
         return ToxicityModel.constant(prior)
     sample = _cue_sets(positives, cues).orderBy("hash").limit(limits.sample_rows).toArrow()["cues"].combine_chunks()
@@ -147,7 +148,7 @@ def _different_texts(rows: DataFrame) -> DataFrame:
     return spread(sieve.surely_out(texts, ["hash"]).union(sieve.maybe_in(texts, ["hash"]).distinct()).select("text"))
 
 
-def _choose_cues(positives: DataFrame, corpus: DataFrame, limits: Limits) -> tuple[Lexicon, int]:
+def _choose_cues(positives: DataFrame, corpus: DataFrame, prior: float, limits: Limits) -> tuple[Lexicon, int]:
     """The cues, and the number of texts in the corpus."""
 
     def spell(texts: pa.Array) -> list:
@@ -168,17 +169,15 @@ def _choose_cues(positives: DataFrame, corpus: DataFrame, limits: Limits) -> tup
     totals = sum_arrays(in_small_batches(corpus), counts, size + 1).get(0)
     if totals is None or not size:
         return Lexicon([]), 0
-    evidence = _surprise(frequent["count"].to_numpy(), positives.count(), totals[:-1], totals[-1])
+    toxic = positives.count()
+    own, usual = frequent["count"].to_numpy() / (toxic + 1), np.maximum(totals[:-1], 1) / (totals[-1] + 1)
+    # In a large corpus, even common words differ by more than chance, so evidence alone would not do.
+    strong = own / usual >= limits.gain / (1 + (limits.gain - 1) * prior)
+    evidence = strong * toxic * (own * np.log(own / usual) + (1 - own) * np.log((1 - own) / (1 - usual)))
     best = np.argsort(-evidence, kind="stable")[: limits.cues]
     return Lexicon(frequent["term"].take(best[evidence[best] > math.log(limits.odds)]).to_pylist()), int(totals[-1])
 
 
-def _surprise(in_toxic: np.ndarray, toxic: int, in_corpus: np.ndarray, corpus: float) -> np.ndarray:
-    """The log likelihood ratio of a term's own rate among toxic texts to the corpus's; 0 unless its own is higher."""
-    own, usual = in_toxic / (toxic + 1), np.maximum(in_corpus, 1) / (corpus + 1)
-    return (own > usual) * (in_toxic * np.log(own / usual) + (toxic - in_toxic) * np.log((1 - own) / (1 - usual)))
-
-
 def _cue_sets(texts: DataFrame, cues: Lexicon) -> DataFrame:
     found = with_computed(texts, [F.col("text")], lambda own: [cues.find(own)], "cues array<int>", _CHUNK_BYTES)
     return found.select(F.xxhash64("text").alias("hash"), "cues")
