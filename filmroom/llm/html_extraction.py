@@ -1,402 +1,159 @@
 """The main text of web pages, read through a wrapper that is inferred from the pages of the same host.
 
-Every page is first reduced to an outline. From the outlines, each host gets one wrapper, and Spark counts its slots
-and values over all pages of the host. That settles which runs of text each page keeps. To read those, a large host is
-split into groups of about a megabyte, which only share out the work. No hash can split the copies of one row, so
-where they would overfill a group they are counted on the map side and read once.
+Every page is parsed once, where it lies, into an outline and its runs of text. A host's different shapes are aligned
+in groups of bounded size, and the groups' wrappers in turn, until the host has one. Spark then counts that wrapper's
+slots and values over all pages of the host, which settles the runs that each page keeps. No markup is shuffled.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Container, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched, groupby, pairwise, takewhile
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmroom.llm.frames import in_small_batches, unroll, whole_text
-from filmroom.llm.html_outlines import align, key, pack, unpack
-from filmroom.llm.html_tokens import PROSE_TAGS, SUBHEADING_TAGS, TEXT, Element, parse
-from filmroom.operators.joins import KeyFilter, attach
-from filmroom.operators.sizing import MEGABYTE, broadcast_if_fits, spread
+from filmroom.llm.frames import in_small_batches, whole_text
+from filmroom.llm.html_articles import TALLIES, Page, describe
+from filmroom.llm.html_outlines import align, key, outline_of
+from filmroom.operators.joins import attach
+from filmroom.operators.sizing import spread
 from filmroom.session import stored
 
-GROUP_BYTES = MEGABYTE
+GROUP_SHAPES = 128
 
-_TASK_BYTES = 16 * MEGABYTE
-_PAGE_OVERHEAD_BYTES = 256
 _BATCH_ROWS = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# A value is part of the template if its slot holds it on this many different pages, and on this share of them.
-# So are the recurring values of a slot, such as an advert's, that shows each on this many pages on average.
-_FIXED_PAGES, _FIXED_SHARE = 4, 0.8
-# A block is the article's container if it has this share of the weight among its siblings.
-_DOMINANT_SHARE = 0.6
-_SECTION_SHARE = 0.15
-_LINK_LIST_SHARE = 0.7
-_ARTICLE_CHARS, _SIGNATURE_CHARS = 200, 60
-_MAJOR_HEADINGS = ("h1", "h2", "h3")
-_GRID_TAGS = frozenset(f"table caption thead tbody tfoot tr th td {TEXT}".split())
-# What counts for less or more than a page's own plain text: values that other pages have too, repeated records
-# such as comments, and blocks that hold the headline or say that they are the content.
-_SEEN_ELSEWHERE, _RECORD, _LANDMARK = 0.02, 0.2, 4
-
-
-class Site:
-    """The pages of one host in memory, with the steps that :func:`extract_main_text` takes in Spark."""
-
-    def __init__(self, sources: Iterable[str]) -> None:
-        self.pages = [parse(source) for source in sources]
-        self._rows = {page: _outline(page, "") for page in self.pages}
-        rows = list(self._rows.values())
-        examples = {row["shape"]: row["outline"] for row in reversed(rows)}
-        shapes = Counter(sorted(row["shape"] for row in rows)).most_common()
-        self.wrapper, aligned = align("", ((shape, examples[shape]) for shape, _ in shapes))
-        aligned = {row["shape"]: row for row in aligned}
-        texts, values, totals = Counter(text for row in rows for text in row["texts"]), Counter(), defaultdict(Counter)
-        different, seen = [], set()
-        for row in rows:
-            row.update(aligned[row["shape"]])
-            marks = _Page(row).marks(texts)
-            if seen.isdisjoint(marks):
-                different.append(_Page(row, values))
-                values.update(different[-1].shared_values(texts))
-            seen.update(marks)
-        for page in different:
-            for slot, tally in page.tallies().items():
-                totals[slot].update(tally)
-        self._values, self._totals = values, totals
-
-    def main_text(self, page: Element) -> str:
-        """The article's blocks in page order, without furniture, comments, lists of links and fixed text."""
-        return _text(page, _Page(self._rows[page], self._values, self._totals).kept_runs())
-
-
-class _Page:
-    """An outline whose elements lie in the slots of its host's wrapper.
-
-    ``values`` tells on how many of the host's articles a slot holds a text, and may leave out counts of one.
-    ``totals`` has the sums of those articles' :meth:`tallies`.
-    """
-
-    def __init__(self, row: dict, values: dict[int, int] | None = None, totals: dict[int, dict] | None = None) -> None:
-        self._host, self._root = row["host"], unpack(row["outline"])
-        self._slots = {element: row["slots"][place] for element, place in self._root.places().items()}
-        self._repeats, self._values, self._totals = set(row["repeats"]), values, totals
-        self._announced = _announced_runs(self._root)
-
-    def marks(self, texts: dict[int, int]) -> list[int]:
-        """Hashes of which exact and near copies of an article share at least one. ``texts`` has counts of pages.
-
-        Copies agree in their longest text of their own, or in their headings if an announced headline is among
-        them, or in their headings and in a good part of their body. Without headings, the body's first run is one.
-        """
-        runs, most = _plain_runs(self._root), _FIXED_SHARE * texts.get(key(self._host), 1)
-        longest = _longest(run for run in runs if texts.get(run.text, 1) < most)
-        marks = [key(self._host, "longest", longest and longest.text)]
-
-        tags = {run: element.tag for element in self._root.walk() for run in element.children}
-        headings = [run.text for run in _counted_runs(self._root) if tags[run] == "h1" or tags[run] in SUBHEADING_TAGS]
-        if any(tags[run] == "h1" and run in self._announced for run in runs):
-            marks.append(key(self._host, "headings", *headings))
-
-        body = [run for run in runs if self._slots[run] == self._slots.get(longest)]
-        if body and not headings:
-            headings = [body.pop(0).text]
-        shared = [run for run in body if texts.get(run.text, 1) > 1]
-        chars = sum(run.chars for run in shared)
-        if chars >= _ARTICLE_CHARS or 2 * chars > sum(run.chars for run in body):
-            marks.append(key(self._host, "body", _longest(shared).text, *headings))
-        return marks
-
-    def shared_values(self, texts: dict[int, int]) -> list[int]:
-        """The pairs of a slot and a text that another page may have too."""
-        return list({self._value(run) for run in _counted_runs(self._root) if texts.get(run.text, 1) > 1})
-
-    def tallies(self) -> dict[int, dict]:
-        """What this page adds to each slot's ``pages``, its number of different ``values``, and its ``weight``."""
-        tallies = {slot: {"pages": 1, "values": 0.0, "weight": 0.0} for slot in self._slots.values()}
-        for run in {self._value(run): run for run in _counted_runs(self._root)}.values():
-            tallies[self._slots[run]]["values"] += 1 / self._count(run)
-        self._weigh(self._root, tallies)
-        return tallies
-
-    def kept_runs(self) -> list[int]:
-        """The numbers of the runs of text that make up the article."""
-        blocks = self._with_headline(self._root, self._article(self._root))
-        records = self._records(blocks)
-        runs = [run for block in blocks for run in _plain_runs(block, records)]
-        if sum(run.chars for run in runs) < _ARTICLE_CHARS:
-            runs = [run for block in blocks for run in _plain_runs(block)]
-        own, fixed = Counter(), Counter()
-        for run in runs:
-            (fixed if self._is_fixed(run) else own)[self._slots[run]] += run.chars
-        # If even the fullest slot is mostly fixed, these pages are near copies of one article.
-        body = max(own + fixed, key=(own + fixed).get, default=None)
-        copied = body if fixed[body] > own[body] else None
-        kept = {run for run in runs if self._slots[run] == copied or not self._is_fixed(run)}
-        elements = [element for block in blocks for element in block.walk()]
-        kept = _with_subheadings(elements, _with_whole_listings(elements, kept))
-        numbers = {run: number for number, run in enumerate(_runs(self._root))}
-        return [numbers[run] for run in runs if run in kept]
-
-    def _value(self, run: Element) -> int:
-        return self._slots[run] ^ run.text
-
-    def _count(self, run: Element) -> int:
-        return self._values.get(self._value(run), 1)
-
-    def _total(self, element: Element) -> tuple[int, int, float]:
-        """The pages, the different values and the mean weight of the element's slot."""
-        total = self._totals.get(self._slots[element])
-        return (total["pages"], round(total["values"]), total["weight"] / total["pages"]) if total else (0, 0, 0)
-
-    def _is_fixed(self, run: Element) -> bool:
-        pages, values, _ = self._total(run)
-        count = self._count(run)
-        rotates = count > 1 and pages >= _FIXED_PAGES * values and run not in self._announced
-        return rotates or count >= max(_FIXED_PAGES, _FIXED_SHARE * pages)
-
-    def _records(self, siblings: list[Element]) -> set[Element]:
-        """The signed blocks among and inside these. One that opens with a heading amid the prose is a section."""
-        records, prose_follows = set(), False
-        for block in reversed(siblings):
-            if self._is_signed(block) and not (prose_follows and block.children[0].tag in SUBHEADING_TAGS):
-                records.add(block)
-            elif block.tag == "p":
-                prose_follows = prose_follows or not all(map(self._is_fixed, _plain_runs(block)))
-            else:
-                records |= self._records(block.children)
-        return records
-
-    def _is_signed(self, element: Element) -> bool:
-        """Whether the block repeats and opens with a short line that is no major heading, as a comment does."""
-        if element.tag not in ("div", "article") or len(element.children) < 2 or not self._is_repeated(element):
-            return False
-        return element.children[0].chars <= _SIGNATURE_CHARS and element.children[0].tag not in _MAJOR_HEADINGS
-
-    def _is_repeated(self, element: Element) -> bool:
-        return self._slots[element] in self._repeats
-
-    def _weigh(self, element: Element, tallies: dict[int, dict]) -> float:
-        if element.tag == TEXT:
-            weight = (element.chars - element.link_chars) * (_SEEN_ELSEWHERE if self._count(element) > 1 else 1)
-        else:
-            weight = sum(self._weigh(child, tallies) for child in element.children if not child.furniture)
-            if self._is_repeated(element) and element.tag not in PROSE_TAGS and len(element.children) > 1:
-                weight *= _RECORD
-            elif element.announces_content or any(child.tag == "h1" for child in element.children):
-                weight *= _LANDMARK
-        # Binary fractions add up to the same sum in any order.
-        tallies[self._slots[element]]["weight"] += round(weight * 1024) / 1024
-        return weight
-
-    def _article(self, element: Element) -> list[Element]:
-        """Descend while one container outweighs its siblings.
-
-        A headline before it comes along with its prose. If blocks of its own kind have some weight too, they are
-        the article's sections and the descent ends.
-        """
-        blocks = [child for child in element.children if not child.furniture]
-        weights = {self._slots[block]: self._total(block)[2] for block in blocks}
-        best = max(blocks, key=lambda block: weights[self._slots[block]], default=None)
-        most = max(weights.values(), default=0)
-        if most <= _DOMINANT_SHARE * sum(weights.values()) or element.tag == "article":
-            return blocks
-        if best.tag in PROSE_TAGS or _is_grid(best):
-            return blocks
-        kin = [own for own in blocks if own.label == best.label and weights[self._slots[own]] >= _SECTION_SHARE * most]
-        before = blocks[: blocks.index(kin[0])]
-        headline = next((at for at, block in enumerate(before) if block.tag == "h1"), len(before))
-        opening = [block for block in before[headline:] if block.tag in PROSE_TAGS]
-        return opening + (kin if len(kin) > 1 else self._article(best))
-
-    def _with_headline(self, page: Element, blocks: list[Element]) -> list[Element]:
-        """An article without an ``h1`` takes the last one before it, if that slot differs from page to page.
-
-        A host's only article has no other to differ from, and takes that headline if it is announced.
-        """
-        if not blocks or any(element.tag == "h1" for block in blocks for element in block.walk()):
-            return blocks
-        before = takewhile(lambda element: element is not blocks[0], page.walk())
-        headlines = [element for element in before if element.tag == "h1"]
-        runs = [run for headline in headlines[-1:] for run in headline.children]
-        own = [run for run in runs if self._total(run)[1] > 1 or (run in self._announced and self._count(run) == 1)]
-        return own + blocks
+# A level of alignment has two kinds of rows. One tells, for each place of a shape, the slot and whether it repeats;
+# where alignment goes on, the slots are still places in the wrapper ``above``. The other kind is a group's wrapper.
+_ALIGNED = """shape bigint, above bigint, slots array<bigint>, repeats array<boolean>,
+              host string, n_pages bigint, outline binary, wrapper string"""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``: the article with its headline.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. References are
-    decoded, and white space and the gaps between blocks become single spaces. Unclosed and stray tags are mended.
+    decoded, those out of range as U+FFFD, and white space and the gaps between blocks become single spaces. Unclosed
+    and stray tags are mended. There is no limit to a page's length or depth; a task holds its blocks in memory.
 
     A null page, or one without an article, gives the empty text. Pages without a URL count as one host, and a
     host's only page is judged by its own markup. Repeated rows each get a row. Other columns are ignored.
     """
-
-    def read(group: pa.Table, verdicts: pa.Table) -> pa.Table:
-        kept = dict(zip(verdicts["hash"].to_pylist(), verdicts["kept"].to_pylist()))
-        texts = [_text(parse(row["html"]), kept[row["hash"]]) for row in group.select(["html", "hash"]).to_pylist()]
-        return group.select(["page_id", "url", "hash", "count"]).append_column("text", pa.array(texts, pa.string()))
-
-    groups = _Groups.of(pages)
-    verdicts = groups.deal(_verdicts(_outlines(groups.different)))
-    page_id = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {page_id}, url string, hash bigint, count bigint, text string"
-    articles = groups.pages.cogroup(verdicts).applyInArrow(read, schema)
-    if groups.merged:
-        articles = unroll(articles.withColumn("end", F.col("count")))
-    return articles.select("page_id", "url", "text")
+    parsed = _parse(pages)
+    judged = attach(parsed.select("row", "page_id", "url", "runs"), _verdicts(parsed), "row", ["row"])
+    return judged.selectExpr("page_id", "url", "array_join(transform(kept, number -> runs[number]), ' ') AS text")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, n_pages, wrapper)`` for each group of pages, to inspect what :func:`extract_main_text` learns.
-
-    All groups of a host have the same wrapper.
-    """
-
-    def describe(host: str, examples: Iterable[tuple[int, bytes]]) -> list[dict]:
-        return [{"host": host, "wrapper": str(align(host, examples)[0])}]
-
-    groups = _Groups.of(pages)
-    wrappers = _by_host(_outlines(groups.different), describe, "host string, wrapper string")
-    return attach(groups.pages.agg(F.sum("count").alias("n_pages")), wrappers, "host", ["group"]).drop("group")
+    """``(host, n_pages, wrapper)`` for each host, to inspect what :func:`extract_main_text` learns."""
+    levels = reduce(DataFrame.union, _levels(_parse(pages)))
+    return levels.where("wrapper IS NOT NULL").select("host", "n_pages", "wrapper")
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """Pages in groups of one host and about ``GROUP_BYTES``. A row stands for ``count`` rows, 1 unless ``merged``.
+def _parse(pages: DataFrame) -> DataFrame:
+    """What :func:`describe` gives for each page, stored under a unique ``row``, with a ``hash`` of the page."""
 
-    ``different`` has each of these rows once.
-    """
-
-    rows: DataFrame
-    different: DataFrame
-    tasks: int
-    merged: bool
-
-    @property
-    def pages(self) -> GroupedData:
-        return self.deal(self.rows)
-
-    def deal(self, rows: DataFrame) -> GroupedData:
-        return rows.repartition(self.tasks, "host", "group").groupBy("host", "group")
-
-    @classmethod
-    def of(cls, pages: DataFrame) -> "_Groups":
-        host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
-        hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-        hosted = hosted.withColumn("hash", F.xxhash64("page_id", "url", "html"))
-        size = (F.octet_length("html") + _PAGE_OVERHEAD_BYTES).alias("size")
-        sizes = stored(hosted.groupBy("host", "hash", size).count(), "page-sizes")
-        overfills = F.expr(f"(count - 1) * size > {GROUP_BYTES}")
-
-        counted, merged = hosted.withColumn("count", F.lit(1).cast("long")), not sizes.where(overfills).isEmpty()
-        if merged:
-            sieve = KeyFilter(sizes.where(overfills).select("hash"))
-            copies = sieve.maybe_in(hosted, ["hash"]).groupBy(*hosted.columns).count()
-            counted = sieve.surely_out(counted, ["hash"]).unionByName(copies)
-
-        load = F.sum(F.col("size") * F.when(overfills, 1).otherwise(F.col("count")))
-        large = sizes.groupBy("host").agg(F.ceil(load / GROUP_BYTES).alias("groups")).where("groups > 1")
-        group = F.pmod("hash", F.coalesce("groups", F.lit(1)))
-        placed = attach(counted, large, "host", ["hash"]).withColumn("group", group)
-        # Parsing costs far more than its bytes suggest, so the number of tasks is not left to the session.
-        total = sizes.select(load).first()[0] or 0
-        tasks = max(total // _TASK_BYTES, pages.sparkSession.sparkContext.defaultParallelism)
-        different, repeated = placed, sizes.where("count > 1").select("hash")
-        if not repeated.isEmpty():
-            sieve = KeyFilter(repeated)
-            once = sieve.maybe_in(placed, ["hash"]).dropDuplicates(["host", "hash"])
-            different = sieve.surely_out(placed, ["hash"]).unionByName(once)
-        return cls(placed, different, tasks, merged)
-
-
-def _outline(page: Element, host: str) -> dict:
-    """Among the ``texts`` of every page is a hash of its host, whose count is thus that of the host's pages."""
-    _spare_containers(page)
-    shape, outline = pack(page, host)
-    texts = {key(host), *(key(host, run.text) for run in _counted_runs(page))}
-    return {"host": host, "shape": shape, "outline": outline, "texts": list(texts)}
-
-
-def _outlines(pages: DataFrame) -> DataFrame:
-    """The outline of each row, stored."""
-
-    def describe(rows: Iterator[dict]) -> Iterator[dict]:
+    def read(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            yield _outline(parse(row.pop("html")), row["host"]) | row
-
-    schema = "host string, group bigint, hash bigint, shape bigint, outline binary, texts array<bigint>"
-    outlines = _map_rows(spread(pages.select("host", "group", "hash", "html")), describe, schema)
-    return stored(outlines, "page-outlines")
-
-
-def _by_host(outlines: DataFrame, infer: Callable[[str, Iterable], list[dict]], schema: str) -> DataFrame:
-    """Call ``infer`` with each host and a stream of all its shapes with one outline apiece, the commonest first."""
-
-    def each(rows: Iterator[dict]) -> Iterator[dict]:
-        for host, own in groupby(rows, lambda row: row["host"]):
-            yield from infer(host, ((row["shape"], row["outline"]) for row in own))
-
-    shapes = outlines.groupBy("host", "shape").agg(F.expr("min_by(outline, hash) AS outline"), F.expr("count(*) AS n"))
-    return _map_rows(shapes.repartition("host").sortWithinPartitions("host", F.desc("n"), "shape"), each, schema)
-
-
-def _verdicts(outlines: DataFrame) -> DataFrame:
-    """``(host, group, hash, kept)``: the runs that each page keeps, by counts over all pages of its host."""
+            yield describe(row.pop("html"), row["host"]) | row
+
+    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
+    hosted = pages.select("page_id", F.make_valid_utf8("url").alias("url"), host, whole_text("html").alias("html"))
+    schema = f"""page_id {pages.schema["page_id"].dataType.simpleString()}, url string, host string, hash bigint,
+                 shape bigint, outline binary, runs array<string>, texts array<bigint>"""
+    described = _map_rows(spread(hosted).withColumn("hash", F.xxhash64("html")), read, schema)
+    return stored(described.withColumn("row", F.monotonically_increasing_id()), "parsed-pages", "zstd")
+
+
+def _levels(parsed: DataFrame) -> list[DataFrame]:
+    """Align one page of every shape, the commonest first, and then the wrappers, until each host has just one."""
+    examples = F.min_by("outline", "hash").alias("outline"), F.count("*").alias("n_pages")
+    shapes, levels = stored(parsed.groupBy("host", "shape").agg(*examples), "page-shapes"), []
+    while not levels or not shapes.isEmpty():
+        large = shapes.groupBy("host").agg(F.ceil(F.count("*") / GROUP_SHAPES).alias("groups")).where("groups > 1")
+        grouped = attach(shapes, large, "host", ["shape"]).withColumn("group", F.pmod("shape", "groups"))
+        ordered = grouped.repartition("host", "group").sortWithinPartitions("host", "group", F.desc("n_pages"), "shape")
+        levels.append(stored(_map_rows(ordered, _align_groups, _ALIGNED), "page-wrappers"))
+        shapes = levels[-1].where("outline IS NOT NULL").select(shapes.columns)
+    return levels
+
+
+def _align_groups(rows: Iterator[dict]) -> Iterator[dict]:
+    for (host, group), members in groupby(rows, lambda row: (row["host"], row["group"])):
+        members = list(members)
+        wrapper, matched = align(member["outline"] for member in members)
+        above = None if group is None else key(*(member["shape"] for member in members))
+        for member, terms in zip(members, matched):
+            slots = [key(host, "slot", term.place) if group is None else term.place for term in terms]
+            yield {"shape": member["shape"], "above": above, "slots": slots, "repeats": [t.repeated for t in terms]}
+        result = {"wrapper": str(wrapper)} if group is None else {"shape": above, "outline": outline_of(wrapper)}
+        yield {"host": host, "n_pages": sum(member["n_pages"] for member in members), **result}
+
+
+def _slots(levels: list[DataFrame]) -> DataFrame:
+    """``(shape, slots, repeats)`` for the shapes of pages, handed down from the last level of alignment."""
+    *lower, settled = (level.where("slots IS NOT NULL").select("shape", "above", "slots", "repeats") for level in levels)
+    for level in reversed(lower):
+        wrappers = settled.selectExpr("shape AS above", "struct(slots, repeats) AS wrapper")
+        handed = (f"transform(slots, place -> wrapper.{name}[place]) AS {name}" for name in ("slots", "repeats"))
+        resolved = attach(level, wrappers, "above", ["shape"], "inner").selectExpr("shape", "above", *handed)
+        settled = level.where("above IS NULL").union(resolved)
+    return settled.drop("above")
+
+
+def _verdicts(parsed: DataFrame) -> DataFrame:
+    """``(row, kept)``: the runs that each page keeps, by counts over all pages of its host."""
 
     def mark(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            page, texts = _Page(row), dict(row["counts"] or ())
-            yield {"hash": row["hash"], "marks": page.marks(texts), "shared": page.shared_values(texts)}
+            page, texts = Page(row), dict(row["counts"] or ())
+            page.clear(lead := page.lead(texts))
+            yield row | {"lead": lead, "marks": page.marks(texts), "shared": page.shared_values(texts)}
 
     def tally(rows: Iterator[dict]) -> Iterator[dict]:
         for batch in batched(rows, _BATCH_ROWS):
             totals = defaultdict(Counter)
             for row in batch:
-                for slot, own in _Page(row, dict(row["counts"] or ())).tallies().items():
+                for slot, own in Page(row, dict(row["counts"] or ())).clear(row["lead"]).tallies().items():
                     totals[slot].update(own)
             yield from ({"slot": slot, **total} for slot, total in totals.items())
 
     def judge(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            yield row | {"kept": _Page(row, dict(row["counts"] or ()), dict(row["totals"] or ())).kept_runs()}
+            yield row | {"kept": Page(row, dict(row["counts"] or ()), dict(row["totals"] or ())).kept_runs()}
 
-    schema = "shape bigint, slots array<bigint>, repeats array<bigint>"
-    shapes = stored(_by_host(outlines, lambda host, examples: align(host, examples)[1], schema), "page-shapes")
-    pages = attach(outlines.drop("texts"), shapes, "shape", ["hash"])
+    shapes = _slots(_levels(parsed))
+    pages = attach(parsed.select("row", "hash", "host", "shape", "outline"), shapes, "shape", ["row"])
+    texts = parsed.select("row", F.explode("texts").alias("item"))
+    schema = "row bigint, hash bigint, lead array<bigint>, marks array<bigint>, shared array<bigint>"
+    marked = stored(_map_rows(attach(pages, _counts_by_page(texts, texts), "row", ["row"]), mark, schema), "page-marks")
 
-    texts = outlines.select("hash", F.explode("texts").alias("item"))
-    with_texts = attach(pages, _counts_by_page(texts, texts), "hash", ["host"])
-    marked = stored(_map_rows(with_texts, mark, "hash bigint, marks array<bigint>, shared array<bigint>"), "page-marks")
     # Pages that share a mark count once, or their article would pass for a part of the template.
-    marks = marked.select("hash", F.explode("marks").alias("mark"))
-    firsts = marks.groupBy("mark").agg(F.min("hash").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = attach(marks, firsts.drop("n"), "mark", ["hash"], "inner").where("hash != first")
-    copies = broadcast_if_fits(copies.select("hash"))
-
-    values = marked.select("hash", F.explode("shared").alias("item"))
-    pages = attach(pages, _counts_by_page(values, values.join(copies, "hash", "left_anti")), "hash", ["host"])
-    schema = "slot bigint, pages bigint, values double, weight double"
-    tallies = _map_rows(pages.join(copies, "hash", "left_anti"), tally, schema)
-    sums = F.struct(*(F.sum(name).alias(name) for name in ("pages", "values", "weight")))
+    marks = marked.selectExpr("row", "struct(hash, row) AS page", "explode(marks) AS mark")
+    firsts = marks.groupBy("mark").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = attach(marks, firsts.drop("n"), "mark", ["row"], "inner").where("page != first")
+    articles = stored(marked.select("row", "lead", "shared").join(copies, "row", "left_anti"), "page-articles")
+
+    values, counted = (rows.select("row", F.explode("shared").alias("item")) for rows in (marked, articles))
+    pages = attach(pages, _counts_by_page(values, counted), "row", ["row"])
+    schema = f"slot bigint, {', '.join(f'{name} double' for name in TALLIES)}"
+    tallies = _map_rows(attach(pages, articles.select("row", "lead"), "row", ["row"], "inner"), tally, schema)
+    sums = F.struct(*(F.sum(name).alias(name) for name in TALLIES))
     slots = shapes.select("shape", F.explode(F.array_distinct("slots")).alias("slot"))
     slots = attach(slots, tallies.groupBy("slot").agg(sums.alias("total")), "slot", ["shape"], "inner")
     totals = slots.groupBy("shape").agg(F.expr("map_from_entries(collect_list(struct(slot, total))) AS totals"))
-    schema = "host string, group bigint, hash bigint, kept array<int>"
-    return stored(_map_rows(attach(pages, totals, "shape", ["hash"]), judge, schema), "page-verdicts")
+    return _map_rows(attach(pages, totals, "shape", ["row"]), judge, "row bigint, kept array<int>")
 
 
 def _counts_by_page(items: DataFrame, counted: DataFrame) -> DataFrame:
-    """For each page's ``hash``, the ``counts`` of those of its items that are in ``counted`` more than once."""
-    found = attach(items, counted.groupBy("item").count().where("count > 1"), "item", ["hash"], "inner")
-    return found.groupBy("hash").agg(F.expr("map_from_entries(collect_set(struct(item, count))) AS counts"))
+    """For each page's ``row``, the ``counts`` of those of its items that are in ``counted`` more than once."""
+    found = attach(items, counted.groupBy("item").count().where("count > 1"), "item", ["row"], "inner")
+    return found.groupBy("row").agg(F.expr("map_from_entries(collect_set(struct(item, count))) AS counts"))
 
 
 def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
@@ -409,95 +166,3 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict
             yield pa.RecordBatch.from_pylist(list(made), fields)
 
     return in_small_batches(rows).mapInArrow(each, schema)
-
-
-def _runs(page: Element) -> list[Element]:
-    return [element for element in page.walk() if element.tag == TEXT]
-
-
-def _text(page: Element, kept: list[int]) -> str:
-    runs = _runs(page)
-    return " ".join(runs[number].text for number in kept)
-
-
-def _longest(runs: Iterable[Element]) -> Element | None:
-    return max(runs, key=lambda run: (run.chars, run.text), default=None)
-
-
-def _announced_runs(element: Element, inside: bool = False) -> set[Element]:
-    """The runs of the headlines anywhere in a block that says it is the content, and of its own paragraphs."""
-    runs, inside = set(), inside or element.announces_content
-    for child in element.children:
-        if (child.tag == "h1" and inside) or (child.tag == "p" and element.announces_content):
-            runs.update(child.children)
-        else:
-            runs |= _announced_runs(child, inside)
-    return runs
-
-
-def _counted_runs(element: Element) -> list[Element]:
-    """The runs that could be part of an article: all outside furniture, and headlines anywhere."""
-    if element.furniture:
-        return [run for inner in element.walk() if inner.tag == "h1" for run in _runs(inner)]
-    return [element] if element.tag == TEXT else [run for child in element.children for run in _counted_runs(child)]
-
-
-def _spare_containers(element: Element, in_article: bool = False) -> bool:
-    """Undo hints that would drop the article itself, as ``<div class="sidebar-left">`` or a page-wide form would.
-
-    Such a block holds a ``main`` element, or the headline and far more text. An article's own header keeps just
-    its headline. Returns whether the element holds one of the two.
-    """
-    headlines = [child for child in element.children if child.tag == "h1"]
-    inside = in_article or element.tag in ("article", "main")
-    holds = [_spare_containers(child, inside) for child in element.children if child.tag not in PROSE_TAGS]
-    prose = sum(child.chars - child.link_chars for child in element.children if child.tag != "h1")
-    if element.furniture and in_article and headlines and "header" in element.label:
-        element.furniture = False
-        for child in element.children:
-            child.furniture = child.tag != "h1"
-    elif element.tag == "main" or any(holds) or (headlines and prose > max(_ARTICLE_CHARS, 4 * headlines[0].chars)):
-        element.furniture &= element.tag in ("nav", "header", "footer", "aside")
-        return True
-    return False
-
-
-def _is_grid(element: Element) -> bool:
-    """Whether this is a table of data, with rows of several plain cells, and not one that lays out the page."""
-    if element.tag != "table" or any(inner.tag not in _GRID_TAGS for inner in element.walk()):
-        return False
-    return sum(inner.tag == "tr" and len(inner.children) > 1 for inner in element.walk()) > 1
-
-
-def _with_whole_listings(elements: list[Element], kept: set[Element]) -> set[Element]:
-    """A table or list with any text of the page's own stays whole, though its column titles or answers recur."""
-    listings = (set(element.walk()) for element in elements if element.tag in ("ul", "ol", "dl") or _is_grid(element))
-    return kept.union(*(listing for listing in listings if not listing.isdisjoint(kept)))
-
-
-def _with_subheadings(elements: list[Element], kept: set[Element]) -> set[Element]:
-    """Let subheadings share the fate of what they announce.
-
-    One that many articles use, such as "Results", stays between kept runs. One after the last of them goes, if it
-    stands over something that was left out.
-    """
-    runs = [element for element in elements if element.tag == TEXT]
-    titles = {run for element in elements if element.tag in SUBHEADING_TAGS for run in element.children}
-    places = [at for at, run in enumerate(runs) if run in kept]
-    end = max((at + 1 for at in places if runs[at] not in titles), default=0)
-    if not end:
-        return kept
-    settled = set(kept) if runs[-1] in kept else kept.difference(runs[end:])
-    for below, run in pairwise(reversed(runs[places[0] : end])):
-        if run in titles and below in settled:
-            settled.add(run)
-    return settled
-
-
-def _plain_runs(element: Element, skip: Container[Element] = ()) -> list[Element]:
-    if element.tag == TEXT:
-        return [element]
-    is_list = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
-    if element.furniture or element in skip or (is_list and element.link_chars > _LINK_LIST_SHARE * element.chars):
-        return []
-    return [run for child in element.children for run in _plain_runs(child, skip)]

@@ -1,16 +1,30 @@
 """Outlines of pages: their blocks with a hash in place of each text, small enough to compare across a whole host.
 
-Pages that differ only in their texts, and in how often a block repeats, have one shape. A host's wrapper is inferred
-from one outline of each shape, and so every page of the host has its blocks in the same slots.
+Pages that differ only in their texts, and in how often a block repeats, have one shape. Every element has its
+``place`` in that shape, and a repeat has the places of what it repeats. A wrapper can be written as an outline too,
+and then be aligned like a page.
 """
 
 import pickle
 from collections.abc import Iterable
 from hashlib import blake2b
+from operator import attrgetter
 
 from filmroom.llm.html_tokens import TEXT, Element
 from filmroom.llm.wrappers import Term, is_nameless
 
+_FIELDS = "label text chars link_chars furniture hinted announces_content optional repeated joined place".split()
+
+
+class Outline(Element):
+    """An element whose ``text`` is a hash."""
+
+    place: int
+
+    def __init__(self, fields: tuple, children: list["Outline"]) -> None:
+        vars(self).update(zip(_FIELDS, fields), children=children)
+        self.tag = self.label.partition("-")[0]
+
 
 def key(*parts: object) -> int:
     """A 64-bit hash that is the same in every process."""
@@ -18,75 +32,52 @@ def key(*parts: object) -> int:
 
 
 def pack(page: Element, host: str) -> tuple[int, bytes]:
-    """The page's shape and outline. No shape or text has the same hash on two hosts."""
-
-    def describe(element: Element) -> tuple[str, list]:
-        shapes, children, last = [], [], None
+    """Replace the page's texts by hashes, and give its shape and outline. No hash is the same on two hosts."""
+    elements, numbers, shapes, sizes = list(page.walk()), {}, {}, {}
+    for element in reversed(elements):
+        different, sizes[element], element.place = [], 1, 0
         for child in element.children:
-            shape, described = describe(child)
-            again = shape == last and not is_nameless(child)
-            if not again or shapes[-1] != "+":
-                shapes.append("+" if again else shape)
-            children.append((*described, again))
-            last = shape
-        text = key(host, element.text) if element.tag == TEXT else None
-        hints = element.chars, element.link_chars, element.furniture, element.announces_content
-        return f"{element.label}({''.join(shapes)})", [element.label, text, *hints, children]
-
-    shape, described = describe(page)
-    return key(host, shape), pickle.dumps((*described, False))
-
-
-def unpack(outline: bytes) -> "Outline":
-    """The tree that :func:`pack` wrote."""
-    return Outline(pickle.loads(outline))
+            if different and shapes[child] == shapes[different[-1]] and not is_nameless(child):
+                different[-1].repeated, child.place = True, different[-1].place
+            else:
+                different.append(child)
+                child.place = sizes[element]
+                sizes[element] += sizes[child]
+        shape = element.label, *((shapes[child], child.repeated) for child in different)
+        shapes[element] = numbers.setdefault(shape, len(numbers))
+    for element in elements:
+        element.text = key(host, element.text) if element.tag == TEXT else None
+        for child in element.children:
+            child.place += element.place
+    return key(host, *numbers), _dump(elements)
 
 
-class Outline(Element):
-    """An element whose ``text`` is a hash. It comes ``again`` if it repeats the shape of the sibling before it."""
+def unpack(outline: bytes) -> Outline:
+    """The tree of an outline."""
+    finished = []
+    for children, fields in reversed(pickle.loads(outline)):
+        finished.append(Outline(fields, [finished.pop() for _ in range(children)]))
+    return finished[0]
 
-    def __init__(self, described: tuple) -> None:
-        self.label, self.text, self.chars, self.link_chars, self.furniture, self.announces_content = described[:6]
-        self.tag = self.label.partition("-")[0]
-        self.children, self.again = [Outline(child) for child in described[6]], described[7]
 
-    def places(self) -> dict["Outline", int]:
-        """The number of every element's place in the shape. Repeats have the places of what they repeat."""
-        places = {}
+def align(outlines: Iterable[bytes]) -> tuple[Term, list[list[Term]]]:
+    """The wrapper of these outlines, and for each of them the term at every place. Terms know their own ``place``."""
+    wrapper, matched = Term("page"), []
+    for page in map(unpack, outlines):
+        for element in page.walk():
+            element.children = list({child.place: child for child in reversed(element.children)}.values())[::-1]
+        matched.append(list(map(wrapper.absorb(page).get, page.walk())))
+    for place, term in enumerate(wrapper.walk()):
+        example = term.example or Element("page")
+        term.place, term.text, term.chars, term.link_chars = place, example.text, example.chars, example.link_chars
+    return wrapper, matched
 
-        def number(element: Outline, place: int) -> int:
-            places[element] = place
-            start = end = place + 1
-            for child in element.children:
-                start = start if child.again else end
-                end = number(child, start)
-            return end
 
-        number(self, 0)
-        return places
+def outline_of(wrapper: Term) -> bytes:
+    """The outline of a wrapper that :func:`align` gave."""
+    return _dump(wrapper.walk())
 
 
-def align(host: str, examples: Iterable[tuple[int, bytes]]) -> tuple[Term, list[dict]]:
-    """The wrapper of these shapes and outlines, and for each ``shape`` its ``slots`` by place and its ``repeats``."""
-    wrapper, slots, matched = Term("page"), {}, {}
-    for shape, outline in examples:
-        page, terms, repeated = unpack(outline), {}, []
-        for element in page.walk():
-            siblings = element.children
-            repeated += [first for first, second in zip(siblings, siblings[1:]) if second.again and not first.again]
-            element.children = [child for child in siblings if not child.again]
-        wrapper.absorb(page, terms)
-        for element in repeated:
-            terms[element].repeated = True
-        matched[shape] = [terms[element] for element in page.walk()]
-        for term in matched[shape]:
-            if term not in slots:
-                slots[term] = key(host, "slot", len(slots))
-    return wrapper, [
-        {
-            "shape": shape,
-            "slots": [slots[term] for term in terms],
-            "repeats": [slots[term] for term in terms if term.repeated],
-        }
-        for shape, terms in matched.items()
-    ]
+def _dump(elements: Iterable[Element]) -> bytes:
+    fields = attrgetter(*_FIELDS)
+    return pickle.dumps([(len(element.children), fields(element)) for element in elements])

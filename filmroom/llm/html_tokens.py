@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 TEXT = "#text"
 
@@ -11,16 +12,19 @@ PROSE_TAGS = frozenset(
     f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption summary".split()
 )
 SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADING_TAGS = SUBHEADING_TAGS | {"h1"}
 _LAYOUT_TAGS = frozenset("div section article main table thead tbody tfoot tr td th center details hgroup".split())
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form fieldset dialog address button select label".split())
-_BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
-
-# Words in a class, id or role that announce page furniture, or the main content.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog address button select label".split())
+_FORM_TAGS = frozenset("form fieldset".split())
+_BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS | _FORM_TAGS
+_PHRASE_TAGS = frozenset("a b em font i ins small span strong sub sup".split())
+
+# Words in a class, id or role that hint at an advert, at other page furniture, or at the main content.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog discussion footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup related replies reply search share sidebar signup social subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name that begins with one of these, such as "has-sidebar" or "tag-social", says nothing of the element's part.
@@ -42,9 +46,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
 }
 
-# As in browsers, elements nested deeper than this are flattened into their parent. Their text is kept.
-_MAX_DEPTH = 128
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -57,22 +58,32 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
     """A block element with its children, or, with the tag ``TEXT``, a run of text.
 
     ``label`` is the token that pages are aligned on: the tag and the words of its first class or its id.
+    ``furniture`` is never part of an article. A form, a hidden block and one with a telling name are only ``hinted``
+    to be furniture, since sites also wrap their articles in those.
     """
 
+    furniture = hinted = hinted_by_id = announces_content = optional = repeated = joined = False
+
     def __init__(self, tag: str, attributes: str = "", text: str = "", link_chars: int = 0) -> None:
         self.tag = self.label = tag
         self.text, self.chars, self.link_chars = text, len(text), link_chars
         self.children: list[Element] = []
-        self.furniture = tag in _FURNITURE_TAGS
+        self.furniture, self.hinted = tag in _FURNITURE_TAGS, tag in _FORM_TAGS
         self.announces_content = tag in ("article", "main")
         if attributes:
-            self._read(attributes)
+            self._read(_values(attributes))
+
+    @property
+    def left_out(self) -> bool:
+        """Whether this is furniture, or hinted to be and not yet cleared of that."""
+        return self.furniture or self.hinted
 
     def append(self, child: "Element") -> None:
         """Add a finished child. A box that opens with a heading of reader comments is furniture."""
@@ -82,61 +93,111 @@ class Element:
         self.chars += child.chars
         self.link_chars += child.link_chars
 
-    def walk(self) -> Iterator["Element"]:
-        """This element and all inside it, in page order."""
+    def walk(self, skip: Callable[["Element"], bool] | None = None) -> Iterator["Element"]:
+        """This element and all inside it in page order, at any depth, without those to ``skip`` and their insides."""
         pending = [self]
         while pending:
-            yield (element := pending.pop())
-            pending.extend(reversed(element.children))
-
-    def _read(self, attributes: str) -> None:
-        values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-        if self.tag == "h1" or self.tag in SUBHEADING_TAGS:
-            # A heading's id, such as "related-work", is made from its text and says nothing of its part.
-            values.pop("id", None)
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-        words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-        self.label = "-".join([self.tag, *words[0]]) if words else self.tag
-        words = [name for name in words if _QUALIFIERS.isdisjoint(name[:1])]
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        self.furniture |= hidden or not all(map(_FURNITURE_WORDS.isdisjoint, words))
-        self.announces_content |= not all(map(_CONTENT_WORDS.isdisjoint, words))
+            element = pending.pop()
+            if not (skip and skip(element)):
+                yield element
+                pending.extend(reversed(element.children))
+
+    def _read(self, values: dict[str, str]) -> None:
+        # A heading's id, such as "related-work", is made from its text and says nothing of its part.
+        classes, ids = _names(values, "class"), [] if self.tag in HEADING_TAGS else _names(values, "id")
+        names = classes + ids + _names(values, "role", "itemprop")
+        self.label = "-".join([self.tag, *names[0]]) if names else self.tag
+        telling = [name for name in names if name and name[0] not in _QUALIFIERS]
+        hints = [name for name in telling if not _FURNITURE_WORDS.isdisjoint(name)]
+        if any(map(_CONTENT_WORDS.issuperset, telling[:1])):
+            hints = []
+        self.hinted_by_id = bool(hints) and hints == ids and not _is_hidden(values)
+        self.hinted |= bool(hints) or _is_hidden(values)
+        self.announces_content |= not all(_CONTENT_WORDS.isdisjoint(name) for name in telling if name not in hints)
 
 
 def parse(source: str) -> Element:
-    """The page's blocks that hold text. Scripts, styles and comments are gone, and references are decoded."""
-    stack, pieces, link_chars, in_link = [Element("page")], [], 0, False
-
-    def close(depth: int) -> None:
-        while len(stack) > depth:
-            element = stack.pop()
-            if element.chars:
-                stack[-1].append(element)
+    """The page's blocks that hold text, with references decoded.
 
+    Scripts, styles, comments, and phrases that are hidden or marked as adverts are gone.
+    """
+    reader = _Reader()
     parts = [*_MARKUP.split(source.removeprefix("\ufeff")), None, "/", "p", ""]
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
         if text:
-            pieces.append(html.unescape(text))
-            link_chars += in_link * len(pieces[-1].strip())
-        tag = tag and tag.lower()
-        if tag not in _BLOCK_TAGS:
-            if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
-            elif tag in ("br", "hr"):
-                pieces.append(" ")
-            continue
-        if pieces:
-            text = " ".join("".join(pieces).split())
-            stack.append(Element(TEXT, text=text, link_chars=min(link_chars, len(text))))
-            close(len(stack) - 1)
-            pieces, link_chars = [], 0
+            reader.add_text(text)
+        if tag:
+            (reader.block if (tag := tag.lower()) in _BLOCK_TAGS else reader.inline)(tag, bool(closing), attributes)
+    return reader.finish()
+
+
+class _Reader:
+    """The open elements, and the pieces of the run of text that is being read."""
+
+    def __init__(self) -> None:
+        self._stack, self._depths = [Element("page")], defaultdict(list)
+        self._pieces, self._link_chars, self._in_link = [], 0, False
+        # Inside a phrase that is left out: its tag, how many of those are open, and the depth of its block.
+        self._muted_tag, self._muted, self._muted_depth = "", 0, 0
+
+    def add_text(self, text: str) -> None:
+        if not self._muted:
+            # Eight digits are out of range already, and Python refuses to read very long numbers.
+            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._link_chars += self._in_link and len(self._pieces[-1].strip())
+
+    def inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if self._muted:
+            self._muted += (tag == self._muted_tag) * (-1 if closing else 1)
+        elif tag in ("br", "hr"):
+            self._pieces.append(" ")
+        elif tag in _PHRASE_TAGS and attributes and not closing and _is_muted(attributes):
+            self._muted_tag, self._muted, self._muted_depth = tag, 1, len(self._stack)
+        elif tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+
+    def block(self, tag: str, closing: bool, attributes: str) -> None:
+        stack = self._stack
+        if text := " ".join("".join(self._pieces).split()):
+            stack[-1].append(Element(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0
         if closing:
-            close(next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag), len(stack)))
-            in_link = False
-            continue
+            self._close(self._depths[tag][-1] if self._depths[tag] else len(stack))
+            self._in_link = False
+            return
         while stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(tag, ()):
-            close(len(stack) - 1)
-        if len(stack) < _MAX_DEPTH:
-            stack.append(Element(tag, attributes))
-    close(1)
-    return stack[0]
+            self._close(len(stack) - 1)
+        self._depths[tag].append(len(stack))
+        stack.append(Element(tag, attributes))
+
+    def finish(self) -> Element:
+        self._close(1)
+        return self._stack[0]
+
+    def _close(self, depth: int) -> None:
+        self._muted *= depth >= self._muted_depth
+        while len(self._stack) > depth:
+            element = self._stack.pop()
+            self._depths[element.tag].pop()
+            if element.chars:
+                self._stack[-1].append(element)
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
+
+
+def _names(values: dict[str, str], *attributes: str) -> list[list[str]]:
+    """The words of each name in these attributes."""
+    names = (name for attribute in attributes for name in values.get(attribute, "").split())
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _is_muted(attributes: str) -> bool:
+    values = _values(attributes)
+    telling = (name for name in _names(values, "class", "id") if _QUALIFIERS.isdisjoint(name[:1]))
+    return not attributes.endswith("/") and (_is_hidden(values) or not all(map(_ADVERT_WORDS.isdisjoint, telling)))

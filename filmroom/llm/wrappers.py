@@ -5,6 +5,7 @@ makes the wrapper more general: other text opens a slot, a tag that repeats what
 into a repeated group, and any other tag is optional.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from filmroom.llm.html_tokens import PROSE_TAGS, TEXT, Element
@@ -14,7 +15,7 @@ _SEARCH = 48
 _ALIKE, _ALIKE_IF_NAMELESS, _CLEARLY_BETTER = 0.5, 0.85, 0.1
 
 
-class Term:
+class Term(Element):
     """One element or text slot of a wrapper.
 
     A term that is ``joined`` forms one repeated group with the term before it.
@@ -23,12 +24,35 @@ class Term:
     def __init__(self, label: str) -> None:
         self.label = label
         self.children: list[Term] = []
-        self.optional = self.repeated = self.joined = False
         self.example: Element | None = None
 
-    def absorb(self, element: Element, matches: dict[Element, "Term"]) -> None:
-        """Generalise this term until it accepts ``element``, and note the term that each part of it matches."""
-        known, self.example, matches[element] = self.example is not None, self.example or element, self
+    def absorb(self, element: Element) -> dict[Element, "Term"]:
+        """Generalise this term until it accepts a page or another wrapper, and tell which term each part matches."""
+        matches, open_elements = {element: self}, [self._align(element)]
+        while open_elements:
+            if pair := next(open_elements[-1], None):
+                child, matches[child] = pair
+                open_elements.append(matches[child]._align(child))
+            else:
+                open_elements.pop()
+        return matches
+
+    def __str__(self) -> str:
+        """The expression, such as ``<div>(<h1>#text</h1>)?(<p>#text</p>)+</div>``."""
+        spelled = {}
+        for term in reversed(list(self.walk())):
+            groups = [at for at, child in enumerate(term.children) if not child.joined] + [len(term.children)]
+            inner = ""
+            for start, end in pairwise(groups):
+                group = "".join(map(spelled.pop, term.children[start:end]))
+                inner += f"({group})+" if term.children[start].repeated else group
+            whole = TEXT if term.label == TEXT else f"<{term.label}>{inner}</{term.label}>"
+            spelled[term] = f"({whole})?" if term.optional else whole
+        return spelled[self]
+
+    def _align(self, element: Element) -> Iterator[tuple[Element, "Term"]]:
+        """Each child of the element with its term, which has to absorb it before the next is asked for."""
+        known, self.example = self.example is not None, self.example or element
         terms, cursor = self.children, 0
         for index, child in enumerate(element.children):
             at = self._counterpart(child, cursor, element.children[index + 1 : index + _SEARCH])
@@ -42,22 +66,14 @@ class Term:
                 terms[at].optional = known
                 if at + 1 < len(terms) and terms[at + 1].joined:
                     self._fold(at - 1, at + 2)
-            terms[at].absorb(child, matches)
+            terms[at].optional |= child.optional
+            if child.repeated:
+                self._fold(min(at, cursor - 1) if child.joined else at, at + 1)
+            yield child, terms[at]
             cursor = at + 1
         for skipped in terms[cursor:]:
             skipped.optional = True
 
-    def __str__(self) -> str:
-        """The expression, such as ``<div>(<h1>#text</h1>)?(<p>#text</p>)+</div>``."""
-        if self.label == TEXT:
-            return TEXT
-        groups = [at for at, term in enumerate(self.children) if not term.joined] + [len(self.children)]
-        inner = ""
-        for start, end in pairwise(groups):
-            group = "".join(f"({term})?" if term.optional else str(term) for term in self.children[start:end])
-            inner += f"({group})+" if self.children[start].repeated else group
-        return f"<{self.label}>{inner}</{self.label}>"
-
     def _counterpart(self, element: Element, cursor: int, following: list[Element]) -> int | None:
         """The term ahead that fits the element best, unless a later element of the page fits that term better."""
         ahead = enumerate(self.children[cursor : cursor + _SEARCH], cursor)

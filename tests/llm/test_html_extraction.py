@@ -6,6 +6,7 @@ All sites, articles and reader comments here are made up for the tests.
 import html
 import random
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmroom.llm import html_extraction, queries
-from filmroom.llm.html_extraction import Site, extract_main_text, infer_wrappers
-from filmroom.llm.html_tokens import TEXT
+from filmroom.llm.html_extraction import extract_main_text, infer_wrappers
+from filmroom.llm.html_outlines import align, outline_of, pack
+from filmroom.llm.html_tokens import TEXT, parse
+from filmroom.session import small_frame
 from tests.llm.brute_force import bag, prose
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -37,6 +40,14 @@ LAYOUTS = {
         <h1>{title}</h1><p>by someone</p></div><div class="post-body">{body}</div></div><div>{terms}</div>""",
     "site name on top": """<div class="qa"><h1>Daily</h1></div><div class="qc"><h2>{title}</h2>{body}</div>
         <div class="qf"><h3>2 Kommentare</h3><ol><li>{terms}<li>{advert}</ol></div>""",
+    "wrapped for a sidebar": """<nav>{menu}</nav><div class="content-sidebar-wrap"><article><header><h1>{title}</h1>
+        </header>{body}</article><div class="sidebar"><h3>More</h3><p>{advert}</p></div></div>""",
+    "page-wide form": """<form><div>{menu}</div><div><h2>{title}</h2>{body}</div><div class="ad">{advert}</div></form>
+        <div class="qg">{terms}</div>""",
+    "sidebar on the right": """<div class="sidebar-right"><h2>{title}</h2>{body}<div id="comments">{comments}</div>
+        <div class="widget">{advert}</div></div>""",
+    "open for comments": """<h1>{title}</h1><div class="post comments-open">{body}</div><div class="qg">{terms}</div>""",
+    "unclosed blocks": "<div>" * 130 + "<nav>Start</nav><div><h1>{title}</h1>{body}<aside>{advert}</aside>{comments}",
 }
 
 # Parts of an article that resemble a template, with the text that they add. {0} differs from page to page.
@@ -46,16 +57,17 @@ INSETS = {
     "dominant table": ("<table>" + "<tr><td>{0}<td>no" * 400 + "</table>", " ".join(["{0} no"] * 400)),
     "definitions": ("<dl><dt>Price<dd>{0}</dl>", "Price {0}"),
     "section with a minor heading": ('<div class="qz"><h4>Step</h4><p>{0}</p></div>' * 2, "Step {0} Step {0}"),
+    "hidden and paid phrases": ('<p>a<span hidden>b<span>c</span>d</span> <b class="ad">e</b>{0}</p>', "a {0}"),
     "heading with an anchor": ('<h3 id="related-work">Related work {0}</h3>', "Related work {0}"),
     "heading over links": ('<h3>Read on</h3><ul><li><a href="/next">{0}</a></ul>', ""),
 }
 
 
-def page(layout: str, seed: int, inset: tuple[str, str] = ("", "")) -> tuple[str, str]:
+def page(layout: str, seed: int, inset: tuple[str, str] = ("", ""), words: int = 40) -> tuple[str, str]:
     """A page and its article. The markup of ``inset`` opens the body, and adds its text to the article."""
     rng = random.Random(seed)
     title = prose(100 * seed, 5)
-    paragraphs = [prose(100 * seed + part, rng.randint(40, 80)) for part in range(1, rng.randint(2, 6))]
+    paragraphs = [prose(100 * seed + part, rng.randint(words, 2 * words)) for part in range(1, rng.randint(2, 6))]
     parts = {
         "menu": "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(rng.randint(3, 6))) + "</ul>",
         "notice": "<div><p>We use cookies to make this site work.</p></div>" * (seed % 3 == 1),
@@ -79,62 +91,114 @@ def near_copies(layout: str, copies: int, words: int) -> list[tuple[str, str]]:
     return [page(layout, 41, (f"<p>{edit}</p>", edit)) for edit in edits]
 
 
-def read(*sources: str) -> list[str]:
-    site = Site(sources)
-    return [site.main_text(parsed) for parsed in site.pages]
+def with_insets(layout: str, inset: tuple[str, str]) -> list[tuple[str, str]]:
+    return [page(layout, seed, tuple(part.format(prose(9000 + seed, 6)) for part in inset)) for seed in range(30)]
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_articles_come_out_of_their_template(layout):
-    sources, articles = zip(*(page(layout, seed) for seed in range(30)))
-    assert read(*sources) == list(articles)
+def filled(template: str, *words: int) -> list[tuple[str, str]]:
+    """Twelve pages whose articles are texts of so many words. The other text is ``{noise}`` and ``{comments}``."""
+    pages = []
+    for seed in range(12):
+        parts, noise = [prose(10 * seed + at, count) for at, count in enumerate(words)], prose(-1 - seed, 30)
+        comments = "".join(f'<div class="qx"><b>reader {n}</b><p>{noise} {n}</p></div>' for n in range(3))
+        pages.append((template.format(*parts, noise=noise, comments=comments), " ".join(parts)))
+    return pages
 
 
-@pytest.mark.parametrize("inset", INSETS)
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_subheadings_tables_and_sections_stay_in_their_article(layout, inset):
-    insets = [tuple(part.format(prose(9000 + seed, 6)) for part in INSETS[inset]) for seed in range(30)]
-    sources, articles = zip(*(page(layout, seed, own) for seed, own in enumerate(insets)))
-    assert read(*sources) == list(articles)
+def rotating_slot_with_a_value_of_one_page() -> list[tuple[str, str]]:
+    (source, article), *others = (page("one box", seed) for seed in range(30))
+    note, title = prose(6000, 12), prose(0, 5)
+    return [(source.replace(prose(5000, 12), note), article.replace(title, f"{title} {note}")), *others]
 
 
-@pytest.mark.parametrize("layout", ["semantic", "classes"])
-def test_a_lone_page_and_its_copies_are_judged_by_their_markup(layout):
-    source, article = page(layout, 4)
-    assert read(source) == [article] and read(*[source] * 9) == [article] * 9
+def recurring_headlines_and_paragraphs() -> list[tuple[str, str]]:
+    parts = [(prose(n % 3, 4), prose(10 + n % 3, 9), prose(20 + n, 4), prose(100 + n, 90)) for n in range(30)]
+    markup = "<article><h1>{}</h1><p>{}</p><h2>{}</h2><pre>{}</pre></article>"
+    return [(markup.format(*own), " ".join(own)) for own in parts]
 
 
-@pytest.mark.parametrize("words", [10, 100, 500])
-@pytest.mark.parametrize(("copies", "others"), [(4, 0), (40, 20), (100, 20)])
-@pytest.mark.parametrize("layout", ["semantic", "classes", "boxed headline"])
-def test_near_copies_that_dominate_a_host_cost_no_page_its_text(layout, copies, others, words):
-    sources, articles = zip(*near_copies(layout, copies, words), *(page(layout, seed) for seed in range(others)))
-    assert read(*sources) == list(articles)
+# Articles of a headline, a paragraph, and two more headings and paragraphs, which must be kept at any length.
+ANY_LENGTH = {
+    "in a form": "<form><nav>{noise}</nav><h1>{}</h1><p>{}<h4>{}</h4><p>{}<h4>{}</h4><p>{}</form>",
+    "in sections": "<article><h1>{}</h1><p>{}</p>" + '<div class="qs"><h4>{}</h4><p>{}</p></div>' * 2,
+    "before comments": "<div><h1>{}</h1><p>{}<h4>{}</h4><p>{}<h4>{}</h4><p>{}</p>{comments}</div>",
+    "with anchors": """<article><h1>{}</h1><p>{}</p><section id="related-work"><h2>{}</h2><p>{}</p></section>
+        <section id="discussion"><h2>{}</h2><p>{}</p></section><section id="comments">{comments}</section></article>""",
+}
 
+FRAGMENTS = [
+    ("<article><p>a &amp;\n\t b&#233;<b>c</b><br>d<p>1 < 2 &lt;p&gt;", "a & béc d 1 < 2 <p>"),
+    ('<P title="a > b">x<script>var t="</p><p>no";</script><!-- <p>no --><style>p{}</style>y</div></P>', "xy"),
+    ("<nav>only a menu</nav><form><p>and a form</p></form>", ""),
+    ("<article><p>seen</p><p hidden>unseen</p><p>cut off<a href='", "seen cut off"),
+    ('<article class="post tag-social"><h2>a</h2><p>b</article><div class="social">c</div>', "a b"),
+    ("<article><p>a</p><section><h3>Comments (1)</h3><p>b</p></section></article>", "a"),
+    ("<article><p>a</p><section><h3>Final comments</h3><p>b</p></section></article>", "a Final comments b"),
+    ('<article><p>a</p><h3>See also</h3><ul><li><a href="/b">b</a></ul></article>', "a"),
+    ("<article><p>a</p><h3>The end</h3></article>", "a The end"),
+    ("no markup", "no markup"),
+    ("<div>" * 5000 + "deep", "deep"),
+    ('<div class="post">' * 5000 + "<nav>a</nav><p>deep", "deep"),
+    ("text" + "<a " * 100_000, "text"),
+    (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;&#x{'f' * 5000};&#0;", "\ufffdA\ufffd\ufffd"),
+    ('<article><p>a<span class="ad">never closed<p>b', "a b"),
+    ('<div class="ad">nothing but an advert</div><article></article>', ""),
+    (f'<article><h1>a</h1><p>b</article><div class="comments"><h3>Views</h3><p>{prose(1, 900)}<p>c</div>', "a b"),
+    ("<div><ul>" + '<li><a href="/">a long menu</a>' * 99 + "</ul><h1>a</h1><p>b", "a b"),
+]
+
+ANNOUNCED = ("semantic", "classes", "boxed headline")
+UNANNOUNCED = ("opaque", "one box", "nameless", "table", "site name on top")
+
+# The pages of each made-up host, with their articles.
+SITES = {
+    **{layout: [page(layout, seed) for seed in range(30)] for layout in LAYOUTS},
+    **{f"{layout}, {inset}": with_insets(layout, INSETS[inset]) for layout, inset in product(LAYOUTS, INSETS)},
+    **{
+        f"{layout}, one page {copies} times": [page(layout, 4)] * copies
+        for layout, copies in product(("semantic", "classes", "wrapped for a sidebar", "sidebar on the right"), (1, 9))
+    },
+    **{
+        f"{layout}, {copies} near copies of {words} words and {others} others": near_copies(layout, copies, words)
+        + [page(layout, seed) for seed in range(others)]
+        for layout, (copies, others) in (
+            *product(ANNOUNCED, [(4, 0), (40, 20), (100, 20)]),
+            *product(UNANNOUNCED, [(130, 30)]),
+        )
+        for words in (10, 100, 500)
+    },
+    **{
+        f"{name}, headings of {heading} and paragraphs of {body} words": filled(template, *(heading, body) * 3)
+        for (name, template), heading, body in product(ANY_LENGTH.items(), (1, 8, 10, 40), (3, 9, 30, 300))
+    },
+    **{f"fragment {number}": [fragment] for number, fragment in enumerate(FRAGMENTS)},
+    "a value of one page in a rotating slot": rotating_slot_with_a_value_of_one_page(),
+    "recurring headlines and paragraphs": recurring_headlines_and_paragraphs(),
+}
 
-@pytest.mark.parametrize("words", [10, 100, 500])
-@pytest.mark.parametrize("layout", ["opaque", "one box", "nameless", "table", "site name on top"])
-def test_near_copies_count_once_where_no_block_announces_the_article(layout, words):
-    sources, articles = zip(*near_copies(layout, 130, words), *(page(layout, seed) for seed in range(30)))
-    assert read(*sources) == list(articles)
 
+@pytest.fixture(scope="module")
+def extracted(spark) -> dict[str, list[str]]:
+    hosts = {f"https://{number}.example/": name for number, name in enumerate(SITES)}
+    rows = [(at, url, source) for url, name in hosts.items() for at, (source, _) in enumerate(SITES[name])]
+    texts = {name: [] for name in SITES}
+    for _, url, text in sorted(extract_main_text(small_frame(spark, rows, SCHEMA).repartition(4)).collect()):
+        texts[hosts[url]].append(text)
+    return texts
 
-def test_a_value_of_one_page_stays_in_a_slot_that_rotates():
-    made = [page("one box", seed) for seed in range(30)]
-    note = prose(6000, 12)
-    texts = read(made[0][0].replace(prose(5000, 12), note), *(source for source, _ in made[1:]))
-    assert note in texts[0] and texts[1:] == [article for _, article in made[1:]]
 
+def wrapper_of(sources: list[str]):
+    return align(pack(parse(source), "")[1] for source in sources)[0]
 
-def test_recurring_headlines_and_paragraphs_of_announced_articles_do_not_rotate():
-    parts = [(prose(n % 3, 4), prose(10 + n % 3, 9), prose(20 + n, 4), prose(100 + n, 90)) for n in range(30)]
-    sources = ("<article><h1>{}</h1><p>{}</p><h2>{}</h2><pre>{}</pre></article>".format(*own) for own in parts)
-    assert read(*sources) == [" ".join(own) for own in parts]
+
+@pytest.mark.parametrize("site", SITES)
+def test_articles_come_out_of_their_pages(extracted, site):
+    assert extracted[site] == [article for _, article in SITES[site]]
 
 
 def test_mismatches_become_slots_optionals_and_repeats():
-    site = Site(["<h1>a</h1><ul><li>b</ul>", "<h1>c</h1><aside>d</aside><ul><li>e<li>f</ul><dl><dt>g<dd>h<dt>i<dd>j"])
-    assert str(site.wrapper) == (
+    pages = ["<h1>a</h1><ul><li>b</ul>", "<h1>c</h1><aside>d</aside><ul><li>e<li>f</ul><dl><dt>g<dd>h<dt>i<dd>j"]
+    assert str(wrapper_of(pages)) == (
         "<page><h1>#text</h1>(<aside>#text</aside>)?<ul>(<li>#text</li>)+</ul>"
         "(<dl>((<dt>#text</dt>)?(<dd>#text</dd>)?)+</dl>)?</page>"
     )
@@ -142,35 +206,15 @@ def test_mismatches_become_slots_optionals_and_repeats():
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from("<div> <div\tid=a> </div> <p> <ul> <li> </ul> x y".split(" ")), max_size=14)))
-def test_a_wrapper_accepts_every_page_that_it_was_inferred_from(pages):
+def test_a_wrapper_accepts_every_page_that_it_was_inferred_from_at_once_or_in_halves(pages):
     def stream(element):
         inner = "".join(map(stream, element.children))
         return TEXT if element.tag == TEXT else f"<{element.label}>{inner}</{element.label}>"
 
-    site = Site("".join(tokens) for tokens in pages)
-    assert all(re.fullmatch(str(site.wrapper), stream(parsed)) for parsed in site.pages)
-
-
-@pytest.mark.parametrize(
-    ("source", "text"),
-    [
-        ("<article><p>a &amp;\n\t b&#233;<b>c</b><br>d<p>1 < 2 &lt;p&gt;", "a & béc d 1 < 2 <p>"),
-        ('<P title="a > b">x<script>var t="</p><p>no";</script><!-- <p>no --><style>p{}</style>y</div></P>', "xy"),
-        ("<nav>only a menu</nav><form><p>and a form</p></form>", ""),
-        ("<article><p>seen</p><p hidden>unseen</p><p>cut off<a href='", "seen cut off"),
-        ('<article class="post tag-social"><h2>a</h2><p>b</article><div class="social">c</div>', "a b"),
-        ("<article><p>a</p><section><h3>Comments (1)</h3><p>b</p></section></article>", "a"),
-        ("<article><p>a</p><section><h3>Final comments</h3><p>b</p></section></article>", "a Final comments b"),
-        ('<article><p>a</p><h3>See also</h3><ul><li><a href="/b">b</a></ul></article>', "a"),
-        ("<article><p>a</p><h3>The end</h3></article>", "a The end"),
-        ("no markup", "no markup"),
-        ("<div>" * 5000 + "deep", "deep"),
-        ("text" + "<a " * 100_000, "text"),
-    ],
-    ids=range(12),
-)
-def test_markup_is_removed_and_mended(source, text):
-    assert read(source) == [text]
+    sources = ["".join(tokens) for tokens in pages]
+    merged, _ = align(outline_of(wrapper_of(half)) for half in (sources[::2], sources[1::2]))
+    for wrapper, source in product((wrapper_of(sources), merged), sources):
+        assert re.fullmatch(str(wrapper), stream(parse(source)))
 
 
 def test_odd_rows(frame):
@@ -188,31 +232,34 @@ def test_odd_rows(frame):
     assert extract_main_text(frame([], schema=SCHEMA)).isEmpty()
 
 
-def test_a_hot_host_is_split_into_groups(frame, monkeypatch):
-    monkeypatch.setattr(html_extraction, "GROUP_BYTES", 200_000)
-    made = [(seed, f"http://user@HOT.example:80/{seed}", *page("opaque", seed)) for seed in range(200)]
+def test_a_host_whose_pages_all_differ_in_shape_is_aligned_in_bounded_groups(frame, monkeypatch):
+    def body(seed: int) -> tuple[str, str]:
+        parts = [(("pre", "h3", "p", "blockquote")[2 * (at % 2) + (seed >> at & 1)], f"{seed}.{at}") for at in range(9)]
+        return "".join(f"<{tag}>{text}</{tag}>" for tag, text in parts), " ".join(text for _, text in parts)
+
+    def align_few(outlines):
+        if len(outlines := list(outlines)) > 30:
+            raise MemoryError
+        return align(outlines)
+
+    monkeypatch.setattr(html_extraction, "GROUP_SHAPES", 12)
+    monkeypatch.setattr(html_extraction, "align", align_few)
+    made = [(seed, f"http://user@HOT.example:80/{seed}", *page("opaque", seed, body(seed))) for seed in range(400)]
     pages = frame([row[:3] for row in made], schema=SCHEMA)
     assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
-    groups = infer_wrappers(pages).collect()
-    assert {row.host for row in groups} == {"hot.example"} and max(row.n_pages for row in groups) < 60
+    assert bag(infer_wrappers(pages).drop("wrapper")) == bag([("hot.example", 400)])
 
 
-def test_fixed_text_goes_from_pages_so_heavy_that_few_share_a_group(frame):
+def test_fixed_text_goes_from_pages_with_heavy_scripts(frame):
     script = f"<script>{'x' * 300_000}</script>"
     made = [(seed, f"https://a.example/{seed}", *page("opaque", seed)) for seed in range(7)]
     pages = frame([(seed, url, script + source) for seed, url, source, _ in made], schema=SCHEMA)
     assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
 
 
-def test_a_host_dominated_by_near_copies_keeps_its_articles(frame):
-    made = near_copies("semantic", 100, 500) + [page("semantic", seed) for seed in range(20)]
-    pages = frame([(number, "a.example", source) for number, (source, _) in enumerate(made)], schema=SCHEMA)
-    assert bag(extract_main_text(pages)) == bag((number, "a.example", text) for number, (_, text) in enumerate(made))
-
-
-@pytest.mark.parametrize("group_bytes", [1000, 1 << 30])
-def test_texts_do_not_depend_on_how_a_host_is_split(frame, monkeypatch, group_bytes):
-    monkeypatch.setattr(html_extraction, "GROUP_BYTES", group_bytes)
+@pytest.mark.parametrize("group_shapes", [3, 1 << 30])
+def test_texts_do_not_depend_on_how_a_host_is_split(frame, monkeypatch, group_shapes):
+    monkeypatch.setattr(html_extraction, "GROUP_SHAPES", group_shapes)
     hosts = {f"https://{number}.example/": layout for number, layout in enumerate(LAYOUTS)}
     made = [(seed, url, *page(layout, seed)) for url, layout in hosts.items() for seed in range(30)]
     pages = frame([row[:3] for row in made], schema=SCHEMA)
@@ -220,7 +267,7 @@ def test_texts_do_not_depend_on_how_a_host_is_split(frame, monkeypatch, group_by
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_the_many_copies_of_a_row_are_read_once_and_all_returned(frame, request, shuffled):
+def test_the_many_copies_of_a_row_count_once_and_are_all_returned(frame, request, shuffled):
     if shuffled:
         request.getfixturevalue("no_broadcasts")
     made = [(seed, f"https://a.example/{seed}", *page("opaque", seed)) for seed in range(20)]
@@ -228,7 +275,6 @@ def test_the_many_copies_of_a_row_are_read_once_and_all_returned(frame, request,
     pages = frame([row[:3] for row in made], "hash", "count", schema=SCHEMA)
     assert bag(extract_main_text(pages)) == bag((seed, url, article) for seed, url, _, article in made)
     assert bag(infer_wrappers(pages).drop("wrapper")) == bag([("a.example", 521), ("", 9000)])
-    assert bag(html_extraction._Groups.of(pages).pages.count().drop("group")) == bag([("a.example", 21), ("", 1)])
 
 
 def test_the_query_on_the_sample_table(spark, sample_dir):
