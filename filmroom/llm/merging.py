@@ -12,6 +12,7 @@ NEVER = 1 << 22
 
 _PLACE_BITS = 8
 LOCKSTEP_SYMBOLS = 1 << _PLACE_BITS
+WINDOW_SYMBOLS = LOCKSTEP_SYMBOLS // 2
 
 
 class MergeTable:
@@ -30,19 +31,36 @@ class MergeTable:
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in each word, with their offsets.
 
-        All words advance in lockstep, one merge each per pass. That is quadratic in a word's length, so a word
-        of over ``LOCKSTEP_SYMBOLS`` symbols takes the same merges from a heap instead.
+        All words advance in lockstep, one merge each per pass. That is quadratic in a word's length, so a long word
+        goes in windows, and again in windows that straddle the first ones. Tokens are a word's encoding if every two
+        neighbours are that of their own symbols, so the second result is exact if the two agree around its cuts. They
+        disagree in a long run of one pattern, where each merge waits for the one before it; a heap takes those in turn.
         """
-        lengths = np.diff(offsets)
-        merged = symbols.astype(np.int32)
-        short = np.flatnonzero((lengths > 1) & (lengths <= LOCKSTEP_SYMBOLS))
-        self._merge_in_lockstep(merged, offsets[short], lengths[short])
-        for word in np.flatnonzero(lengths > LOCKSTEP_SYMBOLS):
-            part = slice(offsets[word], offsets[word + 1])
-            merged[part] = self._merge_from_heap(merged[part])
+        merged, starts, lengths = symbols.astype(np.int32), offsets[:-1], np.diff(offsets)
+        counts = -(-lengths // WINDOW_SYMBOLS)
+        word, window = ragged.owners(counts), ragged.positions(np.zeros_like(counts), counts)
+        cuts, ends = (starts[word] + lengths[word] * (window + step) // counts[word] for step in (0, 1))
+        self._merge_in_lockstep(merged, cuts, ends - cuts)
+        for failed in self._merge_across(merged, symbols, *(values[counts[word] > 1] for values in (word, cuts, ends))):
+            part = slice(offsets[failed], offsets[failed + 1])
+            merged[part] = self._merge_from_heap(symbols[part])
         alive = merged >= 0
         return merged[alive], ragged.offsets_of(alive)[offsets]
 
+    def _merge_across(
+        self, merged: np.ndarray, symbols: np.ndarray, word: np.ndarray, cuts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Merge anew from the middle token of each window to that of the next, and tell which words disagree."""
+        inside = ragged.positions(cuts, ends - cuts)
+        tokens = inside[merged[inside] >= 0]
+        middles = np.searchsorted(tokens, (cuts + ends) // 2, "right") - 1
+        seams = tokens[np.stack([middles - 1, middles])]
+        expected, merged[inside] = merged[seams], symbols[inside]
+        first = ragged.changes(word)
+        starts, stops = (np.sort(np.append(edges, seams[1])) for edges in (cuts[first], ends[np.roll(first, -1)]))
+        self._merge_in_lockstep(merged, starts[starts < stops], (stops - starts)[starts < stops])
+        return np.unique(word[(seams[1] == cuts) | (merged[seams] != expected).any(axis=0)])
+
     def _rules(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(_pair_keys(left, right))
 

@@ -80,7 +80,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     """Add ``n_tokens``, the length of the whole ``text`` in tokens, without begin or end marks.
 
     Null and empty texts have 0. Strings such as ``<s>`` are ordinary text. Every row, repeated or not, keeps
-    its other columns; an existing ``n_tokens`` is replaced. Only the vocabulary is broadcast.
+    its other columns; an existing ``n_tokens`` is replaced. Only the vocabulary is broadcast. Time and memory are
+    linear in a text's length, and a text without spaces costs a few times what others do.
     """
     shared = share(docs.sparkSession, counter)
     return with_computed(

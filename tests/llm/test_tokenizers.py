@@ -1,6 +1,7 @@
 """Token counts and BPE ids, against the libraries that define the vocabulary formats."""
 
 from hashlib import sha256
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from filmroom.errors import ModelError
-from filmroom.llm import bpe, queries
+from filmroom.llm import bpe, merging, queries, ragged
 from filmroom.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.brute_force import bag, prose
 
@@ -74,6 +75,38 @@ def test_two_tokens_are_compatible_exactly_if_their_bytes_merge_into_them(vocabu
     assert vocabulary.compatible(left, right).tolist() == merged and 0.5 < np.mean(merged) < 0.99
 
 
+@pytest.mark.parametrize("window", [2, 5, 16])
+def test_any_rules_merge_as_they_would_one_pair_at_a_time(monkeypatch, window):
+    monkeypatch.setattr(merging, "WINDOW_SYMBOLS", window)
+    random, spellings = np.random.default_rng(window), ["".join(s) for n in (2, 3, 4) for s in product("ab", repeat=n)]
+    for _ in range(60):
+        # The ranks tie, and need not follow the order in which pieces can be made.
+        ranks = {piece: int(random.integers(6)) for piece in spellings if random.random() < 0.6}
+        ids = {piece: number for number, piece in enumerate(["a", "b", *ranks])}
+        cuts = [(piece[:at], piece[at:]) for piece in ranks for at in range(1, len(piece))]
+        rules = [(ids[a], ids[b], ranks[a + b], ids[a + b]) for a, b in cuts if a in ids and b in ids]
+        words = [random.choice(list(letters), random.integers(50)).tolist() for letters in ("ab", "a", "aaab", "ab")]
+        symbols = np.array([ids[letter] for word in words for letter in word])
+        merged, offsets = merging.MergeTable(rules).merge(symbols, ragged.offsets_of(list(map(len, words))))
+        for word, (start, end) in zip(words, pairwise(offsets), strict=True):
+            while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(word)) if a + b in ranks]:
+                at = min(pairs)[1]
+                word[at : at + 2] = [word[at] + word[at + 1]]
+            assert merged[start:end].tolist() == [ids[piece] for piece in word]
+
+
+def test_long_texts_without_spaces(counter, piece_library, vocabulary, byte_library, monkeypatch):
+    random = np.random.default_rng(2)
+    alphabets = "etaoinshrdlu", "日本語の文章を数える", "ภาษาไทย", "=-", "ab"
+    texts = ["".join(random.choice(list(letters), 10_000)) for letters in alphabets]
+    with monkeypatch.context() as patch:
+        patch.delattr(merging.MergeTable, "_merge_from_heap")
+        assert counter.count(pa.array(texts[:3])).all()
+    texts += ["x" + "a" * 5001, " " * 5003, "ab" * 2000 + "=" * 2001]
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, piece_library.encode(texts)))
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(byte_library, texts)
+
+
 def test_odd_rows_are_counted(frame, counter, piece_library):
     counted = count_tokens(frame(ODD_ROWS, "n_tokens"), counter)
     assert bag(counted) == bag((*row, len(piece_library.encode(row[1] or ""))) for row in ODD_ROWS)
