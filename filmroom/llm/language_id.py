@@ -24,7 +24,9 @@ MAX_LANGUAGES = 512
 MAX_MODEL_BYTES = 1024 * MEGABYTE
 
 # Texts are parsed in stretches of this many bytes side by side, so a long text is as fast as many short ones.
+# A phrase may run through any number of them.
 STRETCH_BYTES = 255
+_LEAD_BYTES = 64
 
 _CHUNK_BYTES = 2 * MEGABYTE
 _PADDING = 0xFF
@@ -52,14 +54,30 @@ class SuffixAutomaton:
         self.phrase_cost = np.log(len(sample) + 1)
         self.nbytes = self._next.nbytes
 
-    def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of padded bytes."""
-        states = np.full(stretches.shape[1], self._idle, np.int32)
-        phrases = np.zeros(stretches.shape[1], np.uint8)
+    def count_phrases(self, stretches: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many phrases begin in each column of padded bytes. One that ``continues`` the last starts in its state.
+
+        Parses from different places soon fall into step. So that state is first guessed from the end of the column
+        before, all columns are parsed side by side, and any whose guess proves wrong is parsed again.
+        """
+        guesses, _ = self._parse(stretches[-_LEAD_BYTES:], np.full(len(continues), self._idle, np.int32))
+        starts = np.where(continues, np.roll(guesses, 1), self._idle)
+        ends, phrases = self._parse(stretches, starts)
+        table = self._next.data
+        for column in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while column < len(continues) and continues[column] and starts[column] != ends[column - 1]:
+                starts[column] = state = int(ends[column - 1])
+                visited = [state := table[state + step] for step in self._columns.take(stretches[:, column]).tolist()]
+                ends[column], phrases[column] = state, np.less(visited, self._idle).sum()
+                column += 1
+        return phrases
+
+    def _parse(self, stretches: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.uint8)
         for step in stretches:
             states = self._next.take(states + self._columns.take(step))
             phrases += states < self._idle
-        return phrases
+        return states, phrases
 
 
 class LanguageModel:
@@ -85,8 +103,9 @@ class LanguageModel:
         data, offsets = self._normalise(texts)
         lengths = np.diff(offsets)
         stretches, text = _in_stretches(data, lengths)
+        continues = ~ragged.changes(text)
         costs = np.array([automaton.phrase_cost for automaton in self.automata.values()])
-        counts = np.array([automaton.count_phrases(stretches) for automaton in self.automata.values()])
+        counts = np.array([automaton.count_phrases(stretches, continues) for automaton in self.automata.values()])
         phrases = counts * (costs / costs.mean())[:, None]
         best = np.argmin([np.bincount(text, row, len(texts)) for row in phrases], axis=0)
 
@@ -141,7 +160,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, a text without letters, and any text under a model without languages get ``und`` and 0. A tie
     goes to the language that sorts first. Every row, repeated or not, keeps its other columns; existing columns
-    of these two names are replaced.
+    of these two names are replaced. Time and memory are linear in a text's length.
     """
     shared = share(docs.sparkSession, model)
     schema = "lang_pred string, score double"

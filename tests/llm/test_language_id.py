@@ -1,6 +1,7 @@
 """Cross-parsing against a substring search, and predictions against held-out labels."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmroom.errors import ModelError
 from filmroom.llm import language_id, queries
-from filmroom.llm.language_id import SuffixAutomaton, fit_languages, identify_language, keep_identified
+from filmroom.llm.language_id import LanguageModel, SuffixAutomaton, fit_languages, identify_language, keep_identified
 from tests.llm.brute_force import bag
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -17,15 +18,38 @@ RUSSIAN = "быстрая лиса прыгает через ленивую со
 LABELLED = [(1, ENGLISH, "en"), (None, RUSSIAN, "ru"), (3, None, "xx"), (4, "123", "yy"), (5, "no label", None)]
 
 
+def phrase_starts(text: bytes, sample: bytes) -> list[int]:
+    starts, end = [], 0
+    while end < len(text):
+        starts.append(end)
+        end += 1
+        while end < len(text) and text[starts[-1] : end + 1] in sample:
+            end += 1
+    return starts
+
+
 @settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_phrases_are_the_longest_matches(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        rest = rest[max(1, *(end for end in range(len(rest) + 1) if rest[:end] in sample)) :]
-        phrases += 1
-    column = np.frombuffer(text.encode() + b"\xff\xff", np.uint8)[:, None]
-    assert SuffixAutomaton(sample.encode()).count_phrases(column).tolist() == [phrases]
+@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60), st.sampled_from([1, 2, 8, 64]))
+def test_phrases_are_the_longest_matches_however_the_text_is_cut(sample, text, stretch):
+    columns = np.frombuffer(text.encode().ljust(64, b"\xff"), np.uint8).reshape(-1, stretch).T
+    counts = SuffixAutomaton(sample.encode()).count_phrases(columns, np.arange(64 // stretch) > 0)
+    assert counts.sum() == len(phrase_starts(text.encode(), sample.encode()))
+
+
+def test_predictions_and_scores_are_those_of_a_plain_parse_of_the_whole_text():
+    random = np.random.default_rng(0)
+    samples = {name: "".join(random.choice(list(name), size)) for name, size in (("aab", 1500), ("abc", 2000))}
+    texts = [samples["aab"][100:1400], samples["abc"][:700] + samples["aab"], "a" * 3001, "cab" * 700, "abba"]
+    texts += ["".join(random.choice(list("aaaaaaabbbbbbbc"), 900)) for _ in range(5)]
+    costs = np.log([len(sample) + 1 for sample in samples.values()])
+    names, scores = LanguageModel(samples).predict(pa.array(texts))
+    for text, name, score in zip(texts, names.to_pylist(), scores, strict=True):
+        sizes = np.bincount(np.arange(len(text)) // 255)
+        starts = [np.array(phrase_starts(text.encode(), sample.encode())) for sample in samples.values()]
+        phrases = np.array([np.bincount(own // 255, minlength=len(sizes)) for own in starts]).T * costs / costs.mean()
+        best, odds = phrases.sum(axis=0).argmin(), np.exp(-phrases)
+        assert name == list(samples)[best]
+        assert score == pytest.approx((odds[:, best] / odds.sum(axis=1)) @ sizes / len(text))
 
 
 def test_odd_rows(frame):
