@@ -5,6 +5,7 @@ their names. Each result is written as Parquet and read back, so a lost executor
 """
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,14 @@ from filmroom.sources.run_folder import RunFolder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled rows, and keep the texts of which at least half is in one of their languages.
 
-    Null texts and texts without letters go. A row's own ``lang`` may be null; with no label at all, no row stays.
+    Null texts and texts without letters go. A row's own ``lang`` may be null. With no label at all there is
+    nothing to judge by, so a warning is logged and every text with a letter stays.
     """
-    return keep_identified(docs, fit_languages(docs), min_score=0.5)
+    model = fit_languages(docs)
+    if model.automata:
+        return keep_identified(docs, model, min_score=0.5)
+    logging.getLogger(__name__).warning("no document has a language label, so none is rejected for its language")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
