@@ -45,6 +45,11 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, frame, sample_d
     assert bag(tables[-1]) == bag((doc_id, ids, len(ids), True) for doc_id, ids in coded)
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, frame, sample_dir):
+    docs = frame([(1, "été"), (2, "404"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, sample_dir)) == bag([(1, "été", None)])
+
+
 def test_empty_tables_pass_through_all_stages(spark, sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         queries.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
