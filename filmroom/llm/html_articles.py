@@ -250,8 +250,8 @@ def _keep_parts_of_articles(page: Element) -> None:
                 child.furniture = child.tag != headline
         for child in element.children:
             if child.hinted_by_id and (containers[child] == "article" or child.tag == "section" and "h1" in tags):
-                parts = [part.tag for part in child.children]
-                child.hinted = child.tag not in ("div", "section") or parts[0] not in SUBHEADING_TAGS or "p" not in parts
+                first, *rest = (part.tag for part in child.children)
+                child.hinted = not (child.tag in ("div", "section") and first in SUBHEADING_TAGS and "p" in rest)
 
 
 def _is_left_out(element: Element) -> bool:

@@ -97,7 +97,8 @@ def _align_groups(rows: Iterator[dict]) -> Iterator[dict]:
 
 def _slots(levels: list[DataFrame]) -> DataFrame:
     """``(shape, slots, repeats)`` for the shapes of pages, handed down from the last level of alignment."""
-    *lower, settled = (level.where("slots IS NOT NULL").select("shape", "above", "slots", "repeats") for level in levels)
+    columns = "shape", "above", "slots", "repeats"
+    *lower, settled = (level.where("slots IS NOT NULL").select(*columns) for level in levels)
     for level in reversed(lower):
         wrappers = settled.selectExpr("shape AS above", "struct(slots, repeats) AS wrapper")
         handed = (f"transform(slots, place -> wrapper.{name}[place]) AS {name}" for name in ("slots", "repeats"))

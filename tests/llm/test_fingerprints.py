@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,35 @@ def test_features_are_the_popular_windows_of_rarest_entropy(texts):
     assert SCRAMBLED.features(data, offsets).tolist() == expected
 
 
+def plain_chain(text: str) -> list[set[int]]:
+    """The bits of each filter: five for each of its 160 features."""
+    data, offsets = ragged.unpack(pa.array([text]))
+    hashes = ragged.window_hashes(data, SCRAMBLED.features(data, offsets), 8).tolist()
+    return [{own >> 11 * probe & 2047 for own in part for probe in range(5)} for part in batched(hashes, 160)]
+
+
+def plain_likeness(ours: list[set[int]], theirs: list[set[int]]) -> float:
+    def shared(a: set[int], b: set[int]) -> float:
+        chance, most = len(a) * len(b) / 2048, min(len(a), len(b))
+        return most * (len(a & b) - chance) / (most - chance) if len(a & b) > chance + 3 * math.sqrt(chance) else 0
+
+    def found(chain: list[set[int]], other: list[set[int]]) -> float:
+        return sum(min(len(a), max(map(sum, pairwise([0, *(shared(a, b) for b in other)])))) for a in chain)
+
+    return (found(ours, theirs) + found(theirs, ours)) / sum(map(len, ours + theirs))
+
+
+def test_chains_and_their_likeness_are_those_of_plain_sets_of_bits():
+    text = prose(0, 900)
+    texts = [text, text[:4000] + prose(1, 300), prose(2, 70) + text, text[900:1000], prose(3, 900)]
+    digests, chains = SCRAMBLED.digests(pa.array(texts)), list(map(plain_chain, texts))
+    for number, chain in enumerate(chains):
+        filters = np.unpackbits(np.frombuffer(digests[number].as_py(), np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(bits)) for bits in filters] == chain
+        likeness = fingerprints.overlap(digests.take([number] * len(texts)), digests)
+        assert likeness == pytest.approx([plain_likeness(chain, other) for other in chains])
+
+
 def test_rarity_comes_from_all_windows_of_the_corpus(frame):
     digester = fit_digester(frame([(1, "a" * 500), (2, "ab" * 100), (3, None)], "level"), window=8)
     assert digester.precedence[0] == 1000 and digester.precedence[334] == 999

@@ -46,7 +46,8 @@ LAYOUTS = {
         <div class="qg">{terms}</div>""",
     "sidebar on the right": """<div class="sidebar-right"><h2>{title}</h2>{body}<div id="comments">{comments}</div>
         <div class="widget">{advert}</div></div>""",
-    "open for comments": """<h1>{title}</h1><div class="post comments-open">{body}</div><div class="qg">{terms}</div>""",
+    "open for comments": """<h1>{title}</h1><div class="post comments-open">{body}</div>
+        <div class="qg">{terms}</div>""",
     "unclosed blocks": "<div>" * 130 + "<nav>Start</nav><div><h1>{title}</h1>{body}<aside>{advert}</aside>{comments}",
 }
 

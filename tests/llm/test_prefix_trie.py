@@ -18,7 +18,7 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 def test_every_subtree_of_a_forest_gets_its_totals(frame, no_broadcasts):
     rng = random.Random(1)
-    parents = [None, None] + [rng.choice([0, at - 1, at - 1, at - 1, rng.randrange(at)]) for at in range(2, 400)] + [None]
+    parents = [None, None, *(rng.choice([0, *[at - 1] * 3, rng.randrange(at)]) for at in range(2, 400)), None]
     values = [rng.randrange(-(2**50), 2**50) for _ in parents]
     children, leaves, totals = Counter(parents), Counter(), Counter(dict(enumerate(values)))
     for node, parent in reversed(list(enumerate(parents))):

@@ -33,6 +33,20 @@ def test_an_empty_table(frame):
     assert shuffle_into_shards(frame([]), 8).isEmpty()
 
 
+def test_the_shuffle_is_a_permutation_a_cut_by_the_matrix_and_another_permutation(spark):
+    grid = spark.range(64).selectExpr("id AS source", "explode(sequence(0L, 99L)) AS turn")
+    second = {row[:2]: row[2] for row in grid.selectExpr("*", "xxhash64(7, source, turn)").collect()}
+    hashed = spark.range(1000).selectExpr("id", "xxhash64(7, struct(id)) AS hash")
+    first = sorted(hashed.selectExpr("xxhash64(7, hash, 0L)", "pmod(xxhash64(hash, 0L), 64)", "id").collect())
+
+    partitions, shards = [[row for _, own, row in first if own == source] for source in range(64)], [[], [], []]
+    for source, quotas in enumerate(communication_matrix(list(map(len, partitions)), 3, 7)):
+        for turn, (row, shard) in enumerate(zip(partitions[source], np.repeat(range(3), quotas), strict=True)):
+            shards[shard].append((second[source, turn], row))
+    expected = [(row, shard, slot) for shard, own in enumerate(shards) for slot, (_, row) in enumerate(sorted(own))]
+    assert bag(shuffle_into_shards(spark.range(1000), 3, seed=7)) == bag(expected)
+
+
 def test_the_shuffle_depends_on_the_seed_alone_and_looks_uniform(spark, as_if_large):
     def places(partitions, seed):
         placed = sorted(shuffle_into_shards(spark.range(0, 40_003, 1, partitions), 4, seed).collect())
