@@ -29,8 +29,9 @@ def count_scores(samples: DataFrame) -> DataFrame:
 
 def curves(counted: DataFrame) -> DataFrame:
     """Add to :func:`count_scores` the ``true_pos`` and ``false_pos`` that are flagged at each cut or above."""
-    above = fold_before(counted, "sum", {"true_pos": "positives", "false_pos": "negatives"}, _HIGHEST_FIRST, ["k"], "0L")
-    return above.withColumns({"true_pos": F.expr("true_pos + positives"), "false_pos": F.expr("false_pos + negatives")})
+    counts = {"true_pos": "positives", "false_pos": "negatives"}
+    above = fold_before(counted, "sum", counts, _HIGHEST_FIRST, ["k"], "0L")
+    return above.withColumns({total: F.col(total) + F.col(own) for total, own in counts.items()})
 
 
 def summarise_curves(curve: DataFrame) -> DataFrame:

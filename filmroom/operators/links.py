@@ -223,5 +223,7 @@ def _with_status(join: Callable[[str], DataFrame], key: str, on_missing: OnMissi
     linked = join("left").selectExpr("* EXCEPT (usable)", status)
     if on_missing == "flag":
         return linked
-    # A filter, unlike a column, is evaluated whichever columns the caller goes on to select.
-    return linked.where(f"if({LINKED}, true, raise_error(concat_ws(' ', 'row', row_no, 'is', status, {key})))")
+    # A filter, unlike a column, is evaluated whichever columns the caller goes on to select. Naming the task keeps
+    # Spark from moving it below a join, where it would meet rows that are yet to be matched.
+    message = f"concat_ws(' ', 'row', row_no, 'is', status, {key}, 'in task', spark_partition_id())"
+    return linked.where(f"if({LINKED}, true, raise_error({message}))")

@@ -13,7 +13,9 @@ from filmroom.sources.run_folder import RunFolder
 from filmroom.sources.tables import read_label_csv
 
 
-def import_dataset(spark: SparkSession, label_csv: str, image_root: str, output: str, strict: bool = False) -> DataFrame:
+def import_dataset(
+    spark: SparkSession, label_csv: str, image_root: str, output: str, strict: bool = False
+) -> DataFrame:
     """Write ``label_manifest`` and ``xray_images``, so that ``output`` can serve other jobs as their folder of tables.
 
     Each listed image is opened at its own path, once, and stored under the usual archive root in buckets of that

@@ -27,6 +27,7 @@ class AppendedTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._schema = schema
+        self._committed: set[str] = set()
 
     @property
     def about(self) -> RunFolder:
@@ -36,7 +37,8 @@ class AppendedTable:
     def batches(self) -> list[str]:
         """The folders of the committed batches, oldest first."""
         written = folders.partitions(self.spark, self.folder, BATCH).values()
-        return [folder for folder in written if folders.is_finished(self.spark, folder)]
+        self._committed |= {new for new in set(written) - self._committed if folders.is_finished(self.spark, new)}
+        return [folder for folder in written if folder in self._committed]
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write the rows as the next batch, in the table's columns and types, and return them as stored."""

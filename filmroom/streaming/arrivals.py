@@ -18,7 +18,9 @@ class Ledger:
     seen and adds nothing. A huge group is spread over tasks by its words. Null equals null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str], number: str, sums: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, by: Sequence[str], number: str, sums: Mapping[str, str]
+    ) -> None:
         self._table = AppendedTable(spark, folder)
         self._by, self._number, self._sums = list(by), number, sums
 

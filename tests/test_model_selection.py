@@ -1,7 +1,6 @@
 """Cross-validation against one descent per fold, and classifier measures against all pairs of samples."""
 
 import numpy as np
-import pytest
 
 from filmroom.conditions import CONDITIONS
 from filmroom.models.heads import Linear
@@ -71,7 +70,8 @@ def test_cross_validate_heads(spark, data_dir, brute):
         for at, (rate, loss) in enumerate(zip(RATES, losses)):
             selected = bool(samples) and at == losses.index(min(losses))
             *weights, bias = fit(samples, rate) if selected else [None]
-            expected.append((k, at, rate, len(samples), [len(y) for _, y in folds], loss, selected, weights or None, bias))
+            sizes = [len(y) for _, y in folds]
+            expected.append((k, at, rate, len(samples), sizes, loss, selected, weights or None, bias))
     assert_same_rows(training.cross_validate_heads(spark, data_dir), expected, 1e-8)
 
 
