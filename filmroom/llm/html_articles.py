@@ -1,8 +1,10 @@
 """Which runs of text on a page are its article, judged by what the slots of its host's wrapper hold on other pages."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
+from functools import cached_property
 from itertools import pairwise, takewhile
+from operator import attrgetter
 
 from filmroom.llm.html_outlines import key, pack, unpack
 from filmroom.llm.html_tokens import HEADING_TAGS, PROSE_TAGS, SUBHEADING_TAGS, TEXT, Element, parse
@@ -24,6 +26,8 @@ _BYLINE_TAGS = frozenset(f"div p header footer address {TEXT}".split())
 # such as comments, blocks that are hinted to be furniture, and those that hold a heading or say they are the content.
 _SEEN_ELSEWHERE, _RECORD, _HINTED, _LANDMARK = 0.02, 0.2, 0.25, 4
 
+_is_furniture, _is_left_out = attrgetter("furniture"), attrgetter("left_out")
+
 
 def describe(source: str, host: str) -> dict:
     """A page's ``shape``, ``outline`` and ``runs`` of text, and the hashes of the ``texts`` that are to be counted.
@@ -32,10 +36,12 @@ def describe(source: str, host: str) -> dict:
     """
     page = parse(source)
     _keep_parts_of_articles(page)
-    runs = [run.text for run in _runs(page)]
+    _blank_furniture(page)
+    runs = _runs(page)
+    texts = [run.text for run in runs]
     shape, outline = pack(page, host)
-    texts = {key(host), *(run.text for run in _counted_runs(page, lambda element: element.furniture))}
-    return {"shape": shape, "outline": outline, "runs": runs, "texts": list(texts)}
+    hashes = {key(host), *(run.text for run, text in zip(runs, texts) if text)}
+    return {"shape": shape, "outline": outline, "runs": texts, "texts": list(hashes)}
 
 
 class Page:
@@ -49,7 +55,6 @@ class Page:
         self._host, self._root = row["host"], unpack(row["outline"])
         self._slots = {element: row["slots"][element.place] for element in self._root.walk()}
         self._repeats, self._values, self._totals = row["repeats"], values, totals
-        self._announced = _announced_runs(self._root)
         self._cleared = set()
 
     def lead(self, texts: dict[int, int]) -> list[int]:
@@ -96,9 +101,9 @@ class Page:
         longest = _longest(run for run in runs if texts.get(run.text, 1) < most)
         marks = [key(self._host, "longest", longest and longest.text)]
 
-        tags = {run: element.tag for element in self._slots for run in element.children}
-        headings = [run.text for run in _counted_runs(self._root) if tags[run] in HEADING_TAGS]
-        if any(tags[run] == "h1" and run in self._announced for run in runs):
+        titles = _runs_in(HEADING_TAGS, self._slots)
+        headings = [run.text for run in self._counted_runs(_is_left_out) if run in titles]
+        if self._announced.intersection(self._headlines, runs):
             marks.append(key(self._host, "headings", *headings))
 
         body = [run for run in runs if self._slots[run] == self._slots.get(longest)]
@@ -112,16 +117,18 @@ class Page:
 
     def shared_values(self, texts: dict[int, int]) -> list[int]:
         """The pairs of a slot and a text that another page may have too."""
-        runs = _counted_runs(self._root, lambda element: element.furniture)
-        return list({self._value(run) for run in runs if texts.get(run.text, 1) > 1})
+        return list({self._value(run) for run in self._counted_runs(_is_furniture) if texts.get(run.text, 1) > 1})
 
     def tallies(self) -> dict[int, dict]:
         """What this page adds to each slot's ``pages``, number of different ``values``, ``weight`` and ``leads``."""
-        tallies = {slot: dict(zip(TALLIES, (1, 0.0, 0.0, int(slot in self._cleared)))) for slot in self._slots.values()}
-        for run in {self._value(run): run for run in _counted_runs(self._root)}.values():
+        tallies = {
+            slot: {"pages": 1, "values": 0.0, "weight": 0.0, "leads": int(slot in self._cleared)}
+            for slot in set(self._slots.values())
+        }
+        for run in {self._value(run): run for run in self._counted_runs(_is_left_out)}.values():
             tallies[self._slots[run]]["values"] += 1 / self._count(run)
         weights = {}
-        for element in reversed(list(self._root.walk(_is_left_out))):
+        for element in reversed(self._root.walk(_is_left_out)):
             weights[element] = self._weigh(element, weights)
             # Binary fractions add up to the same sum in any order.
             tallies[self._slots[element]]["weight"] += round(weights[element] * 1024) / 1024
@@ -139,17 +146,36 @@ class Page:
         runs = [run for block in blocks for run in _plain_runs(block, self._is_signed)]
         if _runs_in(HEADING_TAGS, self._slots).issuperset(runs):
             runs = [run for block in blocks for run in _plain_runs(block)]
-        own, fixed = Counter(), Counter()
+        own, fixed, template = Counter(), Counter(), set(filter(self._is_fixed, runs))
         for run in runs:
-            (fixed if self._is_fixed(run) else own)[self._slots[run]] += run.chars
+            (fixed if run in template else own)[self._slots[run]] += run.chars
         # If even the fullest slot is mostly fixed, these pages are near copies of one article.
         body = max(own + fixed, key=(own + fixed).get, default=None)
         copied = body if fixed[body] > own[body] and (own[body] or not own) else None
-        kept = {run for run in runs if self._slots[run] == copied or not self._is_fixed(run)}
+        kept = {run for run in runs if self._slots[run] == copied or run not in template}
         kept = _with_subheadings(elements, _with_whole_listings(elements, kept))
-        numbers = {run: number for number, run in enumerate(_runs(self._root))}
+        numbers = {run: number for number, run in enumerate(own for own in self._slots if own.tag == TEXT)}
         return [numbers[run] for run in runs if run in kept]
 
+    @cached_property
+    def _headlines(self) -> set[Element]:
+        return _runs_in(("h1",), self._slots)
+
+    @cached_property
+    def _announced(self) -> set[Element]:
+        """The runs of the headlines anywhere in a block that says it is the content, and of its own paragraphs."""
+        paragraphs, inside = set(), set()
+        for block in (element for element in self._slots if element.announces_content):
+            paragraphs |= _runs_in(("p",), block.children)
+            if block not in inside:
+                inside.update(block.walk())
+        return paragraphs | (self._headlines & inside)
+
+    def _counted_runs(self, skip: Callable[[Element], bool]) -> list[Element]:
+        """The runs that could be part of an article: all that are not skipped, and headlines anywhere."""
+        counted = self._headlines.union(self._root.walk(skip))
+        return [run for run in self._slots if run.tag == TEXT and run in counted]
+
     def _value(self, run: Element) -> int:
         return self._slots[run] ^ run.text
 
@@ -179,7 +205,7 @@ class Page:
     def _weigh(self, element: Element, weights: dict[Element, float]) -> float:
         """However many landmarks are nested, they raise a text's weight by no more than three of them would."""
         if element.tag == TEXT:
-            return _plain_chars([element]) * (_SEEN_ELSEWHERE if self._count(element) > 1 else 1)
+            return (element.chars - element.link_chars) * (_SEEN_ELSEWHERE if self._count(element) > 1 else 1)
         weight = sum(weights.get(child, 0) for child in element.children)
         if self._repeats[element.place] and element.tag not in PROSE_TAGS and len(element.children) > 1:
             return weight * (_SEEN_ELSEWHERE if self._is_signed(element) else _RECORD)
@@ -240,7 +266,7 @@ def _keep_parts_of_articles(page: Element) -> None:
     Its header keeps just its headline. The id of a section under a heading, such as "discussion", is only an anchor.
     """
     containers = {page: ""}
-    for element in page.walk():
+    for element in page.walk(lambda inner: inner.tag in PROSE_TAGS):
         container, tags = containers[element], [child.tag for child in element.children]
         containers |= dict.fromkeys(element.children, element.tag if element.tag in ("article", "main") else container)
         headline = "h2" if container == "article" and "h1" not in tags else "h1"
@@ -254,15 +280,20 @@ def _keep_parts_of_articles(page: Element) -> None:
                 child.hinted = not (child.tag in ("div", "section") and first in SUBHEADING_TAGS and "p" in rest)
 
 
-def _is_left_out(element: Element) -> bool:
-    return element.left_out
+def _blank_furniture(page: Element) -> None:
+    """Let one empty run stand for all that is inside furniture, unless a headline is among it."""
+    for element in page.walk(_is_furniture):
+        for child in element.children:
+            if child.furniture and child.children and all(inner.tag != "h1" for inner in child.walk()):
+                child.children = [Element(TEXT, link_chars=child.link_chars)]
+                child.children[0].chars = child.chars
 
 
 def _runs(element: Element, skip: Callable[[Element], bool] | None = None) -> list[Element]:
     return [inner for inner in element.walk(skip) if inner.tag == TEXT]
 
 
-def _runs_in(tags: frozenset[str], elements: Iterable[Element]) -> set[Element]:
+def _runs_in(tags: Container[str], elements: Iterable[Element]) -> set[Element]:
     return {run for element in elements if element.tag in tags for run in element.children}
 
 
@@ -270,17 +301,18 @@ def _plain_runs(element: Element, skip: Callable[[Element], bool] | None = None)
     """The runs outside of furniture and lists of links."""
 
     def is_skipped(inner: Element) -> bool:
-        is_list = inner.tag in ("ul", "ol") or inner.tag not in PROSE_TAGS
-        linked = is_list and inner.link_chars > _LINK_LIST_SHARE * inner.chars and not _holds_paragraph(inner)
-        return inner.left_out or linked or bool(skip and skip(inner))
+        return inner.left_out or (inner.link_chars > 0 and _is_link_list(inner)) or (skip is not None and skip(inner))
 
     return _runs(element, is_skipped)
 
 
-def _holds_paragraph(element: Element) -> bool:
-    """Whether there is a paragraph without links, other than in a list, so that the links are not all it holds."""
+def _is_link_list(element: Element) -> bool:
+    """Whether a list or box is mostly links, and has no paragraph without any beside its lists."""
+    is_list = element.tag in ("ul", "ol") or element.tag not in PROSE_TAGS
+    if not is_list or element.link_chars <= _LINK_LIST_SHARE * element.chars:
+        return False
     inside = element.walk(lambda inner: inner.left_out or inner.tag in ("ul", "ol"))
-    return any(inner.tag == "p" and not inner.link_chars for inner in inside)
+    return not any(inner.tag == "p" and not inner.link_chars for inner in inside)
 
 
 def _plain_chars(runs: Iterable[Element]) -> int:
@@ -291,23 +323,6 @@ def _longest(runs: Iterable[Element]) -> Element | None:
     return max(runs, key=lambda run: (run.chars, run.text), default=None)
 
 
-def _announced_runs(page: Element) -> set[Element]:
-    """The runs of the headlines anywhere in a block that says it is the content, and of its own paragraphs."""
-    runs, inside = set(), set()
-    for element in page.walk():
-        if element.announces_content or element in inside:
-            inside.update(element.children)
-            tags = frozenset(("h1", "p") if element.announces_content else ("h1",))
-            runs |= _runs_in(tags, element.children)
-    return runs
-
-
-def _counted_runs(page: Element, skip: Callable[[Element], bool] = _is_left_out) -> list[Element]:
-    """The runs that could be part of an article: all that are not skipped, and headlines anywhere."""
-    counted = _runs_in(frozenset(["h1"]), page.walk()).union(page.walk(skip))
-    return [run for run in _runs(page) if run in counted]
-
-
 def _is_grid(element: Element) -> bool:
     """Whether this is a table of data, with rows of several plain cells, and not one that lays out the page."""
     if element.tag != "table" or any(inner.tag not in _GRID_TAGS for inner in element.walk()):

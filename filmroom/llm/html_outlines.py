@@ -13,7 +13,7 @@ from operator import attrgetter
 from filmroom.llm.html_tokens import TEXT, Element
 from filmroom.llm.wrappers import Term, is_nameless
 
-_FIELDS = "label text chars link_chars furniture hinted announces_content optional repeated joined place".split()
+_FIELDS = "tag label text chars link_chars place furniture hinted announces_content optional repeated joined".split()
 
 
 class Outline(Element):
@@ -22,8 +22,9 @@ class Outline(Element):
     place: int
 
     def __init__(self, fields: tuple, children: list["Outline"]) -> None:
-        vars(self).update(zip(_FIELDS, fields), children=children)
-        self.tag = self.label.partition("-")[0]
+        self.tag, self.label, self.text, self.chars, self.link_chars, self.place = fields[:6]
+        self.furniture, self.hinted, self.announces_content, self.optional, self.repeated, self.joined = fields[6:]
+        self.children = children
 
 
 def key(*parts: object) -> int:
@@ -33,7 +34,7 @@ def key(*parts: object) -> int:
 
 def pack(page: Element, host: str) -> tuple[int, bytes]:
     """Replace the page's texts by hashes, and give its shape and outline. No hash is the same on two hosts."""
-    elements, numbers, shapes, sizes = list(page.walk()), {}, {}, {}
+    elements, numbers, shapes, sizes = page.walk(), {}, {}, {}
     for element in reversed(elements):
         different, sizes[element], element.place = [], 1, 0
         for child in element.children:
@@ -43,7 +44,7 @@ def pack(page: Element, host: str) -> tuple[int, bytes]:
                 different.append(child)
                 child.place = sizes[element]
                 sizes[element] += sizes[child]
-        shape = element.label, *((shapes[child], child.repeated) for child in different)
+        shape = element.label, *[(shapes[child], child.repeated) for child in different]
         shapes[element] = numbers.setdefault(shape, len(numbers))
     for element in elements:
         element.text = key(host, element.text) if element.tag == TEXT else None
@@ -56,7 +57,7 @@ def unpack(outline: bytes) -> Outline:
     """The tree of an outline."""
     finished = []
     for children, fields in reversed(pickle.loads(outline)):
-        finished.append(Outline(fields, [finished.pop() for _ in range(children)]))
+        finished.append(Outline(fields, [finished.pop() for _ in range(children)] if children else []))
     return finished[0]
 
 

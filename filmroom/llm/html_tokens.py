@@ -3,7 +3,7 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 TEXT = "#text"
 
@@ -93,14 +93,16 @@ class Element:
         self.chars += child.chars
         self.link_chars += child.link_chars
 
-    def walk(self, skip: Callable[["Element"], bool] | None = None) -> Iterator["Element"]:
+    def walk(self, skip: Callable[["Element"], bool] | None = None) -> list["Element"]:
         """This element and all inside it in page order, at any depth, without those to ``skip`` and their insides."""
-        pending = [self]
+        found, pending = [], [self]
         while pending:
             element = pending.pop()
-            if not (skip and skip(element)):
-                yield element
-                pending.extend(reversed(element.children))
+            if skip is None or not skip(element):
+                found.append(element)
+                if element.children:
+                    pending += element.children[::-1]
+        return found
 
     def _read(self, values: dict[str, str]) -> None:
         # A heading's id, such as "related-work", is made from its text and says nothing of its part.
@@ -158,9 +160,10 @@ class _Reader:
 
     def block(self, tag: str, closing: bool, attributes: str) -> None:
         stack = self._stack
-        if text := " ".join("".join(self._pieces).split()):
-            stack[-1].append(Element(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                stack[-1].append(Element(TEXT, "", text, min(self._link_chars, len(text))))
+            self._pieces, self._link_chars = [], 0
         if closing:
             self._close(self._depths[tag][-1] if self._depths[tag] else len(stack))
             self._in_link = False

@@ -22,7 +22,7 @@ class Term(Element):
     """
 
     def __init__(self, label: str) -> None:
-        self.label = label
+        self.tag, self.label = label.partition("-")[0], label
         self.children: list[Term] = []
         self.example: Element | None = None
 
@@ -40,7 +40,7 @@ class Term(Element):
     def __str__(self) -> str:
         """The expression, such as ``<div>(<h1>#text</h1>)?(<p>#text</p>)+</div>``."""
         spelled = {}
-        for term in reversed(list(self.walk())):
+        for term in reversed(self.walk()):
             groups = [at for at, child in enumerate(term.children) if not child.joined] + [len(term.children)]
             inner = ""
             for start, end in pairwise(groups):
