@@ -76,7 +76,8 @@ class Page:
             if body and (not hinted or announced or titled or len(prose) > 1):
                 factor = _HINTED**hinted * _RECORD**repeated * _LANDMARK ** (announced + titled)
                 own = _plain_chars(run for run in body if texts.get(run.text, 1) < most)
-                declared = block.tag == "article" and own > 0 and not (hinted or repeated)
+                headed = announced and any(child.tag == "h1" for child in prose)
+                declared = (headed or block.tag == "article") and own > 0 and not (hinted or repeated)
                 ranks[block] = declared, factor * own, factor * _plain_chars(body)
         block, around = max(ranks, key=ranks.get, default=None), []
         while block:
@@ -249,14 +250,16 @@ class Page:
     def _with_headline(self, blocks: list[Element]) -> list[Element]:
         """An article without an ``h1`` takes the last one before it, if that slot differs from page to page.
 
-        A host's only article has no other to differ from, and takes that headline if it is announced.
+        A host's only article has no other to differ from, and takes that headline if it is announced, or if it lies
+        outside furniture and the article opens with no heading.
         """
         if not blocks or any(element.tag == "h1" for block in blocks for element in block.walk()):
             return blocks
         before = takewhile(lambda element: element is not blocks[0], self._slots)
         headlines = [element for element in before if element.tag == "h1"]
         runs = [run for headline in headlines[-1:] for run in _runs(headline)]
-        own = [run for run in runs if self._total(run)[1] > 1 or (run in self._announced and self._count(run) == 1)]
+        likely = self._announced.union(() if blocks[0].tag in HEADING_TAGS else _plain_runs(self._root))
+        own = [run for run in runs if self._total(run)[1] > 1 or (run in likely and self._count(run) == 1)]
         return own + blocks
 
 

@@ -145,6 +145,8 @@ FRAGMENTS = [
     ('<article><p>a<span class="ad">never closed<p>b', "a b"),
     ('<div class="ad">nothing but an advert</div><article></article>', ""),
     (f'<article><h1>a</h1><p>b</article><div class="comments"><h3>Views</h3><p>{prose(1, 900)}<p>c</div>', "a b"),
+    (f'<div id="content"><h1>a</h1><p>b</div><div id="sidebar"><h2>More</h2><p>{prose(1, 900)}</div>', "a b"),
+    ('<div class="hero"><h1>a</h1></div><main><p>b</main>', "a b"),
     ("<div><ul>" + '<li><a href="/">a long menu</a>' * 99 + "</ul><h1>a</h1><p>b", "a b"),
 ]
 
