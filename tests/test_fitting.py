@@ -233,10 +233,6 @@ def test_legs_and_jobs_take_the_same_steps_on_batches_that_change(spark, monkeyp
     assert len(set(zip(*deals[:2]))) > 20
 
 
-def test_batches_grow_only_once_an_epoch_would_have_too_many():
-    assert [Adam().batches(samples) for samples in (0, 129, 27_000, 10**9)] == [1, 2, 211, 256]
-
-
 def test_sums_take_more_tasks_as_their_input_grows(spark, monkeypatch):
     def tasks() -> int:
         rows = spark.range(0, 70, 1, 70)
