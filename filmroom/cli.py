@@ -68,6 +68,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": SplitRule().seed},
     "select-by": {"choices": ["acc", "loss"], "default": "acc"},
     "batch-size": {"type": int, "default": Adam().batch_size, "help": "samples per step"},
+    "replicas": {"type": int, "default": Adam().replicas, "help": "average at least so many fits after each epoch"},
     "time-limit": {"type": float, "help": "stop after the epoch in which so many seconds have passed"},
     "id-list": {"default": "solution"},
     "trained": {"help": "output folder of a training run whose model is used instead of the stored one"},
@@ -77,7 +78,7 @@ _OPTIONS = {
 _LINKS = ("output", "strict", "images", "archive-root")
 _VECTORS = ("output", "strict", "features", "archive-root", "width")
 _DESCENT = ("onnx", "epochs", "rate", "seed", "select-by")
-_ADAM = ("condition", "epochs", "rate", "seed", "batch-size", "time-limit")
+_ADAM = ("condition", "epochs", "rate", "seed", "batch-size", "replicas", "time-limit")
 _INPUTS = ("job", "data", "table", "csv", "files", "images", "features", "onnx", "trained", "id_list")
 
 _JOBS: dict[str, tuple[Job, tuple[str, ...]]] = {}
@@ -370,7 +371,8 @@ def _training(options: Namespace, usual_epochs: int, batch_size: int | None) ->
 
 
 def _adam(options: Namespace) -> dict:
-    adam = Adam(options.epochs or Adam().epochs, options.rate, batch_size=options.batch_size, seed=options.seed)
+    dealing = {name: getattr(options, name) for name in ("batch_size", "seed", "replicas")}
+    adam = Adam(options.epochs or Adam().epochs, options.rate, **dealing)
     return {"adam": adam, "rule": SplitRule(seed=options.seed), "attempt": Attempt(time_limit_s=options.time_limit)}
 
 

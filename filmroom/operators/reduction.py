@@ -25,6 +25,7 @@ _MOST_SHARES = 1024
 _PARTIALS = pa.schema({"key": pa.int32(), "start": pa.int64(), "task": pa.int32(), "total": pa.binary()})
 
 Terms = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+PartitionTerms = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]]
 
 
 def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | None = None) -> dict[int, np.ndarray]:
@@ -39,8 +40,12 @@ def sum_arrays(rows: DataFrame, terms: Terms, result_values: int, tasks: int | N
     if tasks is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(max(_FEWEST_TASKS, _TASKS_PER_CORE * cores, source_bytes(rows) // TASK_BYTES + 1), 2**31 - 1)
+    return sum_partitions(rows.coalesce(tasks), _batch_by_batch(terms), result_values, tasks)
 
-    partials = _task_totals(rows.coalesce(tasks), terms, tasks)
+
+def sum_partitions(rows: DataFrame, terms: PartitionTerms, result_values: int, tasks: int) -> dict[int, np.ndarray]:
+    """:func:`sum_arrays` for ``terms`` that see all the batches of a partition. ``rows`` has ``tasks`` partitions."""
+    partials = _task_totals(rows, terms, tasks)
     while tasks > 1 and tasks * result_values * 8 > COLLECT_BYTES:
         partials, tasks = _merge(partials), math.ceil(tasks / _FAN_IN)
     return _fetch(partials)
@@ -58,7 +63,7 @@ def sum_arrays_by_key(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = min(max(cores, source_bytes(rows) // TASK_BYTES) // keys + 1, _MOST_SHARES)
     dealt = rows.repartitionById(keys * shares, F.expr(f"int(key * {shares} + pmod(xxhash64(row_no), {shares}))"))
-    partials = _task_totals(dealt, lambda batch: [(batch["key"][0].as_py(), term(batch))], shares)
+    partials = _task_totals(dealt, _batch_by_batch(lambda batch: [(batch["key"][0].as_py(), term(batch))]), shares)
     while shares > 1:
         partials, shares = _merge(partials), math.ceil(shares / _FAN_IN)
     sums, step = stored(partials, "sums"), max(1, COLLECT_BYTES // (8 * key_values))
@@ -66,12 +71,16 @@ def sum_arrays_by_key(
         yield from _fetch(sums.where(F.col("key").between(first, first + step - 1))).items()
 
 
-def _task_totals(rows: DataFrame, terms: Terms, tasks: int) -> DataFrame:
+def _batch_by_batch(terms: Terms) -> PartitionTerms:
+    return lambda batches: (term for batch in batches for term in terms(batch))
+
+
+def _task_totals(rows: DataFrame, terms: PartitionTerms, tasks: int) -> DataFrame:
     """Each task's totals in slices. ``tasks`` is how many of them sum the same keys."""
 
     def total_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() % tasks
-        for key, total in add_terms(term for batch in batches for term in terms(batch)).items():
+        for key, total in add_terms(terms(batches)).items():
             for start in range(0, len(total), SLICE_VALUES):
                 yield _encode(key, start, task, total[start : start + SLICE_VALUES])
 

@@ -55,6 +55,7 @@ def test_a_folder_of_files_is_taken_into_the_archive(spark, awkward, awkward_dir
         ("extract-features", "features"),
         ("refresh-features --into {folder}/out/table", "table"),
         ("train-dense --epochs 2", "checkpoints"),
+        ("train-dense --epochs 2 --batch-size 8 --replicas 3", "checkpoints"),
         ("train-views --epochs 2", "models"),
         ("train-logged --epochs 2", "epoch_scores"),
         ("bucket-archive --buckets 2", "xray_images"),

@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -134,12 +135,14 @@ def test_pending_epochs_are_written_when_a_fit_fails():
         assert written == expected
 
 
-def test_a_dense_fit_continues_exactly_and_its_checkpoint_reproduces_its_losses(spark, awkward, awkward_dir, tmp_path):
+@pytest.mark.parametrize("adam", [Adam(4, batch_size=20), Adam(4, batch_size=5, replicas=3)], ids=["one", "replicas"])
+def test_a_dense_fit_continues_exactly_and_its_checkpoint_reproduces_its_losses(
+    spark, awkward, awkward_dir, tmp_path, adam
+):
     architecture = DenseTanh(hidden=(16, 4))
 
     def train(folder: str, attempt: Attempt = Attempt()):
         inputs = awkward["label_manifest"], awkward["image_features"], "pneumonia", str(tmp_path / folder)
-        adam = Adam(epochs=4, batch_size=20)
         return sorted(network_training.train_dense(*inputs, architecture, adam, attempt=attempt).collect())
 
     assert len(train("broken", Attempt(last_epoch=1))) == 2
@@ -233,6 +236,59 @@ def test_legs_and_jobs_take_the_same_steps_on_batches_that_change(spark, monkeyp
     assert len(set(zip(*deals[:2]))) > 20
 
 
+@pytest.mark.parametrize("collect_bytes", [reduction.COLLECT_BYTES, 0], ids=["collected", "merged in a tree"])
+def test_replicas_step_through_their_own_shares_and_are_averaged(spark, monkeypatch, settings, collect_bytes):
+    monkeypatch.setattr(reduction, "COLLECT_BYTES", collect_bytes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    columns = "id AS row_no", "if(id < 49, 'train', 'val') AS split", "sin(id) AS y", "array(cos(id)) AS features"
+    samples, head, adam = spark.range(80).selectExpr(*columns), DenseTanh(1, (3, 2)), Adam(3, batch_size=8, replicas=3)
+    state, x, y = FitState.start(Model(head, head.initial(0))), np.cos(np.arange(80.0))[:, None], np.sin(np.arange(80))
+    fit, placed = fit_network(samples.repartition(5), head, state, adam), adam.place(samples.where("id < 49"), 49)
+    tracker, drawn = spark.sparkContext.statusTracker(), set()
+    for epoch in range(3):
+        before, progress = max(tracker.getJobIdsForGroup(), default=0), next(fit)
+        if epoch and collect_bytes:
+            assert max(tracker.getJobIdsForGroup()) == before + 1 and len(tracker.getJobInfo(before + 1).stageIds) == 1
+        errors = (brute_force.dense(state.model(head).tensors, x)[:, 0] - y) ** 2
+        assert progress.state.values == pytest.approx(state.values, abs=1e-12) and progress.state.steps == 3 * epoch
+        assert (progress.n_train, progress.n_val) == (49, 31)
+        assert (progress.train_loss, progress.val_loss) == pytest.approx((errors[:49].mean(), errors[49:].mean()))
+        order, ends = sorted(rows_of(adam.shuffle(placed, epoch, 49).select("turn", "place", "row_no"))), []
+        for replica in range(3):
+            own = state
+            for members in map(list, batched((row for _, place, row in order if place % 3 == replica), 8)):
+                gradient, _ = head.gradient(own.model(head).tensors, x[members], y[members])
+                own = adam.step(own, flatten(head.shapes(), gradient) / len(members))
+                drawn.add(frozenset(members))
+            ends.append(own.vectors)
+        state = FitState(epoch + 1, state.steps + 3, *np.mean(ends, axis=0))
+    fit.close()
+    assert sum(len(members) == 8 for members in drawn) == 3 * 6
+
+
+def test_a_replica_that_fails_is_repeated_with_the_same_result(spark, monkeypatch):
+    def fit() -> list[float]:
+        *_, last = fit_network(samples, head, FitState.start(Model(head, head.initial(0))), adam)
+        return last.state.pack().tolist()
+
+    def fail_once(self, state, sums):
+        if TaskContext.get().partitionId() == 1 and not TaskContext.get().attemptNumber() and state.steps:
+            raise ConnectionError("stopped")
+        return after(self, state, sums)
+
+    samples = spark.range(40).selectExpr("id AS row_no", "'train' AS split", "sin(id) y", "array(cos(id)) features")
+    head, adam, after = DenseTanh(1, (3,)), Adam(1, batch_size=4, replicas=2), network_fit._Fit._after
+    unbroken = fit()
+    monkeypatch.setattr(network_fit._Fit, "_after", fail_once)
+    assert fit() == unbroken
+
+
+def test_replicas_grow_with_the_samples_and_each_has_a_full_batch():
+    adam = Adam(batch_size=128, replicas=8, replica_samples=1000)
+    assert [adam.shares(n) for n in (0, 255, 256, 8000, 8001, 10**9)] == [1, 1, 2, 8, 9, 10**6]
+    assert Adam(batch_size=128).shares(10**9) == Adam(batch_size=None, replicas=8).shares(10**9) == 1
+
+
 def test_sums_take_more_tasks_as_their_input_grows(spark, monkeypatch):
     def tasks() -> int:
         rows = spark.range(0, 70, 1, 70)
