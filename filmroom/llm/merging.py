@@ -1,7 +1,7 @@
 """Byte-pair merging of many words at once."""
 
-import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -9,10 +9,9 @@ import pandas as pd
 from filmroom.llm import ragged
 
 NEVER = 1 << 22
+WINDOW_SYMBOLS = 128
 
-_PLACE_BITS = 8
-LOCKSTEP_SYMBOLS = 1 << _PLACE_BITS
-WINDOW_SYMBOLS = LOCKSTEP_SYMBOLS // 2
+_PLACE_BITS = 32
 
 
 class MergeTable:
@@ -21,8 +20,12 @@ class MergeTable:
     def __init__(self, rules: Sequence[tuple[int, int, int, int]]) -> None:
         left, right, rank, result = np.array(rules, np.int32).reshape(-1, 4).T
         self._pairs = pd.Index(_pair_keys(left, right))
-        self._ranks = np.append(rank, np.int32(NEVER))
+        self._ranks = np.append(rank, np.int64(NEVER))
         self._results = np.append(result, np.int32(-1))
+        # Symbols that begin alike share a class, as do those that end alike. The last stands for all without a rule.
+        size = np.max([left, right, result], initial=0) + 2
+        self._heads, self._tails = _classes(size, result, left), _classes(size, result, right)
+        self._joints = pd.Index(np.unique(_pair_keys(self._tails[left], self._heads[right])))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair; ``NEVER`` where no rule joins it."""
@@ -31,22 +34,32 @@ class MergeTable:
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in each word, with their offsets.
 
-        All words advance in lockstep, one merge each per pass. That is quadratic in a word's length, so a long word
-        goes in windows, and again in windows that straddle the first ones. Tokens are a word's encoding if every two
-        neighbours are that of their own symbols, so the second result is exact if the two agree around its cuts. They
-        disagree in a long run of one pattern, where each merge waits for the one before it; a heap takes those in turn.
+        Words are cut where no token can span the gap, and all parts advance in lockstep, one merge each per pass.
+        That is quadratic in a part's length, so a long one goes in windows, and again in windows that straddle the
+        first ones. Tokens are a word's encoding if every two neighbours are that of their own symbols, so the second
+        result is exact if the two agree around its cuts. They disagree in a long run of one pattern, where each
+        merge waits for the one before it; there the windows follow one another.
         """
-        merged, starts, lengths = symbols.astype(np.int32), offsets[:-1], np.diff(offsets)
+        symbols = symbols.astype(np.int32, copy=False)
+        bounds = self._part_offsets(symbols, offsets)
+        merged, starts, lengths = symbols.copy(), bounds[:-1], np.diff(bounds)
         counts = -(-lengths // WINDOW_SYMBOLS)
         word, window = ragged.owners(counts), ragged.positions(np.zeros_like(counts), counts)
         cuts, ends = (starts[word] + lengths[word] * (window + step) // counts[word] for step in (0, 1))
         self._merge_in_lockstep(merged, cuts, ends - cuts)
-        for failed in self._merge_across(merged, symbols, *(values[counts[word] > 1] for values in (word, cuts, ends))):
-            part = slice(offsets[failed], offsets[failed + 1])
-            merged[part] = self._merge_from_heap(symbols[part])
+        failed = self._merge_across(merged, symbols, *(values[counts[word] > 1] for values in (word, cuts, ends)))
+        self._merge_from_the_left(merged, symbols, map(slice, bounds[failed], bounds[failed + 1]))
         alive = merged >= 0
         return merged[alive], ragged.offsets_of(alive)[offsets]
 
+    def _part_offsets(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The words' offsets, and the gaps within them that no rule joins, whatever their two sides grow into."""
+        gaps = _pair_keys(self._tails.take(symbols[:-1], mode="clip"), self._heads.take(symbols[1:], mode="clip"))
+        begins = np.ones(len(symbols) + 1, bool)
+        begins[1:-1] = self._joints.get_indexer(gaps) < 0
+        begins[offsets] = True
+        return np.flatnonzero(begins)
+
     def _merge_across(
         self, merged: np.ndarray, symbols: np.ndarray, word: np.ndarray, cuts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
@@ -70,12 +83,11 @@ class MergeTable:
         rules = self._rules(symbols[live], symbols[np.roll(live, -1)])
         rules[np.cumsum(lengths) - 1] = -1
         while len(lengths):
-            first = ragged.offsets_of(lengths)[:-1].astype(np.int32)
-            places = np.arange(len(live), dtype=np.int32) - np.repeat(first, lengths)
-            best = np.minimum.reduceat(self._ranks[rules] << _PLACE_BITS | places, first)
+            first = ragged.offsets_of(lengths)[:-1]
+            best = np.minimum.reduceat(self._ranks[rules] << _PLACE_BITS | np.arange(len(live)), first)
             going = best >> _PLACE_BITS < NEVER
-            place = best[going] & (LOCKSTEP_SYMBOLS - 1)
-            at = first[going] + place
+            at = best[going] & ((1 << _PLACE_BITS) - 1)
+            place = at - first[going]
             symbols[live[at]] = self._results[rules[at]]
             symbols[live[at + 1]] = -1
 
@@ -87,27 +99,43 @@ class MergeTable:
             stays[at + 1] = False
             live, rules, lengths = live[stays], rules[stays], lengths[going] - 1
 
-    def _merge_from_heap(self, word: np.ndarray) -> list[int]:
-        symbols, size = word.tolist(), len(word)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        heap = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < size and (key := symbols[left] << 32 | symbols[right]) in self._pairs:
-                rule = self._pairs.get_loc(key)
-                heapq.heappush(heap, (int(self._ranks[rule]), left, right, key, int(self._results[rule])))
-
-        for place in range(size - 1):
-            offer(place, place + 1)
-        while heap:
-            _, left, right, key, result = heapq.heappop(heap)
-            if symbols[left] << 32 | symbols[right] == key:
-                symbols[left], symbols[right] = result, -1
-                following[left] = following[right]
-                preceding[following[left]] = left
-                offer(preceding[left], left)
-                offer(left, following[left])
-        return symbols
+    def _merge_from_the_left(self, merged: np.ndarray, symbols: np.ndarray, parts: Iterable[slice]) -> None:
+        """Take all parts window after window. A pattern has few different windows, and each is merged once."""
+        known = {}
+        walks = [_walk(merged[part], symbols[part], known) for part in parts]
+        while waiting := {walk: window for walk in walks if (window := next(walk, None))}:
+            walks, windows = list(waiting), list(set(waiting.values()))
+            joined = np.frombuffer(b"".join(windows), symbols.dtype).copy()
+            offsets = ragged.offsets_of([len(window) // symbols.itemsize for window in windows])
+            self._merge_in_lockstep(joined, offsets[:-1], np.diff(offsets))
+            known.update(zip(windows, np.split(joined, offsets[1:-1])))
+
+
+def _walk(merged: np.ndarray, symbols: np.ndarray, known: Mapping[bytes, np.ndarray]) -> Iterator[bytes]:
+    """Grow ``merged`` as the encoding of ever longer beginnings of a word, and yield each window that is not ``known``.
+
+    A window starts a few tokens back. If its first token survives, so do all before it; if not, it starts further back.
+    """
+    starts = [0]
+    for end in range(WINDOW_SYMBOLS, len(symbols) + WINDOW_SYMBOLS, WINDOW_SYMBOLS):
+        for doublings in count(1):
+            kept = max(len(starts) - 2**doublings, 0)
+            start = starts[kept]
+            if (window := symbols[start:end].tobytes()) not in known:
+                yield window
+            if start == 0 or known[window][0] == merged[start]:
+                break
+        merged[start:end] = known[window]
+        starts[kept:] = (start + np.flatnonzero(known[window] >= 0)).tolist()
+
+
+def _classes(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` symbols, the smallest that the links between ``one`` and ``other`` connect it to."""
+    labels = np.arange(size)
+    while (labels[one] != labels[other]).any():
+        np.minimum.at(labels, one, labels[other])
+        np.minimum.at(labels, other, labels[one])
+    return labels
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -95,18 +95,30 @@ def test_any_rules_merge_as_they_would_one_pair_at_a_time(monkeypatch, window):
             assert merged[start:end].tolist() == [ids[piece] for piece in word]
 
 
-def test_long_texts_without_spaces(counter, piece_library, vocabulary, byte_library, monkeypatch):
+def test_long_texts_without_spaces(counter, piece_library, vocabulary, byte_library):
     random = np.random.default_rng(2)
     alphabets = "etaoinshrdlu", "日本語の文章を数える", "ภาษาไทย", "=-", "ab"
     texts = ["".join(random.choice(list(letters), 10_000)) for letters in alphabets]
-    with monkeypatch.context() as patch:
-        patch.delattr(merging.MergeTable, "_merge_from_heap")
-        assert counter.count(pa.array(texts[:3])).all()
-    texts += ["x" + "a" * 5001, " " * 5003, "ab" * 2000 + "=" * 2001]
+    texts += ["x" + "a" * 5001, " " * 5003, "ab" * 2000 + "=" * 2001, "ÃÂ" * 1001, "-" * 3001 + ">"]
+    texts += ["".join(texts[0][: 50 * n] + "o" * 97 * n for n in range(1, 6))]
     assert counter.count(pa.array(texts)).tolist() == list(map(len, piece_library.encode(texts)))
     assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(byte_library, texts)
 
 
+@pytest.mark.parametrize("pattern", [" ", "a", "=-", "the"])
+def test_a_longer_run_of_one_pattern_takes_no_more_passes(counter, piece_library, monkeypatch, pattern):
+    def counted(*arguments):
+        calls[-1] += 1
+        return lockstep(*arguments)
+
+    calls, lockstep = [], merging.MergeTable._merge_in_lockstep
+    monkeypatch.setattr(merging.MergeTable, "_merge_in_lockstep", counted)
+    for text in (pattern * 10_001, pattern * 100_001):
+        calls.append(0)
+        assert counter.count(pa.array([text])).tolist() == [len(piece_library.encode(text))]
+    assert max(calls) < 25
+
+
 def test_odd_rows_are_counted(frame, counter, piece_library):
     counted = count_tokens(frame(ODD_ROWS, "n_tokens"), counter)
     assert bag(counted) == bag((*row, len(piece_library.encode(row[1] or ""))) for row in ODD_ROWS)
