@@ -13,6 +13,7 @@ from tests.llm.brute_force import bag
         (queries.decontamination, "benchmark_hits"),
         (queries.jaccard_join, "jaccard_components"),
         (queries.line_dedup, "texts_without_repeated_lines"),
+        (queries.importance_resampling, "importance_ranks"),
     ],
 )
 def test_the_rows_and_columns_agree(spark, sample_dir, query, statement):
