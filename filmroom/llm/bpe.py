@@ -179,6 +179,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     Null and empty texts have no ids. Every row, repeated or not, keeps its other columns; an existing
     ``token_ids`` is replaced. Only the vocabulary is broadcast.
+    A text of any length is taken whole, and must fit one task's memory; long words are merged in windows.
     """
     shared = share(docs.sparkSession, vocabulary)
     return with_computed(

@@ -33,6 +33,7 @@ def find_contamination(
     A null or wordless text has no words, and such an item no window. Rows equal in id and text are one
     document, and rows of one ``item_id`` one item. An item without an id hits words but is not listed. Other
     columns of either table are ignored.
+    A text of any length is taken whole, and must fit one task's memory with its words.
     """
     return _hits(docs, benchmark, window_words, shingle_words).select("key.doc_id", "*").drop("key")
 

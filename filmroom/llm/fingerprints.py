@@ -140,6 +140,8 @@ def fingerprint(rows: DataFrame, digester: Digester, against: Sequence[str] = ()
     Each column ``name`` of ``against`` adds ``name_fingerprint`` and ``near_name``, a likeness from 0 to 1. Equal
     texts have equal fingerprints and likeness 1. Null counts as empty, and a text shorter than the window is its
     own single feature. Every row, repeated or not, keeps its other columns; those of the same names are replaced.
+    A digest takes time linear in its text's length. A comparison takes time in the product of both lengths, which
+    comes to seconds for two texts of ten megabytes.
     """
 
     def compute(*columns: pa.Array) -> list:

@@ -48,6 +48,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
     A null or wordless text has no shingles, links with nothing and keeps its own id. Repeated rows each get a
     row. A row without an id joins its group but cannot name it. Other columns are ignored.
+    A text of any length is taken whole, and must fit one task's memory with its shingles.
     """
     return _groups(docs, shingle_words, threshold).drop("digest", "root")
 

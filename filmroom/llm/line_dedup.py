@@ -23,6 +23,7 @@ def deduplicate_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     A null text stays null and has no lines, and a text with too few lines is unchanged. Rows equal in id and text
     are one document and get the same result. Null ids come last, and different texts of one id are ordered by
     hash. Other columns are kept; those of the two new names are replaced.
+    A text of any length is taken whole, and must fit one task's memory with its lines.
     """
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     windows = stored(keyed.select("key", F.inline(_windows(_lines(), window_lines))), "line-windows")

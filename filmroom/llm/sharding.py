@@ -33,6 +33,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     The result depends on the rows and the seed, not on their order or partitioning. Nulls are values like any
     other, and each copy of a repeated row draws its own place. Other columns are kept; ``shard`` and ``slot`` are
     replaced. The matrix has at most ``MAX_MATRIX_CELLS`` counts, which bounds what is collected and broadcast.
+    An empty or very long text is one row like any other, so shards may differ in bytes.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there can be 1 to {MAX_SHARDS} shards")

@@ -45,6 +45,7 @@ def deduplicate_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A null text counts as empty. Rows equal in id and text are one document and get the same result. Null ids come
     last, and different texts of one id are ordered by digest. Other columns are ignored.
+    A text of any length is taken whole, and must fit one task's memory.
     """
     if min_bytes < 12:
         raise ValueError("repeats must have at least 12 bytes")
