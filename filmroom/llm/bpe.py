@@ -25,6 +25,7 @@ from filmroom.operators.sizing import MEGABYTE, spread
 
 _CHUNK_BYTES = 2 * MEGABYTE
 _CHUNK_IDS = 1 << 19
+_STRETCH_BYTES = 256
 
 
 class ByteBpe:
@@ -83,7 +84,7 @@ class ByteBpe:
         bounds = np.delete(bounds, ragged.positions(first + 1, last - first - 1))
 
         words, word_offsets, occurrences = ragged.distinct(data, bounds)
-        proposed, proposed_offsets = self._trie.longest_matches(words, word_offsets)
+        proposed, proposed_offsets = self._propose(words, word_offsets)
         failed = self._failing_words(proposed, proposed_offsets)
         mended, mended_offsets = self._merge_exactly(*ragged.take(words, word_offsets, failed))
 
@@ -123,6 +124,13 @@ class ByteBpe:
             right = np.where(left_is_later, right, self._left[right])
         return holds
 
+    def _propose(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Longest matches. They are only a guess, so the stretches of a long word can be matched side by side."""
+        counts = -(-np.diff(offsets) // _STRETCH_BYTES)
+        starts = np.repeat(offsets[:-1], counts) + _STRETCH_BYTES * ragged.positions(np.zeros_like(counts), counts)
+        tokens, token_offsets = self._trie.longest_matches(words, np.append(starts, offsets[-1]))
+        return tokens, token_offsets[ragged.offsets_of(counts)]
+
     def _failing_words(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         word = ragged.owners(np.diff(offsets))
         pairs = np.flatnonzero(word[1:] == word[:-1])
