@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Spark then removes the files of a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,9 +65,38 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, compressed and with columns that can be skipped."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression=codec)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose), codec)
+
+
+class Scratch:
+    """:func:`stored` for loops, which would otherwise leave the tables of every turn in the shared folder.
+
+    A table goes once it is replaced, or at the end of the ``with`` block if there is one; DataFrames that still read
+    it then fail. Only folders that this object wrote are ever removed.
+    """
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(list(self._folders))
+
+    def store(self, rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
+        """Store ``rows``. Once that has succeeded, remove those tables of ``replacing`` that were stored here."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        table = _write_and_read(rows, folder)
+        self._folders[table] = folder
+        self._release(replacing)
+        return table
+
+    def _release(self, tables: Iterable[DataFrame]) -> None:
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                _remove(table.sparkSession, folder)
 
 
 @contextmanager
@@ -76,8 +107,7 @@ def stored_in_parts(rows: DataFrame, part: str) -> Iterator[Iterator[DataFrame]]
     try:
         yield map(spark.read.schema(rows.schema).parquet, folders.partitions(spark, folder, "part").values())
     finally:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _remove(spark, folder)
 
 
 @contextmanager
@@ -114,3 +144,14 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[Non
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def _write_and_read(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=codec)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Only for folders that :func:`scratch_folder` named and this module wrote."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

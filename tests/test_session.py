@@ -1,5 +1,6 @@
 """Where intermediate results go, and what happens when work is lost."""
 
+import uuid
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,8 @@ from filmroom.models.base import Model
 from filmroom.models.heads import DenseTanh
 from filmroom.operators.network_fit import fit_network
 from filmroom.operators.optimisers import Adam, FitState
-from filmroom.session import shared_folder
+from filmroom.session import Scratch, shared_folder, stored
+from filmroom.sources import folders
 
 
 def session_like(master: str, conf: dict):
@@ -30,6 +32,29 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert [shared_folder(spark)] == chosen
 
 
+def tables_named(spark, purpose: str) -> int:
+    return sum(name.startswith(purpose) for name in folders.child_names(spark, shared_folder(spark)))
+
+
+def test_a_loop_keeps_only_its_latest_table_and_never_removes_its_input(spark):
+    purpose = uuid.uuid4().hex
+    given = rows = stored(spark.range(5), "given")
+    with Scratch(purpose) as scratch:
+        for _ in range(3):
+            rows = scratch.store(rows.selectExpr("id + 1 AS id"), replacing=[rows])
+            assert tables_named(spark, purpose) == 1
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5, 6, 7]
+    assert tables_named(spark, purpose) == 0 and given.count() == 5
+
+
+def test_a_failed_write_replaces_nothing(spark):
+    with Scratch("kept") as scratch:
+        rows = scratch.store(spark.range(5))
+        with pytest.raises(Exception, match="no such row"):
+            scratch.store(rows.where("if(id < 4, true, raise_error('no such row'))"), replacing=[rows])
+        assert rows.count() == 5
+
+
 @pytest.mark.parametrize(("batch_size", "lost"), [(None, 1), (128, 0)])
 def test_a_fit_gives_the_same_bits_when_tasks_fail_and_the_cache_is_lost(spark, batch_size, lost):
     class Unreliable(DenseTanh):
