@@ -68,6 +68,17 @@ def join_bulky(rows: DataFrame, table: DataFrame, keys: DataFrame, spread_by: Se
     return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True) if how == "left" else joined
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly those bulky ``rows`` that match a row of the derived table ``keys``, which is computed once.
+
+    No row moves if the measured keys fit a broadcast. Otherwise only those that pass their filter do.
+    """
+    keys = materialise(keys)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return KeyFilter(keys).maybe_in(rows, keys.columns).join(keys, keys.columns, "left_semi")
+
+
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, which sifts a large table without shuffling it.
 

@@ -12,7 +12,7 @@ from filmroom.operators import curves, evaluation
 from filmroom.operators.inference import score_images
 from filmroom.operators.labels import per_condition
 from filmroom.operators.links import link_images, locate, usability
-from filmroom.plans.samples import Archive, labelled_for, store_samples
+from filmroom.plans.samples import Archive, image_samples, labelled_for
 from filmroom.sources.run_folder import RunFolder
 
 
@@ -59,11 +59,7 @@ def approx_model_error(
 
 
 def _scored_samples(run: RunFolder, manifest: DataFrame, archive: Archive, network: ImageNetwork) -> DataFrame:
-    return store_samples(
-        run,
-        lambda: link_images(_listings(manifest, archive), archive.images, lambda listed: score_images(listed, network)),
-        archive.strict,
-    )
+    return image_samples(run, _listings(manifest, archive), archive, lambda listed: score_images(listed, network))
 
 
 def _listings(manifest: DataFrame, archive: Archive) -> DataFrame:

@@ -5,6 +5,7 @@ files, however the archive is laid out, and its bounds reach the scan.
 """
 
 import hashlib
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmroom.functions.arrays import IMAGE_COLUMNS
-from filmroom.operators.links import Derive, Images, derive_listed
+from filmroom.operators.links import Derive, Images, derive_listed, link_results
 from filmroom.session import small_frame, stored
 from filmroom.sources.run_folder import RunFolder
 
@@ -24,11 +25,25 @@ MAX_RANGES = 1000
 _SAMPLES_PER_RANGE = 100
 
 
+def link_in_ranges(
+    run: RunFolder, listings: DataFrame, images: Images, derive: Derive, exact: bool = False
+) -> DataFrame:
+    """:func:`filmroom.operators.links.link_images` for a pass that may be stopped. A run can hold one such pass."""
+    return link_results(listings, derive_in_ranges(run, images, derive, listings, exact))
+
+
 def derive_in_ranges(
-    run: RunFolder, images: Images, derive: Derive, listings: DataFrame | None = None, exact: bool = False
+    run: RunFolder,
+    images: Images,
+    derive: Derive,
+    listings: DataFrame | None = None,
+    exact: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """What ``derive`` makes of all images of a table, or with ``listings`` what :func:`derive_listed` gives.
 
+    Without ``listings``, ``derive`` also gets the table's columns that ``keep`` names.
+
     More than ``IMAGES_PER_CORE`` for each of the cluster's cores are cut into ranges, which are committed one after
     another under ``ranges``. Their bounds are stored too, so the pass can be continued on another cluster.
     """
@@ -38,7 +53,7 @@ def derive_in_ranges(
             return derive_listed(images, listings.where(_within(F.lit(""), F.col("archive_path"), first, end)), derive)
         own = images.where(_within(_file_of(images), F.col("path"), first, end)) if first or end else images
         if listings is None:
-            return derive(own.select("path", *IMAGE_COLUMNS))
+            return derive(own.select("path", *keep, *IMAGE_COLUMNS))
         return derive_listed(own, listings, derive, exact)
 
     if not run.location("ranges/starts"):

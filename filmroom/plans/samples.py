@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,9 @@ from filmroom.functions.transforms import INPUT_SIDE
 from filmroom.models.base import ImageNetwork
 from filmroom.operators import images as image_ops
 from filmroom.operators.inference import extract_features
-from filmroom.operators.links import LINKED, ArchiveLayout, Images, attach_images, link_images, locate
+from filmroom.operators.links import LINKED, ArchiveLayout, Derive, Images, attach_images, locate
 from filmroom.operators.sampling import SplitRule, exact_split
+from filmroom.plans.ranges import link_in_ranges
 from filmroom.sources.run_folder import RunFolder
 
 
@@ -50,16 +52,17 @@ def store_samples(run: RunFolder, link: Callable[[], DataFrame], strict: bool) -
     return linked.where(LINKED)
 
 
+def image_samples(run: RunFolder, listings: DataFrame, archive: Archive, derive: Derive) -> DataFrame:
+    """:func:`store_samples` with what ``derive`` makes of each row's image. A long pass is committed range by range."""
+    return store_samples(run, lambda: link_in_ranges(run, listings, archive.images, derive), archive.strict)
+
+
 def feature_samples(
     run: RunFolder, manifest: DataFrame, targets: Sequence[Target], archive: Archive, backbone: ImageNetwork
 ) -> DataFrame:
     """The targets' samples with their images' ``features``. The frozen network runs once, not once an epoch."""
     listings = locate(labelled_for(manifest, targets), archive.layout.labels).drop("path")
-    return store_samples(
-        run,
-        lambda: link_images(listings, archive.images, lambda listed: extract_features(listed, backbone)),
-        archive.strict,
-    )
+    return image_samples(run, listings, archive, partial(extract_features, backbone=backbone))
 
 
 def augment_samples(
@@ -74,11 +77,7 @@ def augment_samples(
     run = RunFolder(manifest.sparkSession, output).claim(condition=condition, layout=archive.layout, size=size)
     labelled = labelled_for(manifest, [Target(condition)]).selectExpr("row_no", "path", f"{condition} AS y")
     listings = locate(labelled, archive.layout.labels).drop("path")
-    summarised = store_samples(
-        run,
-        lambda: link_images(listings, archive.images, lambda listed: image_ops.summarise_views(listed, size)),
-        archive.strict,
-    )
+    summarised = image_samples(run, listings, archive, lambda listed: image_ops.summarise_views(listed, size))
     samples = exact_split(summarised.drop("status"), rule)
     with_images = attach_images(samples.select("row_no", "archive_path", "y", "split"), archive.images, "drop")
     return AugmentedSamples(image_ops.augment(with_images, size), image_ops.view_rows(samples))

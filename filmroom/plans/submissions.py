@@ -16,9 +16,9 @@ from filmroom.models.heads import FEATURE_WIDTH, Linear, linear_head, stack_head
 from filmroom.operators import scores as score_ops
 from filmroom.operators.inference import score_head, score_images
 from filmroom.operators.labels import label_mean
-from filmroom.operators.links import LINKED, attach_vectors, link_results, locate
+from filmroom.operators.links import LINKED, attach_vectors, locate
 from filmroom.operators.snapshots import best_snapshot_per_condition, sound_snapshots
-from filmroom.plans.ranges import derive_in_ranges
+from filmroom.plans.ranges import link_in_ranges
 from filmroom.plans.samples import Archive, report_unlinked
 from filmroom.session import materialise
 from filmroom.sources.keyed_table import KeyedTable
@@ -180,8 +180,7 @@ def _score_ids(
     run: RunFolder, ids: DataFrame, archive: Archive, network: ImageNetwork, exact: bool = False
 ) -> DataFrame:
     listings = locate(ids.select("row_no", "id", "path"), archive.layout.ids).drop("path")
-    scored = derive_in_ranges(run, archive.images, lambda listed: score_images(listed, network), listings, exact)
-    return link_results(listings, scored)
+    return link_in_ranges(run, listings, archive.images, lambda listed: score_images(listed, network), exact)
 
 
 def _submit(

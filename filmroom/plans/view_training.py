@@ -10,11 +10,11 @@ from filmroom.models.base import ImageNetwork
 from filmroom.operators.images import VARIANTS, stack_views
 from filmroom.operators.inference import extract_view_features
 from filmroom.operators.linear_fit import Descent, Epoch, fit_heads
-from filmroom.operators.links import link_images, locate
+from filmroom.operators.links import locate
 from filmroom.operators.moments import VALIDATION, Moments, group_moments, with_groups
 from filmroom.operators.sampling import TRAIN, VAL, SplitRule, exact_split
 from filmroom.plans.linear_training import model_store
-from filmroom.plans.samples import Archive, labelled_for, store_samples
+from filmroom.plans.samples import Archive, image_samples, labelled_for
 from filmroom.session import small_frame
 from filmroom.sources.run_folder import RunFolder
 
@@ -42,11 +42,7 @@ def train_on_views(
         target=target, layout=archive.layout, backbone=backbone.fingerprint, descent=descent, rule=rule
     )
     listings = locate(labelled_for(manifest, [target]), archive.layout.labels).drop("path")
-    samples = store_samples(
-        run,
-        lambda: link_images(listings, archive.images, lambda listed: extract_view_features(listed, backbone)),
-        archive.strict,
-    )
+    samples = image_samples(run, listings, archive, lambda listed: extract_view_features(listed, backbone))
     views = stack_views(exact_split(samples, rule), "features")
     (fit,) = fit_heads(views.where(f"split = '{TRAIN}'"), [target], descent, rule.seed, width)
     moments = _moments_by_view(views, target, width)
