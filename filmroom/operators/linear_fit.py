@@ -150,12 +150,13 @@ def fit_heads(
     seed: int = 42,
     width: int = FEATURE_WIDTH,
 ) -> list[Fit]:
-    """Fit an independent head for each target on all its samples."""
-    fits = []
-    for target, batches in zip(targets, batch_moments(samples, targets, descent, seed, width)):
+    """Fit an independent head for each target on all its samples. Only one wide head's batches are held at a time."""
+
+    def fit(target: Target, batches: list[Moments]) -> Fit:
         epochs = list(descend(batches, Epoch.initial(target, width), descent))
-        fits.append(Fit(target, Moments.total(batches, target, width), epochs))
-    return fits
+        return Fit(target, Moments.total(batches, target, width), epochs)
+
+    return list(map(fit, targets, batch_moments(samples, targets, descent, seed, width)))
 
 
 def fit_with_validation(
@@ -172,7 +173,7 @@ def fit_with_validation(
     grouped = _assign_groups(samples, targets, descent, rule)
     starts = [Epoch.initial(target, width) for target in targets]
     batches = group_moments(grouped, targets, descent.batches, width)
-    descents = [list(descend(own, start, descent)) for own, start in zip(batches, starts)]
+    descents = list(map(lambda own, start: list(descend(own, start, descent)), batches, starts))
     phases = _measure(grouped, targets, descents, width)
     return [
         ValidatedFit(target, start, epochs, train, val)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import weakref
 from itertools import batched
 
 import numpy as np
@@ -84,6 +85,21 @@ def test_a_wide_head_is_summed_in_tiles_that_fit_a_task(spark, monkeypatch, widt
     assert np.allclose(fit.epochs[-1].parameters, np.column_stack([weights, bias]), 0, 1e-14)
 
 
+@pytest.mark.parametrize("fit", [linear_fit.fit_heads, linear_fit.fit_with_validation])
+def test_the_batches_of_one_wide_head_are_freed_before_the_next_is_summed(spark, monkeypatch, fit):
+    def watched(*arguments):
+        held.append(len(alive))
+        alive.update((batches := in_tiles(*arguments)).values())
+        return batches
+
+    held, alive, in_tiles = [], weakref.WeakSet(), moments._in_tiles
+    monkeypatch.setattr(moments, "TASK_TOTALS_BYTES", 64)
+    monkeypatch.setattr(moments, "_in_tiles", watched)
+    samples = spark.range(40).selectExpr("id AS row_no", "array(1D) AS features", *(f"1D AS {c}" for c in CONDITIONS))
+    fit(samples, [PNEUMONIA, Target("fracture")], Descent(1, batches=2), width=1)
+    assert held == [0, 0]
+
+
 def test_a_last_batch_of_one_row_does_not_bias_the_fit(spark):
     outlier = max(range(129), key=brute_force.digest)
     labels = (f"double(id = {outlier}) AS {condition}" for condition in CONDITIONS)
