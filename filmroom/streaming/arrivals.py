@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from filmroom.sources.keyed_table import AppendedTable
+from filmroom.sources.keyed_table import BATCH, AppendedTable
 
 _WORD_BITS, _RANGE_BITS = 6, 12
 
@@ -16,6 +16,9 @@ class Ledger:
     An entry has the bitmap of the numbers that were new, as its non-empty 64-bit words, and the ``sums`` of their
     rows, each given as SQL. Both are committed together, so a delivery that is replayed after a stop finds its rows
     seen and adds nothing. A huge group is spread over tasks by its words. Null equals null.
+
+    The ledger remembers the span of the first ``by`` column in each of its batches. A delivery opens only the batches
+    that its own span meets, so runs that ended long ago cost it no reading.
     """
 
     def __init__(
@@ -23,6 +26,8 @@ class Ledger:
     ) -> None:
         self._table = AppendedTable(spark, folder)
         self._by, self._number, self._sums = list(by), number, sums
+        self._span = F.min(by[0]).alias("least"), F.max(by[0]).alias("most"), F.bool_or(F.isnull(by[0])).alias("null")
+        self._spans: dict[str, Row | None] = {}
 
     def enter(self, rows: DataFrame) -> DataFrame:
         """Record the rows that have not been seen, and return the sums so far of all groups in ``rows``."""
@@ -34,22 +39,34 @@ class Ledger:
             f"shiftleft(1L, int(coalesce({number}, 0) & {(1 << _WORD_BITS) - 1})) AS bit",
             *(f"{sql} AS {name}" for name, sql in self._sums.items()),
         )
-        # Bounds reach the scan, which can then skip the entries of groups that ended long ago.
-        least, most = rows.select(F.min(by[0]), F.max(by[0])).first()
-        near = F.col(by[0]).between(least, most) | F.col(by[0]).isNull()
+        span = rows.select(*self._span).first()
+        near = F.col(by[0]).between(span.least, span.most) | F.col(by[0]).isNull()
         groups = rows.select(F.struct(*by).alias("touched")).distinct()
 
-        def entries() -> DataFrame:
-            recorded = self._table.scan(self._table.batches()).where(near)
-            return recorded.join(groups, F.struct(*by) == F.col("touched"), "left_semi")
+        def entries(batches: list[str]) -> DataFrame:
+            return self._table.scan(batches).where(near).join(groups, F.struct(*by) == F.col("touched"), "left_semi")
 
-        if self._table.batches():
+        if earlier := self._batches_meeting(span):
             place = F.struct(*by, "range", "word")
-            words = entries().select(*by, "range", F.inline("words"))
+            words = entries(earlier).select(*by, "range", F.inline("words"))
             seen = words.groupBy(place.alias("place")).agg(F.bit_or("bits").alias("seen"))
             placed = placed.join(seen, place == F.col("place"), "left").where("coalesce(seen, 0) & bit = 0")
         totals = [F.sum(name).alias(name) for name in self._sums]
         words = placed.groupBy(*by, "range", "word").agg(F.bit_or("bit").alias("bits"), *totals)
         bitmap = F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")
         self._table.append(words.groupBy(*by, "range").agg(bitmap, *totals))
-        return entries().groupBy(*by).agg(*totals)
+        self._spans[added := self._table.batches()[-1]] = span
+        return entries([*earlier, added]).groupBy(*by).agg(*totals)
+
+    def _batches_meeting(self, span: Row) -> list[str]:
+        """After a restart, the spans of the stored batches are first read back. An empty batch has none."""
+        if unknown := [batch for batch in self._table.batches() if batch not in self._spans]:
+            found = {row[BATCH]: row for row in self._table.scan(unknown).groupBy(BATCH).agg(*self._span).collect()}
+            self._spans |= {batch: found.get(int(batch.rpartition("=")[2])) for batch in unknown}
+        return [batch for batch, own in self._spans.items() if own and _meet(own, span)]
+
+
+def _meet(one: Row, other: Row) -> bool:
+    if one.null and other.null:
+        return True
+    return None not in (one.least, other.least) and one.least <= other.most and other.least <= one.most

@@ -63,6 +63,20 @@ def test_each_numbered_row_counts_once_and_the_state_stays_small(spark, tmp_path
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(dense) // 8
 
 
+def test_a_delivery_opens_only_the_batches_that_may_hold_its_runs(spark, tmp_path):
+    def enter(ledger, *rows):
+        sums = ledger.enter(small_frame(spark, rows, "run_id bigint, sample_no bigint"))
+        return dict(rows_of(sums)), {int(re.search(r"batch_number=(\d+)", file)[1]) for file in sums.inputFiles()}
+
+    running, restarted = (Ledger(spark, str(tmp_path), ["run_id"], "sample_no", {"n": "1"}) for _ in range(2))
+    assert enter(running, (1, 0), (None, 0)) == ({1: 1, None: 1}, {1})
+    assert enter(running)[0] == {}
+    assert enter(running, (2, 0)) == ({2: 1}, {3})
+    assert enter(running, (2, 0), (2, 1)) == ({2: 2}, {3, 4})
+    assert enter(restarted, (1, 0), (1, 5)) == ({1: 2}, {1, 5})
+    assert enter(restarted, (None, 0), (None, 1)) == ({None: 2}, {1, 6})
+
+
 def test_live_epoch_metrics_need_no_python_and_no_safety_check_turned_off(spark, awkward, tmp_path, monkeypatch):
     def watched(table, rows):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
