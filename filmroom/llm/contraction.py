@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmroom.session import stored
+from filmroom.session import Scratch
 
 # Of two neighbours, only one can have the lower draw, so no spliced node touches another.
 _FATE = """CASE WHEN leaf THEN 'raked'
@@ -27,28 +27,28 @@ def subtree_totals(forest: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     ``values``. It must hold no cycle. A subtree includes its top. Children reach their parent as sums that are
     merged on the map side, so any number of them may share one.
     """
-    sums = ["n_leaves", *values]
-    return _expand(contract(forest, values), sums)
+    scratch = Scratch("contraction")
+    return _expand(contract(forest, scratch, values), scratch, ["n_leaves", *values])
 
 
-def contract(forest: DataFrame, values: Sequence[str] = ()) -> list[DataFrame]:
+def contract(forest: DataFrame, scratch: Scratch, values: Sequence[str] = ()) -> list[DataFrame]:
     """The stored table of each round: the nodes that entered it, with what they have gathered and their ``fate``."""
     sums = ["n_leaves", *values]
     # The exclusive or of a node's children is its child once it has only one.
-    below = forest.groupBy(F.col("parent").alias("above")).agg(F.expr("count(*) AS n"), F.expr("bit_xor(node) AS ids"))
-    live = forest.join(below.withColumnRenamed("above", "node"), "node", "left").selectExpr(
+    below = forest.groupBy("parent").agg(F.count("*"), F.bit_xor("node")).toDF("node", "degree", "child")
+    live = forest.select("node", "parent", *values).join(below, "node", "left").selectExpr(
         "node",
         "parent",
         "0 AS round",
-        "coalesce(n, 0) AS n_children",
-        "coalesce(n, 0) AS degree",
-        "coalesce(ids, 0) AS child",
-        "bigint(n IS NULL) AS n_leaves",
+        "coalesce(degree, 0) AS n_children",
+        "coalesce(degree, 0) AS degree",
+        "coalesce(child, 0) AS child",
+        "bigint(degree IS NULL) AS n_leaves",
         *values,
     )
-    rounds = [stored(_rake(live, sums), "contraction")]
+    rounds = [scratch.store(_rake(live, sums))]
     while not rounds[-1].where("fate = 'stays'").isEmpty():
-        rounds.append(stored(_rake(_compress(rounds[-1], sums), sums), "contraction"))
+        rounds.append(scratch.store(_rake(_compress(rounds[-1], sums), sums)))
     return rounds
 
 
@@ -79,8 +79,11 @@ def _deliver(nodes: DataFrame, notes: DataFrame, links: list[str]) -> DataFrame:
     return nodes.join(merged, "node", "left").withColumns(changed).drop("note")
 
 
-def _expand(rounds: list[DataFrame], sums: list[str]) -> DataFrame:
-    """A raked node had gathered its whole subtree. A spliced one lacks just the total of the child that it had."""
+def _expand(rounds: list[DataFrame], scratch: Scratch, sums: list[str]) -> DataFrame:
+    """A raked node had gathered its whole subtree. A spliced one lacks just the total of the child that it had.
+
+    The totals so far replace each round's table as it is undone, so no plan grows with the number of rounds.
+    """
     columns = ["node", "n_children", *sums]
     completed = ", ".join(["above.node", "above.n_children", *(f"above.{name} + {name} AS {name}" for name in sums)])
     both = f"inline(array(struct({', '.join(columns)}), struct({completed})))"
@@ -88,5 +91,6 @@ def _expand(rounds: list[DataFrame], sums: list[str]) -> DataFrame:
     for settled in reversed(rounds[:-1]):
         spliced = settled.where("fate = 'spliced'").select(F.struct(*columns), "child").toDF("above", "node")
         restored = known.join(spliced, "node", "left").selectExpr(both).where("node IS NOT NULL")
-        known = restored.union(settled.where("fate = 'raked'").select(*columns))
+        raked = settled.where("fate = 'raked'").select(*columns)
+        known = scratch.store(restored.union(raked), replacing=[known, settled])
     return known
