@@ -11,8 +11,7 @@ import pyarrow.parquet as pq
 from filmroom.llm import prefix_trie, queries
 from filmroom.llm.contraction import contract, subtree_totals
 from filmroom.llm.prefix_trie import build_trie
-from filmroom.session import Scratch, shared_folder
-from filmroom.sources import folders
+from filmroom.session import Scratch
 from tests.llm.brute_force import bag, trie_nodes
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -32,10 +31,10 @@ def test_every_subtree_of_a_forest_gets_its_totals(frame, no_broadcasts):
     assert bag(subtree_totals(forest, ["value"])) == bag(expected)
 
 
-def test_only_the_totals_and_the_last_round_stay_in_the_shared_folder(spark):
-    before = folders.child_names(spark, shared_folder(spark))
+def test_only_the_totals_and_the_last_round_stay_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("filmroom.session.shared_folder", lambda _: str(tmp_path))
     totals = subtree_totals(spark.range(6).selectExpr("id AS node", "nullif(id, 0) - 1 AS parent", "1L AS n"), ["n"])
-    assert len(folders.child_names(spark, shared_folder(spark))) == len(before) + 2
+    assert len(list(tmp_path.iterdir())) == 2
     assert bag(totals.select("node", "n")) == bag([(node, 6 - node) for node in range(6)])
 
 
