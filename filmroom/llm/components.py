@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmroom.operators.joins import lookup
-from filmroom.session import stored
+from filmroom.session import Scratch
 
 EDGES_PER_TASK = 1_000_000
 
@@ -18,15 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Tasks first contract bounded shares of the edges. Then, until only stars remain, every node adopts its
     smallest neighbour as parent and every edge moves up to the parents of its ends, which halves the paths.
+    Each stored table of edges replaces the one before it.
     """
-    edges = stored(edges.selectExpr("greatest(left, right) AS node", "least(left, right) AS root"), "edges")
+    scratch = Scratch("edges")
+    edges = scratch.store(edges.selectExpr("greatest(left, right) AS node", "least(left, right) AS root"))
     shares = edges.repartition(edges.count() // EDGES_PER_TASK + 1, "node", "root")
-    edges = stored(shares.mapInArrow(_contract, "node bigint, root bigint").distinct(), "edges")
+    edges = latest = scratch.store(shares.mapInArrow(_contract, "node bigint, root bigint").distinct(), [edges])
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         raised = lookup(edges, parents, "node", ["root"], "inner")
         raised = lookup(raised, parents.toDF("root", "above"), "root", ["node"])
-        raised = stored(raised.withColumn("above", F.coalesce("above", "root")), "edges")
+        raised = latest = scratch.store(raised.withColumn("above", F.coalesce("above", "root")), [latest])
         if raised.where("parent != root OR above != root").isEmpty():
             return raised.select("node", "root")
         moved = raised.select(

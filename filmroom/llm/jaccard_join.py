@@ -19,7 +19,7 @@ from filmroom.llm.blocks import TextBlocks
 from filmroom.llm.components import connected_components
 from filmroom.llm.frames import digest, whole_text
 from filmroom.operators.joins import KeyFilter, attach, lookup
-from filmroom.session import stored
+from filmroom.session import Scratch, stored
 
 # A shingle's texts are compared in tiles of about this many on each side, so that no task gets a crowded one whole.
 TILE_TEXTS = 512
@@ -109,7 +109,9 @@ def _prefix_entries(profiles: DataFrame) -> DataFrame:
 
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     corpus, profiles, least = _profile(docs, width, threshold)
-    texts = profiles.select("node", "digest", "doc_id", "size").join(_link(profiles, least), "node", "left")
+    with Scratch("prefix-join") as scratch:
+        roots = _link(profiles, least, scratch)
+    texts = profiles.select("node", "digest", "doc_id", "size").join(roots, "node", "left")
     texts = stored(texts.withColumn("root", F.coalesce("root", "node")), "text-groups")
     names = texts.groupBy("root").agg(F.min("doc_id").alias("first_id"))
     named = lookup(texts.drop("doc_id"), names, "root", ["node"], "inner")
@@ -119,19 +121,19 @@ def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
-def _link(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(node, root)`` for each text that is connected to an earlier one."""
+def _link(profiles: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """``(node, root)`` for each text that is connected to an earlier one. The result does not read ``scratch``."""
     entries, judged, before = _prefix_entries(profiles), None, None
-    lists = stored(_open_lists(entries), "prefix-lists")
+    lists = scratch.store(_open_lists(entries))
     while True:
-        entries = lookup(entries, lists.select("shingle", "pivot", "pivot_root"), "shingle", ["node"], "inner")
-        meetings = entries.where("root != pivot_root").select(F.struct(*_ENTRY).alias("x"), F.col("pivot").alias("y"))
+        pivoted = lookup(entries, lists.select("shingle", "pivot", "pivot_root"), "shingle", ["node"], "inner")
+        meetings = pivoted.where("root != pivot_root").select(F.struct(*_ENTRY).alias("x"), F.col("pivot").alias("y"))
         judged = _verify(meetings.where(_may_link(threshold)), profiles, threshold, judged)
         roots = connected_components(judged.where("linked"))
 
-        entries = entries.where("node != pivot.node").select("shingle", *_ENTRY).join(roots, "node", "left")
-        entries = stored(entries.withColumn("root", F.coalesce("root", "node")), "prefix-entries")
-        lists = stored(_open_lists(entries), "prefix-lists")
+        others = pivoted.where("node != pivot.node").select("shingle", *_ENTRY).join(roots, "node", "left")
+        entries = scratch.store(others.withColumn("root", F.coalesce("root", "node")), replacing=[entries, lists])
+        lists = scratch.store(_open_lists(entries))
         to_come, listed = lists.selectExpr("sum(double(texts) * (texts - major.texts))", "sum(texts)").first()
         if not listed:
             return roots
@@ -192,13 +194,18 @@ def _verify(meetings: DataFrame, profiles: DataFrame, threshold: Fraction, judge
     pairs = meetings.selectExpr("least(x.node, y.node) AS left", "greatest(x.node, y.node) AS right").distinct()
     if judged is not None:
         pairs = pairs.join(judged, ["left", "right"], "left_anti")
-    pairs = candidates = stored(pairs, "candidate-pairs")
-    sets = profiles.where("size(shared) > 0").select("node", "size", "shared")
+    with Scratch("candidate-pairs") as scratch:
+        verdicts = stored(_measure(scratch.store(pairs), profiles, threshold), "verified-pairs")
+    return verdicts if judged is None else judged.union(verdicts)
+
+
+def _measure(candidates: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The exact ``similarity`` of each pair, and whether it is ``linked``."""
+    pairs, sets = candidates, profiles.where("size(shared) > 0").select("node", "size", "shared")
     for end, other in (("left", "right"), ("right", "left")):
         needed = KeyFilter(candidates.select(end)).maybe_in(sets, ["node"])
         pairs = lookup(pairs, needed.toDF(end, f"{end}_size", f"{end}_set"), end, [other], "inner")
     common = "bigint(size(array_intersect(left_set, right_set))) AS common"
     measured = pairs.selectExpr("*", common).withColumn("either", F.expr("left_size + right_size - common"))
     linked = f"{threshold.denominator} * common >= {threshold.numerator} * either AS linked"
-    verdicts = stored(measured.selectExpr("left", "right", "common / either AS similarity", linked), "verified-pairs")
-    return verdicts if judged is None else judged.union(verdicts)
+    return measured.selectExpr("left", "right", "common / either AS similarity", linked)
