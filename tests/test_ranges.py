@@ -126,3 +126,18 @@ def test_a_feature_table_survives_a_stop_and_then_scores_only_changes(
     touched = F.expr("if(path LIKE '%7.png', timestamp_ntz '2024-01-01', NULL)")
     assert_same_rows(update(table.withColumn("modified_at", touched), "second"), expected)
     assert seen.value == len(SHADES) + 6
+
+
+@pytest.mark.parametrize("light", [True, False])
+def test_a_range_inside_one_file_is_shared_by_all_cores_if_its_images_are_light(spark, tmp_path, monkeypatch, light):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ranges, "IMAGES_PER_CORE", 25)
+    if not light:
+        monkeypatch.setattr(ranges, "source_bytes", lambda _: 1 << 40)
+    rows = [(f"/archive/{number}.png", None, None, 1, 1, 1, b"\0") for number in range(50 * cores)]
+    small_frame(spark, rows, SCHEMAS["xray_images"]).write.parquet(f"{tmp_path}/table")
+    run, images = RunFolder(spark, f"{tmp_path}/run"), spark.read.parquet(f"{tmp_path}/table")
+    derived = ranges.derive_in_ranges(run, images, lambda own: own.selectExpr("path", "spark_partition_id() AS task"))
+    assert_same_rows(derived.select("path"), [row[:1] for row in rows])
+    for name in ("ranges/0", "ranges/1"):
+        assert len({row.task for row in run.read(name).collect()}) == (cores if light else 1)
