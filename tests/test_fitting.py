@@ -356,3 +356,45 @@ def test_the_saved_tuned_dense_head_has_the_last_reported_loss(spark, awkward, a
     x, y = brute_force.matrices(brute.samples("pneumonia", brute.vectors))
     errors = brute_force.dense(store.load("tuned", DenseTanh()).tensors, x) - y
     assert last.loss == pytest.approx((errors**2).mean())
+
+
+def test_the_gradients_of_large_batches_stay_on_the_executors(spark, monkeypatch):
+    def watched(partials):
+        sums = fetch(partials)
+        fetched.extend(map(len, sums.values()))
+        return sums
+
+    fetched, fetch = [], reduction._fetch
+    monkeypatch.setattr(reduction, "_fetch", watched)
+    features = "transform(sequence(1, 32), k -> cos(id * k)) AS features"
+    samples, head = spark.range(9000).selectExpr("id AS row_no", "'train' AS split", "sin(id) y", features), DenseTanh()
+    first, last = fit_network(samples, head, FitState.start(Model(head, head.initial(0))), Adam(1, batch_size=3000))
+    assert (first.n_train, last.n_train, last.state.steps) == (9000, 9000, 3)
+    assert max(fetched) == 3
+
+
+@pytest.mark.parametrize(("batch_size", "chain_steps", "fan_in"), [(None, 64, 32), (16, 64, 32), (16, 3, 2)])
+def test_chains_take_the_same_steps_as_jobs_even_if_tasks_fail(spark, monkeypatch, batch_size, chain_steps, fan_in):
+    class Unreliable(DenseTanh):
+        def gradient(self, *arguments):
+            if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+                raise OSError("this task is lost")
+            return super().gradient(*arguments)
+
+    def fit(head) -> list[tuple]:
+        start = FitState.start(Model(head, head.initial(0)))
+        return [
+            (at.state.steps, at.n_train, at.n_val, at.train_loss, at.val_loss, at.val_acc, at.state.pack())
+            for at in fit_network(samples, head, start, Adam(2, batch_size=batch_size))
+        ]
+
+    # The last batch of 16 has one sample, so most tasks have no share of it.
+    columns = "id AS row_no", "if(id < 49, 'train', 'val') AS split", "sin(id) AS y", "array(cos(id)) AS features"
+    samples = spark.range(80).selectExpr(*columns)
+    monkeypatch.setattr(network_fit, "SMALL_STEP", 0)
+    monkeypatch.setattr(network_fit, "PARTITION_BYTES", 700)
+    in_jobs = fit(DenseTanh(1, (3, 2)))
+    monkeypatch.setattr(network_fit, "EPOCH_GRADIENT_BYTES", 0)
+    monkeypatch.setattr(network_fit, "CHAIN_STEPS", chain_steps)
+    monkeypatch.setattr(reduction, "_FAN_IN", fan_in)
+    assert_same_rows(fit(Unreliable(1, (3, 2))), in_jobs, 1e-12)
