@@ -398,3 +398,18 @@ def test_chains_take_the_same_steps_as_jobs_even_if_tasks_fail(spark, monkeypatc
     monkeypatch.setattr(network_fit, "CHAIN_STEPS", chain_steps)
     monkeypatch.setattr(reduction, "_FAN_IN", fan_in)
     assert_same_rows(fit(Unreliable(1, (3, 2))), in_jobs, 1e-12)
+
+
+def test_a_checkpoint_of_chained_steps_reproduces_its_validation_loss(spark, tmp_path, monkeypatch):
+    stepped_on_the_driver, step = [], Adam.step
+    monkeypatch.setattr(Adam, "step", lambda *arguments: stepped_on_the_driver.append(1) or step(*arguments))
+    monkeypatch.setattr(network_fit, "EPOCH_GRADIENT_BYTES", 0)
+    labels = (f"sin(id) AS {condition}" for condition in CONDITIONS)
+    manifest = spark.range(50).selectExpr("id AS row_no", "string(id) AS path", *labels)
+    vectors, head = manifest.selectExpr("path", "array(cos(row_no)) AS features"), DenseTanh(1, (3, 2))
+    network_training.train_dense(manifest, vectors, "pneumonia", str(tmp_path), head, Adam(2))
+    run = network_training.CheckpointedRun(RunFolder(spark, str(tmp_path)), head)
+    best = run.load()
+    errors = [row.pneumonia - math.sin(row.row_no) for row in run.validation_scores(best.model, "pneumonia").collect()]
+    assert len(errors) == 5 and np.mean(np.square(errors)) == pytest.approx(best.val_loss, rel=1e-12)
+    assert not stepped_on_the_driver
