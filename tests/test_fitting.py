@@ -17,7 +17,7 @@ from filmroom.models.heads import DenseTanh, Linear
 from filmroom.operators import linear_fit, moments, network_fit, reduction
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.network_fit import fit_network
-from filmroom.operators.optimisers import Adam, FitState, flatten
+from filmroom.operators.optimisers import Adam, FitState, Momentum, flatten
 from filmroom.plans import linear_training, network_training, submissions
 from filmroom.plans.fine_tuning import fine_tune
 from filmroom.plans.journal import Attempt, record_epochs
@@ -413,3 +413,17 @@ def test_a_checkpoint_of_chained_steps_reproduces_its_validation_loss(spark, tmp
     errors = [row.pneumonia - math.sin(row.row_no) for row in run.validation_scores(best.model, "pneumonia").collect()]
     assert len(errors) == 5 and np.mean(np.square(errors)) == pytest.approx(best.val_loss, rel=1e-12)
     assert not stepped_on_the_driver
+
+
+def test_legs_of_fixed_batches_are_stored_once_for_all_epochs(spark, monkeypatch):
+    def fit() -> list[tuple]:
+        epochs = fit_network(samples, head, FitState.start(Model(head, head.initial(0))), Momentum(Descent(epochs=3)))
+        return [(at.state.steps, at.n_train, at.n_val, at.train_loss, at.val_loss, at.state.pack()) for at in epochs]
+
+    columns = "id AS row_no", "if(id < 70, 'train', 'val') AS split", "sin(id) AS y", "array(cos(id)) AS features"
+    samples, head = spark.range(80).selectExpr(*columns), DenseTanh(1, (3, 2))
+    in_one_leg, writes, store = fit(), [], network_fit.stored_in_parts
+    monkeypatch.setattr(network_fit, "LEG_BYTES", 1000)
+    monkeypatch.setattr(network_fit, "stored_in_parts", lambda rows, part: writes.append(part) or store(rows, part))
+    assert_same_rows(fit(), in_one_leg, 1e-12)
+    assert len(writes) == 1
