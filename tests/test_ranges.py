@@ -8,6 +8,7 @@ from filmroom.conditions import CONDITIONS, Target
 from filmroom.errors import StoreError
 from filmroom.models.base import ImageNetwork
 from filmroom.models.heads import linear_head
+from filmroom.operators import joins
 from filmroom.operators.links import ArchiveLayout
 from filmroom.plans import ranges
 from filmroom.plans.archive import bucket_archive, score_archive, update_features
@@ -23,6 +24,10 @@ from filmroom.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, encode_png, rows_of
 
 SHADES = range(60)
+# Each takes a manifest, an archive, a network with one output and an output folder.
+LISTED_JOBS = {
+    "train_and_submit": lambda rows, *rest: train_and_submit(rows, rows.selectExpr("*", "'a' id_list", "1 id"), *rest),
+}
 
 
 @pytest.fixture
@@ -141,3 +146,16 @@ def test_a_range_inside_one_file_is_shared_by_all_cores_if_its_images_are_light(
     assert_same_rows(derived.select("path"), [row[:1] for row in rows])
     for name in ("ranges/0", "ranges/1"):
         assert len({row.task for row in run.read(name).collect()}) == (cores if light else 1)
+
+
+@pytest.mark.parametrize("name", LISTED_JOBS)
+def test_a_listed_path_is_broadcast_for_its_own_range_only(spark, table, counted, tmp_path, monkeypatch, name):
+    filtered, build = [], joins.KeyFilter
+    monkeypatch.setattr(joins, "KeyFilter", lambda keys: filtered.append(rows_of(keys)) or build(keys))
+    labels = (f"double(id % 3 - 1) AS {condition}" for condition in CONDITIONS)
+    manifest = spark.range(40).selectExpr("id AS row_no", "concat(id % 30, '.png') AS path", *labels)
+    moved = table.withColumn("path", F.expr("replace(path, '/archive', '/archive/train')"))
+    network = counted[0].then(linear_head(np.full((1, 1), 0.01), np.zeros(1)))
+    LISTED_JOBS[name](manifest, Archive(moved), network, f"{tmp_path}/run")
+    assert len(filtered) == 2 and counted[1].value == 30
+    assert_same_rows(filtered[0] + filtered[1], [(f"/archive/train/{shade}.png",) for shade in range(30)])
