@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filmroom.conditions import CONDITIONS, Target
 from filmroom.errors import StoreError
 from filmroom.models.base import ImageNetwork
-from filmroom.models.heads import linear_head
+from filmroom.models.heads import linear_head, stack_heads
 from filmroom.operators import joins
 from filmroom.operators.links import ArchiveLayout
 from filmroom.plans import ranges
@@ -24,9 +24,11 @@ from filmroom.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, encode_png, rows_of
 
 SHADES = range(60)
+HEADS = dict.fromkeys(CONDITIONS, linear_head(np.ones((1, 1)), np.zeros(1)))
 # Each takes a manifest, an archive, a network with one output and an output folder.
 LISTED_JOBS = {
     "train_and_submit": lambda rows, *rest: train_and_submit(rows, rows.selectExpr("*", "'a' id_list", "1 id"), *rest),
+    "compare_models": lambda *given: compare_models(*given[:3], {"all": stack_heads([*HEADS.values()])}, given[3]),
 }
 
 
