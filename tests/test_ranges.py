@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmroom.conditions import CONDITIONS, Target
+from filmroom.conditions import ALL, CONDITIONS, Target
 from filmroom.errors import StoreError
 from filmroom.models.base import ImageNetwork
 from filmroom.models.heads import linear_head, stack_heads
@@ -29,6 +29,7 @@ HEADS = dict.fromkeys(CONDITIONS, linear_head(np.ones((1, 1)), np.zeros(1)))
 LISTED_JOBS = {
     "train_and_submit": lambda rows, *rest: train_and_submit(rows, rows.selectExpr("*", "'a' id_list", "1 id"), *rest),
     "compare_models": lambda *given: compare_models(*given[:3], {"all": stack_heads([*HEADS.values()])}, given[3]),
+    "train_all_conditions": lambda *given: train_heads(*given[:3], [Target(ALL)], given[3]),
 }
 
 
