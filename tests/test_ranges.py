@@ -14,6 +14,7 @@ from filmroom.plans import ranges
 from filmroom.plans.archive import bucket_archive, score_archive, update_features
 from filmroom.plans.end_to_end import train_and_submit
 from filmroom.plans.evaluation import compare_models, evaluate_classifiers
+from filmroom.plans.fresh_batches import train_on_fresh_batches
 from filmroom.plans.linear_training import train_heads
 from filmroom.plans.samples import Archive
 from filmroom.plans.submissions import make_submission
@@ -31,6 +32,7 @@ LISTED_JOBS = {
     "compare_models": lambda *given: compare_models(*given[:3], {"all": stack_heads([*HEADS.values()])}, given[3]),
     "train_all_conditions": lambda *given: train_heads(*given[:3], [Target(ALL)], given[3]),
     "evaluate_classifiers": lambda *given: evaluate_classifiers(*given[:3], HEADS, given[3]),
+    "train_on_fresh_batches": lambda *given: train_on_fresh_batches(*given[:3], "fracture", given[3]),
 }
 
 
