@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmroom.conditions import ALL, CONDITIONS, Target
+from filmroom.conditions import ALL, CONDITIONS, EACH_CONDITION, Target
 from filmroom.errors import StoreError
 from filmroom.models.base import ImageNetwork
 from filmroom.models.heads import linear_head, stack_heads
@@ -33,6 +33,7 @@ LISTED_JOBS = {
     "train_all_conditions": lambda *given: train_heads(*given[:3], [Target(ALL)], given[3]),
     "evaluate_classifiers": lambda *given: evaluate_classifiers(*given[:3], HEADS, given[3]),
     "train_on_fresh_batches": lambda *given: train_on_fresh_batches(*given[:3], "fracture", given[3]),
+    "train_each_condition": lambda *given: train_heads(*given[:3], EACH_CONDITION, given[3]),
 }
 
 
