@@ -3,10 +3,14 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+import pytest
+
 from filmroom.conditions import CONDITIONS
 from filmroom.models.heads import DenseTanh
 from filmroom.operators import network_fit
+from filmroom.operators.links import usability
 from filmroom.operators.optimisers import Adam
+from filmroom.plans import ranges
 from filmroom.plans.journal import Attempt
 from filmroom.plans.network_training import CheckpointedRun, train_dense
 from filmroom.sources.run_folder import RunFolder
@@ -46,3 +50,25 @@ def test_a_chained_fit_saves_checkpoints_and_continues_without_fetching_its_stat
     assert sent_to_driver(spark, lambda: train("chains")) < 2 * one_state
     assert_same_rows(train("chains"), in_jobs, 1e-12)
     assert_same_rows(saved("chains"), saved("jobs"), 1e-12)
+
+
+@pytest.fixture
+def long_list(spark, tmp_path, monkeypatch, settings):
+    """A list of 40,000 out of 50,000 one-pixel images, with repeated, absent and null paths, and ranges of 20,000."""
+    monkeypatch.setattr(ranges, "IMAGES_PER_CORE", 20_000 // spark.sparkContext.defaultParallelism)
+    # The sample by which Spark sorts does not grow with the list, and would hide what does.
+    settings("spark.sql.execution.rangeExchange.sampleSizePerPartition", "10")
+    image = "1 AS height", "1 AS width", "1 AS channels", "X'07' AS pixel_bytes"
+    spark.range(50_000).selectExpr("md5(string(id)) AS path", *image).write.parquet(f"{tmp_path}/images")
+    path = "CASE id WHEN 41000 THEN NULL WHEN 41001 THEN 'gone' ELSE md5(string(id % 40000)) END AS archive_path"
+    spark.range(41_002).selectExpr("id AS row_no", path).write.parquet(f"{tmp_path}/list")
+    return spark.read.parquet(f"{tmp_path}/list"), spark.read.parquet(f"{tmp_path}/images")
+
+
+def test_the_ranges_of_a_long_list_of_light_images_broadcast_no_filters(spark, long_list, tmp_path, as_if_large):
+    def derive():
+        return ranges.derive_in_ranges(RunFolder(spark, f"{tmp_path}/run"), images, usability, listings)
+
+    listings, images = long_list
+    assert sent_to_driver(spark, derive) < 100_000
+    assert_same_rows(derive(), rows_of(listings.where("row_no < 40000").selectExpr("archive_path", "true")))
