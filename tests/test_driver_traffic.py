@@ -72,3 +72,9 @@ def test_the_ranges_of_a_long_list_of_light_images_broadcast_no_filters(spark, l
     listings, images = long_list
     assert sent_to_driver(spark, derive) < 100_000
     assert_same_rows(derive(), rows_of(listings.where("row_no < 40000").selectExpr("archive_path", "true")))
+
+
+def test_a_long_list_is_not_broadcast_because_its_files_are_small(spark, long_list, tmp_path):
+    (listings, images), run = long_list, RunFolder(spark, f"{tmp_path}/run")
+    assert sent_to_driver(spark, lambda: ranges.derive_in_ranges(run, images, usability, listings)) < 100_000
+    assert run.read("ranges/keys").count() == 40_000
