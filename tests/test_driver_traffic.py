@@ -78,3 +78,12 @@ def test_a_long_list_is_not_broadcast_because_its_files_are_small(spark, long_li
     (listings, images), run = long_list, RunFolder(spark, f"{tmp_path}/run")
     assert sent_to_driver(spark, lambda: ranges.derive_in_ranges(run, images, usability, listings)) < 100_000
     assert run.read("ranges/keys").count() == 40_000
+
+
+def test_the_results_of_a_long_pass_meet_their_rows_on_the_executors(spark, long_list, tmp_path):
+    def link():
+        return run.table("linked", lambda: ranges.link_in_ranges(run, *long_list, usability))
+
+    run = RunFolder(spark, f"{tmp_path}/run")
+    assert sent_to_driver(spark, link) < 100_000
+    assert_same_rows(link().groupBy("status").count(), [("ok", 41_000), ("absent", 1), ("no_path", 1)])
