@@ -2,11 +2,16 @@
 
 A momentum step is an affine map of the parameters and their velocity, and affine maps compose. So every epoch's
 batches are cut into stretches of bounded size, and the tasks of one job each reduce a stretch to a single matrix.
-Chaining those matrices gives the state at the start of every stretch, and a second job replays all stretches side by
-side to log each sample's output. A matrix has four times the square of the feature width, which suits narrow heads.
+The executors multiply those into one matrix per epoch, which is all that the driver needs to find each epoch's opening
+state. From there they find the state at the start of every stretch, and replay all stretches side by side to log each
+sample's output. A matrix has four times the square of the feature width, which suits narrow heads.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,7 @@ from filmroom.session import small_frame, stored
 STRETCH_BYTES = 16 * MEGABYTE
 
 _STRETCH = ["epoch", "phase", "stretch"]
+_KEY = "epoch int, phase string, stretch bigint"
 _OUTPUTS = "epoch int, row_no bigint, phase string, batch_no bigint, y double, pred double"
 
 
@@ -63,20 +69,53 @@ def fit_on_fresh_batches(
         _, preds = _take_steps(rows, np.array(start["state"][0].as_py())[:, None], descent, batch_size)
         return rows.select(["epoch", "row_no", "phase", "batch_no", "y"]).append_column("pred", [preds])
 
-    key = "epoch int, phase string, stretch bigint"
-    composed = by_stretch(dealt.where(F.col("phase") == TRAIN)).applyInArrow(compose, f"{key}, matrix binary")
-    matrices = stored(composed, "stretches").orderBy(*_STRETCH).toLocalIterator()
-    state, starts, epochs = np.eye(side)[-1], [], []
+    composed = by_stretch(dealt.where(F.col("phase") == TRAIN)).applyInArrow(compose, f"{_KEY}, matrix binary")
+    matrices = stored(composed, "stretches").repartition("epoch").sortWithinPartitions(*_STRETCH)
+    states, whole = [np.eye(side)[-1]], _epoch_matrices(matrices, side)
     for epoch in range(descent.epochs):
-        for stretch in range(stretches.get(TRAIN, 0)):
-            starts.append((epoch, TRAIN, stretch, state))
-            state = np.frombuffer(next(matrices).matrix).reshape(side, side) @ state
-        starts += [(epoch, VAL, stretch, state) for stretch in range(stretches.get(VAL, 0))]
-        epochs.append(Epoch(epoch, descent.rate_at(epoch), *state[:-1].reshape(2, 1, -1)))
-    started = by_stretch(small_frame(spark, starts, f"{key}, state array<double>"))
+        states.append(whole[epoch] @ states[-1] if whole else states[-1])
+    closing = list(enumerate(states[1:]))
+    epochs = [Epoch(epoch, descent.rate_at(epoch), *state[:-1].reshape(2, 1, -1)) for epoch, state in closing]
+    held_out = stretches.get(VAL, 0)
+    validation_starts = small_frame(spark, closing, "epoch int, state array<double>").selectExpr(
+        "*", f"'{VAL}' AS phase", f"explode(slice(sequence(0L, {held_out}L), 1, {held_out})) AS stretch"
+    )
+    started = by_stretch(_training_starts(matrices, states).unionByName(validation_starts))
     return LoggedFit(epochs, by_stretch(dealt).cogroup(started).applyInArrow(replay, _OUTPUTS))
 
 
+def _epoch_matrices(matrices: DataFrame, side: int) -> dict[int, np.ndarray]:
+    """The product of each epoch's matrices, which lie in one partition and in order."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for epoch, own in _by_epoch(batches, side):
+            product = reduce(lambda earlier, matrix: matrix @ earlier, own)
+            yield pa.record_batch({"epoch": [epoch], "matrix": [product.tobytes()]})
+
+    products = matrices.mapInArrow(multiply, "epoch bigint, matrix binary").collect()
+    return {epoch: np.frombuffer(matrix).reshape(side, side) for epoch, matrix in products}
+
+
+def _training_starts(matrices: DataFrame, openings: list[np.ndarray]) -> DataFrame:
+    """The ``state`` at the start of every training stretch, from those at the start of the epochs."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for epoch, own in _by_epoch(batches, len(openings[0])):
+            state = openings[epoch]
+            for stretch, matrix in enumerate(own):
+                key = {"epoch": pa.array([epoch], pa.int32()), "phase": [TRAIN], "stretch": [stretch]}
+                yield pa.record_batch(key | {"state": [state]})
+                state = matrix @ state
+
+    return matrices.mapInArrow(advance, f"{_KEY}, state array<double>")
+
+
+def _by_epoch(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    rows = (row for batch in batches for row in zip(batch["epoch"].to_pylist(), batch["matrix"]))
+    for epoch, own in groupby(rows, itemgetter(0)):
+        yield epoch, (np.frombuffer(matrix.as_py()).reshape(side, side) for _, matrix in own)
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("batch_no", "ascending"), ("row_no", "ascending")])
 

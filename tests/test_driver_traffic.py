@@ -7,7 +7,8 @@ import pytest
 
 from filmroom.conditions import CONDITIONS
 from filmroom.models.heads import DenseTanh
-from filmroom.operators import network_fit
+from filmroom.operators import network_fit, stepwise_fit
+from filmroom.operators.linear_fit import Descent
 from filmroom.operators.links import usability
 from filmroom.operators.optimisers import Adam
 from filmroom.plans import ranges
@@ -87,3 +88,10 @@ def test_the_results_of_a_long_pass_meet_their_rows_on_the_executors(spark, long
     run = RunFolder(spark, f"{tmp_path}/run")
     assert sent_to_driver(spark, link) < 100_000
     assert_same_rows(link().groupBy("status").count(), [("ok", 41_000), ("absent", 1), ("no_path", 1)])
+
+
+def test_fresh_batches_send_one_matrix_per_epoch_however_many_stretches_it_has(spark, monkeypatch):
+    monkeypatch.setattr(stepwise_fit, "STRETCH_BYTES", 0)
+    features = "transform(sequence(1, 32), k -> cos(id * k)) AS features"
+    samples, matrix_bytes = spark.range(4000).selectExpr("id AS row_no", "sin(id) AS y", features), 8 * 67 * 67
+    assert sent_to_driver(spark, lambda: stepwise_fit.fit_on_fresh_batches(samples, Descent(2))) < 6 * matrix_bytes
