@@ -5,9 +5,9 @@ from uuid import uuid4
 
 import pytest
 
-from filmroom.conditions import CONDITIONS
+from filmroom.conditions import CONDITIONS, EACH_CONDITION
 from filmroom.models.heads import DenseTanh
-from filmroom.operators import network_fit, stepwise_fit
+from filmroom.operators import linear_fit, network_fit, stepwise_fit
 from filmroom.operators.linear_fit import Descent
 from filmroom.operators.links import usability
 from filmroom.operators.optimisers import Adam
@@ -95,3 +95,12 @@ def test_fresh_batches_send_one_matrix_per_epoch_however_many_stretches_it_has(s
     features = "transform(sequence(1, 32), k -> cos(id * k)) AS features"
     samples, matrix_bytes = spark.range(4000).selectExpr("id AS row_no", "sin(id) AS y", features), 8 * 67 * 67
     assert sent_to_driver(spark, lambda: stepwise_fit.fit_on_fresh_batches(samples, Descent(2))) < 6 * matrix_bytes
+
+
+def test_the_moments_of_many_tasks_arrive_as_one_sum(spark):
+    features = "transform(sequence(1, 8), k -> cos(id * k)) AS features"
+    labels = (f"sin(id + {k}) AS {condition}" for k, condition in enumerate(CONDITIONS))
+    samples, fits = spark.range(0, 300_000, 1, 16).selectExpr("id AS row_no", features, *labels), []
+    sent = sent_to_driver(spark, lambda: fits.extend(linear_fit.fit_heads(samples, EACH_CONDITION, width=8)))
+    one_sum = Descent().batches * sum(fit.moments.pack().nbytes for fit in fits)
+    assert sent < 2 * one_sum and [fit.moments.samples for fit in fits] == [300_000] * len(CONDITIONS)
